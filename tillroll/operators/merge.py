@@ -60,9 +60,9 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], rule: Mer
     """Insert the new keys of ``incoming`` and merge the known ones by ``rule``.
 
     Both sides must have the same columns and one row per key. ``action`` is 'inserted', 'updated'
-    or 'kept', and ``changed`` tells whether the row now differs from the stored one.
+    or 'kept', and the struct ``old`` holds the values before the merge.
     """
-    old, new, merged = F.col("old"), F.col("new"), F.col("merged")
+    old, new = F.col("old"), F.col("new")
     return (
         pair_by_key(stored, incoming.select(*stored.columns), key)
         .withColumn("merged", F.when(old.isNull(), new).when(new.isNull(), old).otherwise(rule(old, new)))
@@ -70,7 +70,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], rule: Mer
             *key,
             "merged.*",
             F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("updated").alias("action"),
-            (~merged.eqNullSafe(old)).alias("changed"),
+            "old",
         )
     )
 

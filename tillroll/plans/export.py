@@ -38,9 +38,13 @@ def changed_export_rows(
     new_totals = upsert(totals, mergeable_totals(staged_totals), TOTALS.key, adding("quantity_sum"))
     new_items = upsert(catalogue, mergeable_items(staged_items), CATALOGUE.key, blend_items)
     added = (F.col("total.action") == "inserted") | (F.col("item.action") == "inserted")
+    differs = F.expr(
+        "quantity_sum != total.old.quantity_sum or description != item.old.description"
+        " or unit_price != item.old.unit_price"
+    )
     return (
         new_totals.alias("total")
         .join(new_items.alias("item"), "stock_code")
-        .where("total.changed or item.changed")
+        .where(added | differs)
         .select(*EXPORT.columns, F.when(added, "added").otherwise("changed").alias("change_kind"))
     )
