@@ -107,7 +107,10 @@ def assert_same_rows(actual, expected):
     assert actual.num_rows == expected.num_rows
     names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual.schema.field(name).type))
     order = [(name, "ascending") for name in names]
-    for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
+    actual, expected = actual.sort_by(order), expected.select(actual.column_names).sort_by(order)
+    if all(found.equals(wanted) for found, wanted in zip(actual.columns, expected.columns)):
+        return
+    for found, wanted in zip(actual.to_pylist(), expected.to_pylist()):
         for name, value in found.items():
             if isinstance(value, float) and wanted[name] is not None:
                 if math.isclose(value, wanted[name], rel_tol=1e-9, abs_tol=1e-12) or str(value) == str(wanted[name]):

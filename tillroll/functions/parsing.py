@@ -29,6 +29,12 @@ def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A\s*{pattern}\s*\z")
 
 
+def _is_plain(text: Column, width: int) -> Column:
+    """Whether the text is just ``width`` digits, the first not 0. Most values are, and this spares them a pattern."""
+    worth_a_cast = (F.octet_length(text) == width) & text.between("1", "9" * width)
+    return worth_a_cast & (text.try_cast("int") >= 10 ** (width - 1))
+
+
 def _whole_part(text: Column) -> Column:
     return F.regexp_extract(text, r"-?\d+", 0).try_cast("int")
 
@@ -60,18 +66,18 @@ def parse_text(text: Column) -> Column:
 
 def parse_integer(text: Column, cut_fraction: bool = False) -> Column:
     """A 32-bit integer. With ``cut_fraction``, 12.9 reads as 12 instead of failing."""
-    plain = text.rlike(r"\A-?\d{1,9}\z")
+    plain = _is_plain(text, 1) | _is_plain(text, 2)
     return F.when(plain, text.try_cast("int")).when(is_integer(text, cut_fraction), _whole_part(text))
 
 
 def parse_id(text: Column, width: int, cut_fraction: bool = False) -> Column:
     """An integer id without padding, plus, leading zeros or fraction, if it then has ``width`` characters.
 
-    A minus counts as a character. Accepted text of that width is therefore already in plain form.
+    A minus counts as a character.
     """
     digits = rf"(?:\+?0*[1-9]\d{{{width - 1}}}|-0*[1-9]\d{{{width - 2}}})"
-    plain = F.when(F.octet_length(text) == width, text).otherwise(_whole_part(text).cast("string"))
-    return F.when(_is(text, digits + (_ANY_FRACTION if cut_fraction else _ZERO_FRACTION)), plain)
+    acceptable = _is(text, digits + (_ANY_FRACTION if cut_fraction else _ZERO_FRACTION))
+    return F.when(_is_plain(text, width), text).when(acceptable, _whole_part(text).cast("string"))
 
 
 def parse_price(text: Column) -> Column:
@@ -89,7 +95,8 @@ def parse_invoice_date(text: Column) -> Column:
     The text is rearranged and cast, since ``to_timestamp`` would go through the session's time
     zone and move times that fall into a daylight saving gap.
     """
-    iso = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2), text.substr(11, 6))
+    octets = text.cast("binary")
+    iso = F.concat(octets.substr(7, 4), octets.substr(3, 4), octets.substr(1, 2), octets.substr(11, 6)).cast("string")
     return F.when(text.rlike(rf"\A\d\d-\d\d-{_YEAR} \d\d:\d\d\z"), iso.try_cast("timestamp_ntz"))
 
 

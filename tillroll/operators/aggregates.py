@@ -21,7 +21,8 @@ def item_summaries(lines: DataFrame, *by: str) -> DataFrame:
     offers = lines.select(*by, "stock_code", "description", "unit_price").distinct()
     instances = F.count_distinct("unit_price")
     return offers.groupBy(*by, "stock_code").agg(
-        F.max("description").alias("description"),
+        # Under a plain ``max`` Spark would drop the reduction as redundant, and sort every line.
+        F.max_by("description", "description").alias("description"),
         mean_price(F.sum_distinct("unit_price"), instances).alias("unit_price"),
         instances.alias("instances"),
     )

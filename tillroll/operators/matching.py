@@ -62,7 +62,7 @@ def similar_sets(
     orders = F.explode(F.sequence(F.lit(1), F.lit(signatures_needed(threshold, min_items, miss_rate))))
     shuffled = F.sort_array(F.transform("items", lambda item: F.xxhash64(item, "order")))
     signed = (
-        spread(sets, "id")
+        spread(sets)
         .withColumn("order", orders)
         .select("id", F.xxhash64(F.slice(shuffled, 1, SIGNATURE_ITEMS)).alias("bucket"))
     )

@@ -1,14 +1,14 @@
 """The cleaning rules, and the split of raw lines into clean and rejected ones."""
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import parsing
-from tillroll.tables import FIELDS
+from tillroll.tables import FIELDS, TYPED_FIELDS
 
 # The number of characters in a valid id.
 ID_WIDTHS = {"invoice_no": 6, "stock_code": 5, "customer_id": 5}
@@ -40,7 +40,20 @@ def raw(name: str) -> Column:
 
 def passes(rules: Rules = STRICT) -> Column:
     """Whether every required field of a checked line has a value. Never null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in rules.required_fields))
+    return F.expr(" and ".join(f"{name} is not null" for name in rules.required_fields))
+
+
+@lru_cache(maxsize=len(RULE_SETS))
+def _parsers(rules: Rules, owner: SparkContext) -> dict[str, Column]:
+    """Each field's typed value. These take many calls into the JVM to build, so they are kept for their ``owner``."""
+    return {
+        **{name: parsing.parse_id(raw(name), width, rules.cut_fractions) for name, width in ID_WIDTHS.items()},
+        "description": parsing.parse_text(raw("description")),
+        "quantity": parsing.parse_integer(raw("quantity"), rules.cut_fractions),
+        "invoice_date": parsing.parse_invoice_date(raw("invoice_date")),
+        "unit_price": parsing.parse_price(raw("unit_price")),
+        "country": parsing.parse_text(raw("country")),
+    }
 
 
 def check_lines(lines: DataFrame, rules: Rules = STRICT) -> DataFrame:
@@ -50,18 +63,13 @@ def check_lines(lines: DataFrame, rules: Rules = STRICT) -> DataFrame:
     as ``raw_<field>``. ``accepted`` is the verdict, and ``reject_reasons`` names the failing
     fields. Other columns pass through.
     """
-    parsed = {name: parsing.parse_id(raw(name), width, rules.cut_fractions) for name, width in ID_WIDTHS.items()}
-    parsed["quantity"] = parsing.parse_integer(raw("quantity"), rules.cut_fractions)
-    parsed["invoice_date"] = parsing.parse_invoice_date(raw("invoice_date"))
-    parsed["unit_price"] = parsing.parse_price(raw("unit_price"))
-    # A filter on a plain projection gets its own copy of the parsers. Behind a generator they run once.
-    parsed_once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in parsed.items()))))
-    texts = [parsing.parse_text(raw(name)).alias(name) for name in FIELDS if name not in parsed]
-    failing = [F.when(F.col(name).isNull(), name) for name in rules.required_fields]
+    failing = [F.when(F.isnull(name), name) for name in rules.required_fields]
     return (
         lines.withColumnsRenamed({name: f"raw_{name}" for name in FIELDS})
-        .select("*", parsed_once, *texts)
-        .withColumns({"accepted": passes(rules), "reject_reasons": F.concat_ws(",", *failing)})
+        .withColumns(_parsers(rules, lines.sparkSession.sparkContext))
+        # A filter on a plain column would get its own copy of the parsers. Behind a generator they run once.
+        .withColumn("accepted", F.explode(F.array(passes(rules))))
+        .withColumn("reject_reasons", F.when(F.col("accepted"), "").otherwise(F.concat_ws(",", *failing)))
     )
 
 
@@ -81,7 +89,36 @@ def rejected_lines(checked: DataFrame, *keep: str) -> DataFrame:
     return checked.where("not accepted").select(*keep, *(raw(name).alias(name) for name in FIELDS), "reject_reasons")
 
 
-def audit_entries(checked: DataFrame) -> DataFrame:
-    """The rejected lines as the audit log holds them: text as it came, amounts and date typed if possible."""
-    as_they_came = (*ID_WIDTHS, "description", "country")
-    return checked.where("not accepted").withColumns({name: raw(name) for name in as_they_came})
+def line_entries(checked: DataFrame) -> DataFrame:
+    """Checked lines with a ``batch_id``, as the history holds those ``accepted`` and the audit log the others.
+
+    A rejected line keeps its text as it came. Its amounts and date are typed as far as possible,
+    next to their text.
+    """
+    accepted = F.col("accepted")
+    texts = [name for name in FIELDS if name not in TYPED_FIELDS]
+    return checked.select(
+        "batch_id",
+        "accepted",
+        *(F.when(accepted, F.col(name)).otherwise(raw(name)).alias(name) for name in texts),
+        *TYPED_FIELDS,
+        *(F.when(~accepted, raw(name)).alias(f"raw_{name}") for name in TYPED_FIELDS),
+        "reject_reasons",
+    )
+
+
+def without_accepted_repeats(entries: DataFrame) -> DataFrame:
+    """Keep one of equal accepted entries and all rejected ones, in a single pass over the input.
+
+    Rejected copies are counted and spelt out again. They are counted per input partition, so a
+    flood of them does not end up in one task.
+    """
+    accepted = F.col("accepted")
+    copies = F.when(accepted, 1).otherwise(F.col("count").cast("int"))
+    return (
+        entries.withColumn("origin", F.when(~accepted, F.spark_partition_id()))
+        .groupBy(*entries.columns, "origin")
+        .count()
+        .withColumn("accepted", F.explode(F.array_repeat(accepted, copies)))
+        .select(*entries.columns)
+    )

@@ -9,12 +9,16 @@ _NOTE = "batches"
 
 
 def entries(snapshot: Snapshot) -> dict[int, dict[str, Any]]:
-    """Per batch its ``status``, the ``version`` that set it, and the ``steps`` and ``counts`` of its load."""
+    """Per batch its ``status``, the ``version`` that set it, and the ``tables`` and ``counts`` of its load."""
     return {int(batch_id): entry for batch_id, entry in snapshot.notes.get(_NOTE, {}).items()}
 
 
+def applied_batches(snapshot: Snapshot) -> list[int]:
+    return [batch_id for batch_id, entry in entries(snapshot).items() if entry["status"] == APPLIED]
+
+
 def is_applied(snapshot: Snapshot, batch_id: int) -> bool:
-    return entries(snapshot).get(batch_id, {}).get("status") == APPLIED
+    return batch_id in applied_batches(snapshot)
 
 
 def record(change: Transaction, batch_id: int, status: str, **details: Any) -> None:

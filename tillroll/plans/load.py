@@ -1,163 +1,170 @@
 """Loading batches of invoice lines into a store.
 
-A load checks the lines once and hands them to its steps, each of which maintains its own tables.
-The steps run side by side in one transaction, which also enters the batch in the ledger. A batch
-is therefore applied whole and once, however often it is delivered and wherever a run stops.
+A load has two phases. Staging reads the lines once, for any number of batches. It writes each
+batch's clean lines, rejected lines and summaries to files that belong to no table yet. Applying
+takes one batch: it merges the summaries into the running tables, adds the lines to theirs and
+enters the batch in the ledger, all in one transaction. A batch is therefore applied whole and
+once, however often it is delivered and wherever a run stops.
 """
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import is_missing
-from tillroll.operators.aggregates import item_summaries, quantity_totals
-from tillroll.operators.validation import STRICT, Rules, audit_entries, check_lines, clean_lines
+from tillroll.operators import validation
+from tillroll.operators.validation import STRICT, Rules
 from tillroll.plans import ledger
-from tillroll.plans.running_tables import add_to_catalogue, add_to_totals, append_numbered
-from tillroll.plans.staging import with_catalogue_price
-from tillroll.runtime import cached, concurrently, spread
+from tillroll.plans.line_tables import WrittenLines, write_lines
+from tillroll.plans.summaries import RUNNING_CATALOGUE, RUNNING_TOTALS, Summary
+from tillroll.runtime import cached, concurrently
 from tillroll.sources.csv_files import read_extract, read_uploads
-from tillroll.sources.store import Store, Transaction
-from tillroll.tables import AUDIT, FIELDS, HISTORY, MALFORMED_RECORDS, STAGED_ITEMS, STAGED_TOTALS, TOTALS, ddl
+from tillroll.sources.files import Folder
+from tillroll.sources.parquet import write_parquet
+from tillroll.sources.store import Store, as_stored
+from tillroll.tables import AUDIT, FIELDS, HISTORY, MALFORMED_RECORDS, Table
 
 log = logging.getLogger(__name__)
 
-DELIVERY_OUTCOME = {
-    "delivery_id": "bigint",
-    "batch_id": "bigint",
-    "status": "string",
-    "history_rows": "bigint",
-    "audit_rows": "bigint",
-    "keys_after": "bigint",
-    "quantity_after": "bigint",
-}
-
 
 @dataclass(frozen=True)
-class Batch:
-    """A checked batch: its typed clean lines, and its rejected lines as audit entries."""
+class LoadPlan:
+    """The rules that a load applies, and the tables that it keeps."""
 
-    batch_id: int
-    clean: DataFrame
-    rejected: DataFrame
+    rules: Rules = STRICT
+    line_tables: tuple[Table, ...] = (HISTORY, AUDIT)
+    summaries: tuple[Summary, ...] = (RUNNING_TOTALS, RUNNING_CATALOGUE)
 
+    @property
+    def table_names(self) -> list[str]:
+        return sorted(table.name for table in (*self.line_tables, *(summary.table for summary in self.summaries)))
 
-@dataclass(frozen=True)
-class LoadReport:
-    """What a load did. ``counts`` has ``history_rows``, ``audit_rows``, ``missing_<field>`` and the like."""
 
-    batch_id: int
-    status: str
-    counts: Counter = field(default_factory=Counter)
+FULL_LOAD = LoadPlan()
 
 
-Step = Callable[[Transaction, Batch], Mapping[str, int] | None]
-
+@dataclass(frozen=True)
+class StagedBatches:
+    """Batches that are ready to be applied: their files by table and batch, and their line counts by batch."""
 
-def append_history(change: Transaction, batch: Batch) -> dict[str, int]:
-    """Append the clean lines. Only lenient rules let one through without a country."""
-    rows = batch.clean.withColumn("batch_id", F.lit(batch.batch_id))
-    counts = append_numbered(change, HISTORY, rows, batch.batch_id, missing_country=F.count_if(F.isnull("country")))
-    return {"history_rows": counts.pop("row_count"), **counts}
+    plan: LoadPlan
+    folders: dict[Table, dict[int, Folder]] = field(default_factory=dict)
+    counts: dict[int, Counter] = field(default_factory=dict)
 
+    @property
+    def batch_ids(self) -> list[int]:
+        return sorted({batch_id for batches in self.folders.values() for batch_id in batches})
 
-def append_audit(change: Transaction, batch: Batch) -> dict[str, int]:
-    """Append the rejected lines, counting their missing values on the way."""
-    texts = {name: F.col(f"raw_{name}" if f"raw_{name}" in AUDIT.lineage else name) for name in FIELDS}
-    missing = {f"missing_{name}": F.count_if(is_missing(text)) for name, text in texts.items()}
-    rows = batch.rejected.withColumn("batch_id", F.lit(batch.batch_id))
-    counts = append_numbered(change, AUDIT, rows, batch.batch_id, **missing)
-    return {"audit_rows": counts.pop("row_count"), **counts}
 
+@dataclass(frozen=True)
+class LoadReport:
+    """What a load did. ``counts`` has ``history_rows``, ``audit_rows``, ``missing_<field>`` and the like."""
 
-def update_totals(change: Transaction, batch: Batch) -> dict[str, int]:
-    """Stage the batch's quantities in place of the previous batch's, and add them to the running totals."""
-    totals = quantity_totals(batch.clean).withColumnRenamed("line_count", "entries")
-    change.clear(STAGED_TOTALS)
-    staged = change.append(STAGED_TOTALS, totals, batch.batch_id)["row_count"]
-    if staged:
-        add_to_totals(change, change.read(STAGED_TOTALS, lineage=True))
-    return {"staged_totals": staged}
+    batch_id: int
+    status: str
+    counts: Counter = field(default_factory=Counter)
 
 
-def update_catalogue(change: Transaction, batch: Batch) -> dict[str, int]:
-    """Stage the batch's items in place of the previous batch's, and merge them into the catalogue."""
-    change.clear(STAGED_ITEMS)
-    staged = change.append(STAGED_ITEMS, item_summaries(batch.clean), batch.batch_id)["row_count"]
-    if staged:
-        add_to_catalogue(change, with_catalogue_price(change.read(STAGED_ITEMS)), batch.batch_id)
-    return {"staged_items": staged}
+def load_extract(
+    store: Store, batch_id: int, path: str, plan: LoadPlan = FULL_LOAD, multiline: bool = False
+) -> LoadReport:
+    """Load a CSV file, or a folder of them, as one batch."""
+    return load_batch(store, batch_id, read_extract(store.spark, path, multiline), plan)
 
 
-FULL_LOAD: tuple[Step, ...] = (update_totals, update_catalogue, append_history, append_audit)
+def load_batch(store: Store, batch_id: int, lines: DataFrame, plan: LoadPlan = FULL_LOAD) -> LoadReport:
+    """Load raw lines as one batch, unless the ledger has that batch already."""
+    if ledger.is_applied(store.snapshot(), batch_id):
+        return LoadReport(batch_id, ledger.SKIPPED)
+    return apply_batch(store, stage_batches(store, _as_batch(lines, batch_id), plan), batch_id)
 
 
-def load_batch(
-    store: Store, batch_id: int, lines: DataFrame, rules: Rules = STRICT, steps: Sequence[Step] = FULL_LOAD
-) -> LoadReport:
-    """Apply raw lines to the store as one batch, unless the ledger has that batch already."""
-    with store.transaction() as change, ExitStack() as caches:
+def load_uploads(store: Store, batch_id: int, path: str, plan: LoadPlan = FULL_LOAD) -> LoadReport:
+    """Load a folder of untrusted CSV files as one batch, setting aside records of the wrong shape."""
+    if ledger.is_applied(store.snapshot(), batch_id):
+        return LoadReport(batch_id, ledger.SKIPPED)
+    with cached(_as_batch(read_uploads(store.spark, path), batch_id)) as records:
+        malformed = _write_by_batch(store, MALFORMED_RECORDS, records.where("malformed"))
+        staged = stage_batches(store, records.where("not malformed"), plan)
+    staged.folders[MALFORMED_RECORDS] = malformed
+    return apply_batch(store, staged, batch_id)
+
+
+def load_batches(store: Store, lines: DataFrame, plan: LoadPlan = FULL_LOAD) -> list[LoadReport]:
+    """Load raw lines by ascending ``batch_id``. To resume a run that stopped, call it again with the same lines."""
+    staged = stage_batches(store, lines, plan)
+    return [apply_batch(store, staged, batch_id) for batch_id in staged.batch_ids]
+
+
+def stage_batches(store: Store, lines: DataFrame, plan: LoadPlan = FULL_LOAD) -> StagedBatches:
+    """Do all the work on raw lines with a ``batch_id`` that does not depend on the order of batches.
+
+    Batches that the ledger has already are left unread. No table changes.
+    """
+    pending = lines.where(~F.col("batch_id").isin(ledger.applied_batches(store.snapshot())))
+    checked = validation.check_lines(pending.select("batch_id", *FIELDS), plan.rules)
+    clean = validation.clean_lines(checked, "batch_id", rules=plan.rules)
+    staged, jobs = StagedBatches(plan), []
+
+    if plan.line_tables:
+        written = _stage_lines(store, checked, plan)
+        staged.folders.update(written.folders)
+        jobs.append(lambda: staged.counts.update(written.counts()))
+        if HISTORY in plan.line_tables:
+            clean = written.read(HISTORY)
+
+    def stage_summary(summary: Summary) -> None:
+        staged.folders[summary.staging] = _write_by_batch(store, summary.staging, summary.summarise(clean))
+
+    concurrently(store.spark, [*(partial(stage_summary, summary) for summary in plan.summaries), *jobs])
+    return staged
+
+
+def apply_batch(store: Store, staged: StagedBatches, batch_id: int) -> LoadReport:
+    """Publish one staged batch on top of the store's latest version, unless the ledger has it already.
+
+    The batch's summaries take the place of the previous batch's in the staging tables. A batch
+    without lines leaves the running tables, the history and the audit log as they are.
+    """
+    folders = {table: batches[batch_id] for table, batches in staged.folders.items() if batch_id in batches}
+    counts = Counter(staged.counts.get(batch_id))
+    with store.transaction() as change:
         if ledger.is_applied(change, batch_id):
             return LoadReport(batch_id, ledger.SKIPPED)
 
-        def shared(rows: DataFrame) -> DataFrame:
-            return caches.enter_context(cached(rows)) if len(steps) > 1 else rows
-
-        checked = shared(check_lines(spread(lines.select(*FIELDS), "invoice_no", "stock_code"), rules))
-        batch = Batch(batch_id, shared(clean_lines(checked, rules=rules)), audit_entries(checked))
-        counts = Counter()
-        for step_counts in concurrently(store.spark, [partial(step, change, batch) for step in steps]):
-            counts.update(step_counts)
-        ledger.record(change, batch_id, ledger.APPLIED, steps=[step.__name__ for step in steps], counts=counts)
+        merges = []
+        for summary in staged.plan.summaries:
+            change.clear(summary.staging)
+            if summary.staging in folders:
+                change.attach(summary.staging, folders.pop(summary.staging), batch_id)
+                merges.append(partial(summary.merge, change, change.read(summary.staging, lineage=True), batch_id))
+        for figures in concurrently(store.spark, merges):
+            counts.update(figures)
+
+        for table, folder in folders.items():
+            change.attach(table, folder, batch_id)
+        ledger.record(change, batch_id, ledger.APPLIED, tables=staged.plan.table_names, counts=counts)
     log.info("Loaded batch %s: %s", batch_id, dict(counts))
     return LoadReport(batch_id, ledger.APPLIED, counts)
 
 
-def load_extract(store: Store, batch_id: int, path: str, rules: Rules = STRICT, multiline: bool = False) -> LoadReport:
-    """Load a CSV file, or a folder of them, as one batch."""
-    return load_batch(store, batch_id, read_extract(store.spark, path, multiline), rules)
-
-
-def load_uploads(store: Store, batch_id: int, path: str, rules: Rules = STRICT) -> LoadReport:
-    """Load a folder of untrusted CSV files as one batch, setting aside records of the wrong shape."""
-    with cached(read_uploads(store.spark, path)) as records:
-
-        def quarantine_malformed(change: Transaction, batch: Batch) -> dict[str, int]:
-            malformed = records.where("malformed").withColumn("batch_id", F.lit(batch.batch_id))
-            return {"malformed_records": change.append(MALFORMED_RECORDS, malformed, batch.batch_id)["row_count"]}
-
-        return load_batch(store, batch_id, records.where("not malformed"), rules, (*FULL_LOAD, quarantine_malformed))
-
-
-def load_batches(
-    store: Store, batches: Mapping[int, DataFrame], rules: Rules = STRICT, steps: Sequence[Step] = FULL_LOAD
-) -> list[LoadReport]:
-    """Load batches by ascending id. To resume a run that stopped, call it again with the same batches."""
-    return [load_batch(store, batch_id, batches[batch_id], rules, steps) for batch_id in sorted(batches)]
+def _as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def load_deliveries(
-    store: Store, deliveries: DataFrame, lines_of: Callable[[int], DataFrame], rules: Rules = STRICT
-) -> DataFrame:
-    """Load batches in the order of their arrival, and return what each delivery did to the store."""
+def _stage_lines(store: Store, checked: DataFrame, plan: LoadPlan) -> WrittenLines:
+    """The transaction publishes nothing but the ids that the lines have used up."""
+    entries = validation.line_entries(checked)
+    if plan.rules.drop_repeats and HISTORY in plan.line_tables:
+        entries = validation.without_accepted_repeats(entries if AUDIT in plan.line_tables else entries.where("accepted"))
+    with store.transaction() as change:
+        return write_lines(change, entries, plan.line_tables)
 
-    def control_totals() -> tuple[int, int]:
-        keys, quantity = store.read(TOTALS).agg(F.count("*"), F.sum("quantity_sum")).first()
-        return keys, quantity or 0
 
-    arrivals = deliveries.orderBy("received_at", "delivery_id").select("delivery_id", "batch_id")
-    outcomes, totals = [], None
-    for delivery_id, batch_id in arrivals.collect():
-        report = load_batch(store, batch_id, lines_of(batch_id), rules)
-        if totals is None or report.counts["staged_totals"]:
-            totals = control_totals()
-        appended = report.counts["history_rows"], report.counts["audit_rows"]
-        outcomes.append(dict(zip(DELIVERY_OUTCOME, (delivery_id, batch_id, report.status, *appended, *totals))))
-    return store.spark.createDataFrame(pa.Table.from_pylist(outcomes) if outcomes else [], ddl(DELIVERY_OUTCOME))
+def _write_by_batch(store: Store, table: Table, rows: DataFrame) -> dict[int, Folder]:
+    folder = store.new_folder(table.name)
+    write_parquet(as_stored(table, rows, "batch_id as batch"), folder.path, "batch")
+    return folder.numbered_partitions("batch")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tillroll.operators.aggregates import quantity_totals
 from tillroll.operators.merge import blend_items, merged_in_order
 from tillroll.plans import ledger
+from tillroll.plans.line_tables import forget_ids
 from tillroll.plans.load import FULL_LOAD
 from tillroll.plans.running_tables import add_to_totals
 from tillroll.runtime import cached, concurrently, work_folder
 from tillroll.sources.archive import table_path
+from tillroll.sources.files import Folder
 from tillroll.sources.store import DEFAULT_PARTITION, Store, Transaction
 from tillroll.tables import (
     AUDIT,
@@ -42,7 +44,7 @@ def _start_afresh(change: Transaction, table: Table) -> list[Table]:
     targets = [table, CATALOGUE_LOG] if table is CATALOGUE else [table]
     for target in targets:
         change.clear(target)
-    change.notes.pop(f"last_id:{table.name}", None)
+    forget_ids(change, table)
     return targets
 
 
@@ -62,7 +64,7 @@ def adopt_tables(store: Store, data_dir: str, *tables: Table) -> None:
     with store.transaction() as change:
         for table in tables:
             for target in _start_afresh(change, table):
-                change.attach(target, table_path(data_dir, table))
+                change.attach(target, Folder(store.spark, table_path(data_dir, table)))
 
 
 def new_store(spark: SparkSession, data_dir: str, *opening: Table) -> Store:
@@ -89,9 +91,9 @@ def withdraw_batch(store: Store, batch_id: int) -> None:
     with store.transaction() as change:
         if not ledger.is_applied(change, batch_id):
             raise ValueError(f"Batch {batch_id} is not loaded.")
-        steps = set(ledger.entries(change)[batch_id]["steps"]) - {"quarantine_malformed"}
-        if steps != {step.__name__ for step in FULL_LOAD}:
-            raise ValueError(f"Only a standard load can be withdrawn; batch {batch_id} ran {sorted(steps)}.")
+        tables = ledger.entries(change)[batch_id]["tables"]
+        if tables != FULL_LOAD.table_names:
+            raise ValueError(f"Only a standard load can be withdrawn; batch {batch_id} went into {tables}.")
 
         reversal = quantity_totals(change.read(HISTORY, [batch_id])).withColumns(
             {"quantity_sum": -F.col("quantity_sum"), "entries": -F.col("line_count")}

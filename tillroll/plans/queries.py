@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import aggregates
 from tillroll.operators.validation import LENIENT, STRICT, Rules
-from tillroll.plans import database, export, load, maintenance, staging, summaries
+from tillroll.plans import database, deliveries, export, load, maintenance, staging, summaries
+from tillroll.plans.load import LoadPlan
 from tillroll.plans.maintenance import new_store
 from tillroll.runtime import materialize, temporary_folder, work_folder
 from tillroll.sources import csv_files, replay
-from tillroll.sources.archive import read_raw_lines, read_table, read_tables
+from tillroll.sources.archive import read_table, read_tables
 from tillroll.sources.database import Database
 from tillroll.sources.store import Store
 from tillroll.tables import (
@@ -24,6 +25,7 @@ from tillroll.tables import (
     DELIVERIES,
     FIELDS,
     HISTORY,
+    INVOICE_LINES,
     LEDGER_TABLES,
     MALFORMED_RECORDS,
     STAGED_ITEMS,
@@ -31,19 +33,27 @@ from tillroll.tables import (
     TOTAL_KEY,
     TOTALS,
     UPLOADS,
+    Table,
 )
 
 
 def _load_as_one_extract(store: Store, data_dir: str, rules: Rules) -> Store:
-    with replay.as_extract(read_raw_lines(store.spark, data_dir)) as path:
-        load.load_extract(store, 1, path, rules, multiline=True)
+    with replay.as_extract(read_table(store.spark, data_dir, INVOICE_LINES)) as path:
+        load.load_extract(store, 1, path, LoadPlan(rules), multiline=True)
     return store
 
 
-def _load_batch_by_batch(store: Store, data_dir: str, *steps: load.Step, csv: bool = False) -> Store:
-    with replay.as_batches(read_raw_lines(store.spark, data_dir), csv) as batches:
-        load.load_batches(store, batches, steps=steps)
-    return store
+def _keep_summary(store: Store, data_dir: str, summary: summaries.Summary) -> DataFrame:
+    plan = LoadPlan(line_tables=(), summaries=(summary,))
+    load.load_batches(store, read_table(store.spark, data_dir, INVOICE_LINES), plan)
+    return store.read(summary.table)
+
+
+def _append_to_copy(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    store = new_store(spark, data_dir)
+    maintenance.copy_tables(store, read_tables(spark, data_dir, table))
+    load.load_batches(store, read_table(spark, data_dir, INVOICE_LINES), LoadPlan(line_tables=(table,), summaries=()))
+    return store.read(table, lineage=True).select("id", "batch_id", *FIELDS)
 
 
 def _export(store: Store) -> DataFrame:
@@ -63,18 +73,16 @@ def load_as_executed(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one CSV extract per batch, each on the state that the last one left, and return the export."""
     store = new_store(spark, data_dir, TOTALS, CATALOGUE)
-    return _export(_load_batch_by_batch(store, data_dir, *load.FULL_LOAD, csv=True))
+    with replay.as_extracts(read_table(spark, data_dir, INVOICE_LINES)) as extracts:
+        for batch_id, path in extracts.items():
+            load.load_extract(store, batch_id, path, multiline=True)
+    return _export(store)
 
 
 def load_redelivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the batches as they were delivered, and return what each delivery did. A repeat does nothing."""
-    lines = read_raw_lines(spark, data_dir)
-    with replay.as_batches(lines) as batches:
-        return load.load_deliveries(
-            new_store(spark, data_dir),
-            read_table(spark, data_dir, DELIVERIES),
-            lambda batch_id: batches.get(batch_id, lines.limit(0)),
-        )
+    tables = read_tables(spark, data_dir, DELIVERIES, INVOICE_LINES)
+    return deliveries.load_deliveries(new_store(spark, data_dir), *tables.values())
 
 
 def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,40 +107,32 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each batch to the running totals, and return them."""
-    return _load_batch_by_batch(new_store(spark, data_dir, TOTALS), data_dir, load.update_totals).read(TOTALS)
+    return _keep_summary(new_store(spark, data_dir, TOTALS), data_dir, summaries.RUNNING_TOTALS)
 
 
 def catalogue_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each batch's items into the catalogue, and return it."""
-    return _load_batch_by_batch(new_store(spark, data_dir, CATALOGUE), data_dir, load.update_catalogue).read(CATALOGUE)
+    return _keep_summary(new_store(spark, data_dir, CATALOGUE), data_dir, summaries.RUNNING_CATALOGUE)
 
 
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each batch's clean lines to a copy of the history, and return all of it."""
-    store = new_store(spark, data_dir)
-    maintenance.copy_tables(store, read_tables(spark, data_dir, HISTORY))
-    _load_batch_by_batch(store, data_dir, load.append_history)
-    return store.read(HISTORY, lineage=True).select("id", "batch_id", *FIELDS)
+    return _append_to_copy(spark, data_dir, HISTORY)
 
 
 def audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each batch's rejected lines to a copy of the audit log, and return all of it."""
-    store = new_store(spark, data_dir)
-    maintenance.copy_tables(store, read_tables(spark, data_dir, AUDIT))
-    _load_batch_by_batch(store, data_dir, load.append_audit)
-    return store.read(AUDIT, lineage=True).select("id", "batch_id", *FIELDS)
+    return _append_to_copy(spark, data_dir, AUDIT)
 
 
 def invoice_quantity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running quantities per customer and invoice number over all batches."""
-    store = _load_batch_by_batch(new_store(spark, data_dir), data_dir, summaries.update_invoice_totals)
-    return store.read(summaries.INVOICE_TOTALS)
+    return _keep_summary(new_store(spark, data_dir), data_dir, summaries.RUNNING_INVOICE_TOTALS)
 
 
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per month and item up to date as batches bring late lines."""
-    store = _load_batch_by_batch(new_store(spark, data_dir), data_dir, summaries.update_monthly_revenue)
-    return store.read(summaries.MONTHLY_REVENUE)
+    return _keep_summary(new_store(spark, data_dir), data_dir, summaries.RUNNING_MONTHLY_REVENUE)
 
 
 def upsert_agg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +203,7 @@ def history_dedupe_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all batches and withdraw the second. Returns the catalogue with each item's total quantity."""
     store = new_store(spark, data_dir)
-    with replay.as_batches(read_raw_lines(spark, data_dir)) as batches:
-        loads = load.load_batches(store, batches)
+    loads = load.load_batches(store, read_table(spark, data_dir, INVOICE_LINES))
     if len(loads) > 1:
         maintenance.withdraw_batch(store, loads[1].batch_id)
     return store.read(CATALOGUE).join(aggregates.item_quantities(store.read(TOTALS)), "stock_code")

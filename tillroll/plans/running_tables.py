@@ -2,37 +2,31 @@
 
 from collections.abc import Callable
 from functools import partial
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.merge import Combiners, accumulate, adding, blend_items, upsert
 from tillroll.runtime import cached, concurrently
-from tillroll.sources.store import DEFAULT_PARTITION, Transaction, partition_label
+from tillroll.sources.store import DEFAULT_PARTITION, Snapshot, Transaction, partition_label
 from tillroll.tables import CATALOGUE, CATALOGUE_LOG, TOTALS, Table
 
 
-def append_numbered(
-    change: Transaction, table: Table, rows: DataFrame, partition: object = None, **metrics: Column
-) -> dict[str, Any]:
-    """Append rows under new serial ids. Every task numbers a range of its own, so ids have gaps."""
-    note = f"last_id:{table.name}"
-    last_id = change.notes.get(note)
-    if last_id is None:
-        last_id = (change.read(table).agg(F.max("id")).first()[0] or 0) if change.partitions(table) else 0
-    numbered = rows.withColumn("id", F.monotonically_increasing_id() + F.lit(last_id + 1))
-    measured = change.append(table, numbered, partition, last_id=F.max("id"), **metrics)
-    new_last_id = measured.pop("last_id")
-    change.notes[note] = last_id if new_last_id is None else new_last_id
-    return measured
-
-
-def add_to_totals(change: Transaction, amounts: DataFrame) -> None:
-    """Upsert one ``quantity_sum`` and number of ``entries`` per key. Keys left without entries go."""
-    stored = change.read(TOTALS, lineage=True).select(*TOTALS.columns, F.coalesce("entries", F.lit(1)).alias("entries"))
+def control_totals() -> dict[str, Column]:
+    """Aggregates over the running totals by which a load is checked."""
+    return {"keys_after": F.count("*"), "quantity_after": F.expr("coalesce(sum(quantity_sum), 0)")}
+
+
+def add_to_totals(change: Transaction, amounts: DataFrame) -> dict[str, int]:
+    """Upsert one ``quantity_sum`` and number of ``entries`` per key, and return the new ``control_totals``.
+
+    Keys left without entries go.
+    """
+    stored = change.read(TOTALS, lineage=True).selectExpr(*TOTALS.columns, "coalesce(entries, 1) as entries")
     merged = upsert(stored, amounts, TOTALS.key, adding("quantity_sum", "entries"))
-    change.replace(TOTALS, merged.where("entries > 0"))
+    figures = control_totals()
+    measured = change.replace(TOTALS, merged.where("entries > 0"), **figures)
+    return {name: measured[name] for name in figures}
 
 
 def add_to_catalogue(change: Transaction, items: DataFrame, source: object = DEFAULT_PARTITION) -> None:
@@ -44,11 +38,17 @@ def add_to_catalogue(change: Transaction, items: DataFrame, source: object = DEF
     )
 
 
-def touched_partitions(table: Table, rows: DataFrame) -> list[str]:
-    """The names of the partitions that the rows fall into."""
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The names of the partitions that the rows fall into. There is one per batch, month or the like."""
     return [label for (label,) in rows.select(partition_label(table)).distinct().collect()]
 
 
+def touched_partitions(snapshot: Snapshot, table: Table, rows: DataFrame) -> list[str]:
+    """The stored partitions that the rows fall into. The rows are not read if the table is empty."""
+    stored = snapshot.partitions(table)
+    return [label for label in partitions_of(table, rows) if label in stored] if stored else []
+
+
 def merge_into(
     change: Transaction, table: Table, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> list[str] | None:
@@ -60,7 +60,7 @@ def merge_into(
         change.replace(table, merge(change.read(table), rows))
         return None
     with cached(rows):
-        touched = touched_partitions(table, rows)
+        touched = partitions_of(table, rows)
         change.replace(table, merge(change.read(table, touched), rows), touched)
     return touched
 

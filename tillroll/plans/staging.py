@@ -24,13 +24,10 @@ def _catalogue_price() -> Column:
 
 def _one_row_per_key(staged: DataFrame, table: Table) -> DataFrame:
     """Drop exact repeats. Rows that share a key but differ fail the job, as no choice would be right."""
-    values = F.struct(*(name for name in table.columns if name not in table.key))
     clash = F.raise_error(F.concat_ws(" ", F.lit(f"{table.name} has different rows for the key"), *table.key))
-    return (
-        staged.groupBy(*table.key)
-        .agg(F.when(F.min(values) == F.max(values), F.min(values)).otherwise(clash).alias("only"))
-        .select(*table.key, "only.*")
-    )
+    values = [name for name in table.columns if name not in table.key]
+    only = [F.when(F.min(name) != F.max(name), clash).otherwise(F.min(name)).alias(name) for name in values]
+    return staged.groupBy(*table.key).agg(*only)
 
 
 def with_catalogue_price(staged: DataFrame) -> DataFrame:

@@ -1,13 +1,19 @@
-"""Optional load steps that keep further summaries of the clean lines."""
+"""The running tables that a load can keep: the totals and the catalogue, and two optional ones."""
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import invoice_month
 from tillroll.functions.money import revenue_sum
-from tillroll.plans.load import Batch
-from tillroll.plans.running_tables import accumulate_into
+from tillroll.operators.aggregates import item_summaries, quantity_totals
+from tillroll.operators.merge import Combiners
+from tillroll.plans.running_tables import accumulate_into, add_to_catalogue, add_to_totals
+from tillroll.plans.staging import with_catalogue_price
 from tillroll.sources.store import Transaction
-from tillroll.tables import REVENUE, Table
+from tillroll.tables import CATALOGUE, REVENUE, STAGED_ITEMS, STAGED_TOTALS, TOTALS, Table
 
 INVOICE_TOTALS = Table(
     "invoice_totals",
@@ -36,24 +42,66 @@ MONTHLY_REVENUE = Table(
 )
 
 
-def update_invoice_totals(change: Transaction, batch: Batch) -> None:
-    """Add the batch to the running quantities per customer and invoice number."""
-    batch_id = F.lit(batch.batch_id)
-    amounts = (
-        batch.clean.groupBy(*INVOICE_TOTALS.key)
+@dataclass(frozen=True)
+class Summary:
+    """How a load keeps a running ``table``.
+
+    ``summarise`` turns clean lines into rows for the ``staging`` table, one per ``batch_id`` and key.
+    ``merge`` takes one batch's staged rows and its id, and may return figures for the load's report.
+    """
+
+    table: Table
+    staging: Table
+    summarise: Callable[[DataFrame], DataFrame]
+    merge: Callable[[Transaction, DataFrame, int], Mapping[str, int] | None]
+
+    @classmethod
+    def accumulating(cls, table: Table, summarise: Callable[[DataFrame], DataFrame], combiners: Combiners) -> "Summary":
+        """A summary made of sums, minima and maxima."""
+
+        def merge(change: Transaction, staged: DataFrame, batch_id: int) -> None:
+            accumulate_into(change, table, staged, combiners)
+
+        return cls(table, Table(f"staged_{table.name}", table.columns, table.key), summarise, merge)
+
+
+def _invoice_quantities(clean: DataFrame) -> DataFrame:
+    return (
+        clean.groupBy("batch_id", *INVOICE_TOTALS.key)
         .agg(F.sum("quantity").alias("quantity_sum"), F.count("*").alias("line_count"))
-        .withColumns({"first_batch_id": batch_id, "last_batch_id": batch_id})
+        .withColumns({"first_batch_id": F.col("batch_id"), "last_batch_id": F.col("batch_id")})
     )
-    combiners = {"quantity_sum": F.sum, "line_count": F.sum, "first_batch_id": F.min, "last_batch_id": F.max}
-    accumulate_into(change, INVOICE_TOTALS, amounts, combiners)
 
 
-def update_monthly_revenue(change: Transaction, batch: Batch) -> None:
-    """Add the batch to the revenue per month and item, rewriting only the months that it has lines for."""
-    amounts = (
-        batch.clean.groupBy(invoice_month().alias("invoice_month"), "stock_code")
+def _monthly_revenue(clean: DataFrame) -> DataFrame:
+    return (
+        clean.groupBy("batch_id", invoice_month().alias("invoice_month"), "stock_code")
         .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("quantity_sum"), revenue_sum().alias("revenue"))
-        .withColumn("last_batch_id", F.lit(batch.batch_id))
+        .withColumn("last_batch_id", F.col("batch_id"))
     )
-    combiners = {"line_count": F.sum, "quantity_sum": F.sum, "revenue": F.sum, "last_batch_id": F.max}
-    accumulate_into(change, MONTHLY_REVENUE, amounts, combiners)
+
+
+RUNNING_TOTALS = Summary(
+    TOTALS,
+    STAGED_TOTALS,
+    summarise=lambda clean: quantity_totals(clean, "batch_id").withColumnRenamed("line_count", "entries"),
+    merge=lambda change, staged, batch_id: add_to_totals(change, staged),
+)
+RUNNING_CATALOGUE = Summary(
+    CATALOGUE,
+    STAGED_ITEMS,
+    summarise=lambda clean: item_summaries(clean, "batch_id"),
+    merge=lambda change, staged, batch_id: add_to_catalogue(change, with_catalogue_price(staged), batch_id),
+)
+# Quantities per customer and invoice number, the other key by which totals are asked for.
+RUNNING_INVOICE_TOTALS = Summary.accumulating(
+    INVOICE_TOTALS,
+    _invoice_quantities,
+    {"quantity_sum": F.sum, "line_count": F.sum, "first_batch_id": F.min, "last_batch_id": F.max},
+)
+# Revenue per month and item. A batch rewrites only the months that it has lines for.
+RUNNING_MONTHLY_REVENUE = Summary.accumulating(
+    MONTHLY_REVENUE,
+    _monthly_revenue,
+    {"line_count": F.sum, "quantity_sum": F.sum, "revenue": F.sum, "last_batch_id": F.max},
+)

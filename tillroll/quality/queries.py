@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import aggregates
 from tillroll.operators.validation import check_lines, clean_lines, rejected_lines, valid_lines
 from tillroll.quality import contributions, integrity, profiling, rejects
-from tillroll.sources.archive import read_raw_lines, read_table, read_tables
+from tillroll.sources.archive import read_table, read_tables
 from tillroll.tables import AUDIT, CATALOGUE, FIELDS, HISTORY, INVOICE_LINES, STAGED_ITEMS, STAGED_TOTALS, TOTALS
 
 log = logging.getLogger(__name__)
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_lines(read_raw_lines(spark, data_dir))
+    return check_lines(read_table(spark, data_dir, INVOICE_LINES))
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +28,12 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's type per batch, and where it drifts."""
-    return profiling.column_types(read_raw_lines(spark, data_dir))
+    return profiling.column_types(read_table(spark, data_dir, INVOICE_LINES))
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming values that fit neither the history nor the audit table of a database."""
-    return profiling.unstorable_values(read_raw_lines(spark, data_dir))
+    return profiling.unstorable_values(read_table(spark, data_dir, INVOICE_LINES))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lenient_rule_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the lenient rules let in that the strict ones reject."""
-    return rejects.leniency_report(read_raw_lines(spark, data_dir))
+    return rejects.leniency_report(read_table(spark, data_dir, INVOICE_LINES))
 
 
 def audit_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.sources.files import Folder
+from tillroll.sources.parquet import write_parquet
+from tillroll.tables import ddl
 
 T = TypeVar("T")
 
@@ -56,17 +59,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table has a true size, on which Spark can base its join plans.
     """
-    spark = rows.sparkSession
-    path = f"{shared_root(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_measured(rows)[0]
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return aggregates that are taken during the write."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
-    return table, observation.get
+    spark = rows.sparkSession
+    path = f"{shared_root(spark)}/table-{uuid.uuid4().hex}"
+    measured = write_parquet(rows, path, **metrics)
+    return spark.read.schema(rows.schema).parquet(path), measured
+
+
+def local_frame(spark: SparkSession, columns: dict[str, str], rows: list[dict[str, Any]]) -> DataFrame:
+    """A job's few rows of bookkeeping as a DataFrame. Going through Arrow, they need no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows).select(list(columns)) if rows else [], ddl(columns))
 
 
 @contextmanager
@@ -79,14 +85,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Share a scan among all cores if it would leave most of them idle.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out evenly to all cores if it would keep at most a quarter of them busy.
 
     Small or unsplittable files give only a few tasks, however much work each row needs. A large
     input has enough splits of its own and is returned without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *columns) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if 4 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.runtime import spread
-from tillroll.tables import INVOICE_LINES, Table, ddl
+from tillroll.sources.parquet import read_parquet
+from tillroll.tables import Table
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -12,13 +12,8 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The table with its declared types."""
-    return spark.read.schema(ddl(table.columns)).parquet(table_path(data_dir, table))
+    return read_parquet(spark, table.columns, table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
     return {table: read_table(spark, data_dir, table) for table in tables}
-
-
-def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unchecked invoice lines, in enough partitions to parse them on every core."""
-    return spread(read_table(spark, data_dir, INVOICE_LINES), "invoice_no", "stock_code")

@@ -31,9 +31,9 @@ def read_csv(spark: SparkSession, path: str, columns: dict[str, str], multiline:
     return spark.read.schema(ddl(columns)).options(**read_options(multiline)).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_csv(rows: DataFrame, path: str, *partition_by: str, **options: object) -> None:
     """Write a new folder of files, one or more per task, that read back unchanged with ``multiline``."""
-    rows.write.options(**_DIALECT, lineSep="\n").partitionBy(*partition_by).csv(path)
+    rows.write.options(**_DIALECT, lineSep="\n", **options).partitionBy(*partition_by).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

@@ -29,6 +29,10 @@ class Folder:
         """The full address, with scheme and authority."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
 
+    def resolved_path(self) -> str:
+        """The absolute path with its scheme. The folder must exist."""
+        return self.file_system.resolvePath(self.hadoop_path).toString()
+
     def create(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
@@ -43,6 +47,11 @@ class Folder:
         prefix = f"{column}="
         return {name.removeprefix(prefix): self / name for name in self.names() if name.startswith(prefix)}
 
+    def numbered_partitions(self, column: str) -> dict[int, "Folder"]:
+        """Like ``partitions`` for a column of integers, in ascending order."""
+        partitions = self.partitions(column)
+        return {int(label): partitions[label] for label in sorted(partitions, key=int)}
+
     def has(self, name: str) -> bool:
         return self.file_system.exists(self._entry(name))
 

@@ -12,35 +12,32 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.runtime import temporary_folder
-from tillroll.sources.csv_files import read_extract, write_csv
+from tillroll.sources.csv_files import write_csv
 from tillroll.sources.files import Folder
-from tillroll.tables import FIELDS, RAW_LINE, ddl
+from tillroll.tables import FIELDS
+
+_FEWEST_ROWS_PER_FILE = 50_000
+
+
+def _rows_per_file(rows: DataFrame) -> int:
+    """CSV that may hold line breaks is split among tasks only by file, so every core should get one."""
+    return max(_FEWEST_ROWS_PER_FILE, rows.count() // (2 * rows.sparkSession.sparkContext.defaultParallelism))
 
 
 @contextmanager
 def as_extract(lines: DataFrame) -> Iterator[str]:
     """All lines as one CSV extract, to be read with ``multiline``."""
     with temporary_folder(lines.sparkSession, "extract") as folder:
-        write_csv(lines.select(*FIELDS), (folder / "lines").path)
+        write_csv(lines.select(*FIELDS), (folder / "lines").path, maxRecordsPerFile=_rows_per_file(lines))
         yield (folder / "lines").path
 
 
 @contextmanager
-def as_batches(lines: DataFrame, csv: bool = False) -> Iterator[dict[int, DataFrame]]:
-    """Each batch's lines by ascending ``batch_id``, in files of their own so that a load scans no others."""
-    spark = lines.sparkSession
-    with temporary_folder(spark, "batches") as folder:
-        target = folder / "lines"
-        if csv:
-            write_csv(lines, target.path, "batch_id")
-        else:
-            lines.write.partitionBy("batch_id").parquet(target.path)
-
-        def read(path: str) -> DataFrame:
-            return read_extract(spark, path, multiline=True) if csv else spark.read.schema(ddl(RAW_LINE)).parquet(path)
-
-        paths = {int(label): part.path for label, part in target.partitions("batch_id").items()}
-        yield {batch_id: read(paths[batch_id]) for batch_id in sorted(paths)}
+def as_extracts(lines: DataFrame) -> Iterator[dict[int, str]]:
+    """Like ``as_extract``, with one extract per batch, by ascending ``batch_id``."""
+    with temporary_folder(lines.sparkSession, "extracts") as folder:
+        write_csv(lines, (folder / "lines").path, "batch_id", maxRecordsPerFile=_rows_per_file(lines))
+        yield {batch_id: part.path for batch_id, part in (folder / "lines").numbered_partitions("batch_id").items()}
 
 
 def restore_uploads(uploads: DataFrame, folder: Folder) -> None:
@@ -72,7 +69,7 @@ def land_in_increments(rows: DataFrame, inbox: Folder, increments: int, csv: boo
     with temporary_folder(rows.sparkSession, "increments") as folder:
         waiting = folder / "rows"
         if csv:
-            write_csv(dealt, waiting.path, "increment")
+            write_csv(dealt, waiting.path, "increment", maxRecordsPerFile=_rows_per_file(rows))
         else:
             dealt.write.partitionBy("increment").parquet(waiting.path)
         for number, files in waiting.partitions("increment").items():

@@ -3,21 +3,24 @@
 A batch may be spread over any number of increments, in any order, without changing a result.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import mean_price
+from tillroll.functions.parsing import parse_invoice_date
 from tillroll.operators.aggregates import quantity_totals
-from tillroll.operators.validation import audit_entries, check_lines, clean_lines, valid_lines
-from tillroll.plans.running_tables import accumulate_into, add_to_totals, append_numbered, touched_partitions
-from tillroll.runtime import cached, concurrently
+from tillroll.operators.merge import accumulate
+from tillroll.operators.validation import check_lines, line_entries, valid_lines, without_accepted_repeats
+from tillroll.plans.line_tables import write_lines
+from tillroll.plans.running_tables import accumulate_into, add_to_totals, touched_partitions
 from tillroll.sources.store import Store, Transaction
 from tillroll.streaming.runner import maintain, scheduled
 from tillroll.tables import AUDIT, CATALOGUE, CATALOGUE_PRICE, FIELDS, HISTORY, LINE, LINE_PRICE, Table
 
+# Lines are matched by sorting, which is quickest when a number with many values comes first.
+_LINE_ORDER = ["invoice_date", *(name for name in FIELDS if name != "invoice_date")]
+
 DISTINCT_LINES = Table("distinct_lines", LINE, FIELDS, partition="trunc(cast(invoice_date as date), 'month')")
 VERDICT_COUNTS = Table(
     "verdict_counts", {"batch_id": "bigint", "verdict": "string", "line_count": "bigint"}, ("batch_id", "verdict")
@@ -47,36 +50,33 @@ ALERT_COLUMNS = {
 }
 
 
-def _unseen(change: Transaction, table: Table, lines: DataFrame) -> DataFrame:
-    """The lines that the table lacks. A copy can only lie in the partition of its original."""
-    stored = change.read(table, touched_partitions(table, lines), lineage=True)
-    return lines.join(stored, lines.columns, "left_anti")
-
-
 def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Load lines into the history, the audit log and the running totals. A batch's repeats count once."""
 
-    def apply(change: Transaction, checked: DataFrame) -> None:
-        with cached(checked), cached(_unseen(change, HISTORY, clean_lines(checked, "batch_id"))) as fresh:
-            amounts = quantity_totals(fresh).withColumnRenamed("line_count", "entries")
-            writes = [
-                partial(add_to_totals, change, amounts),
-                partial(append_numbered, change, HISTORY, fresh),
-                partial(append_numbered, change, AUDIT, audit_entries(checked)),
-            ]
-            concurrently(store.spark, writes)
+    def apply(change: Transaction, arrived: DataFrame) -> None:
+        stored = change.read(HISTORY, touched_partitions(change, HISTORY, arrived), lineage=True)
+        entries = without_accepted_repeats(line_entries(check_lines(arrived)))
+        unseen = entries.join(stored.withColumn("accepted", F.lit(True)), [*_LINE_ORDER, "batch_id", "accepted"], "anti")
+        written = write_lines(change, unseen)
+        written.attach_to(change)
+        add_to_totals(change, quantity_totals(written.read(HISTORY)).withColumnRenamed("line_count", "entries"))
 
-    return maintain(store, "totals", check_lines(lines), apply, interval)
+    return maintain(store, "totals", lines, apply, interval)
 
 
 def keep_distinct_lines(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append each valid line to ``DISTINCT_LINES`` the first time it comes, whatever its batch or age."""
+    """Append each valid line to ``DISTINCT_LINES`` the first time it comes, whatever its batch or age.
 
-    def apply(change: Transaction, valid: DataFrame) -> None:
-        with cached(valid.distinct()) as distinct:
-            change.append(DISTINCT_LINES, _unseen(change, DISTINCT_LINES, distinct))
+    A copy has the date of its original, so only the months of the arriving lines are searched.
+    """
+
+    def apply(change: Transaction, arrived: DataFrame) -> None:
+        dates = arrived.select(parse_invoice_date(F.col("invoice_date")).alias("invoice_date"))
+        stored = change.read(DISTINCT_LINES, touched_partitions(change, DISTINCT_LINES, dates))
+        distinct = valid_lines(check_lines(arrived)).select(*_LINE_ORDER).distinct()
+        change.append(DISTINCT_LINES, distinct.join(stored, _LINE_ORDER, "anti"))
 
-    return maintain(store, DISTINCT_LINES.name, valid_lines(check_lines(lines)), apply, interval)
+    return maintain(store, DISTINCT_LINES.name, lines, apply, interval)
 
 
 def keep_exact_catalogue(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -111,18 +111,21 @@ def keep_exact_catalogue(store: Store, lines: DataFrame, interval: str | None =
 
 def monitor_rejects(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append rejected lines to the audit log, and count all lines in ``VERDICT_COUNTS`` by their first fault."""
-    verdict = F.when(F.col("accepted"), "valid").otherwise(F.substring_index("reject_reasons", ",", 1))
-
-    def apply(change: Transaction, checked: DataFrame) -> None:
-        counts = checked.groupBy("batch_id", verdict.alias("verdict")).agg(F.count("*").alias("line_count"))
-        writes = [
-            partial(append_numbered, change, AUDIT, audit_entries(checked)),
-            partial(accumulate_into, change, VERDICT_COUNTS, counts, {"line_count": F.sum}),
-        ]
-        with cached(checked):
-            concurrently(store.spark, writes)
-
-    return maintain(store, VERDICT_COUNTS.name, check_lines(lines), apply, interval)
+    first_fault = F.substring_index("reject_reasons", ",", 1)
+
+    def apply(change: Transaction, arrived: DataFrame) -> None:
+        written = write_lines(change, line_entries(check_lines(arrived)), [AUDIT])
+        written.attach_to(change)
+        # The valid lines are all lines less the rejected ones, which saves checking them a second time.
+        faults = written.read(AUDIT).groupBy("batch_id", first_fault.alias("verdict")).count()
+        counts = faults.union(faults.selectExpr("batch_id", "'valid'", "-count")).union(
+            arrived.groupBy("batch_id", F.lit("valid")).count()
+        )
+        stored = change.read(VERDICT_COUNTS)
+        totals = accumulate(stored, counts.toDF(*stored.columns), VERDICT_COUNTS.key, {"line_count": F.sum})
+        change.replace(VERDICT_COUNTS, totals.where("line_count > 0"))
+
+    return maintain(store, VERDICT_COUNTS.name, lines, apply, interval)
 
 
 def price_alerts(lines: DataFrame, catalogue: DataFrame, factor: int = 2) -> DataFrame:

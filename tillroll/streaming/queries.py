@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.maintenance import new_store
-from tillroll.runtime import spread, temporary_folder, work_folder
+from tillroll.runtime import temporary_folder, work_folder
 from tillroll.sources.archive import read_table
 from tillroll.sources.replay import land_in_increments
 from tillroll.sources.store import Store
@@ -33,9 +33,8 @@ def _replay(
         for table in tables:
             inbox = folder / table.name
             inbox.create()
-            rows = spread(read_table(spark, data_dir, table), "invoice_no")
             streams.append(watch(spark, inbox.path, table))
-            arrivals.append(land_in_increments(rows, inbox, INCREMENTS, csv))
+            arrivals.append(land_in_increments(read_table(spark, data_dir, table), inbox, INCREMENTS, csv))
         for _ in zip_longest(*arrivals):
             start(*streams).awaitTermination()
 

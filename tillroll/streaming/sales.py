@@ -10,7 +10,7 @@ from tillroll.functions.calendar import invoice_day, slot_start
 from tillroll.functions.lines import is_cancellation, is_sale
 from tillroll.functions.money import revenue_sum
 from tillroll.operators.merge import upsert
-from tillroll.plans.running_tables import accumulate_into, merge_into, touched_partitions
+from tillroll.plans.running_tables import accumulate_into, merge_into, partitions_of
 from tillroll.runtime import cached
 from tillroll.sources.store import Store, Transaction, partition_label
 from tillroll.streaming.runner import maintain
@@ -150,7 +150,7 @@ def check_cancellations(
             spans = sales.select(*PURCHASE_SPANS.key, *(F.col("invoice_date").alias(name) for name in _SPAN))
             accumulate_into(change, PURCHASE_SPANS, spans, {"first_at": F.min, "last_at": F.max})
 
-            touched = {int(label) for label in touched_partitions(CANCELLATION_CHECKS, arrived)}
+            touched = {int(label) for label in partitions_of(CANCELLATION_CHECKS, arrived)}
             affected = touched | {number + 1 for number in touched}
             to_check = (
                 change.read(CANCELLATION_CHECKS, affected, lineage=True)

@@ -44,6 +44,7 @@ LINE = {
     "country": "string",
 }
 FIELDS = tuple(LINE)
+TYPED_FIELDS = tuple(name for name, kind in LINE.items() if kind != "string")
 RAW_LINE = dict.fromkeys(FIELDS, "string")
 
 # Invoice numbers roll over, so a number alone does not identify an invoice.
@@ -73,7 +74,7 @@ AUDIT = Table(
     "retail_audit",
     _ID | LINE,
     ("id",),
-    lineage=_BATCH | dict.fromkeys(("reject_reasons", "raw_quantity", "raw_invoice_date", "raw_unit_price"), "string"),
+    lineage=_BATCH | {"reject_reasons": "string"} | {f"raw_{name}": "string" for name in TYPED_FIELDS},
     partition="batch_id",
 )
 
