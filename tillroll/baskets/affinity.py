@@ -3,20 +3,20 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_sale
 from tillroll.operators.cooccurrence import Cooccurrence
 from tillroll.operators.graph import page_rank
-from tillroll.runtime import materialize_measured
+from tillroll.operators.itemsets import frequent_sets
+from tillroll.runtime import materialize
 from tillroll.tables import INVOICE_KEY
 
 
 def pair_rules(history: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction("0.0005")) -> DataFrame:
     """Support, confidence and lift of each ordered pair of items that enough baskets hold."""
-    baskets = Cooccurrence(history.where(is_sale()), INVOICE_KEY)
+    baskets = Cooccurrence(history.where(is_sale()), INVOICE_KEY, least_rows=min_baskets)
     pairs = baskets.pair_counts(least=max(min_baskets, math.ceil(min_support * baskets.group_count)))
     confidence = F.col("shared") / F.col("groups")
     return baskets.labelled(pairs).select(
@@ -30,24 +30,12 @@ def pair_rules(history: DataFrame, min_baskets: int = 5, min_support: Fraction =
 
 
 def bundles(history: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction("0.003")) -> DataFrame:
-    """Every set of two or more items that enough baskets hold, found by parallel FP-growth."""
-    baskets, measured = materialize_measured(
-        history.where(is_sale()).groupBy(*INVOICE_KEY).agg(F.collect_set("stock_code").alias("items")).select("items"),
-        baskets=F.count("*"),
-    )
-    least = max(min_baskets, math.ceil(min_support * measured["baskets"]))
-    # FP-growth turns its support back into a count by rounding up, so aim half a basket lower.
-    support = (least - 0.5) / max(measured["baskets"], least)
-    tasks = max(baskets.rdd.getNumPartitions(), history.sparkSession.sparkContext.defaultParallelism)
-    return (
-        FPGrowth(minSupport=support, numPartitions=tasks)
-        .fit(baskets)
-        .freqItemsets.where((F.size("items") >= 2) & (F.col("freq") >= least))
-        .select(
-            F.array_join(F.sort_array("items"), ",").alias("item_set"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("basket_count"),
-        )
+    """Every set of two or more items that enough baskets hold."""
+    baskets = Cooccurrence(history.where(is_sale()), INVOICE_KEY, least_rows=min_baskets)
+    return frequent_sets(baskets, least=max(min_baskets, math.ceil(min_support * baskets.group_count))).select(
+        F.array_join("codes", ",").alias("item_set"),
+        F.size("codes").alias("set_size"),
+        F.col("shared").alias("basket_count"),
     )
 
 
@@ -61,9 +49,8 @@ def centrality(history: DataFrame, damping: float = 0.85) -> DataFrame:
 
 def items_with_similar_buyers(history: DataFrame, top: int = 5, min_buyers: int = 3, min_shared: int = 2) -> DataFrame:
     """For each item with enough buyers, the ``top`` others by the cosine similarity of their buyers."""
-    bought = history.where(is_sale()).select("customer_id", "stock_code").distinct()
-    established = bought.groupBy("stock_code").count().where(F.col("count") >= min_buyers)
-    customers = Cooccurrence(bought.join(established, "stock_code", "left_semi"), ["customer_id"])
+    bought = materialize(history.where(is_sale()).select("customer_id", "stock_code").distinct())
+    customers = Cooccurrence(bought, ["customer_id"], least_rows=min_buyers)
     return customers.closest(top, least=min_shared).select(
         "stock_code",
         F.col("rank").alias("similarity_rank"),

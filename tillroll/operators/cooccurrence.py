@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import tile_counts
-from tillroll.operators.ranking import running_sums
-from tillroll.runtime import materialize, materialize_measured
+from tillroll.runtime import materialize_measured
 
 # Tasks receive the counting code with their work, so executors need not have this package.
 cloudpickle.register_pickle_by_value(tile_counts)
@@ -26,9 +25,9 @@ _CELLS = "item int, other int, shared bigint"
 
 @dataclass(frozen=True)
 class TaskSize:
-    """Limits on one task: the items along a tile's side, and the increments that it performs."""
+    """Limits on one task: the items along an average tile's side, and the increments that it performs."""
 
-    max_width: int = 2048
+    max_width: int = 2500
     min_width: int = 256
     increments: int = 2_000_000_000
 
@@ -36,15 +35,16 @@ class TaskSize:
 class Cooccurrence:
     """The groups of ``rows``, each reduced to its set of ``stock_code`` values.
 
-    A set cannot outgrow the range of items, however many lines its group has. ``items`` lists each
-    ``stock_code`` with its number ``item``, in code order, and the number of ``groups`` holding it.
+    A set cannot outgrow the range of items, however many lines its group has. ``item_sets`` holds
+    the sets as arrays of item numbers. ``items`` lists each ``stock_code`` with its number ``item``
+    and the number of ``groups`` holding it. Items on fewer than ``least_rows`` rows are left out,
+    but their groups still count.
     """
 
-    def __init__(self, rows: DataFrame, group_key: Sequence[str], task_size: TaskSize = TaskSize()):
-        numbered, totals = running_sums(rows.select("stock_code").distinct(), ["stock_code"], position=F.lit(1))
-        codes = materialize(numbered.select("stock_code", (F.col("position") - 1).cast("int").alias("item")))
-        self._groups, measured = materialize_measured(
-            rows.join(codes, "stock_code")
+    def __init__(self, rows: DataFrame, group_key: Sequence[str], least_rows: int = 1, task_size: TaskSize = TaskSize()):
+        codes = self._number_items(rows, least_rows, task_size)
+        self.item_sets, measured = materialize_measured(
+            rows.join(codes, "stock_code", "left")
             .groupBy(*group_key)
             .agg(F.collect_set("item").alias("items"))
             .select(F.xxhash64(*group_key).alias("salt"), "items"),
@@ -52,19 +52,29 @@ class Cooccurrence:
             increments=F.sum(F.pow(F.size("items"), 2) / 2),
         )
         self.group_count: int = measured["groups"]
-        holders = self._groups.select(F.explode("items").alias("item")).groupBy("item").count()
-        self.items = codes.join(holders.withColumnRenamed("count", "groups"), "item")
-
-        item_count = max(totals["position"], 1)
-        # Enough blocks to give every core a tile, as far as the limits on a tile's width allow.
-        for_all_cores = math.isqrt(2 * rows.sparkSession.sparkContext.defaultParallelism)
-        self._blocks = max(
-            math.ceil(item_count / task_size.max_width), min(for_all_cores, item_count // task_size.min_width)
-        )
-        self._width = math.ceil(item_count / self._blocks)
+        holders = self.item_sets.select(F.explode("items").alias("item")).groupBy("item").count()
+        self.items = codes.join(holders.withColumnRenamed("count", "groups"), "item", "left")
         self._tiles = math.comb(self._blocks + 1, 2)
         self._shards = math.ceil((measured["increments"] or 1) / (self._tiles * task_size.increments))
 
+    def _number_items(self, rows: DataFrame, least_rows: int, task_size: TaskSize) -> DataFrame:
+        """Deal the codes into blocks by their hash, and number them in code order within each block."""
+        codes, measured = materialize_measured(
+            rows.groupBy("stock_code").count().where(F.col("count") >= least_rows), items=F.count("*")
+        )
+        # Enough blocks to give nearly every core a tile, as far as the limits on a tile's width allow.
+        for_all_cores = (math.isqrt(8 * rows.sparkSession.sparkContext.defaultParallelism + 1) - 1) // 2
+        narrowest = min(for_all_cores, measured["items"] // task_size.min_width)
+        self._blocks = max(1, narrowest, math.ceil(measured["items"] / task_size.max_width))
+
+        block = F.pmod(F.hash("stock_code"), F.lit(self._blocks))
+        position = F.row_number().over(Window.partitionBy(block).orderBy("stock_code")) - 1
+        codes, measured = materialize_measured(
+            codes.select("stock_code", (position * self._blocks + block).alias("item")), highest=F.max("item")
+        )
+        self._width = (measured["highest"] or 0) // self._blocks + 1
+        return codes
+
     def pair_counts(self, least: int = 1) -> DataFrame:
         """Each ordered pair (``item``, ``other``) that ``shared`` groups hold, if those are ``least`` or more."""
         if self._shards == 1:
@@ -84,7 +94,7 @@ class Cooccurrence:
         """
         finalists = self._count(self._by_tile(one_sided=True), tile_counts.closest_cells, least=least, top=top)
         closeness = F.col("shared") * F.col("shared") / F.col("other_groups")
-        rank = F.row_number().over(Window.partitionBy("item").orderBy(closeness.desc(), "other"))
+        rank = F.row_number().over(Window.partitionBy("item").orderBy(closeness.desc(), "other_code"))
         return self.labelled(finalists).withColumn("rank", rank).where(F.col("rank") <= top)
 
     def labelled(self, pairs: DataFrame) -> DataFrame:
@@ -101,7 +111,7 @@ class Cooccurrence:
         has_left, has_right = F.size("left") > 0, F.size("right") > 0
         tile = F.expr("right_block * (right_block + 1) div 2 + left_block")
         return (
-            self._groups.select("salt", parts.alias("parts"))
+            self.item_sets.select("salt", parts.alias("parts"))
             .select("*", F.posexplode("parts").alias("right_block", "right"))
             .select("*", F.posexplode(F.slice("parts", 1, F.col("right_block") + 1)).alias("left_block", "left"))
             .where(has_left | has_right if one_sided else has_left & has_right)

@@ -1,8 +1,6 @@
 """Merging new rows into a keyed table."""
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,21 +36,25 @@ def blend_items(old: Column, new: Column) -> Column:
     return F.struct(longer(old["description"], new["description"]).alias("description"), *_blended_price(old, new))
 
 
+def same_key(left: str, right: str, key: Sequence[str]) -> Column:
+    """The condition that joins two aliased tables by key. Null is a key value like any other."""
+    return F.expr(" and ".join(f"{left}.{name} <=> {right}.{name}" for name in key))
+
+
 def pair_by_key(old: DataFrame, new: DataFrame, key: Sequence[str], how: str = "full") -> DataFrame:
     """Line up two tables with unique keys: the key, and each side's other columns as ``old`` and ``new``.
 
-    A side that lacks the key is null. Null is a key value like any other.
+    A side that lacks the key is null.
     """
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
         values = [name for name in rows.columns if name not in key]
-        return rows.select(*(F.col(name).alias(f"{side}_{name}") for name in key), F.struct(*values).alias(side))
+        return rows.select(*key, F.struct(*values).alias(side)).alias(f"{side}_row")
 
-    same_key = reduce(operator.and_, (F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in key))
     return (
         packed(old, "old")
-        .join(packed(new, "new"), same_key, how)
-        .select(*(F.coalesce(f"old_{name}", f"new_{name}").alias(name) for name in key), "old", "new")
+        .join(packed(new, "new"), same_key("old_row", "new_row", key), how)
+        .selectExpr(*(f"coalesce(old_row.{name}, new_row.{name}) as {name}" for name in key), "old", "new")
     )
 
 

@@ -1,19 +1,21 @@
 """Setting up, resetting and correcting a store."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import quantity_totals
-from tillroll.operators.merge import blend_items, merged_in_order
+from tillroll.operators.merge import blend_items, merged_in_order, same_key
 from tillroll.plans import ledger
 from tillroll.plans.line_tables import forget_ids
 from tillroll.plans.load import FULL_LOAD
 from tillroll.plans.running_tables import add_to_totals
-from tillroll.runtime import cached, concurrently, work_folder
-from tillroll.sources.archive import table_path
+from tillroll.runtime import concurrently, materialize, work_folder
+from tillroll.sources.archive import table_paths
 from tillroll.sources.files import Folder
 from tillroll.sources.store import DEFAULT_PARTITION, Store, Transaction
 from tillroll.tables import (
@@ -62,9 +64,9 @@ def copy_tables(store: Store, tables: Mapping[Table, DataFrame]) -> None:
 def adopt_tables(store: Store, data_dir: str, *tables: Table) -> None:
     """Like ``copy_tables``, but take over an archive's Parquet files where they lie."""
     with store.transaction() as change:
-        for table in tables:
-            for target in _start_afresh(change, table):
-                change.attach(target, Folder(store.spark, table_path(data_dir, table)))
+        for table, paths in table_paths(store.spark, data_dir, *tables).items():
+            for target, path in product(_start_afresh(change, table), paths):
+                change.attach(target, Folder(store.spark, path))
 
 
 def new_store(spark: SparkSession, data_dir: str, *opening: Table) -> Store:
@@ -116,33 +118,47 @@ def remove_repeats(store: Store) -> DataFrame:
     reported without sums and is not inserted.
     """
     with store.transaction() as change:
-        lines = (
-            change.read(HISTORY, lineage=True)
-            .groupBy(*FIELDS)
-            .agg(
-                F.min("id").alias("id"),
-                F.min_by("batch_id", "id").alias("batch_id"),
-                (F.count("*") - 1).alias("repeats"),
-                F.count("batch_id").alias("loaded"),
-            )
-        )
-        # Rows from before the first load are part of an opening balance, not entries of their own.
-        lost_entries = F.col("loaded") - F.col("batch_id").isNotNull().cast("int")
-        losses = (
-            lines.where("repeats > 0")
+        losses = materialize(
+            _rewrite_without_repeats(change)
+            .where("repeats > 0")
             .groupBy(*TOTAL_KEY)
             .agg(
                 F.sum("repeats").alias("removed_rows"),
                 F.sum(F.col("repeats") * F.col("quantity")).alias("removed_quantity"),
-                (-F.sum(lost_entries)).alias("entries"),
+                (-F.sum("lost_entries")).alias("entries"),
             )
-            .join(change.read(TOTALS).withColumnRenamed("quantity_sum", "old_sum"), list(TOTAL_KEY), "left")
-            .withColumn("new_sum", F.col("old_sum") - F.col("removed_quantity"))
+            .alias("lost")
+            .join(change.read(TOTALS).alias("total"), same_key("lost", "total", TOTAL_KEY), "left")
+            .selectExpr("lost.*", "quantity_sum as old_sum", "quantity_sum - removed_quantity as new_sum")
         )
         reversal = losses.where("old_sum is not null").withColumn("quantity_sum", -F.col("removed_quantity"))
-        with cached(lines), cached(losses):
-            if change.append(REMOVED_REPEATS, losses, change.version)["row_count"]:
-                concurrently(
-                    store.spark, [lambda: change.replace(HISTORY, lines), lambda: add_to_totals(change, reversal)]
-                )
+        writes = [partial(change.append, REMOVED_REPEATS, losses, change.version), partial(add_to_totals, change, reversal)]
+        concurrently(store.spark, writes)
     return change.read(REMOVED_REPEATS, [change.version])
+
+
+def _rewrite_without_repeats(change: Transaction) -> DataFrame:
+    """Returns the new history. Its files also hold what each row's repeats were, which saves a second pass."""
+    kept_batch = F.min_by("batch_id", "id")
+    lines = change.read(HISTORY, lineage=True).groupBy(*FIELDS)
+    lines = lines.agg(
+        F.min("id").alias("id"),
+        kept_batch.alias("batch_id"),
+        (F.count("*") - 1).alias("repeats"),
+        # Rows from before the first load are part of an opening balance, not entries of their own.
+        (F.count("batch_id") - kept_batch.isNotNull().cast("int")).alias("lost_entries"),
+    )
+    counted = replace(HISTORY, lineage=HISTORY.lineage | {"repeats": "bigint", "lost_entries": "bigint"})
+    partitions = list(change.partitions(HISTORY))
+    change.clear(HISTORY)
+    change.append(counted, lines, partitions[0] if len(partitions) == 1 else None)
+    return change.read(counted, lineage=True)
+
+
+def rebuild_totals(store: Store) -> None:
+    """Replace the running totals by the sums of the history, after failed loads elsewhere made them drift."""
+    opening_balance = F.max(F.isnull("batch_id").cast("int"))
+    with store.transaction() as change:
+        keys = change.read(HISTORY, lineage=True).groupBy(*TOTAL_KEY)
+        sums = keys.agg(F.sum("quantity").alias("quantity_sum"), (F.count("batch_id") + opening_balance).alias("entries"))
+        change.replace(TOTALS, sums)

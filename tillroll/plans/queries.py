@@ -164,14 +164,14 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staging, history and audit tables to the session's database, and return its control totals."""
-    target = Database.from_settings(spark)
+    target = Database.from_settings(spark, or_embedded=True)
     database.write_load(target, read_tables(spark, data_dir, *database.LOAD_TABLES))
     return database.read_control_totals(target)
 
 
 def database_export_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the running tables into the session's database, and read the export out of it."""
-    target = Database.from_settings(spark)
+    target = Database.from_settings(spark, or_embedded=True)
     target.write(replace=read_tables(spark, data_dir, TOTALS, CATALOGUE))
     return database.read_export(target)
 
@@ -200,6 +200,13 @@ def history_dedupe_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.remove_repeats(new_store(spark, data_dir, HISTORY, TOTALS))
 
 
+def totals_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace running totals that have drifted by the sums of the history, and return them."""
+    store = new_store(spark, data_dir, HISTORY, TOTALS)
+    maintenance.rebuild_totals(store)
+    return store.read(TOTALS)
+
+
 def batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all batches and withdraw the second. Returns the catalogue with each item's total quantity."""
     store = new_store(spark, data_dir)

@@ -1,19 +1,25 @@
-"""A folder of Parquet tables, each at ``<folder>/<table name>.parquet``."""
+"""The tables that queries read: an archive with each at ``<folder>/<table name>.parquet``, or a store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.parquet import read_parquet
+from tillroll.sources.store import Store, is_store
 from tillroll.tables import Table
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, list[str]]:
+    """Where the tables' files lie. Those of a store are all taken from its latest version."""
+    if not is_store(spark, data_dir):
+        return {table: [f"{data_dir}/{table.name}.parquet"] for table in tables}
+    snapshot = Store(spark, data_dir).snapshot()
+    return {table: sorted(snapshot.folders(table)) for table in tables}
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The table with its declared types."""
-    return read_parquet(spark, table.columns, table_path(data_dir, table))
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
+    """The tables with their declared types."""
+    paths = table_paths(spark, data_dir, *tables)
+    return {table: read_parquet(spark, table.columns, *paths[table]) for table in tables}
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
-    return {table: read_table(spark, data_dir, table) for table in tables}
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return read_tables(spark, data_dir, table)[table]

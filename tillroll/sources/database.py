@@ -1,4 +1,8 @@
-"""Tables in a relational database, over JDBC."""
+"""Tables in a relational database, over JDBC.
+
+Existing tables keep their own spelling of column names: ``CustomerID`` and ``customerid`` both
+stand for ``customer_id``.
+"""
 
 import logging
 import uuid
@@ -6,9 +10,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.runtime import concurrently, is_local, work_folder
 from tillroll.tables import Table
@@ -16,6 +22,7 @@ from tillroll.tables import Table
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.tillroll.jdbc"
+_NO_DATABASE = f"Set {SETTINGS_PREFIX}.url to a database that all executors can reach."
 _UPLOAD_ATTEMPTS = 3
 # Key columns need a type that a database can compare and index. Other text gets its unbounded type.
 _KEY_TEXT = "VARCHAR(1000)"
@@ -26,51 +33,81 @@ class Database:
     """A database and how to reach it. ``connections`` limits the tasks that read or write one table."""
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
         """The database named by ``spark.tillroll.jdbc.url``, ``.user``, ``.password`` and ``.connections``.
 
-        A local session without these settings gets an embedded database of its own.
+        With ``or_embedded``, a session without these settings gets a throwaway database instead.
         """
         settings = {
             name: value
             for name in ("url", "user", "password", "connections")
             if (value := spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None))
         }
-        if "url" not in settings:
+        if "url" in settings:
+            url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
+            return cls(spark, url, settings, connections)
+        if or_embedded:
             return cls.embedded(spark)
-        url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
-        return cls(spark, url, settings, connections)
+        raise ValueError(_NO_DATABASE)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside the Spark process. It opens no port, so executors elsewhere cannot use it."""
         folder = urlparse(work_folder(spark, "database").uri) if is_local(spark) else None
         if folder is None or folder.scheme != "file":
-            raise ValueError(f"Set {SETTINGS_PREFIX}.url to a database that all executors can reach.")
+            raise ValueError(_NO_DATABASE)
         path = unquote(folder.path)
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
         database = cls(spark, f"jdbc:derby:{path}/ledger;create=true", connections=2)
-        with database._transaction():
-            return database
+        # The first connection creates the database, and must not race with others.
+        database.execute()
+        return database
+
+    def execute(self, *updates: str) -> None:
+        """Run SQL statements that return no rows, in one transaction."""
+        with self._connection() as connection:
+            statement = connection.createStatement()
+            for sql in updates:
+                statement.executeUpdate(sql)
 
     def query(self, sql: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """The answer to a query, fetched by one task per predicate."""
         properties = self.properties | {"preferTimestampNTZ": "true", "fetchsize": "10000"}
         return self.spark.read.jdbc(self.url, f"({sql}) answer", predicates=predicates, properties=properties)
 
+    def columns(self, table: Table) -> dict[str, str]:
+        """Each of the table's columns as the database spells it, in quotes; none if the table is missing."""
+        found = {}
+        with self._connection() as connection:
+            metadata = connection.getMetaData()
+            table_name = table.name.upper() if metadata.storesUpperCaseIdentifiers() else table.name
+            listing = metadata.getColumns(connection.getCatalog(), connection.getSchema(), table_name, None)
+            while listing.next():
+                spelling = listing.getString("COLUMN_NAME")
+                found[_letters(spelling)] = f'"{spelling}"'
+        if not found:
+            return {}
+        if lacking := [name for name in table.columns if _letters(name) not in found]:
+            raise ValueError(f"The database's {table.name} has no column for {', '.join(lacking)}.")
+        return {name: found[_letters(name)] for name in table.columns}
+
     def read(self, table: Table) -> DataFrame:
-        """A whole table, fetched in parallel by ranges of its first key column."""
-        column = table.key[0]
-        if table.columns[column] == "string":
-            return self.query(f"SELECT * FROM {table.name}", self.code_ranges(column))
-        low, high = self.query(f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table.name}').first()
-        bounds = [] if low is None else self._split(low, high)
-        return self.query(f"SELECT * FROM {table.name}", _ranges(column, [str(bound) for bound in bounds]))
+        """A whole table with its declared types, fetched in parallel by ranges of its first key column."""
+        if not (columns := self.columns(table)):
+            raise LookupError(f"The database has no table {table.name}.")
+        key = table.key[0]
+        if table.columns[key] == "string":
+            predicates = self.code_ranges(key)
+        else:
+            low, high = self.query(f"SELECT MIN({columns[key]}) low, MAX({columns[key]}) high FROM {table.name}").first()
+            predicates = _ranges(key, [] if low is None else [str(bound) for bound in self._split(low, high)])
+        renamed = ", ".join(f'{spelling} AS "{name}"' for name, spelling in columns.items())
+        return with_declared_types(table, self.query(f"SELECT {renamed} FROM {table.name}", predicates))
 
     def code_ranges(self, column: str) -> list[str]:
         """Predicates that share five-digit codes evenly, and give any other value to exactly one task."""
@@ -86,42 +123,38 @@ class Database:
         """
         replace, append = replace or {}, append or {}
         tables = {**replace, **append}
-        uploads = {table: f"{table.name}_{uuid.uuid4().hex[:12]}" for table in tables}
-        created: list[str] = []
+        uploads: dict[Table, str] = {}
 
-        def prepare(table: Table) -> None:
-            rows = tables[table].selectExpr(*(f"cast({name} as {kind})" for name, kind in table.columns.items()))
-            self._create_if_missing(rows, table)
-            self._writer(rows.limit(0), table, uploads[table]).save()
-            created.append(uploads[table])
-            self._upload(rows, table, uploads[table])
+        def upload(table: Table) -> None:
+            rows, name = with_declared_types(table, tables[table]), f"{table.name}_{uuid.uuid4().hex[:12]}"
+            self._writer(rows.limit(0), table, name).save()
+            uploads[table] = name
+            self._fill(rows, table, name)
 
         try:
-            concurrently(self.spark, [partial(prepare, table) for table in tables])
-            with self._transaction() as statement:
-                for table, upload in uploads.items():
-                    columns = ", ".join(f'"{name}"' for name in table.columns)
-                    if table in replace:
-                        statement.executeUpdate(f"DELETE FROM {table.name}")
-                    statement.executeUpdate(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {upload}")
-        finally:
-            for upload in created:
-                with self._transaction() as statement:
-                    statement.executeUpdate(f"DROP TABLE {upload}")
-
-    def _create_if_missing(self, rows: DataFrame, table: Table) -> None:
-        """The index serves the range reads and the export's join."""
-        with self._transaction() as statement:
-            connection = statement.getConnection()
-            metadata = connection.getMetaData()
-            name = table.name.upper() if metadata.storesUpperCaseIdentifiers() else table.name
-            if metadata.getTables(connection.getCatalog(), connection.getSchema(), name, None).next():
-                return
-        self._writer(rows.limit(0), table, table.name).save()
-        with self._transaction() as statement:
-            statement.executeUpdate(f'CREATE INDEX {table.name}_lookup ON {table.name} ("{table.key[0]}")')
+            concurrently(self.spark, [partial(upload, table) for table in tables])
+            self.execute(*(sql for table in tables for sql in self._handover(uploads[table], table, table in replace)))
+        except BaseException:
+            self.execute(*(f"DROP TABLE {name}" for name in uploads.values()))
+            raise
 
-    def _upload(self, rows: DataFrame, table: Table, upload: str) -> None:
+    def _handover(self, upload: str, table: Table, replace: bool) -> list[str]:
+        """The statements that use up an upload. It becomes the table if there is none yet."""
+        if not (columns := self.columns(table)):
+            derby = self.url.startswith("jdbc:derby:")
+            return [
+                f"RENAME TABLE {upload} TO {table.name}" if derby else f"ALTER TABLE {upload} RENAME TO {table.name}",
+                # The index serves the range reads and the export's join.
+                f'CREATE INDEX {table.name}_lookup ON {table.name} ("{table.key[0]}")',
+            ]
+        uploaded = ", ".join(f'"{name}"' for name in columns)
+        return [
+            *([f"DELETE FROM {table.name}"] if replace else []),
+            f"INSERT INTO {table.name} ({', '.join(columns.values())}) SELECT {uploaded} FROM {upload}",
+            f"DROP TABLE {upload}",
+        ]
+
+    def _fill(self, rows: DataFrame, table: Table, upload: str) -> None:
         expected = rows.count()
         for _ in range(_UPLOAD_ATTEMPTS):
             self._writer(rows, table, upload).mode("append").save()
@@ -129,8 +162,7 @@ class Database:
             if arrived == expected:
                 return
             log.warning("%s received %s rows instead of %s.", upload, arrived, expected)
-            with self._transaction() as statement:
-                statement.executeUpdate(f"DELETE FROM {upload}")
+            self.execute(f"DELETE FROM {upload}")
         raise RuntimeError(f"Could not upload exactly {expected} rows for {table.name}.")
 
     def _writer(self, rows: DataFrame, table: Table, name: str) -> DataFrameWriter:
@@ -143,15 +175,15 @@ class Database:
         return sorted({low + (high - low) * part // self.connections for part in range(1, self.connections)})
 
     @contextmanager
-    def _transaction(self) -> Iterator:
-        """A JDBC statement whose updates are committed together when the block ends."""
+    def _connection(self) -> Iterator:
+        """A JDBC connection whose work is committed when the block ends."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self.properties)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            yield connection.createStatement()
+            yield connection
             connection.commit()
         except BaseException:
             connection.rollback()
@@ -160,9 +192,18 @@ class Database:
             connection.close()
 
 
+def with_declared_types(table: Table, rows: DataFrame) -> DataFrame:
+    """Spark does the casting, because databases differ on whether they round or cut."""
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()))
+
+
+def _letters(name: str) -> str:
+    return name.replace("_", "").lower()
+
+
 def _ranges(column: str, bounds: Sequence[str]) -> list[str]:
     """Predicates for the ranges between ascending bounds. The ends are open, and the first takes nulls."""
     if not bounds:
         return ["1 = 1"]
-    inner = [f'"{column}" >= {low} AND "{column}" < {high}' for low, high in zip(bounds, bounds[1:])]
+    inner = [f'"{column}" >= {low} AND "{column}" < {high}' for low, high in pairwise(bounds)]
     return [f'"{column}" < {bounds[0]} OR "{column}" IS NULL', *inner, f'"{column}" >= {bounds[-1]}']

@@ -95,6 +95,7 @@ CATALOGUE_LOG = Table("catalogue_log", _ITEM, lineage={"merge_order": "bigint"})
 MALFORMED_RECORDS = Table("malformed_records", {"file_name": "string", "record": "string"}, lineage=_BATCH)
 QUARANTINED_TOTALS = Table("quarantined_totals", STAGED_TOTALS.columns)
 QUARANTINED_ITEMS = Table("quarantined_items", STAGED_ITEMS.columns)
+QUARANTINE_TABLES = (MALFORMED_RECORDS, QUARANTINED_TOTALS, QUARANTINED_ITEMS)
 
 EXPORT = Table(
     "export",
