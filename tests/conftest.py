@@ -1,11 +1,17 @@
 import os
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward_rows import awkward_rows
+from tests.support import arrow_table
 from tillroll.session import build_session
 from tillroll.sources.store import Store
+from tillroll.tables import DELIVERIES, INVOICE_LINES, LEDGER_TABLES, UPLOADS
 
-pytest.register_assert_rewrite("tests.support")
+ARCHIVE_TABLES = (*LEDGER_TABLES, INVOICE_LINES, UPLOADS, DELIVERIES)
 
 
 @pytest.fixture(scope="session")
@@ -17,14 +23,34 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_root():
-    return os.environ["TEST_DATA_DIR"]
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def archive(data_root, tmp_path_factory):
+    """The smallest set of tables with the awkward rows added."""
+    folder, extra = tmp_path_factory.mktemp("archive"), awkward_rows()
+    for table in ARCHIVE_TABLES:
+        rows = pq.read_table(data_root / "sf0.001" / f"{table.name}.parquet")
+        added = arrow_table(table.columns, extra.get(table, [])).cast(rows.schema)
+        pq.write_table(pa.concat_tables([rows, added]), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in ARCHIVE_TABLES:
+        pq.write_table(arrow_table(table.columns, []), folder / f"{table.name}.parquet")
+    return str(folder)
 
 
 @pytest.fixture

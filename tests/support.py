@@ -1,8 +1,9 @@
 """Row builders and comparisons that the tests share."""
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,9 +11,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from tillroll.statements import statement
-from tillroll.tables import HISTORY, INVOICE_LINES
+from tillroll.tables import AUDIT, CATALOGUE, HISTORY, INVOICE_LINES, TOTALS, ddl
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -22,7 +24,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(10,3)": pa.decimal128(10, 3),
     "decimal(10,4)": pa.decimal128(10, 4),
-    "array<string>": pa.list_(pa.string()),
+    "decimal(32,4)": pa.decimal128(32, 4),
 }
 
 
@@ -66,8 +68,7 @@ def arrow_table(columns, rows):
 
 
 def frame(spark, columns, rows):
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return spark.createDataFrame(arrow_table(columns, rows) if rows else [], schema)
+    return spark.createDataFrame(arrow_table(columns, rows) if rows else [], ddl(columns))
 
 
 def lines_frame(spark, *lines):
@@ -93,6 +94,28 @@ def bag(*rows):
     return Counter(rows)
 
 
+def contents(store):
+    """The rows of a store's four main tables, without their ids."""
+    return {table.name: tuples(store.read(table).drop("id")) for table in (TOTALS, CATALOGUE, HISTORY, AUDIT)}
+
+
+def failing_once(rows):
+    """The same rows from tasks whose first attempt dies after handing them on."""
+
+    def hand_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This attempt is lost on purpose.")
+
+    return rows.mapInArrow(hand_on_and_die, rows.schema)
+
+
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir, sql):
     """DuckDB's answer over the Parquet tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:

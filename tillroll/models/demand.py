@@ -20,6 +20,7 @@ _AVERAGED_WEEKS = (4, 13)
 _TRAINING_CUTS = [-HORIZON_WEEKS * step for step in (1, 2, 3)]
 # A bulk order says little about next week. Models see it cut to this many deviations of log quantity.
 _BULK_DEVIATIONS = 3.5
+_MOST_UNITS = 2**31 - 1
 
 
 def forecast_demand(history: DataFrame, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFrame:
@@ -29,7 +30,7 @@ def forecast_demand(history: DataFrame, held_out_days: int = 7 * HORIZON_WEEKS)
     log_bulk, first_week = holdout.earlier.agg(
         F.avg(log_quantity) + _BULK_DEVIATIONS * F.stddev_pop(log_quantity), F.min(week_number)
     ).first()
-    ordinary = F.least("quantity", F.lit(math.ceil(math.exp(log_bulk or 0))))
+    ordinary = F.least("quantity", F.lit(math.ceil(min(math.exp(log_bulk or 0), _MOST_UNITS))))
 
     week = F.col("week") - F.col("cut")
     weeks_known = F.col("cut") - (first_week or 0)

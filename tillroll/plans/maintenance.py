@@ -82,6 +82,10 @@ def reset(store: Store) -> None:
         for table in (*RESET_TABLES, MALFORMED_RECORDS):
             change.clear(table)
         ledger.forget_all(change)
+        # Batch ids may now be used again, so the catalogue's log restarts from what it has come to.
+        change.clear(CATALOGUE_LOG)
+        for path in sorted(change.folders(CATALOGUE)):
+            change.attach(CATALOGUE_LOG, Folder(store.spark, path))
 
 
 def withdraw_batch(store: Store, batch_id: int) -> None:

@@ -19,11 +19,10 @@ _EDITION = re.compile(r"edition-(\d+)")
 def read_options(multiline: bool) -> dict[str, object]:
     """Reader options under which only an unquoted empty field is null.
 
-    ``multiline`` allows line breaks inside quoted fields, in files whose records end in LF as
-    those of ``write_csv`` do. The price is that one file is no longer split among tasks.
+    ``multiline`` allows line breaks inside quoted fields. The price is that one file is no longer
+    split among tasks.
     """
-    line_breaks = {"multiLine": True, "lineSep": "\n"} if multiline else {}
-    return _DIALECT | {"nullValue": _UNUSED_NULL_SPELLING} | line_breaks
+    return _DIALECT | {"nullValue": _UNUSED_NULL_SPELLING, "multiLine": multiline}
 
 
 def read_csv(spark: SparkSession, path: str, columns: dict[str, str], multiline: bool = False) -> DataFrame:

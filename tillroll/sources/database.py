@@ -5,6 +5,7 @@ stand for ``customer_id``.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -138,12 +139,16 @@ class Database:
             self.execute(*(f"DROP TABLE {name}" for name in uploads.values()))
             raise
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def _handover(self, upload: str, table: Table, replace: bool) -> list[str]:
         """The statements that use up an upload. It becomes the table if there is none yet."""
         if not (columns := self.columns(table)):
-            derby = self.url.startswith("jdbc:derby:")
+            rename = f"RENAME TABLE {upload}" if self._is_derby else f"ALTER TABLE {upload} RENAME"
             return [
-                f"RENAME TABLE {upload} TO {table.name}" if derby else f"ALTER TABLE {upload} RENAME TO {table.name}",
+                f"{rename} TO {table.name}",
                 # The index serves the range reads and the export's join.
                 f'CREATE INDEX {table.name}_lookup ON {table.name} ("{table.key[0]}")',
             ]
@@ -155,6 +160,10 @@ class Database:
         ]
 
     def _fill(self, rows: DataFrame, table: Table, upload: str) -> None:
+        if self._is_derby:
+            # Derby has neither NaN nor Infinity. Such a price is unusable anyway, and arrives as null.
+            doubles = [name for name, kind in table.columns.items() if kind == "double"]
+            rows = rows.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles})
         expected = rows.count()
         for _ in range(_UPLOAD_ATTEMPTS):
             self._writer(rows, table, upload).mode("append").save()
