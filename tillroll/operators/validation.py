@@ -107,18 +107,21 @@ def line_entries(checked: DataFrame) -> DataFrame:
     )
 
 
-def without_accepted_repeats(entries: DataFrame) -> DataFrame:
-    """Keep one of equal accepted entries and all rejected ones, in a single pass over the input.
+def without_accepted_repeats(entries: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Keep all rejected entries, and one of equal accepted ones unless ``history`` has it. Shuffles once.
 
     Rejected copies are counted and spelt out again. They are counted per input partition, so a
     flood of them does not end up in one task.
     """
     accepted = F.col("accepted")
-    copies = F.when(accepted, 1).otherwise(F.col("count").cast("int"))
+    rows = entries.withColumns({"origin": F.when(~accepted, F.spark_partition_id()), "stored": F.lit(False)})
+    if history is not None:
+        stored = history.selectExpr("batch_id", *FIELDS, "true as accepted", "'' as reject_reasons", "true as stored")
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    copies = F.when(~accepted, F.count("*")).when(F.bool_or("stored"), 0).otherwise(1)
     return (
-        entries.withColumn("origin", F.when(~accepted, F.spark_partition_id()))
-        .groupBy(*entries.columns, "origin")
-        .count()
-        .withColumn("accepted", F.explode(F.array_repeat(accepted, copies)))
+        rows.groupBy(*entries.columns, "origin")
+        .agg(copies.cast("int").alias("copies"))
+        .withColumn("accepted", F.explode(F.array_repeat(accepted, F.col("copies"))))
         .select(*entries.columns)
     )

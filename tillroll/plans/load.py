@@ -87,7 +87,7 @@ def load_uploads(store: Store, batch_id: int, path: str, plan: LoadPlan = FULL_L
     if ledger.is_applied(store.snapshot(), batch_id):
         return LoadReport(batch_id, ledger.SKIPPED)
     with cached(_as_batch(read_uploads(store.spark, path), batch_id)) as records:
-        malformed = _write_by_batch(store, MALFORMED_RECORDS, records.where("malformed"))
+        malformed = _write_by_batch(store, MALFORMED_RECORDS, records.where("malformed").hint("rebalance"))
         staged = stage_batches(store, records.where("not malformed"), plan)
     staged.folders[MALFORMED_RECORDS] = malformed
     return apply_batch(store, staged, batch_id)

@@ -155,7 +155,11 @@ def _rewrite_without_repeats(change: Transaction) -> DataFrame:
     counted = replace(HISTORY, lineage=HISTORY.lineage | {"repeats": "bigint", "lost_entries": "bigint"})
     partitions = list(change.partitions(HISTORY))
     change.clear(HISTORY)
-    change.append(counted, lines, partitions[0] if len(partitions) == 1 else None)
+    if len(partitions) == 1:
+        change.append(counted, lines, partitions[0])
+    else:
+        # Without this, every task would write a small file into every batch.
+        change.append(counted, lines.hint("rebalance", "batch_id"))
     return change.read(counted, lineage=True)
 
 

@@ -98,7 +98,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the till uploads as eight text fields. Malformed ones are marked and quarantined."""
     with temporary_folder(spark, "uploads") as folder:
         replay.restore_uploads(read_table(spark, data_dir, UPLOADS), folder)
-        records = materialize(csv_files.read_uploads(spark, folder.path))
+        records = materialize(csv_files.read_uploads(spark, folder.path).hint("rebalance"))
     with new_store(spark, data_dir).transaction() as change:
         change.append(MALFORMED_RECORDS, records.where("malformed"))
     file_id = F.substring_index("file_name", ".", 1).cast("bigint")

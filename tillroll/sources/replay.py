@@ -5,8 +5,10 @@ or increment at a time. These functions lay the archived rows out that way in a
 rows themselves are not changed.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,12 +18,13 @@ from tillroll.sources.csv_files import write_csv
 from tillroll.sources.files import Folder
 from tillroll.tables import FIELDS
 
-_FEWEST_ROWS_PER_FILE = 50_000
+_SMALL_FILE_ROWS = 40_000
 
 
-def _rows_per_file(rows: DataFrame) -> int:
-    """CSV that may hold line breaks is split among tasks only by file, so every core should get one."""
-    return max(_FEWEST_ROWS_PER_FILE, rows.count() // (2 * rows.sparkSession.sparkContext.defaultParallelism))
+def _rows_per_file(rows: DataFrame, files_per_core: int = 4) -> int:
+    """One task reads a whole file, so every core should get some. Few rows get just as many files as one core."""
+    share = math.ceil(rows.count() / files_per_core)
+    return min(share, max(share // rows.sparkSession.sparkContext.defaultParallelism, _SMALL_FILE_ROWS))
 
 
 @contextmanager
@@ -59,19 +62,21 @@ def restore_uploads(uploads: DataFrame, folder: Folder) -> None:
     uploads.select("file_id", F.col("content").cast("binary")).foreachPartition(write_files)
 
 
-def land_in_increments(rows: DataFrame, inbox: Folder, increments: int, csv: bool = False) -> Iterator[None]:
-    """Move the rows into ``inbox`` as files, pausing after each of up to ``increments`` arrivals.
+@contextmanager
+def as_files(rows: DataFrame, arrivals: int, csv: bool = False) -> Iterator[tuple[str, list[str]]]:
+    """A folder that holds the rows in enough files for that many arrivals, and the names of the files.
 
-    Rows are dealt out by a hash of their invoice and item, so every increment cuts across batches
-    and dates: the hardest order for a stream to cope with.
+    ``rows`` must be a plain Parquet scan. If its own folder will do, nothing is copied.
     """
-    dealt = rows.withColumn("increment", F.pmod(F.xxhash64("invoice_no", "stock_code"), F.lit(increments)))
-    with temporary_folder(rows.sparkSession, "increments") as folder:
-        waiting = folder / "rows"
+    files = [unquote(address).rpartition("/") for address in rows.inputFiles()]
+    homes = {home for home, _, _ in files}
+    if not csv and len(files) >= arrivals and len(homes) == 1:
+        yield homes.pop(), sorted(name for _, _, name in files)
+        return
+    with temporary_folder(rows.sparkSession, "arrivals") as folder:
+        copy, size = folder / "rows", _rows_per_file(rows, arrivals)
         if csv:
-            write_csv(dealt, waiting.path, "increment", maxRecordsPerFile=_rows_per_file(rows))
+            write_csv(rows, copy.path, maxRecordsPerFile=size)
         else:
-            dealt.write.partitionBy("increment").parquet(waiting.path)
-        for number, files in waiting.partitions("increment").items():
-            files.move_to(inbox / f"arrival-{number}")
-            yield
+            rows.write.option("maxRecordsPerFile", size).parquet(copy.path)
+        yield copy.path, [name for name in copy.names() if name.startswith("part-")]

@@ -18,9 +18,6 @@ from tillroll.sources.store import Store, Transaction
 from tillroll.streaming.runner import maintain, scheduled
 from tillroll.tables import AUDIT, CATALOGUE, CATALOGUE_PRICE, FIELDS, HISTORY, LINE, LINE_PRICE, Table
 
-# Lines are matched by sorting, which is quickest when a number with many values comes first.
-_LINE_ORDER = ["invoice_date", *(name for name in FIELDS if name != "invoice_date")]
-
 DISTINCT_LINES = Table("distinct_lines", LINE, FIELDS, partition="trunc(cast(invoice_date as date), 'month')")
 VERDICT_COUNTS = Table(
     "verdict_counts", {"batch_id": "bigint", "verdict": "string", "line_count": "bigint"}, ("batch_id", "verdict")
@@ -55,9 +52,7 @@ def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) ->
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
         stored = change.read(HISTORY, touched_partitions(change, HISTORY, arrived), lineage=True)
-        entries = without_accepted_repeats(line_entries(check_lines(arrived)))
-        unseen = entries.join(stored.withColumn("accepted", F.lit(True)), [*_LINE_ORDER, "batch_id", "accepted"], "anti")
-        written = write_lines(change, unseen)
+        written = write_lines(change, without_accepted_repeats(line_entries(check_lines(arrived)), stored))
         written.attach_to(change)
         add_to_totals(change, quantity_totals(written.read(HISTORY)).withColumnRenamed("line_count", "entries"))
 
@@ -73,8 +68,9 @@ def keep_distinct_lines(store: Store, lines: DataFrame, interval: str | None = N
     def apply(change: Transaction, arrived: DataFrame) -> None:
         dates = arrived.select(parse_invoice_date(F.col("invoice_date")).alias("invoice_date"))
         stored = change.read(DISTINCT_LINES, touched_partitions(change, DISTINCT_LINES, dates))
-        distinct = valid_lines(check_lines(arrived)).select(*_LINE_ORDER).distinct()
-        change.append(DISTINCT_LINES, distinct.join(stored, _LINE_ORDER, "anti"))
+        valid = valid_lines(check_lines(arrived))
+        both = valid.withColumn("new", F.lit(True)).unionByName(stored.withColumn("new", F.lit(False)))
+        change.append(DISTINCT_LINES, both.groupBy(*FIELDS).agg(F.bool_and("new").alias("new")).where("new"))
 
     return maintain(store, DISTINCT_LINES.name, lines, apply, interval)
 

@@ -1,66 +1,79 @@
 """The streaming jobs, run on an archive of tables.
 
-A table lands in a watched folder in several increments. The job is started after each arrival and
-stops when it has caught up, so every increment but the first is a restart from saved progress.
+A table is read as a folder of files, a share of them per increment. The jobs that must remember
+lines are also stopped after their first increment, and restarted from saved progress.
 """
 
+import math
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.maintenance import new_store
-from tillroll.runtime import temporary_folder, work_folder
+from tillroll.runtime import work_folder
 from tillroll.sources.archive import read_table
-from tillroll.sources.replay import land_in_increments
+from tillroll.sources.replay import as_files
 from tillroll.sources.store import Store
 from tillroll.streaming import lines, sales
 from tillroll.streaming.runner import watch_csv_folder, watch_folder
 from tillroll.tables import AUDIT, CATALOGUE, HISTORY, INVOICE_LINES, TOTALS, Table, ddl
 
 INCREMENTS = 3
+# The files that are read before a stop are picked by a pattern, which must stay short.
+_MOST_FILES_BEFORE_STOP = 100
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: Table, csv: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[..., StreamingQuery],
+    *tables: Table,
+    csv: bool = False,
+    restart: bool = False,
 ) -> None:
-    """Feed the tables, as one stream each, to the job that ``start`` starts."""
+    """Feed the whole tables, as one stream each, to the job that ``start`` starts."""
     watch = partial(watch_csv_folder, multiline=True) if csv else watch_folder
-    with temporary_folder(spark, "inbox") as folder:
-        streams, arrivals = [], []
+    with ExitStack() as folders:
+        openings, streams = [], []
         for table in tables:
-            inbox = folder / table.name
-            inbox.create()
-            streams.append(watch(spark, inbox.path, table))
-            arrivals.append(land_in_increments(read_table(spark, data_dir, table), inbox, INCREMENTS, csv))
-        for _ in zip_longest(*arrivals):
-            start(*streams).awaitTermination()
-
-
-def _replay_into_new_store(spark: SparkSession, data_dir: str, job: Callable, *tables: Table) -> Store:
+            path, files = folders.enter_context(as_files(read_table(spark, data_dir, table), INCREMENTS, csv))
+            share = math.ceil(len(files) / INCREMENTS)
+            streams.append(watch(spark, path, table, maxFilesPerTrigger=share))
+            if restart:
+                first_files = ",".join(files[: min(share, _MOST_FILES_BEFORE_STOP)])
+                openings.append(watch(spark, path, table, pathGlobFilter=f"{{{first_files}}}"))
+        if restart:
+            start(*openings).awaitTermination()
+        start(*streams).awaitTermination()
+
+
+def _replay_into_new_store(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *tables: Table, restart: bool = False
+) -> Store:
     store = new_store(spark, data_dir)
-    _replay(spark, data_dir, partial(job, store), *tables)
+    _replay(spark, data_dir, partial(job, store), *tables, restart=restart)
     return store
 
 
 def stream_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals after loading the lines from CSV files as they land."""
     store = new_store(spark, data_dir, TOTALS)
-    _replay(spark, data_dir, partial(lines.keep_totals, store), INVOICE_LINES, csv=True)
+    _replay(spark, data_dir, partial(lines.keep_totals, store), INVOICE_LINES, csv=True, restart=True)
     return store.read(TOTALS)
 
 
 def stream_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalogue with exact mean prices, kept from the stream of lines."""
-    store = _replay_into_new_store(spark, data_dir, lines.keep_exact_catalogue, INVOICE_LINES)
+    store = _replay_into_new_store(spark, data_dir, lines.keep_exact_catalogue, INVOICE_LINES, restart=True)
     return store.read(lines.EXACT_CATALOGUE)
 
 
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line once, however often and however late it was sent."""
-    store = _replay_into_new_store(spark, data_dir, lines.keep_distinct_lines, INVOICE_LINES)
+    store = _replay_into_new_store(spark, data_dir, lines.keep_distinct_lines, INVOICE_LINES, restart=True)
     return store.read(lines.DISTINCT_LINES)
 
 

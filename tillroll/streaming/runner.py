@@ -14,18 +14,21 @@ from tillroll.sources.csv_files import read_options
 from tillroll.sources.store import Store, Transaction
 from tillroll.tables import Table, ddl
 
+# By default Spark ignores a file that is a week older than the newest it has seen.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def watch_folder(spark: SparkSession, path: str, table: Table, **options: object) -> DataFrame:
     """The rows of Parquet files as they land in a folder or below it. ``options`` go to the file source."""
-    return spark.readStream.schema(ddl(table.columns)).options(recursiveFileLookup=True, **options).parquet(path)
+    return spark.readStream.schema(ddl(table.columns)).options(**_EVERY_FILE | options).parquet(path)
 
 
 def watch_csv_folder(
     spark: SparkSession, path: str, table: Table, multiline: bool = False, **options: object
 ) -> DataFrame:
     """Like ``watch_folder``, for headered CSV files."""
-    options = read_options(multiline) | options
-    return spark.readStream.schema(ddl(table.columns)).options(recursiveFileLookup=True, **options).csv(path)
+    options = _EVERY_FILE | read_options(multiline) | options
+    return spark.readStream.schema(ddl(table.columns)).options(**options).csv(path)
 
 
 def scheduled(writer: DataStreamWriter, progress_path: str, interval: str | None) -> DataStreamWriter:
