@@ -8,8 +8,8 @@ RECORD = "600001,20001,OAK TRAY,6,05-01-2024 08:26,2.55,10001,Norland"
 INT_MAX = 2**31 - 1
 
 TEXTS = ["", " ", " two  spaces ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "cr\r", "crlf\r\nx"]
-TEXTS += ["#hash", "null", "\\N", "straße", "\U0001f9fa", "～", "tab\t", "﻿mark", "x" * 5000]
-INTEGERS = ["0", "-0", "+7", "007", "7.", "7.00", "7.5", ".5", "1e3", " 7\t", "7 7", "٧", "7\x00", "7 ", "7x"]
+TEXTS += ["#hash", "null", "\\N", "straße", "\U0001f9fa", "\uff5e", "tab\t", "\ufeffmark", "x" * 5000]
+INTEGERS = ["0", "-0", "+7", "007", "7.", "7.00", "7.5", ".5", "1e3", " 7\t", "7 7", "\u0667", "7\x00", "7\u00a0", "7x"]
 INTEGERS += [str(INT_MAX), str(INT_MAX + 1), str(-INT_MAX - 1), "9" * 30, "", None]
 IDS = ["-2001", "+20001", "020001", "02001", "20001.0", "20001.9", " 20001 ", "2000 ", "2000A", "200.0", "", None]
 PRICES = ["2.5", "2.50", ".5", "5.", "-0.00005", "0.00004999", "999999.99994", "999999.99995", "1e2", "1E-2", "1e"]
@@ -32,7 +32,8 @@ def _audit():
     credit = {"invoice_no": "C1", "quantity": -2, "customer_id": "10002"}
     times = ["2023-03-26 01:29:59", "2023-03-26 01:30", "2023-04-25 01:30", "2023-04-25 01:30:01", None]
     rows = [sale(**credit, invoice_date=time) for time in times]
-    return rows + [sale(invoice_no="C2", quantity=-INT_MAX - 1), sale(invoice_no="c3", quantity=-1), dict.fromkeys(sale())]
+    rows += [sale(invoice_no="C2", quantity=-INT_MAX - 1), sale(invoice_no="c3", quantity=-1)]
+    return [*rows, dict.fromkeys(sale())]
 
 
 def _lines():
@@ -45,7 +46,7 @@ def _lines():
 
 def _uploads():
     quoted = RECORD.replace("OAK TRAY", '"A ""B"", C\\"')
-    contents = [None, "", HEADER, f"﻿{HEADER}\r\n{quoted}\r\n\r\n{RECORD},\r\n{RECORD}", f'{HEADER}\n,,"",,,,,\nx\n']
+    contents = [None, "", HEADER, f"\ufeff{HEADER}\r\n{quoted}\r\n\r\n{RECORD},\r\n{RECORD}", f'{HEADER}\n,,"",,,,,\nx\n']
     contents += [f'{HEADER}\r\n{RECORD.replace("Norland", "")}\r\n{RECORD.replace("Norland", '"A, B"')}\r\n']
     return [(900_000 + at, "till.csv", "2024-07-01 00:00", content) for at, content in enumerate(contents)]
 

@@ -41,7 +41,8 @@ def test_load_export_enquire_and_withdraw(spark, run, extract, tmp_path):
 
     assert "|customer_id " in run("sql", store, "select reject_reasons from retail_audit limit 15")
     run("query", "country_summary", store, "--output", tmp_path / "countries")
-    assert tuples(spark.read.parquet(str(tmp_path / "countries")), "country", "total_value") == bag(("Norland", "30.600"))
+    countries = spark.read.parquet(str(tmp_path / "countries"))
+    assert tuples(countries, "country", "total_value") == bag(("Norland", "30.600"))
 
     run("withdraw", store, 1)
     assert "batch 1: withdrawn" in run("status", store)

@@ -13,7 +13,7 @@ TWO_TEXTS = {"left": "string", "right": "string"}
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    texts = [None, *TEXTS, *map("".join, product('",\\\n\r a', repeat=3)), "\x00", "a\x00", "\x85", " "]
+    texts = [None, *TEXTS, *map("".join, product('",\\\n\r a', repeat=3)), "\x00", "a\x00", "\x85", "\u2028"]
     rows = [pair for text in texts for pair in [(text, "x"), ("x", text), (text, text)]]
     csv_files.write_csv(frame(spark, TWO_TEXTS, rows), str(tmp_path / "out"))
     assert tuples(csv_files.read_csv(spark, str(tmp_path / "out"), TWO_TEXTS, multiline=True)) == bag(*rows)
@@ -52,7 +52,7 @@ def test_extracts_are_read_by_position_with_either_line_end(spark, tmp_path, lin
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_uploads_mark_records_of_the_wrong_shape(spark, tmp_path, line_end):
-    records = ["﻿" + HEADER, RECORD, "", "too,few", RECORD + ",", '1,2," a,""b"" \\",,"",6,7,""', HEADER, "#x"]
+    records = ["\ufeff" + HEADER, RECORD, "", "too,few", RECORD + ",", '1,2," a,""b"" \\",,"",6,7,""', HEADER, "#x"]
     (tmp_path / "till.csv").write_bytes(line_end.join(records).encode())
     uploads = csv_files.read_uploads(spark, str(tmp_path))
     assert tuples(uploads, "file_name", "description", "invoice_date", "country", "malformed", "record") == bag(

@@ -53,7 +53,8 @@ def test_address_and_credentials_come_from_settings(spark):
 
 
 def test_rows_come_back_unchanged_and_once(spark, database):
-    rows = history_frame(spark, [sale(description=text, country=None, invoice_date="2023-03-26 01:30") for text in TEXTS])
+    skipped_hour = "2023-03-26 01:30"
+    rows = history_frame(spark, [sale(description=text, country=None, invoice_date=skipped_hour) for text in TEXTS])
     database.write(append={HISTORY: rows})
     assert database.read(HISTORY).rdd.getNumPartitions() == database.connections
     assert tuples(database.read(HISTORY)) == tuples(rows)
@@ -95,6 +96,15 @@ def test_a_refused_row_fails_the_whole_write(spark, own_tables):
     assert tuples(left) == bag(("RETAIL_AGG",), ("STOCK_INFO",))
 
 
+def test_tables_from_elsewhere_are_only_overwritten_on_request(store, own_tables):
+    own_tables.execute("INSERT INTO stock_info VALUES ('1', 'MUG', 1, 1)")
+    with pytest.raises(ValueError, match="did not come from this store"):
+        publish_store(store, own_tables)
+    assert own_tables.read(CATALOGUE).count() == 1
+    publish_store(store, own_tables, overwrite=True)
+    assert own_tables.read(CATALOGUE).isEmpty()
+
+
 def test_the_database_follows_the_store(spark, store, database, tmp_path):
     def publish_and_compare():
         publish_store(store, database)

@@ -26,7 +26,7 @@ def test_catalogue_merge(spark):
         "no weight": (("CUP", "1.000", 1), ("CUP", "5.000", -1), ("CUP", "1.000", 0, "updated")),
     }
     old, new, wanted = ([(code, *case[at]) for code, case in cases.items() if case[at]] for at in range(3))
-    merged = upsert(frame(spark, CATALOGUE.columns, old), frame(spark, CATALOGUE.columns, new), CATALOGUE.key, blend_items)
+    merged = upsert(*(frame(spark, CATALOGUE.columns, rows) for rows in (old, new)), CATALOGUE.key, blend_items)
     assert tuples(merged.drop("old")) == bag(*wanted)
 
 

@@ -39,7 +39,8 @@ def as_on_large_data(spark):
 def random_groups(rng, items=40):
     codes = [f"{number:05d}" for number in range(items)]
     core = set(codes[:5])
-    return [set(rng.sample(codes, rng.randint(1, 6))) | (core if at % 3 == 0 else set()) for at in range(150)] + [set(codes)]
+    small = [set(rng.sample(codes, rng.randint(1, 6))) | (core if at % 3 == 0 else set()) for at in range(150)]
+    return [*small, set(codes)]
 
 
 def cooccurrence(spark, groups, **options):
@@ -52,7 +53,8 @@ def test_running_sums_continue_across_ranges(spark, rng):
     amounts = [Decimal(rng.randint(-999, 999)) / 100 for _ in range(500)]
     rows = frame(spark, {"at": "int", "amount": "decimal(10,4)"}, rng.sample(list(enumerate(amounts)), 500))
     summed, totals = running_sums(rows, ["at"], place=F.lit(1), so_far=F.col("amount"))
-    assert [(row.place, row.so_far) for row in summed.orderBy("at").collect()] == list(enumerate(accumulate(amounts), 1))
+    found = [(row.place, row.so_far) for row in summed.orderBy("at").collect()]
+    assert found == list(enumerate(accumulate(amounts), 1))
     assert totals == {"place": 500, "so_far": sum(amounts)}
 
 
@@ -65,14 +67,17 @@ def test_lower_medians(spark, rng):
 
 def test_join_latest(spark, rng):
     def moments(count):
-        return [(rng.choice("aaabcd"), datetime(2023, 1, 1) + timedelta(hours=5 * rng.randrange(80))) for _ in range(count)]
+        start = datetime(2023, 1, 1)
+        return [(rng.choice("aaabcd"), start + timedelta(hours=5 * rng.randrange(80))) for _ in range(count)]
 
     events, probes = sorted(set(moments(60))), [*moments(200), (None, datetime(2024, 1, 1)), ("a", None)]
     columns = {"key": "string", "time": "timestamp_ntz"}
     joined = join_latest(frame(spark, columns, probes), frame(spark, columns, events), ["key"], "time")
-    assert tuples(joined, "key", "time", "latest.time") == bag(
-        *((key, time, max((t for k, t in events if k == key and time and t <= time), default=None)) for key, time in probes)
-    )
+
+    def latest(key, time):
+        return max((moment for owner, moment in events if owner == key and time and moment <= time), default=None)
+
+    assert tuples(joined, "key", "time", "latest.time") == bag(*((*probe, latest(*probe)) for probe in probes))
 
 
 @pytest.mark.parametrize(("task_size", "items"), [(TaskSize(), 40), (TINY_TASKS, 40), (TaskSize(), 3000)])
@@ -105,7 +110,7 @@ def test_closest_items_break_ties_by_code(spark, rng, task_size):
 @pytest.mark.usefixtures("as_on_large_data")
 def test_frequent_sets_of_every_size(spark, rng):
     *small, everything = random_groups(rng)
-    subsets = (codes for group in small for size in range(2, len(group) + 1) for codes in combinations(sorted(group), size))
+    subsets = (codes for group in small for size in range(2, 12) for codes in combinations(sorted(group), size))
     wanted = {codes: shared + 1 for codes, shared in Counter(subsets).items() if shared + 1 >= 7}
     found = frequent_sets(cooccurrence(spark, [*small, everything], task_size=TINY_TASKS), least=7).collect()
     assert bag(*((tuple(codes), shared) for codes, shared in found)) == bag(*wanted.items())
@@ -117,7 +122,8 @@ def test_connected_components_follow_long_chains(spark, rng):
     chain, star, ring = nodes[:200], nodes[200:290], nodes[290:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise([*ring, ring[0]])]
     roots = connected_components(frame(spark, {"node": "int", "other": "int"}, edges * 2))
-    assert tuples(roots) == bag(*((node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)))
+    wanted = [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)]
+    assert tuples(roots) == bag(*wanted)
 
 
 def test_page_rank_solves_its_equation(spark, rng):

@@ -73,12 +73,14 @@ def test_huge_exponents_do_not_stall_a_task(spark):
 
 def test_dates_are_strict_and_have_no_zone(either_mode):
     real = DATES[:3] + ["10-10-1582 10:00"]
-    wanted = dict.fromkeys([*DATES, "01-01-0000 00:00"]) | {text: datetime.strptime(text, "%d-%m-%Y %H:%M") for text in real}
+    wanted = dict.fromkeys([*DATES, "01-01-0000 00:00"])
+    wanted |= {text: datetime.strptime(text, "%d-%m-%Y %H:%M") for text in real}
     assert parsed(either_mode, parsing.parse_invoice_date, wanted) == wanted
 
 
 def test_other_date_layouts(either_mode):
     wanted = dict.fromkeys(["2024-01-05 08:26", "05/01/2024 08:26", "5-1-2024 8:26"], datetime(2024, 1, 5, 8, 26))
     wanted["05-01-2024 08:26:30"] = datetime(2024, 1, 5, 8, 26, 30)
-    wanted |= dict.fromkeys(["5/1/2024 08:26", "5-1-2024 8:6", "2024-02-30 08:26", " 5-1-2024 8:26", "05-01-2024 08:26:60"])
+    wanted |= dict.fromkeys(["5/1/2024 08:26", "5-1-2024 8:6", " 5-1-2024 8:26"])
+    wanted |= dict.fromkeys(["2024-02-30 08:26", "05-01-2024 08:26:60"])
     assert parsed(either_mode, parsing.parse_other_date, wanted) == wanted

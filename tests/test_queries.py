@@ -20,7 +20,10 @@ def test_query_matches_its_statement(spark, archive, name):
 
 @pytest.mark.parametrize(
     ("name", "table", "statement"),
-    [("history_append", "retail_atomic", "history_without_ids"), ("audit_append", "retail_audit", "audit_log_without_ids")],
+    [
+        ("history_append", "retail_atomic", "history_without_ids"),
+        ("audit_append", "retail_audit", "audit_log_without_ids"),
+    ],
 )
 def test_appended_lines_get_new_ids_above_the_old(spark, archive, name, table, statement):
     rows = QUERIES[name](spark, archive)

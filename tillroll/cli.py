@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.validation import RULE_SETS
-from tillroll.plans import database, ledger, maintenance, summaries
+from tillroll.plans import database, ledger, maintenance
 from tillroll.plans.export import publish_export
 from tillroll.plans.load import FULL_LOAD, LoadPlan, load_extract, load_uploads
+from tillroll.plans.summaries import OPTIONAL_SUMMARIES
 from tillroll.quality import integrity, profiling
 from tillroll.queries import QUERIES
 from tillroll.session import build_session
@@ -25,10 +26,6 @@ from tillroll.tables import INVOICE_LINES, LEDGER_TABLES, QUARANTINE_TABLES
 
 Arguments = argparse.Namespace
 
-OPTIONAL_SUMMARIES = {
-    summary.table.name: summary for summary in (summaries.RUNNING_INVOICE_TOTALS, summaries.RUNNING_MONTHLY_REVENUE)
-}
-
 
 def preview(spark: SparkSession, args: Arguments) -> None:
     """Show the first lines of a CSV extract, the type that fits each field, and its missing values."""
@@ -108,6 +105,11 @@ def reset(spark: SparkSession, args: Arguments) -> None:
     maintenance.reset(Store(spark, args.store))
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the many small folders that a stream leaves in the history and the audit log."""
+    maintenance.compact(Store(spark, args.store))
+
+
 def unused(spark: SparkSession, args: Arguments) -> None:
     """List the data folders that none of the latest versions needs. Nothing is removed."""
     for folder in Store(spark, args.store).unused_folders(args.versions):
@@ -126,7 +128,7 @@ def import_database(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Bring the session's database up to date with the store."""
-    database.publish_store(Store(spark, args.store), Database.from_settings(spark))
+    database.publish_store(Store(spark, args.store), Database.from_settings(spark), args.overwrite)
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -150,6 +152,7 @@ _ARGUMENTS = {
     "--interval": {"help": "keep watching at an interval such as '1 minute' (default: catch up and stop)"},
     "--version": {"type": int, "help": "the version of the store to read (default: the latest)"},
     "--versions": {"type": int, "default": 10, "help": "how many versions must stay readable (default: 10)"},
+    "--overwrite": {"action": "store_true", "help": "replace rows that did not come from this store"},
     "--output": {"metavar": "PATH", "help": "write the whole result to a new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show otherwise (default: 20)"},
 }
@@ -166,10 +169,11 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     remove_repeats: ("store", *_RESULT),
     rebuild_totals: ("store",),
     reset: ("store",),
+    compact: ("store",),
     unused: ("store", "--versions"),
     import_tables: ("store", "path"),
     import_database: ("store",),
-    publish: ("store",),
+    publish: ("store", "--overwrite"),
 }
 
 

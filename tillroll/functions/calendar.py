@@ -19,6 +19,11 @@ def slot_start(time: Column, minutes: int) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(mins=(slots * minutes).cast("int"))
 
 
+def months_between(start: Column, end: Column) -> Column:
+    """The calendar months from that of ``start`` to that of ``end``."""
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """The whole minutes from ``start`` to ``end``."""
     return (end - start).cast("interval minute").cast("bigint")

@@ -59,6 +59,11 @@ def is_missing(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
+def has_invoice_date_layout(text: Column) -> Column:
+    """Whether the text looks like dd-MM-yyyy HH:mm, be it a real time or not."""
+    return text.rlike(rf"\A\d\d-\d\d-{_YEAR} \d\d:\d\d\z")
+
+
 def parse_text(text: Column) -> Column:
     """The text unchanged, unless it is empty."""
     return F.when(text != "", text)
@@ -97,7 +102,7 @@ def parse_invoice_date(text: Column) -> Column:
     """
     octets = text.cast("binary")
     iso = F.concat(octets.substr(7, 4), octets.substr(3, 4), octets.substr(1, 2), octets.substr(11, 6)).cast("string")
-    return F.when(text.rlike(rf"\A\d\d-\d\d-{_YEAR} \d\d:\d\d\z"), iso.try_cast("timestamp_ntz"))
+    return F.when(has_invoice_date_layout(text), iso.try_cast("timestamp_ntz"))
 
 
 def parse_other_date(text: Column) -> Column:

@@ -51,11 +51,12 @@ def _invoice_traits(history: DataFrame) -> DataFrame:
     )
     # Two more items are assumed, or every invoice of one new item would be extreme.
     mix = F.coalesce("count", F.lit(0)) / (F.col("item_count") + 2)
-    return invoices.withColumn("invoice", invoice).join(one_offs, ["customer_id", "invoice"], "left").withColumn("mix", mix)
+    joined = invoices.withColumn("invoice", invoice).join(one_offs, ["customer_id", "invoice"], "left")
+    return joined.withColumn("mix", mix)
 
 
 def score_invoices(history: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Every invoice with its three scores. It is ``flagged``, for the ``reasons`` named, if one passes the threshold."""
+    """Every invoice with its three scores. Those beyond the threshold are the ``reasons`` why it is ``flagged``."""
     invoices, overall = materialize_measured(
         _invoice_traits(history),
         **{f"{name}_sum": F.avg(name) * _PRIOR_INVOICES for name in TRAITS},

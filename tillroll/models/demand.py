@@ -57,7 +57,8 @@ def forecast_demand(history: DataFrame, held_out_days: int = 7 * HORIZON_WEEKS)
 
     features = [F.col("averages")[at] for at in range(len(_AVERAGED_WEEKS) + 1)]
     if measured["examples"]:
-        forecast = fit_linear(LinearRegression(fitIntercept=False), snapshots.where("cut < 0"), features, F.col("label"))
+        training = snapshots.where("cut < 0")
+        forecast = fit_linear(LinearRegression(fitIntercept=False), training, features, F.col("label"))
     else:
         forecast = features[-1]
     weeks_ahead = snapshots.where("cut = 0").select("*", F.posexplode("actual").alias("ahead", "actual_quantity"))

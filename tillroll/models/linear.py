@@ -19,4 +19,5 @@ def fit_linear(
     """
     vector = array_to_vector(F.array(*features))
     model = estimator.fit(examples.select(vector.alias("features"), label.cast("double").alias("label")))
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))

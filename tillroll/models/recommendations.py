@@ -18,6 +18,8 @@ from tillroll.tables import INVOICE_KEY
 
 # Counted on top of an item's real baskets, so that a rule seen in few of them is trusted less.
 _DOUBT_BASKETS = 5
+# A confidence of 1. Whole numbers add up to the same score in any order, so ties fall alike in every run.
+_CERTAINTY = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -31,12 +33,11 @@ class Recommender:
     @classmethod
     def fit(cls, purchases: DataFrame, min_baskets: int = 3, min_confidence: float = 0.05) -> "Recommender":
         baskets = Cooccurrence(purchases, INVOICE_KEY)
-        # Decimals add up to the same score in any order, so ties fall the same way in every run.
-        confidence = (F.col("shared") / (F.col("groups") + _DOUBT_BASKETS)).cast("decimal(8,7)")
+        confidence = F.round(F.col("shared") / (F.col("groups") + _DOUBT_BASKETS) * _CERTAINTY).cast("bigint")
         rules = (
             baskets.labelled(baskets.pair_counts(least=min_baskets))
             .select("stock_code", "other_code", confidence.alias("confidence"))
-            .where(F.col("confidence") >= min_confidence)
+            .where(F.col("confidence") >= min_confidence * _CERTAINTY)
         )
         bought = materialize(
             purchases.groupBy("customer_id", "stock_code").agg(
@@ -55,26 +56,31 @@ class Recommender:
         Items that no rule leads to score by popularity alone. For a customer who has ``n`` items,
         only the ``n + top`` most popular can make the list that way, so no others need scoring.
         """
-        customers = self.bought.groupBy("customer_id").agg(
-            F.count("*").alias("items"), F.sum("invoices").alias("purchases")
-        )
-        by_rule = self.bought.join(self.rules, "stock_code").selectExpr(
-            "customer_id", "other_code as stock_code", "invoices * confidence as evidence"
+        # The joins multiply the rows, so those are shared out before. Adaptive planning would go by their size now.
+        spark = self.bought.sparkSession
+        bought = self.bought.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "customer_id")
+        by_rule = bought.join(self.rules, "stock_code").selectExpr(
+            "customer_id", "other_code as stock_code", "invoices * confidence as evidence", "0 as invoices"
         )
         by_popularity = (
-            customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("items") + top)).alias("place"))
+            bought.groupBy("customer_id")
+            .count()
+            .select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + top)).alias("place"))
             .join(self.popular, "place")
-            .selectExpr("customer_id", "stock_code", "0 as evidence")
+            .selectExpr("customer_id", "stock_code", "0 as evidence", "0 as invoices")
         )
-        score = F.col("evidence").cast("double") / F.col("purchases") + F.col("popularity")
+        owned = bought.selectExpr("customer_id", "stock_code", "0 as evidence", "invoices")
+
+        score = F.col("evidence") / _CERTAINTY / F.col("purchases") + F.col("popularity")
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
         return (
-            by_rule.unionByName(by_popularity)
+            by_rule.union(by_popularity)
+            .union(owned)
             .groupBy("customer_id", "stock_code")
-            .agg(F.sum("evidence").alias("evidence"))
-            .join(self.bought, ["customer_id", "stock_code"], "left_anti")
+            .agg(F.sum("evidence").alias("evidence"), F.sum("invoices").alias("invoices"))
+            .where("invoices = 0")
             .join(self.popular, "stock_code")
-            .join(customers, "customer_id")
+            .join(materialize(bought.groupBy("customer_id").agg(F.sum("invoices").alias("purchases"))), "customer_id")
             .withColumn("score", score)
             .select("customer_id", F.row_number().over(best_first).alias("item_rank"), "stock_code", "score")
             .where(F.col("item_rank") <= top)

@@ -21,6 +21,8 @@ from tillroll.runtime import materialize_measured
 cloudpickle.register_pickle_by_value(tile_counts)
 
 _CELLS = "item int, other int, shared bigint"
+# Carrying a group to its tiles takes about as long as this many increments.
+_GROUP_OVERHEAD = 200
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,7 @@ class TaskSize:
 
     max_width: int = 2500
     min_width: int = 256
-    increments: int = 2_000_000_000
+    increments: int = 500_000_000
 
 
 class Cooccurrence:
@@ -41,7 +43,9 @@ class Cooccurrence:
     but their groups still count.
     """
 
-    def __init__(self, rows: DataFrame, group_key: Sequence[str], least_rows: int = 1, task_size: TaskSize = TaskSize()):
+    def __init__(
+        self, rows: DataFrame, group_key: Sequence[str], least_rows: int = 1, task_size: TaskSize = TaskSize()
+    ):
         codes = self._number_items(rows, least_rows, task_size)
         self.item_sets, measured = materialize_measured(
             rows.join(codes, "stock_code", "left")
@@ -49,7 +53,7 @@ class Cooccurrence:
             .agg(F.collect_set("item").alias("items"))
             .select(F.xxhash64(*group_key).alias("salt"), "items"),
             groups=F.count("*"),
-            increments=F.sum(F.pow(F.size("items"), 2) / 2),
+            increments=F.sum(F.pow(F.size("items"), 2) / 2 + _GROUP_OVERHEAD),
         )
         self.group_count: int = measured["groups"]
         holders = self.item_sets.select(F.explode("items").alias("item")).groupBy("item").count()

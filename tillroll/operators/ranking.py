@@ -40,7 +40,9 @@ def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     Equal values are counted first. The whole number below the median is found next and the median
     among that number's fractions last, so the width of the type bounds both windows.
     """
-    counts = rows.groupBy(key, value).count().withColumn("band", F.floor(value))
+    counts = rows.where(f"{key} is not null and {value} is not null").groupBy(key, value).count()
+    # With nothing nullable, the join below adds no filter to one side, and both share one scan.
+    counts = counts.withColumn("band", F.coalesce(F.floor(value), F.lit(0)))
     bands = Window.partitionBy(key)
     middle_bands = (
         counts.groupBy(key, "band")

@@ -81,7 +81,11 @@ def valid_lines(checked: DataFrame, *keep: str) -> DataFrame:
 def clean_lines(checked: DataFrame, *within: str, rules: Rules = STRICT) -> DataFrame:
     """The lines to load: valid ones, and only one of those that are equal ``within`` these columns."""
     valid = valid_lines(checked, *within)
-    return valid.distinct() if rules.drop_repeats else valid
+    if not rules.drop_repeats:
+        return valid
+    # Valid ids are plain integers, and as such take less room in the shuffle.
+    distinct = valid.withColumns({name: F.col(name).cast("int") for name in ID_WIDTHS}).distinct()
+    return distinct.withColumns({name: F.col(name).cast("string") for name in ID_WIDTHS})
 
 
 def rejected_lines(checked: DataFrame, *keep: str) -> DataFrame:

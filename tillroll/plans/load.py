@@ -159,7 +159,8 @@ def _stage_lines(store: Store, checked: DataFrame, plan: LoadPlan) -> WrittenLin
     """The transaction publishes nothing but the ids that the lines have used up."""
     entries = validation.line_entries(checked)
     if plan.rules.drop_repeats and HISTORY in plan.line_tables:
-        entries = validation.without_accepted_repeats(entries if AUDIT in plan.line_tables else entries.where("accepted"))
+        wanted = entries if AUDIT in plan.line_tables else entries.where("accepted")
+        entries = validation.without_accepted_repeats(wanted)
     with store.transaction() as change:
         return write_lines(change, entries, plan.line_tables)
 

@@ -14,6 +14,7 @@ from tillroll.plans import ledger
 from tillroll.plans.line_tables import forget_ids
 from tillroll.plans.load import FULL_LOAD
 from tillroll.plans.running_tables import add_to_totals
+from tillroll.plans.summaries import OPTIONAL_SUMMARIES
 from tillroll.runtime import concurrently, materialize, work_folder
 from tillroll.sources.archive import table_paths
 from tillroll.sources.files import Folder
@@ -32,7 +33,10 @@ from tillroll.tables import (
     Table,
 )
 
-RESET_TABLES = (TOTALS, STAGED_TOTALS, HISTORY, AUDIT)
+_RESET_TABLES = (
+    *(TOTALS, STAGED_TOTALS, HISTORY, AUDIT, MALFORMED_RECORDS),
+    *(table for summary in OPTIONAL_SUMMARIES.values() for table in (summary.table, summary.staging)),
+)
 REMOVED_REPEATS = Table(
     "removed_repeats",
     dict.fromkeys(TOTAL_KEY, "string")
@@ -77,9 +81,9 @@ def new_store(spark: SparkSession, data_dir: str, *opening: Table) -> Store:
 
 
 def reset(store: Store) -> None:
-    """Empty totals, staged totals, history and audit log, and let every batch load again. The catalogue stays."""
+    """Empty the history, the audit log and all totals, and let every batch load again. The catalogue stays."""
     with store.transaction() as change:
-        for table in (*RESET_TABLES, MALFORMED_RECORDS):
+        for table in _RESET_TABLES:
             change.clear(table)
         ledger.forget_all(change)
         # Batch ids may now be used again, so the catalogue's log restarts from what it has come to.
@@ -88,6 +92,15 @@ def reset(store: Store) -> None:
             change.attach(CATALOGUE_LOG, Folder(store.spark, path))
 
 
+def compact(store: Store) -> None:
+    """Rewrite each batch of the history and the audit log that lies in several folders, as streams leave them."""
+    with store.transaction() as change:
+        for table in (HISTORY, AUDIT):
+            if scattered := [label for label, folders in change.partitions(table).items() if len(folders) > 1]:
+                rows = change.read(table, scattered, lineage=True)
+                change.replace(table, rows.hint("rebalance", "batch_id"), scattered)
+
+
 def withdraw_batch(store: Store, batch_id: int) -> None:
     """Leave the store as if the batch had never come, so that it can be loaded again.
 
@@ -98,7 +111,7 @@ def withdraw_batch(store: Store, batch_id: int) -> None:
         if not ledger.is_applied(change, batch_id):
             raise ValueError(f"Batch {batch_id} is not loaded.")
         tables = ledger.entries(change)[batch_id]["tables"]
-        if tables != FULL_LOAD.table_names:
+        if not {HISTORY.name, TOTALS.name} <= set(tables) <= set(FULL_LOAD.table_names):
             raise ValueError(f"Only a standard load can be withdrawn; batch {batch_id} went into {tables}.")
 
         reversal = quantity_totals(change.read(HISTORY, [batch_id])).withColumns(
@@ -136,8 +149,8 @@ def remove_repeats(store: Store) -> DataFrame:
             .selectExpr("lost.*", "quantity_sum as old_sum", "quantity_sum - removed_quantity as new_sum")
         )
         reversal = losses.where("old_sum is not null").withColumn("quantity_sum", -F.col("removed_quantity"))
-        writes = [partial(change.append, REMOVED_REPEATS, losses, change.version), partial(add_to_totals, change, reversal)]
-        concurrently(store.spark, writes)
+        keep_record = partial(change.append, REMOVED_REPEATS, losses, change.version)
+        concurrently(store.spark, [keep_record, partial(add_to_totals, change, reversal)])
     return change.read(REMOVED_REPEATS, [change.version])
 
 
@@ -165,8 +178,8 @@ def _rewrite_without_repeats(change: Transaction) -> DataFrame:
 
 def rebuild_totals(store: Store) -> None:
     """Replace the running totals by the sums of the history, after failed loads elsewhere made them drift."""
-    opening_balance = F.max(F.isnull("batch_id").cast("int"))
+    # Each loaded line is an entry, and all rows from before the first load are one more.
+    entries = F.count("batch_id") + F.max(F.isnull("batch_id").cast("int"))
     with store.transaction() as change:
         keys = change.read(HISTORY, lineage=True).groupBy(*TOTAL_KEY)
-        sums = keys.agg(F.sum("quantity").alias("quantity_sum"), (F.count("batch_id") + opening_balance).alias("entries"))
-        change.replace(TOTALS, sums)
+        change.replace(TOTALS, keys.agg(F.sum("quantity").alias("quantity_sum"), entries.alias("entries")))

@@ -11,6 +11,9 @@ from tillroll.runtime import cached, concurrently
 from tillroll.sources.store import DEFAULT_PARTITION, Snapshot, Transaction, partition_label
 from tillroll.tables import CATALOGUE, CATALOGUE_LOG, TOTALS, Table
 
+# The key of the totals. A join sorts by it, and rows tie less often on the item than on the customer.
+_TOTALS_ORDER = ("stock_code", "customer_id", "country")
+
 
 def control_totals() -> dict[str, Column]:
     """Aggregates over the running totals by which a load is checked."""
@@ -23,7 +26,7 @@ def add_to_totals(change: Transaction, amounts: DataFrame) -> dict[str, int]:
     Keys left without entries go.
     """
     stored = change.read(TOTALS, lineage=True).selectExpr(*TOTALS.columns, "coalesce(entries, 1) as entries")
-    merged = upsert(stored, amounts, TOTALS.key, adding("quantity_sum", "entries"))
+    merged = upsert(stored, amounts, _TOTALS_ORDER, adding("quantity_sum", "entries"))
     figures = control_totals()
     measured = change.replace(TOTALS, merged.where("entries > 0"), **figures)
     return {name: measured[name] for name in figures}

@@ -105,3 +105,4 @@ RUNNING_MONTHLY_REVENUE = Summary.accumulating(
     _monthly_revenue,
     {"line_count": F.sum, "quantity_sum": F.sum, "revenue": F.sum, "last_batch_id": F.max},
 )
+OPTIONAL_SUMMARIES = {summary.table.name: summary for summary in (RUNNING_INVOICE_TOTALS, RUNNING_MONTHLY_REVENUE)}

@@ -10,16 +10,23 @@ from tillroll.tables import FIELDS, TOTAL_KEY
 
 
 def repeated_lines(valid: DataFrame) -> DataFrame:
-    """The typed lines that came more than once, within a batch or across batches."""
+    """The typed lines that came more than once, within a batch or across batches.
+
+    A line's set holds each batch once, however many copies there are. Counting distinct batches
+    instead would shuffle all lines twice.
+    """
+    # Spark builds sets by sorting, which is quickest with the date first.
+    lines = valid.groupBy("invoice_date", *(name for name in FIELDS if name != "invoice_date"))
     return (
-        valid.groupBy(*FIELDS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("batch_id").alias("batch_count"),
-            F.min("batch_id").alias("first_batch_id"),
-            F.max("batch_id").alias("last_batch_id"),
-        )
+        lines.agg(F.count("*").alias("copies"), F.collect_set("batch_id").alias("batches"))
         .where("copies > 1")
+        .select(
+            *FIELDS,
+            "copies",
+            F.size("batches").cast("bigint").alias("batch_count"),
+            F.array_min("batches").alias("first_batch_id"),
+            F.array_max("batches").alias("last_batch_id"),
+        )
     )
 
 

@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.aggregates import item_quantities, quantity_totals
+from tillroll.functions.text import normalised
+from tillroll.operators.aggregates import item_quantities
 from tillroll.operators.merge import pair_by_key
 from tillroll.tables import TOTAL_KEY, Table
 
@@ -47,18 +48,26 @@ def broken_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 def totals_against_history(totals: DataFrame, history: DataFrame) -> DataFrame:
     """The keys that only one of the two has, or whose sums differ."""
-    stored, summed = F.col("old.quantity_sum"), F.col("new.quantity_sum")
+    stored, summed = F.col("stored_sum"), F.col("history_sum")
     kind = F.when(summed.isNull(), "only_totals").when(stored.isNull(), "only_history").otherwise("differs")
     return (
-        pair_by_key(totals, quantity_totals(history).drop("line_count"), TOTAL_KEY)
+        totals.unionByName(history, allowMissingColumns=True)
+        .groupBy(*TOTAL_KEY)
+        .agg(F.sum("quantity_sum").alias("stored_sum"), F.sum("quantity").alias("history_sum"))
         .where(~stored.eqNullSafe(summed))
-        .select(
-            *TOTAL_KEY,
-            stored.alias("stored_sum"),
-            summed.alias("history_sum"),
-            (F.coalesce(stored, F.lit(0)) - F.coalesce(summed, F.lit(0))).alias("difference"),
-            kind.alias("kind"),
-        )
+        .withColumns({"difference": F.zeroifnull(stored) - F.zeroifnull(summed), "kind": kind})
+    )
+
+
+def stray_spellings(totals: DataFrame) -> DataFrame:
+    """The countries that differ from a more common one only in case or spaces, with the totals they split off."""
+    same_country = Window.partitionBy(normalised(F.col("country"))).orderBy(F.desc("total_count"), "country")
+    return (
+        totals.groupBy("country")
+        .agg(F.count("*").alias("total_count"), F.sum("quantity_sum").alias("quantity_sum"))
+        .withColumn("usual_spelling", F.first("country").over(same_country))
+        .where("country != usual_spelling")
+        .select("country", "usual_spelling", "total_count", "quantity_sum")
     )
 
 

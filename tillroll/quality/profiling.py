@@ -28,8 +28,10 @@ def _narrowest_type(text: Column) -> Column:
         .when(whole.isNotNull(), position("bigint"))
         .otherwise(position("double"))
     )
+    # Digits, signs, the point and padding all sort before the colon, so most words need no pattern.
     return (
-        F.when(text.rlike(r"\A\d{1,9}\z"), position("int"))
+        F.when(text >= ":", position("string"))
+        .when(text.rlike(r"\A\d{1,9}\z"), position("int"))
         .when(parsing.is_number(text), F.when(parsing.is_digits(text), by_size).otherwise(position("double")))
         .when(text != "", position("string"))
     )
@@ -50,11 +52,15 @@ def column_types(lines: DataFrame) -> DataFrame:
 def unstorable_values(lines: DataFrame) -> DataFrame:
     """The values that would fail a database write: text that is too long, and numbers out of range."""
     quantity, price = F.col("quantity"), F.col("unit_price")
-    problems = {name: F.when(F.char_length(name) > width, "too_long") for name, width in MAX_WIDTHS.items()}
-    problems["quantity"] = F.when(
-        parsing.parse_integer(quantity).isNull() & parsing.is_integer(quantity), "out_of_range"
-    )
-    problems["unit_price"] = F.when(parsing.parse_price(price).isNull() & parsing.is_number(price), "out_of_range")
+    # A number can only be out of range if it is long or has an exponent, so others are not parsed.
+    huge_quantity = (F.octet_length(quantity) >= 10) & parsing.is_integer(quantity)
+    huge_price = ((F.octet_length(price) >= 7) | price.contains("e") | price.contains("E")) & parsing.is_number(price)
+    problems = {
+        name: F.when((F.octet_length(name) > width) & (F.char_length(name) > width), "too_long")
+        for name, width in MAX_WIDTHS.items()
+    }
+    problems["quantity"] = F.when(huge_quantity & parsing.parse_integer(quantity).isNull(), "out_of_range")
+    problems["unit_price"] = F.when(huge_price & parsing.parse_price(price).isNull(), "out_of_range")
     cells = [cell for name, problem in problems.items() for cell in (F.lit(name), F.col(name), problem)]
     return (
         lines.select("batch_id", F.stack(F.lit(len(problems)), *cells).alias("column_name", "raw_value", "problem"))

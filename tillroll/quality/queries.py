@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import aggregates
 from tillroll.operators.validation import check_lines, clean_lines, rejected_lines, valid_lines
-from tillroll.quality import contributions, integrity, profiling, rejects
+from tillroll.quality import arrivals, contributions, integrity, profiling, rejects
 from tillroll.sources.archive import read_table, read_tables
-from tillroll.tables import AUDIT, CATALOGUE, FIELDS, HISTORY, INVOICE_LINES, STAGED_ITEMS, STAGED_TOTALS, TOTALS
+from tillroll.tables import (
+    AUDIT,
+    CATALOGUE,
+    FIELDS,
+    HISTORY,
+    INVOICE_LINES,
+    STAGED_ITEMS,
+    STAGED_TOTALS,
+    TOTALS,
+    UPLOADS,
+)
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +91,16 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return contributions.repeated_lines(valid_lines(_checked(spark, data_dir), "batch_id"))
 
 
+def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each batch's valid lines belong to earlier months, and how far back."""
+    return arrivals.lateness(valid_lines(_checked(spark, data_dir), "batch_id"))
+
+
+def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The till uploads that repeat an earlier one under a new id."""
+    return arrivals.resent_files(read_table(spark, data_dir, UPLOADS))
+
+
 def quantity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean quantity per customer, item and country, taking all lines as one batch."""
     return aggregates.quantity_totals(clean_lines(_checked(spark, data_dir))).drop("line_count")
@@ -143,6 +163,11 @@ def totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.totals_against_history(*read_tables(spark, data_dir, TOTALS, HISTORY).values())
 
 
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split a country's running totals, each with the usual one."""
+    return integrity.stray_spellings(read_table(spark, data_dir, TOTALS))
+
+
 def export_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals that the export loses because their item is not in the catalogue."""
     return integrity.orphaned_totals(*read_tables(spark, data_dir, TOTALS, CATALOGUE, STAGED_ITEMS).values())

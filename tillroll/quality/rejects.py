@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_other_date
+from tillroll.functions.parsing import has_invoice_date_layout, is_missing, parse_other_date
 from tillroll.operators.validation import LENIENT, STRICT, check_lines, passes, raw, rejected_lines
 from tillroll.tables import FIELDS
 
@@ -44,8 +44,10 @@ def recoverable_lines(checked: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Rejected lines, typed, that pass once their date is read in another layout or their item is looked up."""
     known = catalogue.select("stock_code", F.col("description").alias("known_description"))
     unrepairable = [name for name in FIELDS if name not in ("invoice_date", "description")]
+    # This asks only for raw text, so Spark applies it first and parses few lines.
+    has_repairable_fault = is_missing(raw("description")) | ~has_invoice_date_layout(raw("invoice_date"))
     return (
-        checked.where("not accepted")
+        checked.where(has_repairable_fault)
         .dropna(subset=unrepairable)
         .join(known, "stock_code", "left")
         .withColumns(

@@ -1,9 +1,9 @@
 """How customers buy, from the history."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import invoice_day, invoice_month
+from tillroll.functions.calendar import invoice_day, invoice_month, months_between
 from tillroll.functions.lines import is_purchase, is_sale
 from tillroll.functions.money import revenue_sum
 from tillroll.operators.ranking import running_sums
@@ -51,10 +51,7 @@ def rfm_scores(history: DataFrame, levels: int = 5) -> DataFrame:
 
 def cohorts(history: DataFrame) -> DataFrame:
     """For the customers who first bought in a month: how many buy in each month since, and for how much."""
-
-    def months_since(month: Column) -> Column:
-        return (F.year(month) - F.year("cohort_month")) * 12 + F.month(month) - F.month("cohort_month")
-
+    cohort_month = F.col("cohort_month")
     active, latest = materialize_measured(
         history.where(is_purchase())
         .groupBy("customer_id", invoice_month().alias("month"))
@@ -62,13 +59,14 @@ def cohorts(history: DataFrame) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("active_customers"), revenue_sum("revenue").alias("revenue"))
-        .withColumn("months_since", months_since(F.col("month"))),
+        .withColumn("months_since", months_between(cohort_month, F.col("month"))),
         month=F.max("month").cast("string"),
     )
+    age = months_between(cohort_month, F.lit(latest["month"]).cast("date"))
     all_months = active.where("months_since = 0").select(
         "cohort_month",
         F.col("active_customers").alias("cohort_size"),
-        F.explode(F.sequence(F.lit(0), months_since(F.lit(latest["month"]).cast("date")))).alias("months_since"),
+        F.explode(F.sequence(F.lit(0), age)).alias("months_since"),
     )
     return (
         all_months.join(active, ["cohort_month", "months_since"], "left")
@@ -85,13 +83,14 @@ def reorder_rhythm(history: DataFrame) -> DataFrame:
     """
     days, gaps = F.col("days"), F.col("gaps")
     gap_count = F.size(days) - 1
+    gaps_in_time = F.zip_with(F.slice(days, 2, gap_count), F.slice(days, 1, gap_count), F.datediff)
     median = F.get(gaps, F.floor((gap_count - 1) / 2).cast("int"))
     return (
         history.where(is_sale())
         .groupBy("customer_id", "stock_code")
         .agg(F.sort_array(F.collect_set(invoice_day())).alias("days"))
         .where(gap_count > 0)
-        .withColumn("gaps", F.sort_array(F.zip_with(F.slice(days, 2, gap_count), F.slice(days, 1, gap_count), F.datediff)))
+        .withColumn("gaps", F.sort_array(gaps_in_time))
         .select(
             "customer_id",
             "stock_code",

@@ -4,12 +4,15 @@ from pyspark.sql import SparkSession
 
 # These affect speed only. Results do not depend on any session setting.
 _DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load generates more classes than the default cache holds, and the next batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Lines compress well and take work to parse, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
 }
 

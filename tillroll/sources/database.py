@@ -105,7 +105,8 @@ class Database:
         if table.columns[key] == "string":
             predicates = self.code_ranges(key)
         else:
-            low, high = self.query(f"SELECT MIN({columns[key]}) low, MAX({columns[key]}) high FROM {table.name}").first()
+            extent = f"SELECT MIN({columns[key]}) AS low, MAX({columns[key]}) AS high FROM {table.name}"
+            low, high = self.query(extent).first()
             predicates = _ranges(key, [] if low is None else [str(bound) for bound in self._split(low, high)])
         renamed = ", ".join(f'{spelling} AS "{name}"' for name, spelling in columns.items())
         return with_declared_types(table, self.query(f"SELECT {renamed} FROM {table.name}", predicates))

@@ -73,9 +73,5 @@ class Folder:
         if self.has(name) or not self.file_system.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def move_to(self, target: "Folder") -> None:
-        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
-            raise OSError(f"Could not move {self.path} to {target.path}.")
-
     def _entry(self, name: str):
         return self.hadoop_path.suffix(f"/{name}")

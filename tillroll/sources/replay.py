@@ -6,10 +6,12 @@ rows themselves are not changed.
 """
 
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -46,18 +48,18 @@ def as_extracts(lines: DataFrame) -> Iterator[dict[int, str]]:
 def restore_uploads(uploads: DataFrame, folder: Folder) -> None:
     """Write each archived upload, byte for byte, to ``<file_id>.csv`` in an existing folder.
 
-    Spark's own writers cannot name files. A task that is run again writes the same bytes to the
-    same names.
+    Spark's own writers cannot name files. A task that is run again puts the same bytes under the
+    same names, and a file never shows half written.
     """
-    uri = folder.uri
+    uri = folder.uri.replace("s3a://", "s3://", 1)
 
     def write_files(rows: Iterator[Row]) -> None:
-        from pyarrow.fs import FileSystem
-
         file_system, path = FileSystem.from_uri(uri)
+        draft = f"{path}/.{uuid.uuid4().hex}.draft"
         for file_id, content in rows:
-            with file_system.open_output_stream(f"{path}/{file_id}.csv") as file:
+            with file_system.open_output_stream(draft) as file:
                 file.write(content or b"")
+            file_system.move(draft, f"{path}/{file_id}.csv")
 
     uploads.select("file_id", F.col("content").cast("binary")).foreachPartition(write_files)
 

@@ -12,11 +12,12 @@ from tillroll.functions.parsing import parse_invoice_date
 from tillroll.operators.aggregates import quantity_totals
 from tillroll.operators.merge import accumulate
 from tillroll.operators.validation import check_lines, line_entries, valid_lines, without_accepted_repeats
+from tillroll.plans import ledger
 from tillroll.plans.line_tables import write_lines
 from tillroll.plans.running_tables import accumulate_into, add_to_totals, touched_partitions
 from tillroll.sources.store import Store, Transaction
 from tillroll.streaming.runner import maintain, scheduled
-from tillroll.tables import AUDIT, CATALOGUE, CATALOGUE_PRICE, FIELDS, HISTORY, LINE, LINE_PRICE, Table
+from tillroll.tables import AUDIT, CATALOGUE, CATALOGUE_PRICE, FIELDS, HISTORY, LINE, LINE_PRICE, TOTALS, Table
 
 DISTINCT_LINES = Table("distinct_lines", LINE, FIELDS, partition="trunc(cast(invoice_date as date), 'month')")
 VERDICT_COUNTS = Table(
@@ -48,13 +49,18 @@ ALERT_COLUMNS = {
 
 
 def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Load lines into the history, the audit log and the running totals. A batch's repeats count once."""
+    """Load lines into the history, the audit log and the running totals. A batch's repeats count once.
+
+    The batches are entered in the ledger, so they are not loaded again as extracts and can be withdrawn.
+    """
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
         stored = change.read(HISTORY, touched_partitions(change, HISTORY, arrived), lineage=True)
         written = write_lines(change, without_accepted_repeats(line_entries(check_lines(arrived)), stored))
         written.attach_to(change)
         add_to_totals(change, quantity_totals(written.read(HISTORY)).withColumnRenamed("line_count", "entries"))
+        for batch_id in {*written.folders[HISTORY], *written.folders[AUDIT]} - set(ledger.applied_batches(change)):
+            ledger.record(change, batch_id, ledger.APPLIED, tables=[TOTALS.name, HISTORY.name, AUDIT.name])
 
     return maintain(store, "totals", lines, apply, interval)
 
@@ -127,7 +133,8 @@ def monitor_rejects(store: Store, lines: DataFrame, interval: str | None = None)
 def price_alerts(lines: DataFrame, catalogue: DataFrame, factor: int = 2) -> DataFrame:
     """The valid lines whose item is unknown, or whose price is over ``factor`` times off the catalogue's."""
     price, usual = F.col("unit_price"), F.col("catalogue_price")
-    alert = F.when(usual.isNull(), "unknown_item").when(price > usual * factor, "high").when(price * factor < usual, "low")
+    too_far = F.when(price > usual * factor, "high").when(price * factor < usual, "low")
+    alert = F.when(usual.isNull(), "unknown_item").otherwise(too_far)
     return (
         valid_lines(check_lines(lines), "batch_id")
         .join(catalogue.select("stock_code", price.alias("catalogue_price")), "stock_code", "left")
