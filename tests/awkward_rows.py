@@ -46,7 +46,8 @@ def _lines():
 
 def _uploads():
     quoted = RECORD.replace("OAK TRAY", '"A ""B"", C\\"')
-    contents = [None, "", HEADER, f"\ufeff{HEADER}\r\n{quoted}\r\n\r\n{RECORD},\r\n{RECORD}", f'{HEADER}\n,,"",,,,,\nx\n']
+    contents = [None, "", HEADER, f"\ufeff{HEADER}\r\n{quoted}\r\n\r\n{RECORD},\r\n{RECORD}"]
+    contents += [f'{HEADER}\n,,"",,,,,\nx\n']
     contents += [f'{HEADER}\r\n{RECORD.replace("Norland", "")}\r\n{RECORD.replace("Norland", '"A, B"')}\r\n']
     return [(900_000 + at, "till.csv", "2024-07-01 00:00", content) for at, content in enumerate(contents)]
 

@@ -49,6 +49,16 @@ def test_load_export_enquire_and_withdraw(spark, run, extract, tmp_path):
     assert "/data/lines-" in run("unused", store, "--versions", 1)
 
 
+def test_mistaken_folders_are_refused(run, extract, tmp_path):
+    with pytest.raises(ValueError, match="no store at"):
+        run("export", tmp_path / "store", tmp_path / "export")
+    run("load", tmp_path / "store", 1, extract)
+    with pytest.raises(ValueError, match="keeps no raw input"):
+        run("query", "clean_rows", tmp_path / "store")
+    with pytest.raises(ValueError, match="already"):
+        run("import-tables", tmp_path / "store", tmp_path)
+
+
 def test_follow(run, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.csv").write_text(f"Batch,{HEADER}\n1,{RECORD}\n2,{RECORD}\n")

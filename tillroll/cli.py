@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from tillroll.session import build_session
 from tillroll.sources.archive import read_tables
 from tillroll.sources.csv_files import read_extract
 from tillroll.sources.database import Database
-from tillroll.sources.store import Store
+from tillroll.sources.store import ConflictError, Store, is_store
 from tillroll.streaming.lines import keep_totals
 from tillroll.streaming.runner import watch_csv_folder
 from tillroll.tables import INVOICE_LINES, LEDGER_TABLES, QUARANTINE_TABLES
@@ -60,12 +61,12 @@ def follow(spark: SparkSession, args: Arguments) -> None:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the running totals, with each item's description and price, as CSV."""
-    publish_export(Store(spark, args.store), args.path)
+    publish_export(_existing_store(spark, args), args.path)
 
 
 def status(spark: SparkSession, args: Arguments) -> None:
     """List the store's batches and the sizes of its tables."""
-    snapshot = Store(spark, args.store).snapshot()
+    snapshot = _existing_store(spark, args).snapshot()
     print(f"version {snapshot.version}")
     for batch_id, entry in sorted(ledger.entries(snapshot).items()):
         print(f"batch {batch_id}: {entry['status']} in version {entry['version']}")
@@ -74,7 +75,7 @@ def status(spark: SparkSession, args: Arguments) -> None:
 
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run a Spark SQL query on the store's tables, now or at an earlier version."""
-    snapshot = Store(spark, args.store).snapshot(args.version)
+    snapshot = _existing_store(spark, args).snapshot(args.version)
     for table in (*LEDGER_TABLES, *QUARANTINE_TABLES, *(summary.table for summary in OPTIONAL_SUMMARIES.values())):
         snapshot.read(table, lineage=True).createOrReplaceTempView(table.name)
     _deliver(spark.sql(args.statement), args)
@@ -87,48 +88,61 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 def withdraw(spark: SparkSession, args: Arguments) -> None:
     """Take a batch out of the store again."""
-    maintenance.withdraw_batch(Store(spark, args.store), args.batch_id)
+    maintenance.withdraw_batch(_existing_store(spark, args), args.batch_id)
 
 
 def remove_repeats(spark: SparkSession, args: Arguments) -> None:
     """Remove repeated lines from the history, and their quantities from the totals."""
-    _deliver(maintenance.remove_repeats(Store(spark, args.store)), args)
+    _deliver(maintenance.remove_repeats(_existing_store(spark, args)), args)
 
 
 def rebuild_totals(spark: SparkSession, args: Arguments) -> None:
     """Recompute the running totals from the history."""
-    maintenance.rebuild_totals(Store(spark, args.store))
+    maintenance.rebuild_totals(_existing_store(spark, args))
 
 
 def reset(spark: SparkSession, args: Arguments) -> None:
     """Empty totals, history and audit log. The catalogue stays."""
-    maintenance.reset(Store(spark, args.store))
+    maintenance.reset(_existing_store(spark, args))
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the many small folders that a stream leaves in the history and the audit log."""
-    maintenance.compact(Store(spark, args.store))
+    maintenance.compact(_existing_store(spark, args))
 
 
 def unused(spark: SparkSession, args: Arguments) -> None:
     """List the data folders that none of the latest versions needs. Nothing is removed."""
-    for folder in Store(spark, args.store).unused_folders(args.versions):
+    for folder in _existing_store(spark, args).unused_folders(args.versions):
         print(folder)
 
 
 def import_tables(spark: SparkSession, args: Arguments) -> None:
-    """Fill the store from a folder with the six ledger tables as Parquet."""
-    maintenance.copy_tables(Store(spark, args.store), read_tables(spark, args.path, *LEDGER_TABLES))
+    """Start a store from a folder with the six ledger tables as Parquet."""
+    maintenance.copy_tables(_new_store(spark, args), read_tables(spark, args.path, *LEDGER_TABLES))
 
 
 def import_database(spark: SparkSession, args: Arguments) -> None:
-    """Fill the store from the six ledger tables of the session's database."""
-    database.import_tables(Database.from_settings(spark), Store(spark, args.store))
+    """Start a store from the six ledger tables of the session's database."""
+    database.import_tables(Database.from_settings(spark), _new_store(spark, args))
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Bring the session's database up to date with the store."""
-    database.publish_store(Store(spark, args.store), Database.from_settings(spark), args.overwrite)
+    database.publish_store(_existing_store(spark, args), Database.from_settings(spark), args.overwrite)
+
+
+def _existing_store(spark: SparkSession, args: Arguments) -> Store:
+    """A mistyped path must not pass for an empty store, whose export would blank the dashboard."""
+    if not is_store(spark, args.store):
+        raise ValueError(f"There is no store at {args.store}.")
+    return Store(spark, args.store)
+
+
+def _new_store(spark: SparkSession, args: Arguments) -> Store:
+    if is_store(spark, args.store):
+        raise ValueError(f"There is a store at {args.store} already.")
+    return Store(spark, args.store)
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -194,5 +208,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("tillroll").setLevel(logging.INFO)
-    args.run(build_session(args.master, dict(setting.split("=", 1) for setting in args.conf)), args)
+    logging.getLogger("tillroll.quality").setLevel(logging.INFO)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    try:
+        args.run(spark, args)
+    except (AnalysisException, ConflictError, ValueError) as refusal:
+        raise SystemExit(f"tillroll: {refusal}") from refusal

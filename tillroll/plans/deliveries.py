@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tillroll.plans import ledger
 from tillroll.plans.load import FULL_LOAD, LoadPlan, apply_batch, stage_batches
 from tillroll.plans.running_tables import control_totals
 from tillroll.runtime import local_frame
@@ -25,12 +26,18 @@ def load_deliveries(store: Store, deliveries: DataFrame, lines: DataFrame, plan:
     arrivals = deliveries.orderBy("received_at", "delivery_id").select("delivery_id", "batch_id").collect()
     staged = stage_batches(store, lines.where(lines["batch_id"].isin({row.batch_id for row in arrivals})), plan)
 
-    totals = store.read(TOTALS).select(*(value.alias(name) for name, value in control_totals().items()))
-    totals = totals.first().asDict()
-    outcomes = []
+    figures = control_totals()
+
+    def measure() -> dict[str, int]:
+        return store.read(TOTALS).select(*(value.alias(name) for name, value in figures.items())).first().asDict()
+
+    outcomes, totals = [], measure()
     for arrival in arrivals:
         report = apply_batch(store, staged, arrival.batch_id)
-        totals = {name: report.counts.get(name, before) for name, before in totals.items()}
+        if figures.keys() <= report.counts.keys():
+            totals = {name: report.counts[name] for name in figures}
+        elif report.status == ledger.APPLIED:
+            totals = measure()
         appended = {name: report.counts[name] for name in _APPENDED}
         outcomes.append({**arrival.asDict(), "status": report.status, **appended, **totals})
     return local_frame(store.spark, OUTCOME_COLUMNS, outcomes)

@@ -13,10 +13,10 @@ from tillroll.operators.merge import blend_items, merged_in_order, same_key
 from tillroll.plans import ledger
 from tillroll.plans.line_tables import forget_ids
 from tillroll.plans.load import FULL_LOAD
-from tillroll.plans.running_tables import add_to_totals
+from tillroll.plans.running_tables import upsert_totals
 from tillroll.plans.summaries import OPTIONAL_SUMMARIES
 from tillroll.runtime import concurrently, materialize, work_folder
-from tillroll.sources.archive import table_paths
+from tillroll.sources.archive import snapshot_of
 from tillroll.sources.files import Folder
 from tillroll.sources.store import DEFAULT_PARTITION, Store, Transaction
 from tillroll.tables import (
@@ -67,10 +67,12 @@ def copy_tables(store: Store, tables: Mapping[Table, DataFrame]) -> None:
 
 def adopt_tables(store: Store, data_dir: str, *tables: Table) -> None:
     """Like ``copy_tables``, but take over an archive's Parquet files where they lie."""
+    source = snapshot_of(store.spark, data_dir, *tables)
     with store.transaction() as change:
-        for table, paths in table_paths(store.spark, data_dir, *tables).items():
-            for target, path in product(_start_afresh(change, table), paths):
-                change.attach(target, Folder(store.spark, path))
+        for table in tables:
+            for target, partition in product(_start_afresh(change, table), source.partitions(table)):
+                for path in sorted(source.folders(table, [partition])):
+                    change.attach(target, Folder(store.spark, path), partition)
 
 
 def new_store(spark: SparkSession, data_dir: str, *opening: Table) -> Store:
@@ -123,7 +125,7 @@ def withdraw_batch(store: Store, batch_id: int) -> None:
         merges = change.read(CATALOGUE_LOG, lineage=True)
         catalogue = merges.groupBy("stock_code").agg(item.alias("item")).select("stock_code", "item.*")
         concurrently(
-            store.spark, [lambda: add_to_totals(change, reversal), lambda: change.replace(CATALOGUE, catalogue)]
+            store.spark, [lambda: upsert_totals(change, reversal), lambda: change.replace(CATALOGUE, catalogue)]
         )
         ledger.record(change, batch_id, ledger.WITHDRAWN)
 
@@ -150,7 +152,7 @@ def remove_repeats(store: Store) -> DataFrame:
         )
         reversal = losses.where("old_sum is not null").withColumn("quantity_sum", -F.col("removed_quantity"))
         keep_record = partial(change.append, REMOVED_REPEATS, losses, change.version)
-        concurrently(store.spark, [keep_record, partial(add_to_totals, change, reversal)])
+        concurrently(store.spark, [keep_record, partial(upsert_totals, change, reversal)])
     return change.read(REMOVED_REPEATS, [change.version])
 
 

@@ -7,7 +7,7 @@ unrounded doubles. Repeats count once, and rows that cannot be merged go into qu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.plans.running_tables import add_to_catalogue, add_to_totals
+from tillroll.plans.running_tables import add_to_catalogue, upsert_totals
 from tillroll.runtime import concurrently
 from tillroll.sources.store import Store
 from tillroll.tables import CATALOGUE_PRICE, QUARANTINED_ITEMS, QUARANTINED_TOTALS, STAGED_ITEMS, STAGED_TOTALS, Table
@@ -50,7 +50,7 @@ def merge_staged_totals(store: Store, staged: DataFrame) -> None:
     unfit = staged.where(~_has_whole_key())
     with store.transaction() as change:
         concurrently(
-            store.spark, [lambda: add_to_totals(change, amounts), lambda: change.append(QUARANTINED_TOTALS, unfit)]
+            store.spark, [lambda: upsert_totals(change, amounts), lambda: change.append(QUARANTINED_TOTALS, unfit)]
         )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import invoice_month
 from tillroll.functions.money import revenue_sum
 from tillroll.operators.aggregates import item_summaries, quantity_totals
-from tillroll.operators.merge import Combiners
 from tillroll.plans.running_tables import accumulate_into, add_to_catalogue, add_to_totals
 from tillroll.plans.staging import with_catalogue_price
 from tillroll.sources.store import Transaction
@@ -26,6 +25,7 @@ INVOICE_TOTALS = Table(
         "last_batch_id": "bigint",
     },
     ("customer_id", "invoice_no"),
+    combiners={"quantity_sum": F.sum, "line_count": F.sum, "first_batch_id": F.min, "last_batch_id": F.max},
 )
 MONTHLY_REVENUE = Table(
     "monthly_revenue",
@@ -39,6 +39,7 @@ MONTHLY_REVENUE = Table(
     },
     ("invoice_month", "stock_code"),
     partition="invoice_month",
+    combiners={"line_count": F.sum, "quantity_sum": F.sum, "revenue": F.sum, "last_batch_id": F.max},
 )
 
 
@@ -56,11 +57,11 @@ class Summary:
     merge: Callable[[Transaction, DataFrame, int], Mapping[str, int] | None]
 
     @classmethod
-    def accumulating(cls, table: Table, summarise: Callable[[DataFrame], DataFrame], combiners: Combiners) -> "Summary":
+    def accumulating(cls, table: Table, summarise: Callable[[DataFrame], DataFrame]) -> "Summary":
         """A summary made of sums, minima and maxima."""
 
         def merge(change: Transaction, staged: DataFrame, batch_id: int) -> None:
-            accumulate_into(change, table, staged, combiners)
+            accumulate_into(change, table, staged)
 
         return cls(table, Table(f"staged_{table.name}", table.columns, table.key), summarise, merge)
 
@@ -94,15 +95,7 @@ RUNNING_CATALOGUE = Summary(
     merge=lambda change, staged, batch_id: add_to_catalogue(change, with_catalogue_price(staged), batch_id),
 )
 # Quantities per customer and invoice number, the other key by which totals are asked for.
-RUNNING_INVOICE_TOTALS = Summary.accumulating(
-    INVOICE_TOTALS,
-    _invoice_quantities,
-    {"quantity_sum": F.sum, "line_count": F.sum, "first_batch_id": F.min, "last_batch_id": F.max},
-)
+RUNNING_INVOICE_TOTALS = Summary.accumulating(INVOICE_TOTALS, _invoice_quantities)
 # Revenue per month and item. A batch rewrites only the months that it has lines for.
-RUNNING_MONTHLY_REVENUE = Summary.accumulating(
-    MONTHLY_REVENUE,
-    _monthly_revenue,
-    {"line_count": F.sum, "quantity_sum": F.sum, "revenue": F.sum, "last_batch_id": F.max},
-)
+RUNNING_MONTHLY_REVENUE = Summary.accumulating(MONTHLY_REVENUE, _monthly_revenue)
 OPTIONAL_SUMMARIES = {summary.table.name: summary for summary in (RUNNING_INVOICE_TOTALS, RUNNING_MONTHLY_REVENUE)}

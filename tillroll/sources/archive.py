@@ -2,24 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.parquet import read_parquet
-from tillroll.sources.store import Store, is_store
-from tillroll.tables import Table
+from tillroll.sources.files import Folder
+from tillroll.sources.store import DEFAULT_PARTITION, Snapshot, Store, is_store
+from tillroll.tables import INPUT_TABLES, Table
 
 
-def table_paths(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, list[str]]:
-    """Where the tables' files lie. Those of a store are all taken from its latest version."""
+def snapshot_of(spark: SparkSession, data_dir: str, *tables: Table) -> Snapshot:
+    """These tables of an archive, or the latest version of a store."""
     if not is_store(spark, data_dir):
-        return {table: [f"{data_dir}/{table.name}.parquet"] for table in tables}
-    snapshot = Store(spark, data_dir).snapshot()
-    return {table: sorted(snapshot.folders(table)) for table in tables}
+        listing = {table.name: {DEFAULT_PARTITION: [f"{table.name}.parquet"]} for table in tables}
+        return Snapshot(Folder(spark, data_dir), 0, {"tables": listing})
+    if raw := [table.name for table in tables if table in INPUT_TABLES]:
+        raise ValueError(f"{data_dir} is a store, which keeps no raw input. Name an archive with {', '.join(raw)}.")
+    return Store(spark, data_dir).snapshot()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
     """The tables with their declared types."""
-    paths = table_paths(spark, data_dir, *tables)
-    return {table: read_parquet(spark, table.columns, *paths[table]) for table in tables}
+    snapshot = snapshot_of(spark, data_dir, *tables)
+    return {table: snapshot.read(table) for table in tables}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_tables(spark, data_dir, table)[table]
+    return snapshot_of(spark, data_dir, table).read(table)

@@ -10,18 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.money import mean_price
 from tillroll.functions.parsing import parse_invoice_date
 from tillroll.operators.aggregates import quantity_totals
-from tillroll.operators.merge import accumulate
 from tillroll.operators.validation import check_lines, line_entries, valid_lines, without_accepted_repeats
 from tillroll.plans import ledger
 from tillroll.plans.line_tables import write_lines
-from tillroll.plans.running_tables import accumulate_into, add_to_totals, touched_partitions
+from tillroll.plans.running_tables import accumulate_into, add_to_totals, read_touched
+from tillroll.runtime import cached
 from tillroll.sources.store import Store, Transaction
 from tillroll.streaming.runner import maintain, scheduled
 from tillroll.tables import AUDIT, CATALOGUE, CATALOGUE_PRICE, FIELDS, HISTORY, LINE, LINE_PRICE, TOTALS, Table
 
 DISTINCT_LINES = Table("distinct_lines", LINE, FIELDS, partition="trunc(cast(invoice_date as date), 'month')")
 VERDICT_COUNTS = Table(
-    "verdict_counts", {"batch_id": "bigint", "verdict": "string", "line_count": "bigint"}, ("batch_id", "verdict")
+    "verdict_counts",
+    {"batch_id": "bigint", "verdict": "string", "line_count": "bigint"},
+    ("batch_id", "verdict"),
+    combiners={"line_count": F.sum},
 )
 
 # The exact catalogue, and the two steps in which it is summed up.
@@ -31,6 +34,7 @@ BATCH_PRICES = Table(
     _BATCH_ITEM | {"unit_price": LINE_PRICE},
     ("batch_id", "stock_code", "unit_price"),
     partition="batch_id",
+    combiners={"description": F.max},
 )
 BATCH_ITEMS = Table(
     "batch_items",
@@ -55,7 +59,7 @@ def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) ->
     """
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
-        stored = change.read(HISTORY, touched_partitions(change, HISTORY, arrived), lineage=True)
+        stored = read_touched(change, HISTORY, arrived)
         written = write_lines(change, without_accepted_repeats(line_entries(check_lines(arrived)), stored))
         written.attach_to(change)
         add_to_totals(change, quantity_totals(written.read(HISTORY)).withColumnRenamed("line_count", "entries"))
@@ -68,15 +72,18 @@ def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) ->
 def keep_distinct_lines(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each valid line to ``DISTINCT_LINES`` the first time it comes, whatever its batch or age.
 
-    A copy has the date of its original, so only the months of the arriving lines are searched.
+    A copy has the time of its original. So only the months of the arriving lines are opened, and
+    only the stored lines of the same minutes are shuffled.
     """
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
-        dates = arrived.select(parse_invoice_date(F.col("invoice_date")).alias("invoice_date"))
-        stored = change.read(DISTINCT_LINES, touched_partitions(change, DISTINCT_LINES, dates))
-        valid = valid_lines(check_lines(arrived))
-        both = valid.withColumn("new", F.lit(True)).unionByName(stored.withColumn("new", F.lit(False)))
-        change.append(DISTINCT_LINES, both.groupBy(*FIELDS).agg(F.bool_and("new").alias("new")).where("new"))
+        times = arrived.select(parse_invoice_date(F.col("invoice_date")).alias("invoice_date")).distinct()
+        with cached(times):
+            rows = valid_lines(check_lines(arrived)).withColumn("new", F.lit(True))
+            if change.partitions(DISTINCT_LINES):
+                stored = read_touched(change, DISTINCT_LINES, times).join(times, "invoice_date", "left_semi")
+                rows = rows.unionByName(stored.withColumn("new", F.lit(False)))
+            change.append(DISTINCT_LINES, rows.groupBy(*FIELDS).agg(F.bool_and("new").alias("new")).where("new"))
 
     return maintain(store, DISTINCT_LINES.name, lines, apply, interval)
 
@@ -90,7 +97,7 @@ def keep_exact_catalogue(store: Store, lines: DataFrame, interval: str | None =
 
     def apply(change: Transaction, valid: DataFrame) -> None:
         offers = valid.select(*BATCH_PRICES.columns).distinct()
-        batches = accumulate_into(change, BATCH_PRICES, offers, {"description": F.max})
+        batches = accumulate_into(change, BATCH_PRICES, offers)
         per_batch = change.read(BATCH_PRICES, batches).groupBy(*BATCH_ITEMS.key)
         batch_items = per_batch.agg(
             F.max("description").alias("description"),
@@ -123,8 +130,7 @@ def monitor_rejects(store: Store, lines: DataFrame, interval: str | None = None)
         counts = faults.union(faults.selectExpr("batch_id", "'valid'", "-count")).union(
             arrived.groupBy("batch_id", F.lit("valid")).count()
         )
-        stored = change.read(VERDICT_COUNTS)
-        totals = accumulate(stored, counts.toDF(*stored.columns), VERDICT_COUNTS.key, {"line_count": F.sum})
+        totals = VERDICT_COUNTS.combined(change.read(VERDICT_COUNTS).union(counts))
         change.replace(VERDICT_COUNTS, totals.where("line_count > 0"))
 
     return maintain(store, VERDICT_COUNTS.name, lines, apply, interval)

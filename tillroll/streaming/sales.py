@@ -10,7 +10,7 @@ from tillroll.functions.calendar import invoice_day, slot_start
 from tillroll.functions.lines import is_cancellation, is_sale
 from tillroll.functions.money import revenue_sum
 from tillroll.operators.merge import upsert
-from tillroll.plans.running_tables import accumulate_into, merge_into, partitions_of
+from tillroll.plans.running_tables import accumulate_into, merge_partitions, partitions_of
 from tillroll.runtime import cached
 from tillroll.sources.store import Store, Transaction, partition_label
 from tillroll.streaming.runner import maintain
@@ -43,7 +43,13 @@ SESSION_PIECES = Table(
     partition="trunc(cast(first_at as date), 'month')",
 )
 # A customer's first and last purchase of an item in each period of COVER_DAYS days.
-PURCHASE_SPANS = Table("purchase_spans", _BUYER | {"period": "int"} | _SPAN, (*_BUYER, "period"), partition="period")
+PURCHASE_SPANS = Table(
+    "purchase_spans",
+    _BUYER | {"period": "int"} | _SPAN,
+    (*_BUYER, "period"),
+    partition="period",
+    combiners={"first_at": F.min, "last_at": F.max},
+)
 CANCELLATION_CHECKS = Table(
     "cancellation_checks",
     {"cancellation_id": "bigint", **_BUYER, "invoice_date": "timestamp_ntz", "covered": "boolean"},
@@ -64,7 +70,7 @@ def keep_hourly_revenue(store: Store, history: DataFrame, interval: str | None =
     overwrite = partial(upsert, key=HOURLY_REVENUE.key, rule=lambda old, new: new)
 
     def apply(change: Transaction, changed: DataFrame) -> None:
-        merge_into(change, HOURLY_REVENUE, changed, overwrite)
+        merge_partitions(change, HOURLY_REVENUE, changed, overwrite)
 
     return maintain(store, HOURLY_REVENUE.name, hours, apply, interval)
 
@@ -104,7 +110,7 @@ def keep_sessions(store: Store, history: DataFrame, interval: str | None = None)
             F.count("*").alias("line_count"),
             revenue_sum().alias("revenue"),
         )
-        merge_into(change, SESSION_PIECES, slots.select(*SESSION_PIECES.columns), merge)
+        merge_partitions(change, SESSION_PIECES, slots.select(*SESSION_PIECES.columns), merge)
 
     return maintain(store, SESSION_PIECES.name, history, apply, interval)
 
@@ -148,7 +154,7 @@ def check_cancellations(
         with cached(arrived):
             sales = arrived.where("cancellation_id is null")
             spans = sales.select(*PURCHASE_SPANS.key, *(F.col("invoice_date").alias(name) for name in _SPAN))
-            accumulate_into(change, PURCHASE_SPANS, spans, {"first_at": F.min, "last_at": F.max})
+            accumulate_into(change, PURCHASE_SPANS, spans)
 
             touched = {int(label) for label in partitions_of(CANCELLATION_CHECKS, arrived)}
             affected = touched | {number + 1 for number in touched}

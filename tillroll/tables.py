@@ -1,7 +1,11 @@
 """The tables of the ledger: their columns, keys and partitions."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -10,6 +14,7 @@ class Table:
     ``lineage`` columns are bookkeeping that loads add and that readers see only on request.
     ``partition`` is a SQL expression. The store keeps rows with different values of it apart, so
     that they can be read, replaced and dropped separately.
+    ``combiners`` is for tables of sums, minima and maxima: the aggregate that merges each value column.
     """
 
     name: str
@@ -17,11 +22,16 @@ class Table:
     key: tuple[str, ...] = ()
     lineage: dict[str, str] = field(default_factory=dict)
     partition: str | None = None
+    combiners: dict[str, Callable[[str], Column]] = field(default_factory=dict)
 
     @property
     def stored_columns(self) -> dict[str, str]:
         return self.columns | self.lineage
 
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """The rows merged into one per key."""
+        return rows.groupBy(*self.key).agg(*(combine(name).alias(name) for name, combine in self.combiners.items()))
+
 
 def ddl(columns: dict[str, str]) -> str:
     """The columns as a schema string."""
@@ -67,6 +77,7 @@ UPLOADS = Table(
     "invoice_files",
     {"file_id": "bigint", "file_name": "string", "received_at": "timestamp_ntz", "content": "string"},
 )
+INPUT_TABLES = (INVOICE_LINES, DELIVERIES, UPLOADS)
 
 # Accepted and rejected lines. Rows from before the first load have no batch.
 HISTORY = Table("retail_atomic", _ID | LINE, ("id",), lineage=_BATCH, partition="batch_id")
@@ -80,8 +91,14 @@ AUDIT = Table(
 
 # Running tables, and one load's contribution to them. ``entries`` counts what a total is made of
 # (loaded lines, and balances taken over whole), so that a withdrawal knows when a key must go.
-# ``action`` is what the latest merge did to the row.
-TOTALS = Table("retail_agg", _TOTAL, TOTAL_KEY, lineage={"entries": "bigint", "action": "string"})
+# A null counts as one. ``action`` is what the latest upsert did to the row.
+TOTALS = Table(
+    "retail_agg",
+    _TOTAL,
+    TOTAL_KEY,
+    lineage={"entries": "bigint", "action": "string"},
+    combiners={"quantity_sum": F.sum, "entries": lambda name: F.sum(F.coalesce(name, F.lit(1)))},
+)
 STAGED_TOTALS = Table("retail_agg_temp", _TOTAL, TOTAL_KEY, lineage={"entries": "bigint"})
 CATALOGUE = Table("stock_info", _ITEM, ITEM_KEY, lineage={"action": "string"})
 STAGED_ITEMS = Table("stock_temp", _ITEM | {"unit_price": "double"}, ITEM_KEY)
