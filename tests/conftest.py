@@ -9,9 +9,9 @@ from tests.awkward_rows import awkward_rows
 from tests.support import arrow_table
 from tillroll.session import build_session
 from tillroll.sources.store import Store
-from tillroll.tables import DELIVERIES, INVOICE_LINES, LEDGER_TABLES, UPLOADS
+from tillroll.tables import INPUT_TABLES, LEDGER_TABLES
 
-ARCHIVE_TABLES = (*LEDGER_TABLES, INVOICE_LINES, UPLOADS, DELIVERIES)
+ARCHIVE_TABLES = (*LEDGER_TABLES, *INPUT_TABLES)
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_statement, physical_plan, run_sql
+from tests.support import assert_matches_statement, physical_plan, run_sql, session_settings
 from tillroll.queries import QUERIES
 from tillroll.statements import has_statement
 
@@ -18,6 +18,19 @@ def test_query_matches_its_statement(spark, archive, name):
     assert not [step for step in ("CartesianProduct", "NestedLoop", "BatchEvalPython") if step in plan]
 
 
+@pytest.mark.parametrize("name", ["load_file_to_export", "upsert_stock", "audit_recovery", "cancellation_matching"])
+def test_results_do_not_depend_on_session_settings(spark, archive, name):
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.legacy.timeParserPolicy": "LEGACY",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
+    with session_settings(spark, settings):
+        assert_matches_statement(QUERIES[name](spark, archive), archive, name)
+
+
 @pytest.mark.parametrize(
     ("name", "table", "statement"),
     [

@@ -57,7 +57,7 @@ def _parsers(rules: Rules, owner: SparkContext) -> dict[str, Column]:
 
 
 def check_lines(lines: DataFrame, rules: Rules = STRICT) -> DataFrame:
-    """Judge every raw line. Works on streams too.
+    """Check every raw line. Works on streams too.
 
     Each field is replaced by its typed value, null where it fails its rule, and its text is kept
     as ``raw_<field>``. ``accepted`` is the verdict, and ``reject_reasons`` names the failing

@@ -134,7 +134,8 @@ def remove_repeats(store: Store) -> DataFrame:
     """Keep the lowest id among equal history rows, and take the others out of the running totals.
 
     Both tables change in one version. Returns what each key lost; a key that the totals lack is
-    reported without sums and is not inserted.
+    reported without sums and is not inserted. A line that came in several batches stays with the
+    first, and goes if that one is withdrawn. The optional summaries are not corrected.
     """
     with store.transaction() as change:
         losses = materialize(

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH examined AS (
     SELECT *,
            CASE WHEN column_name IN ('invoice_no', 'stock_code', 'customer_id') AND length(raw_value) > 20
                   OR column_name = 'description' AND length(raw_value) > 150
@@ -15,6 +15,6 @@ WITH judged AS (
     FROM {{raw_values}}
 )
 SELECT batch_id, column_name, raw_value, problem, count(*) AS line_count
-FROM judged
+FROM examined
 WHERE problem IS NOT NULL
 GROUP BY ALL

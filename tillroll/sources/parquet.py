@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillroll.tables import ddl
 
+# These folders are only ever read after their write has returned, so they need no marker.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def read_parquet(spark: SparkSession, columns: dict[str, str], *paths: str) -> DataFrame:
     """These columns of the files, null where a file lacks one. Without paths there are no rows."""
@@ -17,5 +20,5 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str, **metrics: Col
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**_NO_SUCCESS_FILE).partitionBy(*partition_by).parquet(path)
     return observation.get if metrics else {}

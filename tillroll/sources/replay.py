@@ -23,10 +23,13 @@ from tillroll.tables import FIELDS
 _SMALL_FILE_ROWS = 40_000
 
 
-def _rows_per_file(rows: DataFrame, files_per_core: int = 4) -> int:
-    """One task reads a whole file, so every core should get some. Few rows get just as many files as one core."""
-    share = math.ceil(rows.count() / files_per_core)
-    return min(share, max(share // rows.sparkSession.sparkContext.defaultParallelism, _SMALL_FILE_ROWS))
+def _rows_per_file(rows: DataFrame, parts: int = 4) -> int:
+    """A file size that cuts each of ``parts`` equal parts into a file per core, unless files would be small.
+
+    One task reads a whole file, so the number of files limits how many cores can work.
+    """
+    part = math.ceil(rows.count() / parts)
+    return min(part, max(part // rows.sparkSession.sparkContext.defaultParallelism, _SMALL_FILE_ROWS))
 
 
 @contextmanager
