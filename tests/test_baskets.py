@@ -42,6 +42,13 @@ def test_near_duplicate_invoices_against_brute_force(spark, data_root):
     assert len(found) >= 0.95 * len(wanted) > 0
 
 
+def test_every_part_of_a_standing_order_is_a_bundle(spark):
+    order = "abcdefg"
+    found = affinity.bundles(invoices(spark, [order] * 300 + ["abx"] * 4 + ["y"] * 600))
+    parts = [codes for size in range(2, 8) for codes in combinations(order, size)]
+    assert tuples(found) == bag(*((",".join(part), len(part), 304 if part == ("a", "b") else 300) for part in parts))
+
+
 def test_the_item_in_every_basket_is_the_most_central(spark):
     history = invoices(spark, [["hub", "a", "a"], ["hub", "b"], ["hub", "b"], ["alone"]])
     ranks = affinity.centrality(history).orderBy("score").collect()

@@ -4,7 +4,7 @@ An invoice is described by three traits:
 
 * size: the logarithm of its units;
 * price: the mean logarithm of its prices relative to each item's median;
-* mix: the share of its items that the customer has on no other invoice.
+* mix: the share of its lines whose item the customer has on no other invoice.
 
 Each trait is scored in standard deviations from the customer's other invoices. Leaving the invoice
 itself out keeps an extreme one from hiding in its own baseline. The baseline needs only sums, so a
@@ -35,7 +35,6 @@ def _invoice_traits(history: DataFrame) -> DataFrame:
         .groupBy(*INVOICE_KEY)
         .agg(
             F.count("*").alias("line_count"),
-            F.count_distinct("stock_code").alias("item_count"),
             revenue_sum().alias("revenue"),
             F.log1p(F.sum(F.abs(F.col("quantity").cast("bigint")))).alias("size"),
             F.avg(log_price("unit_price") - log_price("median")).alias("price"),
@@ -44,13 +43,13 @@ def _invoice_traits(history: DataFrame) -> DataFrame:
     invoice = F.xxhash64(*INVOICE_KEY)
     one_offs = (
         history.groupBy("customer_id", "stock_code")
-        .agg(F.min(invoice).alias("invoice"), F.max(invoice).alias("highest"))
+        .agg(F.min(invoice).alias("invoice"), F.max(invoice).alias("highest"), F.count("*").alias("lines"))
         .where("invoice = highest")
         .groupBy("customer_id", "invoice")
-        .count()
+        .agg(F.sum("lines").alias("one_off_lines"))
     )
-    # Two more items are assumed, or every invoice of one new item would be extreme.
-    mix = F.coalesce("count", F.lit(0)) / (F.col("item_count") + 2)
+    # Two more lines are assumed, or every invoice of one new item would be extreme.
+    mix = F.zeroifnull("one_off_lines") / (F.col("line_count") + 2)
     joined = invoices.withColumn("invoice", invoice).join(one_offs, ["customer_id", "invoice"], "left")
     return joined.withColumn("mix", mix)
 

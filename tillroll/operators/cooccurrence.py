@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import tile_counts
-from tillroll.runtime import materialize_measured
+from tillroll.runtime import materialize, materialize_measured
 
 # Tasks receive the counting code with their work, so executors need not have this package.
 cloudpickle.register_pickle_by_value(tile_counts)
@@ -57,7 +57,7 @@ class Cooccurrence:
         )
         self.group_count: int = measured["groups"]
         holders = self.item_sets.select(F.explode("items").alias("item")).groupBy("item").count()
-        self.items = codes.join(holders.withColumnRenamed("count", "groups"), "item", "left")
+        self.items = materialize(holders.withColumnRenamed("count", "groups").join(codes, "item"))
         self._tiles = math.comb(self._blocks + 1, 2)
         self._shards = math.ceil((measured["increments"] or 1) / (self._tiles * task_size.increments))
 
@@ -80,10 +80,13 @@ class Cooccurrence:
         return codes
 
     def pair_counts(self, least: int = 1) -> DataFrame:
-        """Each ordered pair (``item``, ``other``) that ``shared`` groups hold, if those are ``least`` or more."""
+        """Each ordered pair (``item``, ``other``) that ``shared`` groups hold, if those are ``least`` or more.
+
+        The pairs are written out. Spark would take them to be as few as the groups, and broadcast them.
+        """
         if self._shards == 1:
-            return self._count(self._by_tile(), tile_counts.frequent_cells, least=least)
-        return (
+            return materialize(self._count(self._by_tile(), tile_counts.frequent_cells, least=least))
+        return materialize(
             self._count(self._by_tile(self._shards), tile_counts.frequent_cells, least=1)
             .groupBy("item", "other")
             .agg(F.sum("shared").alias("shared"))
@@ -99,7 +102,7 @@ class Cooccurrence:
         finalists = self._count(self._by_tile(one_sided=True), tile_counts.closest_cells, least=least, top=top)
         closeness = F.col("shared") * F.col("shared") / F.col("other_groups")
         rank = F.row_number().over(Window.partitionBy("item").orderBy(closeness.desc(), "other_code"))
-        return self.labelled(finalists).withColumn("rank", rank).where(F.col("rank") <= top)
+        return self.labelled(materialize(finalists)).withColumn("rank", rank).where(F.col("rank") <= top)
 
     def labelled(self, pairs: DataFrame) -> DataFrame:
         """Add ``stock_code`` and ``groups`` of a pair's item, and ``other_code`` and ``other_groups``."""

@@ -43,14 +43,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank of an undirected graph: each ``node`` with its ``neighbour_count`` and ``score``.
 
-    ``edges`` (``node``, ``other``, ``weight``) must list both directions. Nodes without edges share
-    their score among all nodes, which only scales the solution of ``x - damping * received(x) = 1``.
+    ``edges`` (``node``, ``other``, ``weight``) must list both directions, and should be a written
+    table since every pass reads it. Nodes without edges share their score among all nodes, which
+    only scales the solution of ``x - damping * received(x) = 1``.
 
     With undirected edges that system is symmetric once weighted by the nodes' strength. Conjugate
     gradients then need a fifth of the passes of power iteration on poorly connected graphs. In the
     form of Chronopoulos and Gear (1989), a pass takes both of its inner products in one job.
     """
-    edges = materialize(edges)
     degrees = edges.groupBy("node").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength"))
     start = {"score": 0.0, "residual": 1.0, "direction": 0.0, "direction_image": 0.0}
     state = materialize(

@@ -18,34 +18,41 @@ def frequent_sets(groups: Cooccurrence, least: int) -> DataFrame:
 
     A set is a ``prefix`` and one higher ``item``. For each frequent prefix that it holds, a group
     keeps the ``tail`` of its items that extend the prefix to a frequent set. Only these can take
-    part in longer sets, so most groups drop out after the first steps.
+    part in longer sets, so most groups drop out after the first steps. Groups with equal tails go
+    on as one row with their ``weight``, so a standing order costs no more than a single basket.
     """
-    pairs = materialize(groups.pair_counts(least).where("item < other"))
-    partners = pairs.groupBy("item").agg(F.collect_list("other").alias("partners"))
+    pairs = groups.pair_counts(least).where("item < other")
+    partners = pairs.groupBy("item").agg(F.collect_list("other").alias("allowed"))
+
+    def narrowed(tails: DataFrame) -> DataFrame:
+        return tails.selectExpr("prefix", "sort_array(array_intersect(allowed, tail)) as tail", "weight")
 
     def branches(tails: DataFrame) -> DataFrame:
         """Move each item of a tail to the prefix, keeping those of the rest that it forms a frequent pair with."""
-        return (
-            tails.withColumn("item", F.explode("tail"))
-            .join(partners, "item")
-            .selectExpr("array_append(prefix, item) as prefix", "array_intersect(partners, tail) as tail")
-        )
+        moved = tails.where("size(tail) > 1").withColumn("item", F.explode("tail"))
+        return narrowed(moved.join(partners, "item").withColumn("prefix", F.array_append("prefix", F.col("item"))))
 
     levels = [pairs.selectExpr("array(item) as prefix", "other as item", "shared")]
-    tails = branches(groups.item_sets.selectExpr("cast(array() as array<int>) as prefix", "items as tail"))
+    whole = groups.item_sets.selectExpr("cast(array() as array<int>) as prefix", "items as tail", "1 as weight")
+    tails = branches(whole)
     while True:
-        candidates = materialize(branches(tails.where("size(tail) > 1")).where("size(tail) > 0"))
-        counted = candidates.select("prefix", F.explode("tail").alias("item")).groupBy("prefix", "item").count()
+        candidates = materialize(
+            branches(tails).where("size(tail) > 0").groupBy("prefix", "tail").agg(F.sum("weight").alias("weight"))
+        )
         level, found = materialize_measured(
-            counted.where(F.col("count") >= least).withColumnRenamed("count", "shared"), sets=F.count("*")
+            candidates.withColumn("item", F.explode("tail"))
+            .groupBy("prefix", "item")
+            .agg(F.sum("weight").alias("shared"))
+            .where(F.col("shared") >= least),
+            sets=F.count("*"),
         )
         levels.append(level)
         # A set of n + 1 items has n + 1 subsets of n items, and all of them must be frequent.
         set_size = len(levels) + 1
         if found["sets"] <= set_size:
             return _with_codes(reduce(DataFrame.union, levels), groups.items)
-        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        tails = candidates.join(extensions, "prefix").selectExpr("prefix", "array_intersect(extensions, tail) as tail")
+        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
+        tails = narrowed(candidates.join(extensions, "prefix"))
 
 
 def _with_codes(sets: DataFrame, items: DataFrame) -> DataFrame:
