@@ -1,20 +1,46 @@
 """Every query against the SQL that states its result, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
-from tests.support import assert_matches_statement, physical_plan, run_sql, session_settings
+from tests.support import assert_matches_statement, assert_same_rows, physical_plan, run_sql, session_settings
 from tillroll.queries import QUERIES
-from tillroll.statements import has_statement
+from tillroll.statements import has_statement, statement
 
 # These report on the tables themselves, so they have a row per table even when all are empty.
 ROWS_WITHOUT_DATA = {"row_counts": 4, "database_load": 4, "reset_state": 6}
 
 
+@pytest.fixture(scope="module")
+def side_by_side(spark):
+    """Run a set of queries once, several at a time. On small tables one alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        rows = QUERIES[name](spark, data_dir)
+        return rows.toArrow(), rows
+
+    @cache
+    def run_all(names, data_dir):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name, data_dir) for name in names}
+
+    return run_all
+
+
+@pytest.fixture
+def outcome_of(side_by_side, request):
+    """A query's rows and its DataFrame. The first case of a test runs the queries of all its selected cases."""
+    names = tuple(item.callspec.params["name"] for item in request.session.items if item.function is request.function)
+    return lambda name, data_dir: side_by_side(names, data_dir)[name].result()
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_statement(spark, archive, name):
-    rows = QUERIES[name](spark, archive)
-    assert_matches_statement(rows, archive, name)
-    plan = physical_plan(rows)
+def test_query_matches_its_statement(outcome_of, archive, name):
+    rows, query = outcome_of(name, archive)
+    assert_same_rows(rows, run_sql(archive, statement(name)))
+    plan = physical_plan(query)
     assert not [step for step in ("CartesianProduct", "NestedLoop", "BatchEvalPython") if step in plan]
 
 
@@ -32,15 +58,15 @@ def test_results_do_not_depend_on_session_settings(spark, archive, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "table", "statement"),
+    ("name", "table", "expected"),
     [
         ("history_append", "retail_atomic", "history_without_ids"),
         ("audit_append", "retail_audit", "audit_log_without_ids"),
     ],
 )
-def test_appended_lines_get_new_ids_above_the_old(spark, archive, name, table, statement):
+def test_appended_lines_get_new_ids_above_the_old(spark, archive, name, table, expected):
     rows = QUERIES[name](spark, archive)
-    assert_matches_statement(rows.drop("id"), archive, statement)
+    assert_matches_statement(rows.drop("id"), archive, expected)
 
     old_ids = run_sql(archive, f"SELECT id FROM {table} ORDER BY id")["id"].to_pylist()
     stored = rows.select("id", "batch_id").collect()
@@ -51,8 +77,9 @@ def test_appended_lines_get_new_ids_above_the_old(spark, archive, name, table, s
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_archive, name):
-    assert len(QUERIES[name](spark, empty_archive).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_copes_with_empty_tables(outcome_of, empty_archive, name):
+    rows, _ = outcome_of(name, empty_archive)
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_reports_read_only_the_columns_and_rows_they_need(spark, archive):
