@@ -9,6 +9,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
@@ -110,6 +111,13 @@ def failing_once(rows):
     return rows.mapInArrow(hand_on_and_die, rows.schema)
 
 
+def dense_page_rank(weights):
+    """The exact solution for a matrix of link weights. A node without links passes its score to all."""
+    size, strength = len(weights), weights.sum(axis=0)
+    passed_on = np.where(strength > 0, weights / np.maximum(strength, 1), 1 / size)
+    return np.linalg.solve(np.eye(size) - 0.85 * passed_on, np.full(size, 0.15 / size))
+
+
 def physical_plan(rows):
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

@@ -1,9 +1,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from tests.support import bag, history_frame, run_sql, sale, tuples
+from tests.support import bag, dense_page_rank, history_frame, run_sql, sale, tuples
 from tillroll.baskets import affinity, duplicates, queries
 from tillroll.statements import statement
 
@@ -57,6 +59,18 @@ def test_the_item_in_every_basket_is_the_most_central(spark):
     assert sum(row.score for row in ranks) == pytest.approx(1)
 
 
+def test_item_centrality_against_a_dense_solution(spark, archive):
+    held = run_sql(archive, statement("basket_items")).to_pandas()
+    baskets = pd.crosstab(held.basket, held.stock_code)
+    weights = baskets.T.to_numpy(float) @ baskets.to_numpy(float)
+    np.fill_diagonal(weights, 0)
+
+    found = queries.item_centrality(spark, archive).toPandas().set_index("stock_code").sort_index()
+    assert list(found.index) == list(baskets.columns)
+    assert list(found.neighbour_count) == list((weights > 0).sum(axis=0))
+    assert list(found.score) == pytest.approx(dense_page_rank(weights), rel=1e-8)
+
+
 def test_codes_are_grouped_through_chains_but_not_through_blank_descriptions(spark):
     names = [("4", "red  mug"), ("3", " RED MUG"), ("3", "Straße"), ("2", "STRASSE"), ("1", " "), ("5", "")]
     history = history_frame(spark, [sale(stock_code=code, description=text) for code, text in names])

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from tests.support import history_frame, line, lines_frame, run_sql, sale, tuples
 from tillroll.quality.profiling import KEY_FIELDS, heavy_keys
+from tillroll.quality.queries import approx_heavy_keys
 from tillroll.quality.rejects import sample_by_country
 from tillroll.reports import estimates, queries
 
@@ -60,6 +61,24 @@ def test_quantiles_are_exact_invoice_values_near_their_rank(spark):
             assert position <= math.ceil((share + 0.002) * row.invoice_count)
 
 
+def test_quantiles_of_the_sample_data(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    exact = run_sql(
+        data_dir,
+        """SELECT country, list(amount ORDER BY amount)
+           FROM (SELECT country, sum(quantity * unit_price) AS amount
+                 FROM retail_atomic GROUP BY invoice_no, customer_id, invoice_date, country)
+           GROUP BY country""",
+    )
+    values = dict(zip(*exact.to_pydict().values()))
+    found = queries.approx_invoice_quantiles(spark, data_dir).collect()
+    assert {row.country: row.invoice_count for row in found} == {country: len(values[country]) for country in values}
+    for row in found:
+        for name, share in estimates.QUANTILES.items():
+            first = max(math.floor((share - 0.002) * row.invoice_count), 1)
+            assert row[name] in values[row.country][first - 1 : math.ceil((share + 0.002) * row.invoice_count)]
+
+
 def test_heavy_keys_stand_out_from_more_values_than_the_sketch_holds(spark):
     total = 40_000
     numbers = [None] * 13_000 + ["just heavy"] * 80 + ["light"] * 39 + [""] * 500
@@ -71,6 +90,18 @@ def test_heavy_keys_stand_out_from_more_values_than_the_sketch_holds(spark):
     assert all(abs(count - exact[key]) <= 0.001 * total for key, count in found.items())
 
 
+def test_heavy_keys_of_the_sample_data(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    counts = (f"SELECT '{name}' AS name, {name} AS text, count(*) FROM invoice_lines GROUP BY 2" for name in KEY_FIELDS)
+    table = run_sql(data_dir, " UNION ALL ".join(counts))
+    exact = {(name, text): count for name, text, count in zip(*table.to_pydict().values())}
+    total = sum(exact.values()) / len(KEY_FIELDS)
+
+    found = {(name, text): count for name, text, count in approx_heavy_keys(spark, data_dir).collect()}
+    assert found.keys() >= {key for key, count in exact.items() if count >= 0.002 * total}
+    assert all(exact[key] >= 0.001 * total >= abs(count - exact[key]) for key, count in found.items())
+
+
 def test_the_review_sample_is_even_and_ignores_row_order(spark):
     sizes = {None: 3, "": 25} | {f"Land {number}": 200 for number in range(20)}
     rows = [sale(id=1000 * at + n, country=country) for at, country in enumerate(sizes) for n in range(sizes[country])]

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, session_settings, tuples
+from tests.support import bag, dense_page_rank, frame, session_settings, tuples
 from tillroll.operators.asof import join_latest
 from tillroll.operators.cooccurrence import Cooccurrence, TaskSize
 from tillroll.operators.graph import connected_components, page_rank
@@ -131,9 +131,6 @@ def test_page_rank_solves_its_equation(spark, rng):
     weights = np.zeros((size, size))
     for a, b in [*pairwise(range(20)), *(rng.sample(range(20, 50), 2) for _ in range(60)), (50, 51)]:
         weights[a, b] = weights[b, a] = rng.choice([1, 2, 1000])
-    strength = weights.sum(axis=0)
-    passed_on = np.where(strength > 0, weights / np.maximum(strength, 1), 1 / size)
-    wanted = np.linalg.solve(np.eye(size) - 0.85 * passed_on, np.full(size, 0.15 / size))
 
     edges = [(int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
     ranks = page_rank(
@@ -141,5 +138,5 @@ def test_page_rank_solves_its_equation(spark, rng):
         frame(spark, {"node": "int", "other": "int", "weight": "bigint"}, edges),
     )
     ranks = ranks.orderBy("node").collect()
-    assert [row.score for row in ranks] == pytest.approx(wanted, rel=1e-8)
+    assert [row.score for row in ranks] == pytest.approx(dense_page_rank(weights), rel=1e-8)
     assert [row.neighbour_count for row in ranks] == (weights > 0).sum(axis=0).tolist()
