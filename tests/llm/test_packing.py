@@ -82,6 +82,19 @@ def test_pieces_of_odd_rows_equal_the_tokenizer(spark, monkeypatch, name, by_wor
     assert tuples(pieces) == Counter(plain_pieces(rows, name, 64))
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer():
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    return tokenizer, tokens._WordMemory(tokenizer)
+
+
+@given(st.text(st.characters(max_codepoint=255) | st.sampled_from(" .,'s") | st.characters(codec="utf-8")))
+def test_remembered_words_give_the_ids_of_the_whole_text(word_tokenizer, text):
+    tokenizer, memory = word_tokenizer
+    ids = np.frombuffer(memory.encode(text.encode()), "<u4")
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_of_odd_rows_hold_every_piece_at_its_offset(spark):
     pieces = token_pieces(documents_frame(spark, odd_documents(900)), tokenizer_file("word_bpe_49k.json"), 300, 0)
     packed = pack_pieces(pieces.withColumns(dict.fromkeys(("rank", "row", "abreast", "offset"), F.lit("x"))), 300)

@@ -28,7 +28,9 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     assert [row.doc_id for row in results[1] if FOOTER in row.text] == [0]
     assert all(row.n_chars == len(row.text) for row in results[1])
     assert lined_ids - distinct_ids == {31: 1, 9008: 2}
-    assert set(mixed_ids) < set(distinct_ids) and mixed_ids[0] == 2
+    assert set(mixed_ids) <= set(distinct_ids) and mixed_ids[0] == 2 and 1 in mixed_ids.values()
+    words_before, words_after = (sum(len(words_of(row.text)) for row in rows) for rows in results[2:4])
+    assert words_before < words_after <= 1.5 * words_before
     assert all(map(has_extras, results[3]))
     assert Counter(row.doc_id for row in results[4] if row.piece == 0) == mixed_ids
 

@@ -44,20 +44,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts end to end, each distinct one stored once, and how many each text has."""
-    parts = pc.ascii_split_whitespace(texts.fill_null(""))
-    flat = parts.flatten()
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    return flat.filter(is_word).dictionary_encode(), np.diff(offsets_of(is_word)[parts.offsets.to_numpy()])
-
-
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of all texts end to end, and how many words each text has."""
-    words, counts = split_words(texts)
+    parts = pc.ascii_split_whitespace(texts.fill_null(""))
+    is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
+    words = parts.flatten().dictionary_encode()
     distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[words.indices.to_numpy()], counts
+    return hashes[words.indices.to_numpy()[is_word]], np.diff(offsets_of(is_word)[parts.offsets.to_numpy()])
 
 
 def pack(values: np.ndarray, counts: np.ndarray) -> pa.Array:

@@ -1,24 +1,29 @@
 """Turning texts into pieces of token ids with a ready-made tokenizer."""
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain, repeat
+import re
+import struct
+from collections.abc import Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import offsets_of, owners_of, pack, runs, slices, split_words
+from tillroll.llm.batches import slices
+from tillroll.llm.columns import text_or_empty
 
-ID_TYPE = "<u4"
-
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_REMEMBERED_WORDS = 600_000
-
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+_ID_BYTES = 4
+_PIECES = pa.schema(
+    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+)
+_REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED_WORD = 64
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,13 +31,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int, by_word: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int, by_word: bool = False
+) -> DataFrame:
     """Each document's ids and then ``end_id``, cut into pieces of ``max_length`` and a shorter last one.
 
     A row has the ``doc_id``, the number of the ``piece``, the ids before it (``start``), its
     ``length`` and its ``ids`` as little-endian unsigned 32-bit integers. The tokenizer file is read
-    where the job starts and sent to the executors. ``by_word`` encodes each distinct word only once,
-    which is many times faster, and right for tokenizers that drop white space.
+    where the job starts and sent to the executors. ``by_word`` remembers the ids of words, which is
+    several times faster, and right for tokenizers that drop white space.
 
     A null or empty text is one piece that holds ``end_id``. Every row gives its own pieces, also a
     repeated one or one with a null id. Other columns are ignored, and no rows give no rows.
@@ -41,63 +48,75 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
         raise ValueError("max_length must be at least 1.")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
-    def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark has already given every core a task.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[dict[str, object]]:
+        for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, max_length)):
+            part = ids[start * _ID_BYTES : (start + max_length) * _ID_BYTES]
+            yield {"doc_id": doc_id, "piece": piece, "start": start, "length": len(part) // _ID_BYTES, "ids": part}
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _WordEncoder(tokenizer) if by_word else _text_encoder(tokenizer)
-        for batch in slices(batches, 4 << 20):
-            ids, counts = encode(batch["text"])
-            ids, counts = np.insert(ids, offsets_of(counts)[1:], end_id), counts + 1
-            piece_counts = -(-counts // max_length)
-            owners, numbers = owners_of(piece_counts), runs(np.zeros_like(counts), piece_counts)
-            starts = numbers * max_length
-            lengths = np.minimum(counts[owners] - starts, max_length)
-            columns = [batch["doc_id"].take(owners), numbers.astype(np.int32), starts, lengths, pack(ids, lengths)]
-            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+        encode = _WordMemory(tokenizer).encode if by_word else partial(_encode, tokenizer)
+        for batch in slices(batches):
+            rows = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
+            pieces = [piece for doc_id, text in rows for piece in pieces_of(doc_id, encode(text) + _packed([end_id]))]
+            yield pa.RecordBatch.from_pylist(pieces, _PIECES)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut_into_pieces, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    return texts.mapInArrow(tokenize, from_arrow_schema(_PIECES))
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str], step: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and how many each has. The tokenizer gets ``step`` texts at a time."""
-    groups = (texts[first : first + step] for first in range(0, len(texts), step))
-    ids = [found.ids for group in groups for found in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64, len(ids))
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _text_encoder(tokenizer: Tokenizer) -> Encoder:
-    return lambda texts: _encode(tokenizer, texts.fill_null("").to_pylist(), 16)
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
-class _WordEncoder:
-    """Encodes texts from a bounded memory of the ids of the words seen so far."""
+class _WordMemory(dict):
+    """The ids of a bounded number of recent words.
+
+    Most of a new word's time goes into normalising and splitting it. A word of Latin letters skips
+    both and goes to the tokenizer's model directly, provided that a trial gives the same ids.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._forget()
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._entries) > _REMEMBERED_WORDS:
-            self._forget()
-        words, word_counts = split_words(texts)
-        entries = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
-        lengths = self._lengths[entries]
-        ids = self._ids[runs(offsets_of(self._lengths)[entries], lengths)]
-        return ids, np.diff(offsets_of(lengths)[offsets_of(word_counts)])
-
-    def _look_up(self, distinct: np.ndarray) -> np.ndarray:
-        entries = np.fromiter(map(self._entries.get, distinct, repeat(-1)), np.int64, len(distinct))
-        unknown = entries < 0
-        new_words = distinct[unknown].tolist()
-        entries[unknown] = len(self._entries) + np.arange(len(new_words))
-        self._entries.update(zip(new_words, entries[unknown].tolist()))
-        ids, lengths = _encode(self._tokenizer, new_words, 1024)
-        self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
-        return entries
-
-    def _forget(self) -> None:
-        self._entries: dict[str, int] = {}
-        self._ids, self._lengths = np.empty(0, ID_TYPE), np.empty(0, np.int64)
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = _letter_spelling(tokenizer)
+        trial = f"{_LATIN_LETTERS}, {_LATIN_LETTERS[::-1]}.".encode()
+        if self.encode(trial) != _encode(tokenizer, trial):
+            self._spelling = None
+            self.clear()
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = self._spelling and _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = _encode(self._tokenizer, word)
+        elif plain[2]:
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = _packed([token.id for token in self._model.tokenize(plain[1].translate(self._spelling))])
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            self[word] = ids
+        return ids
+
+
+def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each Latin letter reaches the model; none if an added token could hide in a plain word."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or any(map(_PLAIN_WORD.fullmatch, added)):
+        return None
+
+    def spelt(letter: str) -> str:
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+        return "".join(part for part, _ in parts)
+
+    return {ord(letter): spelt(letter) for letter in _LATIN_LETTERS}
