@@ -1,9 +1,7 @@
 """Changes to the keyed tables that loads, streams and repairs have in common.
 
-An upsert rewrites its table, or the partitions that it touches. Splitting a table by key would not
-help with the totals, since even a small batch has keys everywhere. So once such a table is large,
-new amounts are only appended to it. Readers add them in, and the table is rewritten when they have
-grown to a fair share of it. A batch then costs in proportion to its own size.
+An upsert rewrites its table, or the partitions that it touches, so the files always hold one row
+per key. Splitting the totals by key would spare nothing, since even a small batch has keys everywhere.
 """
 
 from collections.abc import Callable
@@ -13,15 +11,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.merge import adding, blend_items, upsert
 from tillroll.runtime import cached, concurrently
-from tillroll.sources.store import DEFAULT_PARTITION, PENDING_PARTITION, Snapshot, Transaction, partition_label
+from tillroll.sources.store import DEFAULT_PARTITION, Snapshot, Transaction, partition_label
 from tillroll.tables import CATALOGUE, CATALOGUE_LOG, TOTALS, Table
 
-LARGE_TABLE_SETTING = "spark.tillroll.largeTableBytes"
-_LARGE_TABLE_BYTES = 2**30
-# Pending amounts are folded in once they pass this share of the table's size, or lie in this many folders.
-_MOST_PENDING_SHARE = 0.25
-_MOST_PENDING_FOLDERS = 200
-
 # The key of the totals. A join sorts by it, and rows tie less often on the item than on the customer.
 _TOTALS_ORDER = ("stock_code", "customer_id", "country")
 
@@ -43,14 +35,6 @@ def upsert_totals(change: Transaction, amounts: DataFrame) -> dict[str, int]:
     return {name: measured[name] for name in figures}
 
 
-def add_to_totals(change: Transaction, amounts: DataFrame) -> dict[str, int]:
-    """``upsert_totals`` for new lines. Large totals take them as pending amounts, and then give no figures."""
-    if not _is_large(change, TOTALS):
-        return upsert_totals(change, amounts)
-    _append_pending(change, TOTALS, amounts)
-    return {}
-
-
 def add_to_catalogue(change: Transaction, items: DataFrame, source: object = DEFAULT_PARTITION) -> None:
     """Upsert one row per item, and log the rows under ``source`` so that the merge can be undone."""
     merged = upsert(change.read(CATALOGUE), items, CATALOGUE.key, blend_items)
@@ -68,10 +52,7 @@ def accumulate_into(change: Transaction, table: Table, amounts: DataFrame) -> li
 
     if table.partition:
         return merge_partitions(change, table, amounts, merge)
-    if _is_large(change, table):
-        _append_pending(change, table, amounts)
-    else:
-        change.replace(table, merge(change.read(table), amounts))
+    change.replace(table, merge(change.read(table), amounts))
     return []
 
 
@@ -96,15 +77,3 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
 def read_touched(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
     """The stored partitions that the rows fall into, with lineage. An empty table spares reading the rows."""
     return snapshot.read(table, partitions_of(table, rows) if snapshot.partitions(table) else [], lineage=True)
-
-
-def _is_large(snapshot: Snapshot, table: Table) -> bool:
-    limit = int(snapshot.spark.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_BYTES)))
-    return snapshot.size(table, [DEFAULT_PARTITION]) > limit
-
-
-def _append_pending(change: Transaction, table: Table, amounts: DataFrame) -> None:
-    change.append(table, amounts, PENDING_PARTITION)
-    share = change.size(table, [PENDING_PARTITION]) / change.size(table, [DEFAULT_PARTITION])
-    if share > _MOST_PENDING_SHARE or len(change.folders(table, [PENDING_PARTITION])) >= _MOST_PENDING_FOLDERS:
-        change.replace(table, change.read(table, lineage=True))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import invoice_month
 from tillroll.functions.money import revenue_sum
 from tillroll.operators.aggregates import item_summaries, quantity_totals
-from tillroll.plans.running_tables import accumulate_into, add_to_catalogue, add_to_totals
+from tillroll.plans.running_tables import accumulate_into, add_to_catalogue, upsert_totals
 from tillroll.plans.staging import with_catalogue_price
 from tillroll.sources.store import Transaction
 from tillroll.tables import CATALOGUE, REVENUE, STAGED_ITEMS, STAGED_TOTALS, TOTALS, Table
@@ -86,7 +86,7 @@ RUNNING_TOTALS = Summary(
     TOTALS,
     STAGED_TOTALS,
     summarise=lambda clean: quantity_totals(clean, "batch_id").withColumnRenamed("line_count", "entries"),
-    merge=lambda change, staged, batch_id: add_to_totals(change, staged),
+    merge=lambda change, staged, batch_id: upsert_totals(change, staged),
 )
 RUNNING_CATALOGUE = Summary(
     CATALOGUE,

@@ -36,10 +36,6 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
-    def size(self) -> int:
-        """The bytes in all files at or below the path."""
-        return self.file_system.getContentSummary(self.hadoop_path).getLength()
-
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.file_system.exists(self.hadoop_path):

@@ -13,7 +13,7 @@ from tillroll.operators.aggregates import quantity_totals
 from tillroll.operators.validation import check_lines, line_entries, valid_lines, without_accepted_repeats
 from tillroll.plans import ledger
 from tillroll.plans.line_tables import write_lines
-from tillroll.plans.running_tables import accumulate_into, add_to_totals, read_touched
+from tillroll.plans.running_tables import accumulate_into, read_touched, upsert_totals
 from tillroll.runtime import cached
 from tillroll.sources.store import Store, Transaction
 from tillroll.streaming.runner import maintain, scheduled
@@ -62,7 +62,7 @@ def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) ->
         stored = read_touched(change, HISTORY, arrived)
         written = write_lines(change, without_accepted_repeats(line_entries(check_lines(arrived)), stored))
         written.attach_to(change)
-        add_to_totals(change, quantity_totals(written.read(HISTORY)).withColumnRenamed("line_count", "entries"))
+        upsert_totals(change, quantity_totals(written.read(HISTORY)).withColumnRenamed("line_count", "entries"))
         for batch_id in {*written.folders[HISTORY], *written.folders[AUDIT]} - set(ledger.applied_batches(change)):
             ledger.record(change, batch_id, ledger.APPLIED, tables=[TOTALS.name, HISTORY.name, AUDIT.name])
 
