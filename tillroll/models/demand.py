@@ -1,67 +1,62 @@
 """Each item's weekly demand in the coming weeks.
 
 Most items sell too rarely for a model of their own. One regression over all items learns how to
-weigh an item's average of the last month, the last quarter and the whole history.
+weigh an item's sales of the last month, the last quarter and the whole history. Sales are measured
+as lines per week times the item's typical line, a geometric mean that one bulk order hardly moves.
 """
 
-import math
-
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.holdout import Holdout
 from tillroll.models.linear import fit_linear
-from tillroll.runtime import materialize_measured
+from tillroll.runtime import materialize
 
 HORIZON_WEEKS = 4
-_AVERAGED_WEEKS = (4, 13)
-# Training snapshots, in weeks from the first held-out one.
-_TRAINING_CUTS = [-HORIZON_WEEKS * step for step in (1, 2, 3)]
-# A bulk order says little about next week. Models see it cut to this many deviations of log quantity.
-_BULK_DEVIATIONS = 3.5
-_MOST_UNITS = 2**31 - 1
+_AVERAGED_DAYS = (28, 91)
+# An item's typical line starts from that of all items, which counts as this many lines of its own.
+_PRIOR_LINES = 2
 
 
-def forecast_demand(history: DataFrame, held_out_days: int = 7 * HORIZON_WEEKS) -> DataFrame:
-    """Per week from the first held-out day and item bought before it: the forecast and the actual quantity."""
-    holdout = Holdout(history, held_out_days)
-    log_quantity, week_number = F.ln("quantity"), F.floor(F.col("day") / 7)
-    log_bulk, first_week = holdout.earlier.agg(
-        F.avg(log_quantity) + _BULK_DEVIATIONS * F.stddev_pop(log_quantity), F.min(week_number)
-    ).first()
-    ordinary = F.least("quantity", F.lit(math.ceil(min(math.exp(log_bulk or 0), _MOST_UNITS))))
+def forecast_demand(history: DataFrame, held_out_days: int = 7 * HORIZON_WEEKS, bulk_factor: float = 20) -> DataFrame:
+    """Per week from the first held-out day and item bought before it: the forecast and the actual quantity.
 
-    week = F.col("week") - F.col("cut")
-    weeks_known = F.col("cut") - (first_week or 0)
+    No quantity is cut. A training example that sold over ``bulk_factor`` times its usual amount weighs less.
+    """
+    holdout, cut = Holdout(history, held_out_days), F.col("cut")
+    usual_log_quantity = holdout.earlier.agg(F.avg(F.ln("quantity"))).first()[0] or 0.0
+    day, days_known = F.col("day") - cut, holdout.span + cut
+    horizon = F.when(cut < 0, F.least(-cut, F.lit(7 * HORIZON_WEEKS)))
 
-    def total(amount: str, when: Column) -> Column:
-        return F.sum(F.when(when, F.col(amount)).otherwise(0))
+    def total(amount: str, first: Column | int, last: Column | int) -> Column:
+        return F.sum(F.when(day.between(first, last), F.col(amount)).otherwise(0))
 
-    averages = [total("ordinary", week.between(-n, -1)) / F.least(weeks_known, F.lit(n)) for n in _AVERAGED_WEEKS]
-    snapshots, measured = materialize_measured(
-        holdout.purchases.groupBy("stock_code", week_number.alias("week"))
-        .agg(F.sum("quantity").alias("quantity"), F.sum(ordinary).alias("ordinary"))
-        .withColumn("cut", F.explode(F.lit([0, *_TRAINING_CUTS])))
-        .where(weeks_known > 0)
+    lines, log_quantities = (total(amount, -days_known, -1) for amount in ("lines", "log_quantity"))
+    typical_line = F.exp((log_quantities + _PRIOR_LINES * usual_log_quantity) / (lines + _PRIOR_LINES))
+    windows = [*(F.least(days_known, F.lit(days)) for days in _AVERAGED_DAYS), days_known]
+    snapshots = materialize(
+        holdout.purchases.groupBy("stock_code", "day")
+        .agg(F.expr("count(*) lines"), F.expr("sum(quantity) quantity"), F.expr("sum(ln(quantity)) log_quantity"))
+        .withColumn("cut", F.explode(F.lit([0, *holdout.training_cuts(3, widest_step=7 * HORIZON_WEEKS)])))
+        .where(days_known > 0)
         .groupBy("stock_code", "cut")
         .agg(
-            F.bool_or(week < 0).alias("known"),
-            F.array(*averages, total("ordinary", week < 0) / weeks_known).alias("averages"),
-            (total("ordinary", week.between(0, HORIZON_WEEKS - 1)) / HORIZON_WEEKS).alias("label"),
-            F.array(*(total("quantity", week == ahead) for ahead in range(HORIZON_WEEKS))).alias("actual"),
+            lines.alias("earlier_lines"),
+            F.array(*(7 * typical_line * total("lines", -days, -1) / days for days in windows)).alias("averages"),
+            (7 * total("quantity", 0, horizon - 1) / horizon).alias("label"),
+            F.array(*(total("quantity", 7 * week, 7 * week + 6) for week in range(HORIZON_WEEKS))).alias("actual"),
         )
-        .where("known"),
-        examples=F.count_if(F.col("cut") < 0),
+        .where("earlier_lines > 0")
     )
 
-    features = [F.col("averages")[at] for at in range(len(_AVERAGED_WEEKS) + 1)]
-    if measured["examples"]:
-        training = snapshots.where("cut < 0")
-        forecast = fit_linear(LinearRegression(fitIntercept=False), training, features, F.col("label"))
-    else:
-        forecast = features[-1]
-    weeks_ahead = snapshots.where("cut = 0").select("*", F.posexplode("actual").alias("ahead", "actual_quantity"))
+    features, label = [F.col("averages")[at] for at in range(len(windows))], F.col("label")
+    # As with counts, the variance grows with the level.
+    level = features[-1] + 1
+    weight = 1 / level / F.greatest(label / (bulk_factor * level), F.lit(1.0)) ** 2
+    estimator = LinearRegression(fitIntercept=False, regParam=1e-3, weightCol="weight")
+    forecast = fit_linear(estimator, snapshots.where(cut < 0).withColumn("weight", weight), features, label)
+    weeks_ahead = snapshots.where(cut == 0).select("*", F.posexplode("actual").alias("ahead", "actual_quantity"))
     return weeks_ahead.select(
         "stock_code",
         F.date_add(holdout.first_day, F.col("ahead") * 7).alias("week_start"),

@@ -1,5 +1,7 @@
 """The cut between the days that a model learns from and the days that it is tested on."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,16 @@ class Holdout:
     def earlier(self) -> DataFrame:
         """The purchases before the held-out days."""
         return self.purchases.where("day < 0")
+
+    @cached_property
+    def span(self) -> int:
+        """The days from the first purchase up to the held-out ones."""
+        return -(self.earlier.agg(F.min("day")).first()[0] or 0)
+
+    def training_cuts(self, count: int, widest_step: int) -> list[int]:
+        """Up to ``count`` evenly spaced earlier days at which to rehearse a forecast.
+
+        They move closer together in a short history, so that each has days before and after it.
+        """
+        step = min(widest_step, self.span / (count + 2))
+        return sorted({-max(1, round(step * number)) for number in range(1, count + 1)})

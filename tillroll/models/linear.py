@@ -15,9 +15,11 @@ def fit_linear(
     """The fitted weighted sum of the features: a regression's prediction, or a classifier's log-odds.
 
     Unlike ``transform``, the expression runs in generated code and does not ship the model. Spark
-    4.1 cannot serialise a classifier whose session has observed metrics.
+    4.1 cannot serialise a classifier whose session has observed metrics. Without any example, all weights are 0.
     """
+    if examples.isEmpty():
+        return F.lit(0.0)
     vector = array_to_vector(F.array(*features))
-    model = estimator.fit(examples.select(vector.alias("features"), label.cast("double").alias("label")))
+    model = estimator.fit(examples.withColumns({"features": vector, "label": label.cast("double")}))
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

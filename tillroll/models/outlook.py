@@ -1,7 +1,8 @@
 """Whether each customer will buy in the next 90 days, and for how much.
 
-Customers are described as they stood at several earlier dates whose next 90 days are known. Models
-learn from those snapshots and are applied to the snapshot of the first held-out day.
+Customers are described as they stood at several earlier dates. Models learn from what followed,
+for 90 days or as many as are known, with that horizon among their inputs. They are then applied to
+the snapshot of the first held-out day, with the full horizon.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,51 +13,39 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import revenue_sum
 from tillroll.models.holdout import Holdout
 from tillroll.models.linear import fit_linear
-from tillroll.runtime import materialize_measured
+from tillroll.runtime import materialize
 
 HORIZON_DAYS = 90
-# Training snapshots, in days from the first held-out day. The latest horizon ends just before that day.
-_TRAINING_CUTS = [-HORIZON_DAYS - 30 * step for step in range(4)]
-# Added to a customer's active span, so that a single purchase does not look like a daily habit.
-_SPAN_PADDING_DAYS = 30
-# Without a model, a customer who has missed this many purchases is as likely gone as not.
-_EVEN_ODDS_MISSED = 3
 
 
 class CustomerOutlook:
-    """Forecasts for every customer who bought before the held-out days.
-
-    A history too short for any training snapshot is forecast from each customer's own pace alone.
-    """
+    """Forecasts for every customer who bought before the held-out days."""
 
     def __init__(self, history: DataFrame, held_out_days: int = HORIZON_DAYS):
-        day, revenue = F.col("day") - F.col("cut"), F.col("revenue")
-        before, lately, ahead = day < 0, day.between(-HORIZON_DAYS, -1), day.between(0, HORIZON_DAYS - 1)
-        recency, tenure = F.min(F.when(before, -day)), F.max(F.when(before, -day))
-        snapshots = (
-            Holdout(history, held_out_days)
-            .purchases.groupBy("customer_id", "day")
+        holdout, cut = Holdout(history, held_out_days), F.col("cut")
+        day, revenue, days_known = F.col("day") - cut, F.col("revenue"), holdout.span + cut
+        before, lately = day < 0, day.between(-HORIZON_DAYS, -1)
+        horizon = F.when(cut < 0, F.least(-cut, F.lit(HORIZON_DAYS))).otherwise(HORIZON_DAYS)
+        # A customer may have joined on any day before their first purchase; take the middle one.
+        days_as_customer = (F.max(F.when(before, -day)) + days_known) / 2
+        snapshots = materialize(
+            holdout.purchases.groupBy("customer_id", "day")
             .agg(revenue_sum().alias("revenue"))
-            .withColumn("cut", F.explode(F.lit([0, *_TRAINING_CUTS])))
+            .withColumn("cut", F.explode(F.lit([0, *holdout.training_cuts(6, widest_step=30)])))
+            .where(days_known > 0)
             .groupBy("customer_id", "cut")
             .agg(
-                recency.alias("recency_days"),
-                F.count_if(before).alias("buying_days"),
-                F.count_if(lately).alias("recent_buying_days"),
-                (F.count_if(before) / (tenure - recency + _SPAN_PADDING_DAYS)).alias("pace"),
+                F.min(F.when(before, -day)).alias("recency_days"),
+                (F.count_if(before) / days_as_customer).alias("pace"),
+                (F.count_if(lately) / F.least(days_known, F.lit(HORIZON_DAYS))).alias("recent_pace"),
                 F.avg(F.when(before, revenue.cast("double"))).alias("spend_per_day"),
                 revenue_sum(F.when(lately, revenue)).alias("previous_revenue"),
-                revenue_sum(F.when(ahead, revenue)).alias("actual_revenue"),
+                revenue_sum(F.when(day.between(0, horizon - 1), revenue)).alias("actual_revenue"),
             )
-            .where("buying_days > 0")
-            .withColumn("churned", F.col("actual_revenue") == 0)
-        )
-        is_training = F.col("cut") < 0
-        snapshots, measured = materialize_measured(
-            snapshots, highest_spend=F.max(F.when(is_training, F.col("actual_revenue").cast("double")))
+            .where("recency_days is not null")
+            .withColumns({"horizon": horizon, "churned": F.col("actual_revenue") == 0})
         )
-        self._training, self._current = snapshots.where(is_training), snapshots.where(~is_training)
-        self._highest_spend: float | None = measured["highest_spend"]
+        self._training, self._current = snapshots.where(cut < 0), snapshots.where(cut == 0)
 
     def churn(self) -> DataFrame:
         """Each customer's probability of buying nothing, next to what happened in the held-out days."""
@@ -69,19 +58,12 @@ class CustomerOutlook:
         return self._current.select("customer_id", "previous_revenue", "actual_revenue", predicted)
 
     def _churn_probability(self) -> Column:
-        missed_purchases = F.col("recency_days") * F.col("pace")
-        if self._highest_spend is None:
-            return missed_purchases / (missed_purchases + _EVEN_ODDS_MISSED)
-        signs = F.sqrt("recency_days"), F.log1p(missed_purchases), F.log1p("buying_days"), F.log1p("recent_buying_days")
+        signs = F.ln("horizon"), F.sqrt("recency_days"), F.ln("pace")
         estimator = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
         return 1 / (1 + F.exp(-fit_linear(estimator, self._training, signs, F.col("churned"))))
 
     def _spend_if_buying(self) -> Column:
-        if not self._highest_spend:
-            return F.col("spend_per_day") * F.col("pace") * HORIZON_DAYS
-        habits = F.log1p("spend_per_day"), F.ln("pace"), F.log1p("recent_buying_days")
+        habits = F.log1p("spend_per_day"), F.expr("log1p(horizon * pace)"), F.expr("log1p(horizon * recent_pace)")
         buyers = self._training.where("not churned")
-        log_spend = fit_linear(LinearRegression(), buyers, habits, F.log1p("actual_revenue"))
-        # A straight line in logarithms must not run away for customers unlike any that it has seen.
-        ceiling = F.greatest(F.lit(self._highest_spend), F.col("previous_revenue").cast("double")) * 2
-        return F.least(F.greatest(F.expm1(log_spend), F.lit(0.0)), ceiling)
+        log_spend = fit_linear(LinearRegression(regParam=0.05), buyers, habits, F.log1p("actual_revenue"))
+        return F.greatest(F.expm1(log_spend), F.lit(0.0))
