@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import runs
 from tillroll.llm.columns import bind, document_key, text_or_empty, whole_row
 from tillroll.llm.lineage import Cut, scratch_tables, shuffle_partitions, written
+from tillroll.llm.lookup import possibly_among
 from tillroll.llm.prefix_free import TRIGGER_BYTES, Texts
 
 _PARSE_BYTES = 1 << 17
@@ -102,7 +103,7 @@ def _repeated_windows(texts: DataFrame, length: int, reach: int, max_entries: in
 
     cores = entries.groupBy("core").agg(F.count("*").alias("entries"), F.min("copies").alias("fewest"))
     undecided = entries.join(cores.where("entries > 1 and fewest = 1"), "core")
-    undecided = cut(_with_bytes(undecided.select("core", "entries", "place.*"), texts, length))
+    undecided = cut(_with_bytes(cut(undecided.select("core", "entries", "place.*")), texts, length))
     is_crowded = F.col("entries") > max_entries
     count, any_crowded = undecided.agg(F.count("*"), F.bool_or(is_crowded)).first()
     shards = max(math.ceil(count * (length + reach) / _SHARD_BYTES), 2 * shuffle_partitions(texts.sparkSession))
@@ -130,7 +131,8 @@ def _with_bytes(entries: DataFrame, texts: DataFrame, length: int) -> DataFrame:
 
     keys = ["doc_key", "base"]
     wanted = entries.groupBy(*keys).agg(F.collect_list(F.struct("core", "entries", "start", "count")).alias("wanted"))
-    pieces = texts.join(wanted, keys).dropDuplicates(keys).select("doc_key", F.inline(bind(F.col("text"), cut_out)))
+    holders = possibly_among(texts, entries).join(wanted, keys).dropDuplicates(keys)
+    pieces = holders.select("doc_key", F.inline(bind(F.col("text"), cut_out)))
     return pieces.select("doc_key", F.col("start").alias("base"), "text", "core", "entries")
 
 
