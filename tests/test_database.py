@@ -4,6 +4,7 @@ import pytest
 
 from tests.awkward_rows import TEXTS
 from tests.support import (
+    assert_matches_statement,
     bag,
     contents,
     failing_once,
@@ -15,12 +16,14 @@ from tests.support import (
     session_settings,
     tuples,
 )
+from tillroll.operators.validation import LENIENT
 from tillroll.plans.database import import_tables, publish_store, read_export
-from tillroll.plans.load import load_batch
+from tillroll.plans.load import LoadPlan, load_batch
 from tillroll.plans.maintenance import withdraw_batch
+from tillroll.queries import QUERIES
 from tillroll.sources.database import SETTINGS_PREFIX, Database
 from tillroll.sources.store import Store
-from tillroll.tables import CATALOGUE, HISTORY, LEDGER_TABLES, STAGED_TOTALS, TOTALS
+from tillroll.tables import CATALOGUE, FIELDS, HISTORY, LEDGER_TABLES, STAGED_TOTALS, TOTALS, TYPED_FIELDS
 
 
 @pytest.fixture
@@ -105,6 +108,29 @@ def test_tables_from_elsewhere_are_only_overwritten_on_request(store, own_tables
     assert own_tables.read(CATALOGUE).isEmpty()
 
 
+def test_a_table_with_generated_ids_numbers_the_published_rows_itself(spark, store, database):
+    fields = ", ".join(f"{name} VARCHAR(99)" for name in FIELDS if name not in TYPED_FIELDS)
+    typed = "quantity INTEGER, invoice_date TIMESTAMP, unit_price DECIMAL(10, 4)"
+    database.execute(f"CREATE TABLE retail_atomic (id INTEGER GENERATED ALWAYS AS IDENTITY, {fields}, {typed})")
+    lines = lines_frame(spark, *(line(quantity=str(number)) for number in range(6))).repartition(3)
+    load_batch(store, 1, lines, LoadPlan(LENIENT))
+    assert not store.read(HISTORY).where(f"id > {2**31}").isEmpty()
+    publish_store(store, database, overwrite=True)
+    assert tuples(database.read(HISTORY), "id") == bag(*zip(range(1, 7)))
+    assert tuples(database.read(HISTORY), *FIELDS) == tuples(store.read(HISTORY), *FIELDS)
+
+
+@pytest.mark.parametrize("name", ["database_load", "database_export_read"])
+def test_a_query_neither_loses_nor_doubles_the_rows_of_a_configured_database(spark, archive, database, name):
+    with session_settings(spark, {f"{SETTINGS_PREFIX}.url": database.url, f"{SETTINGS_PREFIX}.connections": "2"}):
+        first = QUERIES[name](spark, archive)
+        with pytest.raises(ValueError, match="has rows in"):
+            QUERIES[name](spark, archive)
+        assert_matches_statement(first, archive, name)
+        with session_settings(spark, {f"{SETTINGS_PREFIX}.overwrite": "true"}):
+            assert_matches_statement(QUERIES[name](spark, archive), archive, name)
+
+
 def test_the_database_follows_the_store(spark, store, database, tmp_path):
     def publish_and_compare():
         publish_store(store, database)

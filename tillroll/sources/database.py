@@ -31,27 +31,33 @@ _KEY_TEXT = "VARCHAR(1000)"
 
 @dataclass(frozen=True)
 class Database:
-    """A database and how to reach it. ``connections`` limits the tasks that read or write one table."""
+    """A database and how to reach it. ``connections`` limits the tasks that read or write one table.
+
+    Unless ``may_overwrite`` is set, jobs that fill the ledger's tables refuse to lose or double their rows.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    may_overwrite: bool = False
 
     @classmethod
     def from_settings(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
         """The database named by ``spark.tillroll.jdbc.url``, ``.user``, ``.password`` and ``.connections``.
 
-        With ``or_embedded``, a session without these settings gets a throwaway database instead.
+        ``.overwrite`` sets ``may_overwrite``. With ``or_embedded``, a session without an address gets a
+        throwaway database instead.
         """
         settings = {
             name: value
-            for name in ("url", "user", "password", "connections")
+            for name in ("url", "user", "password", "connections", "overwrite")
             if (value := spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None))
         }
         if "url" in settings:
             url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
-            return cls(spark, url, settings, connections)
+            may_overwrite = settings.pop("overwrite", "").lower() == "true"
+            return cls(spark, url, settings, connections, may_overwrite)
         if or_embedded:
             return cls.embedded(spark)
         raise ValueError(_NO_DATABASE)
@@ -83,20 +89,21 @@ class Database:
 
     def columns(self, table: Table) -> dict[str, str]:
         """Each of the table's columns as the database spells it, in quotes; none if the table is missing."""
-        found = {}
-        with self._connection() as connection:
-            metadata = connection.getMetaData()
-            table_name = table.name.upper() if metadata.storesUpperCaseIdentifiers() else table.name
-            listing = metadata.getColumns(connection.getCatalog(), connection.getSchema(), table_name, None)
-            while listing.next():
-                spelling = listing.getString("COLUMN_NAME")
-                found[_letters(spelling)] = f'"{spelling}"'
+        found = {_letters(spelling): f'"{spelling}"' for spelling in self._generated(table)}
         if not found:
             return {}
         if lacking := [name for name in table.columns if _letters(name) not in found]:
             raise ValueError(f"The database's {table.name} has no column for {', '.join(lacking)}.")
         return {name: found[_letters(name)] for name in table.columns}
 
+    def has_rows(self, table: Table) -> bool:
+        if not self.columns(table):
+            return False
+        with self._connection() as connection:
+            statement = connection.createStatement()
+            statement.setMaxRows(1)
+            return statement.executeQuery(f"SELECT 1 FROM {table.name}").next()
+
     def read(self, table: Table) -> DataFrame:
         """A whole table with its declared types, fetched in parallel by ranges of its first key column."""
         if not (columns := self.columns(table)):
@@ -122,6 +129,7 @@ class Database:
 
         Spark's tasks commit one by one, and a task that is run again may insert its rows twice. So
         they fill upload tables whose row counts are checked, and one transaction moves the rows on.
+        A table that generates its own ids keeps doing so, since a store's ids may not fit it.
         """
         replace, append = replace or {}, append or {}
         tables = {**replace, **append}
@@ -144,6 +152,17 @@ class Database:
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    def _generated(self, table: Table) -> dict[str, bool]:
+        """For each column that the database has for the table, whether it makes up the values itself."""
+        found = {}
+        with self._connection() as connection:
+            metadata = connection.getMetaData()
+            table_name = table.name.upper() if metadata.storesUpperCaseIdentifiers() else table.name
+            listing = metadata.getColumns(connection.getCatalog(), connection.getSchema(), table_name, None)
+            while listing.next():
+                found[listing.getString("COLUMN_NAME")] = listing.getString("IS_AUTOINCREMENT") == "YES"
+        return found
+
     def _handover(self, upload: str, table: Table, replace: bool) -> list[str]:
         """The statements that use up an upload. It becomes the table if there is none yet."""
         if not (columns := self.columns(table)):
@@ -153,6 +172,8 @@ class Database:
                 # The index serves the range reads and the export's join.
                 f'CREATE INDEX {table.name}_lookup ON {table.name} ("{table.key[0]}")',
             ]
+        generated = {f'"{spelling}"' for spelling, is_generated in self._generated(table).items() if is_generated}
+        columns = {name: spelling for name, spelling in columns.items() if spelling not in generated}
         uploaded = ", ".join(f'"{name}"' for name in columns)
         return [
             *([f"DELETE FROM {table.name}"] if replace else []),
