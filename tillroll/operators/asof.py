@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.runtime import materialize
+
 
 def join_latest(probes: DataFrame, events: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """Give each probe the latest event of its key at or before its time, as the struct ``latest``.
@@ -14,11 +16,12 @@ def join_latest(probes: DataFrame, events: DataFrame, key: Sequence[str], time:
 
     Probes and events are sorted into one timeline rather than paired. The timeline is cut into
     days, and a second window over one row per day carries the last event across the cuts.
+    ``events`` is read once and ``probes`` twice.
     """
     moment = [*key, time]
     event = F.struct(time, *(name for name in events.columns if name not in moment))
     questions = probes.select(*moment).dropna().distinct()
-    timeline = (
+    timeline = materialize(
         events.select(*moment, event.alias("event"))
         .dropna(subset=time)
         .unionByName(questions, allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.runtime import materialize, materialize_measured
+from tillroll.runtime import Passes, cached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return degrees.where("lowest < node and degree > 1").isEmpty()
 
     downward = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    links = materialize(downward.where("node != other").distinct())
+    passes = Passes()
+    links, _ = passes.advance(downward.where("node != other").distinct())
     while not are_stars(links):
         neighbours = both_ways(links)
         large = (
@@ -36,24 +37,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
         small = large.join(lowest_neighbours(large), "node").select(moved.alias("node"), F.col("lowest").alias("other"))
-        links = materialize(small.distinct())
+        links, _ = passes.advance(small.distinct())
     return links.withColumnRenamed("other", "root")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank of an undirected graph: each ``node`` with its ``neighbour_count`` and ``score``.
 
-    ``edges`` (``node``, ``other``, ``weight``) must list both directions, and should be a written
-    table since every pass reads it. Nodes without edges share their score among all nodes, which
+    ``edges`` (``node``, ``other``, ``weight``) must list both directions. They are shuffled once and
+    kept by ``other``. Nodes without edges share their score among all nodes, which
     only scales the solution of ``x - damping * received(x) = 1``.
 
     With undirected edges that system is symmetric once weighted by the nodes' strength. Conjugate
     gradients then need a fifth of the passes of power iteration on poorly connected graphs. In the
     form of Chronopoulos and Gear (1989), a pass takes both of its inner products in one job.
     """
+    with cached(edges.select("node", "other", "weight").repartition("other").sortWithinPartitions("other")) as kept:
+        return _solve_page_rank(nodes, kept, damping, tolerance)
+
+
+def _solve_page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     degrees = edges.groupBy("node").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength"))
+    passes = Passes()
     start = {"score": 0.0, "residual": 1.0, "direction": 0.0, "direction_image": 0.0}
-    state = materialize(
+    state, _ = passes.advance(
         nodes.select("node")
         .join(degrees, "node", "left")
         .fillna({"neighbour_count": 0, "strength": 1})
@@ -65,7 +72,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     while True:
         shares = state.select(F.col("node").alias("other"), (residual / strength).alias("share"))
         received = edges.join(shares, "other").groupBy("node").agg(F.expr("sum(share * weight)").alias("received"))
-        state, measured = materialize_measured(
+        state, measured = passes.advance(
             state.join(received, "node", "left")
             .withColumn("residual_image", residual - damping * F.coalesce("received", F.lit(0.0)))
             .drop("received"),

@@ -7,6 +7,7 @@ from tillroll.functions.calendar import invoice_month, minutes_between
 from tillroll.functions.lines import is_cancellation, is_credit_note, is_sale
 from tillroll.functions.money import ratio, revenue_sum
 from tillroll.operators.asof import join_latest
+from tillroll.runtime import materialize
 
 
 def rejected_trade(audit: DataFrame, history: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def rejected_trade(audit: DataFrame, history: DataFrame) -> DataFrame:
 def match_cancellations(audit: DataFrame, history: DataFrame) -> DataFrame:
     """Each cancellation with the latest sale of that item to that customer, the highest id on ties."""
     key = ["customer_id", "stock_code"]
-    cancellations = audit.where(is_cancellation()).select("id", *key, "invoice_date", "quantity")
+    cancellations = materialize(audit.where(is_cancellation()).select("id", *key, "invoice_date", "quantity"))
     sales = (
         history.where(is_sale())
         .join(cancellations.select(*key).distinct(), key, "left_semi")

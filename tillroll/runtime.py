@@ -70,6 +70,22 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return spark.read.schema(rows.schema).parquet(path), measured
 
 
+class Passes:
+    """Materialises the successive states of an iteration, and removes each once the next is written."""
+
+    def __init__(self) -> None:
+        self._latest: Folder | None = None
+
+    def advance(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize_measured``. The state that the last call returned can no longer be read afterwards."""
+        spark = rows.sparkSession
+        superseded, self._latest = self._latest, Folder(spark, shared_root(spark)) / f"table-{uuid.uuid4().hex}"
+        measured = write_parquet(rows, self._latest.path, **metrics)
+        if superseded:
+            superseded.file_system.delete(superseded.hadoop_path, True)
+        return spark.read.schema(rows.schema).parquet(self._latest.path), measured
+
+
 def local_frame(spark: SparkSession, columns: dict[str, str], rows: list[dict[str, Any]]) -> DataFrame:
     """A job's few rows of bookkeeping as a DataFrame. Going through Arrow, they need no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(rows).select(list(columns)) if rows else [], ddl(columns))
