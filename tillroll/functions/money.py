@@ -30,6 +30,19 @@ def mean_price(total: Column, count: Column) -> Column:
     return (sign * thousandths * F.lit(Decimal("0.001"))).cast(CATALOGUE_PRICE)
 
 
+def value_of_units(units: Column, revenue: Column, units_sold: Column) -> Column:
+    """``units`` at the mean price ``revenue / units_sold``, rounded once to four decimals, halves away from zero.
+
+    Revenue and units sold must be positive. The whole and the fractional part of the price are
+    multiplied apart, in integers, so nothing is rounded early and no product overflows.
+    """
+    ten_thousandths, count = revenue.cast("decimal(32,4)") * 10_000, F.abs(units).cast("decimal(19)")
+    price = F.call_function("div", ten_thousandths, units_sold)
+    remainder = (ten_thousandths % units_sold).cast("bigint")
+    value = price * count + F.call_function("div", remainder * count * 2 + units_sold, units_sold * 2)
+    return (F.when(units < 0, -value).otherwise(value).cast("decimal(32)") * F.lit(Decimal("0.0001"))).cast(REVENUE)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, null if the whole is 0. Wide decimals would keep only six places."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -39,6 +39,11 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_trend(read_table(spark, data_dir, HISTORY))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each item's monthly change in revenue came from units, from price, and from starting or stopping."""
+    return revenue.monthly_bridge(read_table(spark, data_dir, HISTORY))
+
+
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer scored from 1 to 5 on recency, frequency and spend."""
     return customers.rfm_scores(read_table(spark, data_dir, HISTORY))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import invoice_day, invoice_month
-from tillroll.functions.money import revenue_sum
+from tillroll.functions.lines import is_purchase
+from tillroll.functions.money import revenue_sum, value_of_units
+from tillroll.runtime import materialize_measured
 from tillroll.tables import INVOICE_KEY, REVENUE
 
 # In the order of the grouping ids of a cube over country and month.
@@ -65,3 +67,36 @@ def daily_trend(history: DataFrame) -> DataFrame:
         F.sum("revenue").over(by_day.rowsBetween(-6, 0)).alias("revenue_7d"),
         F.sum("revenue").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("revenue_to_date"),
     )
+
+
+def monthly_bridge(history: DataFrame) -> DataFrame:
+    """Each item's change in revenue from one month to the next, split into the effects of units, price and range.
+
+    The change in units is valued at the earlier month's mean price, and the rest is the price
+    effect. An item that sold in only one of the two months has its whole change as assortment effect.
+    """
+    month, is_earlier = F.col("invoice_month"), F.col("months_ahead") == 1
+    sales, extent = materialize_measured(
+        history.where(is_purchase())
+        .groupBy(invoice_month().alias("invoice_month"), "stock_code")
+        .agg(F.sum("quantity").alias("units"), revenue_sum().alias("revenue")),
+        first=F.min(month).cast("string"),
+        last=F.max(month).cast("string"),
+    )
+    change, more_units = F.col("revenue") - F.col("previous_revenue"), F.col("units") - F.col("previous_units")
+    volume = value_of_units(more_units, F.col("previous_revenue"), F.col("previous_units"))
+    effects = {"volume": volume, "price": change - volume, "assortment": F.when(more_units.isNull(), change)}
+    return (
+        sales.withColumn("months_ahead", F.explode(F.lit([0, 1])))
+        .withColumn("invoice_month", F.add_months(month, F.col("months_ahead")))
+        .where((month > F.lit(extent["first"]).cast("date")) & (month <= F.lit(extent["last"]).cast("date")))
+        .groupBy("invoice_month", "stock_code")
+        .agg(
+            revenue_sum(F.when(is_earlier, F.col("revenue"))).alias("previous_revenue"),
+            revenue_sum(F.when(~is_earlier, F.col("revenue"))).alias("revenue"),
+            F.sum(F.when(is_earlier, F.col("units"))).alias("previous_units"),
+            F.sum(F.when(~is_earlier, F.col("units"))).alias("units"),
+        )
+        .withColumns({f"{name}_effect": F.zeroifnull(effect).cast(REVENUE) for name, effect in effects.items()})
+        .drop("previous_units", "units")
+    )
