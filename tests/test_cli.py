@@ -4,7 +4,8 @@ from tests.awkward_rows import HEADER, RECORD
 from tests.support import bag, tuples
 from tillroll.cli import build_parser
 from tillroll.sources.csv_files import read_latest_edition
-from tillroll.tables import EXPORT, TOTALS
+from tillroll.streaming.runner import NO_BATCH
+from tillroll.tables import EXPORT, MALFORMED_RECORDS, TOTALS
 
 
 @pytest.fixture
@@ -59,17 +60,20 @@ def test_mistaken_folders_are_refused(run, extract, tmp_path):
         run("import-tables", tmp_path / "store", tmp_path)
 
 
-def test_follow(run, store, tmp_path):
+def test_follow_close_and_export(spark, run, store, tmp_path):
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "a.csv").write_text(f"Batch,{HEADER}\n1,{RECORD}\n2,{RECORD}\n")
+    (tmp_path / "inbox" / "a.csv").write_text(f"{HEADER},Batch\n{RECORD},1\n{RECORD},2\n{RECORD},2,x\n{RECORD},two\n")
     run("follow", store.root.path, tmp_path / "inbox")
-    assert tuples(store.read(TOTALS), "quantity_sum") == bag((12,))
+    assert tuples(store.read(MALFORMED_RECORDS, lineage=True), "batch_id") == bag((2,), (NO_BATCH,))
+    run("close", store.root.path, 1, "--export", tmp_path / "export")
+    assert tuples(read_latest_edition(spark, str(tmp_path / "export"), EXPORT.columns), "quantity_sum") == bag((12,))
+    assert "batch 2: open" in run("status", store.root.path)
 
 
 def test_import_repair_and_reset(run, store, archive):
     run("import-tables", store.root.path, archive)
     assert "removed_rows" in run("remove-repeats", store.root.path)
-    run("rebuild-totals", store.root.path)
+    run("rebuild-totals", store.root.path, "--rules", "lenient")
     assert "only_" not in run("query", "totals_reconcile", store.root.path)
     run("reset", store.root.path)
     assert store.read(TOTALS).isEmpty()

@@ -6,8 +6,9 @@ from itertools import product
 import pytest
 
 from tests.awkward_rows import HEADER, RECORD, TEXTS
-from tests.support import bag, frame, tuples
+from tests.support import bag, frame, session_settings, tuples
 from tillroll.sources import csv_files
+from tillroll.tables import FIELDS
 
 TWO_TEXTS = {"left": "string", "right": "string"}
 
@@ -45,9 +46,47 @@ def test_readers_get_the_latest_complete_export(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [False, True])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_extracts_are_read_by_position_with_either_line_end(spark, tmp_path, line_end, multiline):
-    (tmp_path / "extract.csv").write_bytes(line_end.join([HEADER, RECORD, RECORD, ""]).encode())
-    assert tuples(csv_files.read_extract(spark, str(tmp_path), multiline)) == {tuple(RECORD.split(",")): 2}
+def test_extracts_are_read_with_either_line_end_and_a_byte_order_mark(spark, tmp_path, line_end, multiline):
+    (tmp_path / "extract.csv").write_bytes(line_end.join(["\ufeff" + HEADER, RECORD, RECORD, ""]).encode())
+    assert tuples(csv_files.read_extract(spark, str(tmp_path), multiline)) == {(*RECORD.split(","), None, None): 2}
+
+
+def backwards(record):
+    return ",".join(record.split(",")[::-1])
+
+
+def test_the_fields_of_an_extract_are_found_by_name(spark, tmp_path):
+    header = backwards(HEADER).replace("CustomerID", "customer id")
+    (tmp_path / "extract.csv").write_text(f"Till No.,{header}\n7,{backwards(RECORD)}\n")
+    assert tuples(csv_files.read_extract(spark, str(tmp_path)), *FIELDS) == bag(tuple(RECORD.split(",")))
+
+
+@pytest.mark.parametrize("header", [HEADER.replace("CustomerID", "Client"), HEADER + ",customer_id"])
+def test_a_header_that_lacks_or_repeats_a_field_is_refused(spark, tmp_path, header):
+    (tmp_path / "extract.csv").write_text(f"{header}\n{RECORD}\n")
+    with pytest.raises(ValueError, match="must name customer_id exactly once"):
+        csv_files.read_extract(spark, str(tmp_path))
+
+
+def test_files_of_one_extract_must_agree_on_the_header_but_uploads_need_not(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{RECORD}\n")
+    (tmp_path / "b.csv").write_text(f"{backwards(HEADER)}\n{backwards(RECORD)}\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_files.read_extract(spark, str(tmp_path)).collect()
+    assert tuples(csv_files.read_uploads(spark, str(tmp_path)), *FIELDS) == {tuple(RECORD.split(",")): 2}
+
+
+def test_no_line_of_an_upload_is_lost_or_fails_the_job_however_the_file_is_split(spark, tmp_path):
+    malformed = ["," * 21_000, "\x1a", "\x00", RECORD.replace("Norland", "Korea, Republic of"), '1,"2,3,4,5,6,7,8']
+    odd = ["\x00" + RECORD, "#" + RECORD, RECORD.replace("OAK ", "OAK\r"), RECORD.replace("OAK TRAY", '"' * 50_000)]
+    (tmp_path / "till.csv").write_bytes("\n".join(["", RECORD, *malformed, *odd]).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        rows = tuples(csv_files.read_uploads(spark, str(tmp_path)), "invoice_no", "description", "record")
+    assert rows == bag(
+        *((None, None, record) for record in malformed),
+        *((f"{start}600001", "OAK TRAY", None) for start in ("", "\x00", "#")),
+        *(("600001", description, None) for description in ("OAK\rTRAY", '"' * 24_999)),
+    )
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

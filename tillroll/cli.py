@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.validation import RULE_SETS
 from tillroll.plans import database, ledger, maintenance
 from tillroll.plans.export import publish_export
-from tillroll.plans.load import FULL_LOAD, LoadPlan, load_extract, load_uploads
+from tillroll.plans.load import FULL_LOAD, LoadPlan, close_batch, load_extract, load_uploads, load_uploads_by_header
 from tillroll.plans.summaries import OPTIONAL_SUMMARIES
 from tillroll.quality import integrity, profiling
 from tillroll.queries import QUERIES
@@ -22,15 +22,15 @@ from tillroll.sources.csv_files import read_extract
 from tillroll.sources.database import Database
 from tillroll.sources.store import ConflictError, Store, is_store
 from tillroll.streaming.lines import keep_totals
-from tillroll.streaming.runner import watch_csv_folder
-from tillroll.tables import INVOICE_LINES, LEDGER_TABLES, QUARANTINE_TABLES
+from tillroll.streaming.runner import watch_csv_lines
+from tillroll.tables import FIELDS, LEDGER_TABLES, QUARANTINE_TABLES
 
 Arguments = argparse.Namespace
 
 
 def preview(spark: SparkSession, args: Arguments) -> None:
     """Show the first lines of a CSV extract, the type that fits each field, and its missing values."""
-    lines = read_extract(spark, args.path, args.multiline)
+    lines = read_extract(spark, args.path, args.multiline).select(*FIELDS)
     lines.show(10, truncate=False)
     batch = lines.withColumn("batch_id", F.lit(0))
     profiling.column_types(batch).select("column_name", "inferred_type").show()
@@ -44,6 +44,8 @@ def load(spark: SparkSession, args: Arguments) -> None:
     plan = LoadPlan(RULE_SETS[args.rules], summaries=(*FULL_LOAD.summaries, *optional))
     if args.untrusted:
         report = load_uploads(store, args.batch_id, args.path, plan)
+    elif args.by_header:
+        report = load_uploads_by_header(store, args.batch_id, args.path, plan=plan)
     else:
         report = load_extract(store, args.batch_id, args.path, plan, args.multiline)
     print(f"batch {report.batch_id}: {report.status}")
@@ -54,11 +56,19 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
-    """Load CSV files, whose first field is the batch id, into history, audit log and totals as they land."""
-    lines = watch_csv_folder(spark, args.path, INVOICE_LINES, args.multiline)
+    """Load CSV files, whose lines also name their batch, into history, audit log and totals as they land."""
+    lines = watch_csv_lines(spark, args.path, args.multiline)
     keep_totals(Store(spark, args.store), lines, args.interval).awaitTermination()
 
 
+def close(spark: SparkSession, args: Arguments) -> None:
+    """Finish a batch that was followed: merge its items into the catalogue, and take no more of its lines."""
+    store = _existing_store(spark, args)
+    close_batch(store, args.batch_id)
+    if args.export:
+        publish_export(store, args.export)
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the running totals, with each item's description and price, as CSV."""
     publish_export(_existing_store(spark, args), args.path)
@@ -98,7 +108,7 @@ def remove_repeats(spark: SparkSession, args: Arguments) -> None:
 
 def rebuild_totals(spark: SparkSession, args: Arguments) -> None:
     """Recompute the running totals from the history."""
-    maintenance.rebuild_totals(_existing_store(spark, args))
+    maintenance.rebuild_totals(_existing_store(spark, args), RULE_SETS[args.rules])
 
 
 def reset(spark: SparkSession, args: Arguments) -> None:
@@ -160,7 +170,8 @@ _ARGUMENTS = {
     "statement": {"help": "the query's text"},
     "--rules": {"choices": sorted(RULE_SETS), "default": "strict", "help": "the cleaning rules (default: strict)"},
     "--keep": {"choices": sorted(OPTIONAL_SUMMARIES), "nargs": "+", "default": [], "help": "further tables to keep"},
-    "--untrusted": {"action": "store_true", "help": "quarantine records that do not have eight fields"},
+    "--untrusted": {"action": "store_true", "help": "take every line after the first as eight fields"},
+    "--by-header": {"action": "store_true", "help": "read each file by its own header, and list unusable ones"},
     "--multiline": {"action": "store_true", "help": "allow line breaks in quoted fields"},
     "--export": {"metavar": "PATH", "help": "write the export there afterwards"},
     "--interval": {"help": "keep watching at an interval such as '1 minute' (default: catch up and stop)"},
@@ -173,15 +184,16 @@ _ARGUMENTS = {
 _RESULT = ("--output", "--rows")
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     preview: ("path", "--multiline"),
-    load: ("store", "batch_id", "path", "--rules", "--keep", "--untrusted", "--multiline", "--export"),
+    load: ("store", "batch_id", "path", "--rules", "--keep", "--untrusted", "--by-header", "--multiline", "--export"),
     follow: ("store", "path", "--multiline", "--interval"),
+    close: ("store", "batch_id", "--export"),
     export: ("store", "path"),
     status: ("store",),
     sql: ("store", "statement", "--version", *_RESULT),
     query: ("name", "path", *_RESULT),
     withdraw: ("store", "batch_id"),
     remove_repeats: ("store", *_RESULT),
-    rebuild_totals: ("store",),
+    rebuild_totals: ("store", "--rules"),
     reset: ("store",),
     compact: ("store",),
     unused: ("store", "--versions"),

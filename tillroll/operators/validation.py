@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import parsing
-from tillroll.tables import FIELDS, TYPED_FIELDS
+from tillroll.tables import FIELDS, MALFORMED_RECORDS, TYPED_FIELDS
 
 # The number of characters in a valid id.
 ID_WIDTHS = {"invoice_no": 6, "stock_code": 5, "customer_id": 5}
@@ -61,14 +61,15 @@ def check_lines(lines: DataFrame, rules: Rules = STRICT) -> DataFrame:
 
     Each field is replaced by its typed value, null where it fails its rule, and its text is kept
     as ``raw_<field>``. ``accepted`` is the verdict, and ``reject_reasons`` names the failing
-    fields. Other columns pass through.
+    fields. Other columns pass through. A malformed line, one with the text of its ``record``, is never accepted.
     """
+    verdict = passes(rules) & F.isnull("record") if "record" in lines.columns else passes(rules)
     failing = [F.when(F.isnull(name), name) for name in rules.required_fields]
     return (
         lines.withColumnsRenamed({name: f"raw_{name}" for name in FIELDS})
         .withColumns(_parsers(rules, lines.sparkSession.sparkContext))
         # A filter on a plain column would get its own copy of the parsers. Behind a generator they run once.
-        .withColumn("accepted", F.explode(F.array(passes(rules))))
+        .withColumn("accepted", F.explode(F.array(verdict)))
         .withColumn("reject_reasons", F.when(F.col("accepted"), "").otherwise(F.concat_ws(",", *failing)))
     )
 
@@ -97,10 +98,11 @@ def line_entries(checked: DataFrame) -> DataFrame:
     """Checked lines with a ``batch_id``, as the history holds those ``accepted`` and the audit log the others.
 
     A rejected line keeps its text as it came. Its amounts and date are typed as far as possible,
-    next to their text.
+    next to their text. The ``file_name`` and ``record`` of a malformed line are kept too.
     """
     accepted = F.col("accepted")
     texts = [name for name in FIELDS if name not in TYPED_FIELDS]
+    malformed = MALFORMED_RECORDS.columns if "record" in checked.columns else ()
     return checked.select(
         "batch_id",
         "accepted",
@@ -108,24 +110,21 @@ def line_entries(checked: DataFrame) -> DataFrame:
         *TYPED_FIELDS,
         *(F.when(~accepted, raw(name)).alias(f"raw_{name}") for name in TYPED_FIELDS),
         "reject_reasons",
+        *(F.when(F.isnotnull("record"), F.col(name)).alias(name) for name in malformed),
     )
 
 
-def without_accepted_repeats(entries: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Keep all rejected entries, and one of equal accepted ones unless ``history`` has it. Shuffles once.
+def without_accepted_repeats(entries: DataFrame) -> DataFrame:
+    """Keep all rejected entries, and one of equal accepted ones. Shuffles once.
 
     Rejected copies are counted and spelt out again. They are counted per input partition, so a
     flood of them does not end up in one task.
     """
     accepted = F.col("accepted")
-    rows = entries.withColumns({"origin": F.when(~accepted, F.spark_partition_id()), "stored": F.lit(False)})
-    if history is not None:
-        stored = history.selectExpr("batch_id", *FIELDS, "true as accepted", "'' as reject_reasons", "true as stored")
-        rows = rows.unionByName(stored, allowMissingColumns=True)
-    copies = F.when(~accepted, F.count("*")).when(F.bool_or("stored"), 0).otherwise(1)
     return (
-        rows.groupBy(*entries.columns, "origin")
-        .agg(copies.cast("int").alias("copies"))
+        entries.withColumn("origin", F.when(~accepted, F.spark_partition_id()))
+        .groupBy(*entries.columns, "origin")
+        .agg(F.when(accepted, 1).otherwise(F.count("*")).cast("int").alias("copies"))
         .withColumn("accepted", F.explode(F.array_repeat(accepted, F.col("copies"))))
         .select(*entries.columns)
     )

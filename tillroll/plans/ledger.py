@@ -2,10 +2,14 @@
 
 from typing import Any
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tillroll.sources.store import Snapshot, Transaction
 
-APPLIED, SKIPPED, WITHDRAWN = "applied", "skipped", "withdrawn"
-_NOTE = "batches"
+# A batch is open while a stream is still adding to it.
+OPEN, APPLIED, SKIPPED, WITHDRAWN = "open", "applied", "skipped", "withdrawn"
+_NOTE, _WITHDRAWALS_NOTE, _RESET_NOTE = "batches", "withdrawn_in", "reset_in"
 
 
 def entries(snapshot: Snapshot) -> dict[int, dict[str, Any]]:
@@ -17,13 +21,28 @@ def applied_batches(snapshot: Snapshot) -> list[int]:
     return [batch_id for batch_id, entry in entries(snapshot).items() if entry["status"] == APPLIED]
 
 
+def open_batches(snapshot: Snapshot) -> list[int]:
+    return sorted(batch_id for batch_id, entry in entries(snapshot).items() if entry["status"] == OPEN)
+
+
+def emptied_in(snapshot: Snapshot) -> Column:
+    """The version in which a row's batch last lost its lines, by a withdrawal or a reset; 0 if it never did."""
+    withdrawals = snapshot.notes.get(_WITHDRAWALS_NOTE, {}).items()
+    versions = (F.when(F.col("batch_id") == int(batch_id), version) for batch_id, version in withdrawals)
+    return F.coalesce(*versions, F.lit(snapshot.notes.get(_RESET_NOTE, 0)))
+
+
 def is_applied(snapshot: Snapshot, batch_id: int) -> bool:
     return batch_id in applied_batches(snapshot)
 
 
 def record(change: Transaction, batch_id: int, status: str, **details: Any) -> None:
     change.notes.setdefault(_NOTE, {})[str(batch_id)] = {"status": status, "version": change.version, **details}
+    if status == WITHDRAWN:
+        change.notes.setdefault(_WITHDRAWALS_NOTE, {})[str(batch_id)] = change.version
 
 
 def forget_all(change: Transaction) -> None:
-    change.notes.pop(_NOTE, None)
+    if change.notes.pop(_NOTE, None):
+        change.notes.pop(_WITHDRAWALS_NOTE, None)
+        change.notes[_RESET_NOTE] = change.version

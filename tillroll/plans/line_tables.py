@@ -1,4 +1,4 @@
-"""Writing lines for the history and the audit log, both in one pass."""
+"""Writing lines for the history, the audit log and the quarantine of malformed records, all in one pass."""
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -11,10 +11,7 @@ from tillroll.functions.parsing import is_missing
 from tillroll.sources.files import Folder
 from tillroll.sources.parquet import read_parquet, write_parquet
 from tillroll.sources.store import Transaction
-from tillroll.tables import AUDIT, FIELDS, HISTORY, TYPED_FIELDS, Table
-
-# The verdict of the lines that each table takes.
-ACCEPTED = {HISTORY: True, AUDIT: False}
+from tillroll.tables import AUDIT, FIELDS, HISTORY, MALFORMED_RECORDS, TYPED_FIELDS, Table
 
 
 @dataclass(frozen=True)
@@ -34,16 +31,20 @@ class WrittenLines:
                 change.attach(table, folder, batch_id)
 
     def counts(self) -> dict[int, Counter]:
-        """Per batch its ``history_rows`` and ``audit_rows``, and how many lines were ``missing_<field>``."""
+        """Per batch its ``history_rows``, ``audit_rows`` and ``malformed_rows``, and each ``missing_<field>``."""
         # Of an accepted line only the country can be missing, and only under lenient rules.
         accepted = self.read(HISTORY).groupBy("batch_id")
         accepted = accepted.agg(F.expr("count(*) as history_rows"), F.expr("count_if(country is null) missing_country"))
         texts = {name: F.col(f"raw_{name}" if name in TYPED_FIELDS else name) for name in FIELDS}
         missing = [F.count_if(is_missing(text)).alias(f"missing_{name}") for name, text in texts.items()]
         rejected = self.read(AUDIT).groupBy("batch_id").agg(F.expr("count(*) as audit_rows"), *missing)
+        measured = accepted.unionByName(rejected, allowMissingColumns=True)
+        if self.folders.get(MALFORMED_RECORDS):
+            malformed = self.read(MALFORMED_RECORDS).groupBy("batch_id").agg(F.expr("count(*) as malformed_rows"))
+            measured = measured.unionByName(malformed, allowMissingColumns=True)
 
         counts = defaultdict(Counter)
-        for row in accepted.unionByName(rejected, allowMissingColumns=True).fillna(0).collect():
+        for row in measured.fillna(0).collect():
             figures = row.asDict()
             counts[figures.pop("batch_id")].update(figures)
         return dict(counts)
@@ -53,18 +54,24 @@ def write_lines(change: Transaction, entries: DataFrame, tables: Sequence[Table]
     """Write those of the ``line_entries`` that belong in ``tables``, under ids that ``change`` reserves.
 
     New ids lie above all earlier ones. Every task numbers a range of its own, so they have gaps.
+    Malformed records are written whichever tables are asked for.
     """
+    target = F.when(F.col("accepted"), HISTORY.name)
+    if "record" in entries.columns:
+        target = target.when(F.isnotnull("record"), MALFORMED_RECORDS.name)
+    targets = (*tables, MALFORMED_RECORDS)
     last_id = max(_last_id(change, table) for table in tables)
-    numbered = entries.where(F.col("accepted").isin([ACCEPTED[table] for table in tables])).withColumns(
-        {"id": F.monotonically_increasing_id() + F.lit(last_id + 1), "batch": F.col("batch_id")}
+    numbered = (
+        entries.withColumn("target", target.otherwise(AUDIT.name))
+        .where(F.col("target").isin([table.name for table in targets]))
+        .withColumns({"id": F.monotonically_increasing_id() + F.lit(last_id + 1), "batch": F.col("batch_id")})
     )
     folder = change.new_folder("lines")
-    written = write_parquet(numbered, folder.path, "accepted", "batch", last_id=F.max("id"))
+    written = write_parquet(numbered.drop("accepted"), folder.path, "target", "batch", last_id=F.max("id"))
 
-    folders = {}
     for table in tables:
         change.notes[_id_note(table)] = last_id if written["last_id"] is None else written["last_id"]
-        folders[table] = (folder / f"accepted={str(ACCEPTED[table]).lower()}").numbered_partitions("batch")
+    folders = {table: (folder / f"target={table.name}").numbered_partitions("batch") for table in targets}
     return WrittenLines(change.spark, folders)
 
 

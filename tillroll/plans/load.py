@@ -21,11 +21,11 @@ from tillroll.plans import ledger
 from tillroll.plans.line_tables import WrittenLines, write_lines
 from tillroll.plans.summaries import RUNNING_CATALOGUE, RUNNING_TOTALS, Summary
 from tillroll.runtime import cached, concurrently
-from tillroll.sources.csv_files import read_extract, read_uploads
+from tillroll.sources.csv_files import read_extract, read_uploads, read_uploads_by_header
 from tillroll.sources.files import Folder
 from tillroll.sources.parquet import write_parquet
 from tillroll.sources.store import Store, as_stored
-from tillroll.tables import AUDIT, FIELDS, HISTORY, MALFORMED_RECORDS, Table
+from tillroll.tables import AUDIT, FIELDS, HISTORY, MALFORMED_RECORDS, REFUSED_FILES, Table
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ class LoadReport:
 def load_extract(
     store: Store, batch_id: int, path: str, plan: LoadPlan = FULL_LOAD, multiline: bool = False
 ) -> LoadReport:
-    """Load a CSV file, or a folder of them, as one batch."""
+    """Load a CSV file, or a folder of them, as one batch. Records of the wrong shape are set aside."""
     return load_batch(store, batch_id, read_extract(store.spark, path, multiline), plan)
 
 
@@ -83,13 +83,19 @@ def load_batch(store: Store, batch_id: int, lines: DataFrame, plan: LoadPlan = F
 
 
 def load_uploads(store: Store, batch_id: int, path: str, plan: LoadPlan = FULL_LOAD) -> LoadReport:
-    """Load a folder of untrusted CSV files as one batch, setting aside records of the wrong shape."""
+    """Load a folder of untrusted CSV files as one batch, whatever their headers and records look like."""
+    return load_batch(store, batch_id, read_uploads(store.spark, path), plan)
+
+
+def load_uploads_by_header(store: Store, batch_id: int, *paths: str, plan: LoadPlan = FULL_LOAD) -> LoadReport:
+    """Load folders of CSV files with differing columns as one batch, and list unusable ones in ``REFUSED_FILES``."""
     if ledger.is_applied(store.snapshot(), batch_id):
         return LoadReport(batch_id, ledger.SKIPPED)
-    with cached(_as_batch(read_uploads(store.spark, path), batch_id)) as records:
-        malformed = _write_by_batch(store, MALFORMED_RECORDS, records.where("malformed").hint("rebalance"))
-        staged = stage_batches(store, records.where("not malformed"), plan)
-    staged.folders[MALFORMED_RECORDS] = malformed
+    with cached(_as_batch(read_uploads_by_header(store.spark, *paths), batch_id)) as records:
+        staged = stage_batches(store, records.where("not refused"), plan)
+        if refused := records.where("refused").count():
+            staged.folders[REFUSED_FILES] = _write_by_batch(store, REFUSED_FILES, records.where("refused"))
+            staged.counts.setdefault(batch_id, Counter())["refused_files"] = refused
     return apply_batch(store, staged, batch_id)
 
 
@@ -105,7 +111,8 @@ def stage_batches(store: Store, lines: DataFrame, plan: LoadPlan = FULL_LOAD) ->
     Batches that the ledger has already are left unread. No table changes.
     """
     pending = lines.where(~F.col("batch_id").isin(ledger.applied_batches(store.snapshot())))
-    checked = validation.check_lines(pending.select("batch_id", *FIELDS), plan.rules)
+    malformed = MALFORMED_RECORDS.columns if "record" in lines.columns else ()
+    checked = validation.check_lines(pending.select("batch_id", *FIELDS, *malformed), plan.rules)
     clean = validation.clean_lines(checked, "batch_id", rules=plan.rules)
     staged, jobs = StagedBatches(plan), []
 
@@ -134,6 +141,8 @@ def apply_batch(store: Store, staged: StagedBatches, batch_id: int) -> LoadRepor
     with store.transaction() as change:
         if ledger.is_applied(change, batch_id):
             return LoadReport(batch_id, ledger.SKIPPED)
+        if batch_id in ledger.open_batches(change):
+            raise ValueError(f"A stream has loaded lines of batch {batch_id}. Close the batch, or withdraw it first.")
 
         merges = []
         for summary in staged.plan.summaries:
@@ -151,6 +160,26 @@ def apply_batch(store: Store, staged: StagedBatches, batch_id: int) -> LoadRepor
     return LoadReport(batch_id, ledger.APPLIED, counts)
 
 
+def close_batch(store: Store, batch_id: int) -> LoadReport:
+    """Finish a batch whose lines a stream has brought, so that the store is as if it had been loaded whole.
+
+    Its items are merged into the catalogue only now, because their mean prices need all its lines.
+    """
+    with store.transaction() as change:
+        if batch_id not in ledger.open_batches(change):
+            raise ValueError(f"Batch {batch_id} is not open.")
+        clean = change.read(HISTORY, [batch_id], lineage=True)
+
+        def stage(summary: Summary) -> None:
+            change.clear(summary.staging)
+            change.append(summary.staging, summary.summarise(clean), batch_id)
+
+        concurrently(store.spark, [partial(stage, summary) for summary in FULL_LOAD.summaries])
+        RUNNING_CATALOGUE.merge(change, change.read(RUNNING_CATALOGUE.staging), batch_id)
+        ledger.record(change, batch_id, ledger.APPLIED, tables=FULL_LOAD.table_names)
+    return LoadReport(batch_id, ledger.APPLIED)
+
+
 def _as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 

@@ -5,11 +5,12 @@ from dataclasses import replace
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import quantity_totals
 from tillroll.operators.merge import blend_items, merged_in_order, same_key
+from tillroll.operators.validation import STRICT, Rules
 from tillroll.plans import ledger
 from tillroll.plans.line_tables import forget_ids
 from tillroll.plans.load import FULL_LOAD
@@ -26,6 +27,8 @@ from tillroll.tables import (
     FIELDS,
     HISTORY,
     MALFORMED_RECORDS,
+    QUARANTINED_TOTALS,
+    REFUSED_FILES,
     STAGED_ITEMS,
     STAGED_TOTALS,
     TOTAL_KEY,
@@ -34,7 +37,7 @@ from tillroll.tables import (
 )
 
 _RESET_TABLES = (
-    *(TOTALS, STAGED_TOTALS, HISTORY, AUDIT, MALFORMED_RECORDS),
+    *(TOTALS, STAGED_TOTALS, HISTORY, AUDIT, MALFORMED_RECORDS, REFUSED_FILES),
     *(table for summary in OPTIONAL_SUMMARIES.values() for table in (summary.table, summary.staging)),
 )
 REMOVED_REPEATS = Table(
@@ -42,7 +45,12 @@ REMOVED_REPEATS = Table(
     dict.fromkeys(TOTAL_KEY, "string")
     | dict.fromkeys(("removed_rows", "removed_quantity", "old_sum", "new_sum"), "bigint"),
 )
-_TABLES_KEPT_BY_BATCH = (HISTORY, AUDIT, MALFORMED_RECORDS, STAGED_TOTALS, STAGED_ITEMS, CATALOGUE_LOG)
+# The batches that lost their copy of a line to the history row ``id``, and get it back if that row's batch goes.
+CLAIMS = Table("history_claims", {"id": "bigint", "batch_id": "bigint"}, partition="batch_id")
+_TABLES_KEPT_BY_BATCH = (
+    *(HISTORY, AUDIT, MALFORMED_RECORDS, REFUSED_FILES),
+    *(STAGED_TOTALS, STAGED_ITEMS, CATALOGUE_LOG, CLAIMS),
+)
 
 
 def _start_afresh(change: Transaction, table: Table) -> list[Table]:
@@ -85,7 +93,7 @@ def new_store(spark: SparkSession, data_dir: str, *opening: Table) -> Store:
 def reset(store: Store) -> None:
     """Empty the history, the audit log and all totals, and let every batch load again. The catalogue stays."""
     with store.transaction() as change:
-        for table in _RESET_TABLES:
+        for table in (*_RESET_TABLES, CLAIMS):
             change.clear(table)
         ledger.forget_all(change)
         # Batch ids may now be used again, so the catalogue's log restarts from what it has come to.
@@ -110,17 +118,22 @@ def withdraw_batch(store: Store, batch_id: int) -> None:
     Rounded prices cannot be subtracted, so the catalogue is rebuilt from the log of its merges.
     """
     with store.transaction() as change:
-        if not ledger.is_applied(change, batch_id):
+        if batch_id not in (*ledger.applied_batches(change), *ledger.open_batches(change)):
             raise ValueError(f"Batch {batch_id} is not loaded.")
         tables = ledger.entries(change)[batch_id]["tables"]
         if not {HISTORY.name, TOTALS.name} <= set(tables) <= set(FULL_LOAD.table_names):
             raise ValueError(f"Only a standard load can be withdrawn; batch {batch_id} went into {tables}.")
 
-        reversal = quantity_totals(change.read(HISTORY, [batch_id])).withColumns(
-            {"quantity_sum": -F.col("quantity_sum"), "entries": -F.col("line_count")}
-        )
+        lines = change.read(HISTORY, [batch_id])
         for table in _TABLES_KEPT_BY_BATCH:
             change.clear(table, [batch_id])
+        if change.partitions(CLAIMS):
+            heirs = change.read(CLAIMS).groupBy("id").agg(F.min("batch_id").alias("batch_id"))
+            change.append(HISTORY, lines.join(heirs, "id"))
+            lines = lines.join(heirs, "id", "left_anti")
+        reversal = quantity_totals(lines).withColumns(
+            {"quantity_sum": -F.col("quantity_sum"), "entries": -F.col("line_count")}
+        )
         item = merged_in_order(("description", "unit_price", "instances"), "merge_order", blend_items)
         merges = change.read(CATALOGUE_LOG, lineage=True)
         catalogue = merges.groupBy("stock_code").agg(item.alias("item")).select("stock_code", "item.*")
@@ -135,7 +148,7 @@ def remove_repeats(store: Store) -> DataFrame:
 
     Both tables change in one version. Returns what each key lost; a key that the totals lack is
     reported without sums and is not inserted. A line that came in several batches stays with the
-    first, and goes if that one is withdrawn. The optional summaries are not corrected.
+    first, and passes to the next if that one is withdrawn. The optional summaries are not corrected.
     """
     with store.transaction() as change:
         losses = materialize(
@@ -159,7 +172,9 @@ def remove_repeats(store: Store) -> DataFrame:
 
 def _rewrite_without_repeats(change: Transaction) -> DataFrame:
     """Returns the new history. Its files also hold what each row's repeats were, which saves a second pass."""
-    kept_batch = F.min_by("batch_id", "id")
+    partitions, kept_batch = list(change.partitions(HISTORY)), F.min_by("batch_id", "id")
+    # Sets make the aggregation slower, and a history of one part needs none.
+    batches = F.collect_set("batch_id") if len(partitions) > 1 else F.lit(None)
     lines = change.read(HISTORY, lineage=True).groupBy(*FIELDS)
     lines = lines.agg(
         F.min("id").alias("id"),
@@ -167,22 +182,35 @@ def _rewrite_without_repeats(change: Transaction) -> DataFrame:
         (F.count("*") - 1).alias("repeats"),
         # Rows from before the first load are part of an opening balance, not entries of their own.
         (F.count("batch_id") - kept_batch.isNotNull().cast("int")).alias("lost_entries"),
+        batches.alias("batches"),
     )
-    counted = replace(HISTORY, lineage=HISTORY.lineage | {"repeats": "bigint", "lost_entries": "bigint"})
-    partitions = list(change.partitions(HISTORY))
+    counts = {"repeats": "bigint", "lost_entries": "bigint", "batches": "array<bigint>"}
+    counted = replace(HISTORY, lineage=HISTORY.lineage | counts)
     change.clear(HISTORY)
     if len(partitions) == 1:
         change.append(counted, lines, partitions[0])
     else:
         # Without this, every task would write a small file into every batch.
         change.append(counted, lines.hint("rebalance", "batch_id"))
+        repeated = change.read(counted, lineage=True).where("repeats > 0")
+        change.append(CLAIMS, repeated.selectExpr("id", "explode(array_except(batches, array(batch_id))) as batch_id"))
     return change.read(counted, lineage=True)
 
 
-def rebuild_totals(store: Store) -> None:
-    """Replace the running totals by the sums of the history, after failed loads elsewhere made them drift."""
+def rebuild_totals(store: Store, rules: Rules = STRICT) -> None:
+    """Replace the running totals by the sums of the history, after failed loads elsewhere made them drift.
+
+    Sums whose key lacks a field that the rules require go into quarantine, in place of those of the last rebuild.
+    """
     # Each loaded line is an entry, and all rows from before the first load are one more.
     entries = F.count("batch_id") + F.max(F.isnull("batch_id").cast("int"))
+    whole_key = F.expr(" and ".join(f"{name} is not null" for name in TOTAL_KEY if name in rules.required_fields))
     with store.transaction() as change:
-        keys = change.read(HISTORY, lineage=True).groupBy(*TOTAL_KEY)
-        change.replace(TOTALS, keys.agg(F.sum("quantity").alias("quantity_sum"), entries.alias("entries")))
+
+        def sums(wanted: Column) -> DataFrame:
+            keys = change.read(HISTORY, lineage=True).where(wanted).groupBy(*TOTAL_KEY)
+            return keys.agg(F.sum("quantity").alias("quantity_sum"), entries.alias("entries"))
+
+        change.clear(QUARANTINED_TOTALS, ["rebuild"])
+        set_aside = partial(change.append, QUARANTINED_TOTALS, sums(~whole_key), "rebuild")
+        concurrently(store.spark, [partial(change.replace, TOTALS, sums(whole_key)), set_aside])

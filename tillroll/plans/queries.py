@@ -14,7 +14,7 @@ from tillroll.operators.validation import LENIENT, STRICT, Rules
 from tillroll.plans import database, deliveries, export, load, maintenance, staging, summaries
 from tillroll.plans.load import LoadPlan
 from tillroll.plans.maintenance import new_store
-from tillroll.runtime import materialize, temporary_folder, work_folder
+from tillroll.runtime import materialize, work_folder
 from tillroll.sources import csv_files, replay
 from tillroll.sources.archive import read_table, read_tables
 from tillroll.sources.database import Database
@@ -88,17 +88,23 @@ def load_redelivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the till uploads as one batch into an empty store, and return its totals."""
     store = new_store(spark, data_dir)
-    with temporary_folder(spark, "uploads") as folder:
-        replay.restore_uploads(read_table(spark, data_dir, UPLOADS), folder)
-        load.load_uploads(store, 1, folder.path)
+    with replay.as_uploads(read_table(spark, data_dir, UPLOADS)) as folders:
+        load.load_batch(store, 1, csv_files.read_uploads(spark, *folders))
     return store.read(TOTALS, lineage=True).select(*TOTAL_KEY, F.col("entries").alias("line_count"), "quantity_sum")
 
 
+def load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the till uploads, each by its own header, as one batch into an empty store, and return the export."""
+    store = new_store(spark, data_dir)
+    with replay.as_uploads(read_table(spark, data_dir, UPLOADS)) as folders:
+        load.load_uploads_by_header(store, 1, *folders)
+    return _export(store)
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the till uploads as eight text fields. Malformed ones are marked and quarantined."""
-    with temporary_folder(spark, "uploads") as folder:
-        replay.restore_uploads(read_table(spark, data_dir, UPLOADS), folder)
-        records = materialize(csv_files.read_uploads(spark, folder.path).hint("rebalance"))
+    with replay.as_uploads(read_table(spark, data_dir, UPLOADS)) as folders:
+        records = materialize(csv_files.read_uploads(spark, *folders))
     with new_store(spark, data_dir).transaction() as change:
         change.append(MALFORMED_RECORDS, records.where("malformed"))
     file_id = F.substring_index("file_name", ".", 1).cast("bigint")
@@ -172,7 +178,7 @@ def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_export_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the running tables into the session's database, and read the export out of it."""
     target = Database.from_settings(spark, or_embedded=True)
-    target.write(replace=read_tables(spark, data_dir, TOTALS, CATALOGUE))
+    database.write_running_tables(target, *read_tables(spark, data_dir, TOTALS, CATALOGUE).values())
     return database.read_export(target)
 
 

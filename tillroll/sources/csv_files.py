@@ -1,18 +1,29 @@
 """Headered CSV files: extracts and uploads coming in, exports going out."""
 
+import csv
 import re
+import string
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.parsing import parse_text
 from tillroll.sources.files import Folder
 from tillroll.tables import FIELDS, RAW_LINE, ddl
 
+# What the header of an extract calls the fields.
+FIELD_TITLES = tuple("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country".split(","))
+
 # Inner quotes are doubled, backslashes are ordinary and nothing is trimmed.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Spark reads a quoted empty field as null too, unless null is given a spelling that never occurs.
 _UNUSED_NULL_SPELLING = "\uffff<null>\uffff"
+_FIELD = r'(?>"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_SHORT_NAMES = {"batch": "batchid"}
 _EDITION = re.compile(r"edition-(\d+)")
 
 
@@ -22,42 +33,152 @@ def read_options(multiline: bool) -> dict[str, object]:
     ``multiline`` allows line breaks inside quoted fields. The price is that one file is no longer
     split among tasks.
     """
-    return _DIALECT | {"nullValue": _UNUSED_NULL_SPELLING, "multiLine": multiline}
+    return _DIALECT | {"header": True, "nullValue": _UNUSED_NULL_SPELLING, "multiLine": multiline}
 
 
 def read_csv(spark: SparkSession, path: str, columns: dict[str, str], multiline: bool = False) -> DataFrame:
-    """A file or a folder of files. Fields are taken by position, whatever the header calls them."""
-    return spark.read.schema(ddl(columns)).options(**read_options(multiline)).csv(path)
+    """The files that ``write_csv`` made of these columns. A file with another header fails the job."""
+    return spark.read.schema(ddl(columns)).options(**read_options(multiline), enforceSchema=False).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str, **options: object) -> None:
     """Write a new folder of files, one or more per task, that read back unchanged with ``multiline``."""
-    rows.write.options(**_DIALECT, lineSep="\n", **options).partitionBy(*partition_by).csv(path)
+    rows.write.options(**_DIALECT, header=True, lineSep="\n", **options).partitionBy(*partition_by).csv(path)
+
+
+@dataclass(frozen=True)
+class Header:
+    """The names that a set of files gives its fields. ``CustomerID`` and ``customer id`` both mean ``customer_id``."""
+
+    names: Sequence[str]
+
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str, otherwise: Sequence[str]) -> "Header":
+        """The header of one of the files at or below ``path``, if there is any."""
+        first = spark.read.text(path, recursiveFileLookup=True).where("trim(value) != ''").first()
+        return cls(next(csv.reader([first.value])) if first else otherwise)
+
+    def read(
+        self, reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str], multiline: bool
+    ) -> DataFrame:
+        """These columns as text, wherever the header has them. A file with another header fails the job.
+
+        A record with more or fewer fields than the header is malformed. Only then are its
+        ``file_name`` and its text, as ``record``, not null.
+        """
+        schema = StructType([StructField(name, StringType()) for name in (*self.names, "_record")])
+        # A parser that skips unused columns can neither count a record's fields nor check the whole header.
+        checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": "_record"}
+        rows = reader.schema(schema).options(**read_options(multiline), **checks, recursiveFileLookup=True).csv(path)
+        fields = [F.col(f"`{self._name_of(column)}`").alias(column) for column in columns]
+        file_name = F.when(F.isnotnull("_record"), F.col("_metadata.file_name"))
+        return rows.select(*fields, file_name.alias("file_name"), F.col("_record").alias("record"))
+
+    def _name_of(self, column: str) -> str:
+        names = [name for name in self.names if _plain_name(name) == _plain_name(column)]
+        if len(names) != 1:
+            raise ValueError(f"The header {','.join(self.names)} must name {column} exactly once.")
+        return names[0]
 
 
 def read_extract(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Invoice lines as text. Types are left to the cleaning rules, so no pass is spent inferring them."""
-    return read_csv(spark, path, RAW_LINE, multiline)
+    """Invoice lines as text, by ``Header.read``. Types are left to the cleaning rules, so none are inferred."""
+    return Header.found_at(spark, path, FIELDS).read(spark.read, path, FIELDS, multiline)
+
+
+def read_uploads(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every record of the untrusted files in these folders, with its ``file_name``. No content fails the job.
+
+    Each file's first line is its header, whatever it holds, and each other line that is not empty
+    is a record. A header that names just the eight fields sets their order in its file. A record
+    without exactly eight fields is ``malformed``: its fields are null and ``record`` holds its text.
+    Empty fields are null.
+    """
+    line, malformed = F.col("line"), F.col("malformed")
+    parsed = F.when(~malformed, F.from_csv(line, ddl(RAW_LINE), _DIALECT | {"lineSep": "\n"}))
+    is_named = ~F.col("header.refused") & (F.col("header.width") == len(FIELDS))
+    places = F.when(is_named, F.col("header.places")).otherwise(F.lit(list(range(len(FIELDS)))))
+    in_file_order = F.array(*(f"parsed.{name}" for name in FIELDS))
+    fields = [parse_text(in_file_order[places[number]]).alias(name) for number, name in enumerate(FIELDS)]
+    return (
+        _headed_lines(spark, paths)
+        .where("not is_header")
+        .withColumn("malformed", ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"))
+        # Behind a generator, the record is parsed once and not for each field that a filter names.
+        .withColumn("parsed", F.explode(F.array(parsed)))
+        .select("file_name", *fields, "malformed", F.when(malformed, line).alias("record"))
+    )
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of a folder of untrusted files, with its ``file_name``.
+def read_uploads_by_header(spark: SparkSession, *paths: str) -> DataFrame:
+    """Like ``read_uploads``, for files that may have further columns. Records need as many fields as their header.
 
-    A record without exactly eight fields is ``malformed``: its fields are null and ``record``
-    holds its text. Empty fields are null.
+    A header must have each of ``FIELD_TITLES`` once, in any ASCII case. Otherwise its file gives
+    a single row that is ``refused``, with the titles that are ``lacking`` or ``repeated``.
     """
-    records = (
-        spark.read.schema(ddl(RAW_LINE | {"record": "string"}))
-        # A parser that skips unused columns cannot count a record's fields.
-        .options(**_DIALECT, lineSep="\n", columnNameOfCorruptRecord="record", columnPruning=False)
-        .csv(path)
-        .withColumn("file_name", F.col("_metadata.file_name"))
-        # Only LF ends a record, so a CR before it arrives as part of the last field.
-        .withColumn("country", parse_text(F.regexp_replace("country", r"\r\z", "")))
+    values, refused = F.col("values"), F.col("header.refused")
+    sound = F.array_size(values).eqNullSafe(F.col("header.width")) & ~refused
+    fields = (F.when(sound, parse_text(values[F.col("header.places")[number]])) for number in range(len(FIELDS)))
+    return (
+        _headed_lines(spark, paths)
+        .where(F.col("is_header") == refused)
+        .withColumn("values", F.explode(F.array(_split(F.col("line")))))
+        .select(
+            "file_name",
+            *(field.alias(name) for field, name in zip(fields, FIELDS)),
+            F.when(~sound, F.col("line")).alias("record"),
+            *(f"header.{name}" for name in ("refused", "lacking", "repeated")),
+        )
     )
-    malformed = F.col("record").isNotNull()
-    fields = [F.when(~malformed, F.col(name)).alias(name) for name in FIELDS]
-    return records.select("file_name", *fields, malformed.alias("malformed"), "record")
+
+
+def _headed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each file's first ``line``, which ``is_header``, and all others that are not empty, with the ``header``."""
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start", "position")
+    titles, names = F.lit(list(FIELD_TITLES)), F.col("names")
+
+    def folded(text: Column) -> Column:
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+    def mentions(title: Column) -> Column:
+        return F.size(names) - F.size(F.array_remove(names, folded(title)))
+
+    header = F.struct(
+        F.size(names).alias("width"),
+        F.transform(titles, lambda title: (F.array_position(names, folded(title)) - 1).cast("int")).alias("places"),
+        F.exists(titles, lambda title: mentions(title) != 1).alias("refused"),
+        F.concat_ws(",", F.filter(titles, lambda title: mentions(title) == 0)).alias("lacking"),
+        F.concat_ws(",", F.filter(titles, lambda title: mentions(title) > 1)).alias("repeated"),
+    )
+    return (
+        spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+        .select(
+            *(f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start")),
+            F.monotonically_increasing_id().alias("position"),
+            # Only LF ends a line, so a CR before it arrives as part of the line.
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+        .withColumn("is_header", F.row_number().over(in_file) == 1)
+        .withColumn("names", F.when(F.col("is_header"), F.coalesce(_split(folded(F.col("line"))), F.array())))
+        .withColumn("header", F.first(F.when(F.col("is_header"), header)).over(in_file))
+        .where("is_header or line != ''")
+    )
+
+
+def _split(line: Column) -> Column:
+    """A record's fields without their quotes, however many; null if its quoting is broken."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, unquoted))
+
+
+def _plain_name(name: str) -> str:
+    plain = re.sub("[^a-z0-9]", "", name.lower())
+    return _SHORT_NAMES.get(plain, plain)
 
 
 def publish_edition(rows: DataFrame, path: str) -> str:

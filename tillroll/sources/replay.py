@@ -9,18 +9,21 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.runtime import temporary_folder
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.files import Folder
+from tillroll.sources.parquet import write_parquet
 from tillroll.tables import FIELDS
 
 _SMALL_FILE_ROWS = 40_000
+# Spark lists many folders in parallel, but the files of one folder in turn.
+_UPLOADS_PER_FOLDER = 2000
 
 
 def _rows_per_file(rows: DataFrame, parts: int = 4) -> int:
@@ -48,40 +51,53 @@ def as_extracts(lines: DataFrame) -> Iterator[dict[int, str]]:
         yield {batch_id: part.path for batch_id, part in (folder / "lines").numbered_partitions("batch_id").items()}
 
 
-def restore_uploads(uploads: DataFrame, folder: Folder) -> None:
-    """Write each archived upload, byte for byte, to ``<file_id>.csv`` in an existing folder.
+@contextmanager
+def as_uploads(uploads: DataFrame) -> Iterator[list[str]]:
+    """Folders that hold each archived upload, byte for byte, as ``<file_id>.csv``.
 
-    Spark's own writers cannot name files. A task that is run again puts the same bytes under the
-    same names, and a file never shows half written.
+    Spark's own writers cannot name files. Each attempt of a task fills folders of its own, and only
+    those of attempts that succeed are returned, so no file is seen twice or half written.
     """
-    uri = folder.uri.replace("s3a://", "s3://", 1)
+    with temporary_folder(uploads.sparkSession, "uploads") as folder:
+        uri = folder.uri.replace("s3a://", "s3://", 1)
 
-    def write_files(rows: Iterator[Row]) -> None:
-        file_system, path = FileSystem.from_uri(uri)
-        draft = f"{path}/.{uuid.uuid4().hex}.draft"
-        for file_id, content in rows:
-            with file_system.open_output_stream(draft) as file:
-                file.write(content or b"")
-            file_system.move(draft, f"{path}/{file_id}.csv")
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                for first in range(0, len(batch), _UPLOADS_PER_FOLDER):
+                    name = uuid.uuid4().hex
+                    file_system.create_dir(f"{root}/{name}")
+                    for upload in batch.slice(first, _UPLOADS_PER_FOLDER).to_pylist():
+                        with file_system.open_output_stream(f"{root}/{name}/{upload['file_id']}.csv") as file:
+                            file.write(upload["content"] or b"")
+                    yield pa.record_batch({"name": [name]})
 
-    uploads.select("file_id", F.col("content").cast("binary")).foreachPartition(write_files)
+        written = uploads.select("file_id", F.col("content").cast("binary")).mapInArrow(write_files, "name string")
+        yield [(folder / row.name).path for row in written.collect()]
 
 
 @contextmanager
-def as_files(rows: DataFrame, arrivals: int, csv: bool = False) -> Iterator[tuple[str, list[str]]]:
-    """A folder that holds the rows in enough files for that many arrivals, and the names of the files.
-
-    ``rows`` must be a plain Parquet scan. If its own folder will do, nothing is copied.
-    """
-    files = [unquote(address).rpartition("/") for address in rows.inputFiles()]
-    homes = {home for home, _, _ in files}
-    if not csv and len(files) >= arrivals and len(homes) == 1:
-        yield homes.pop(), sorted(name for _, _, name in files)
-        return
+def as_arrivals(rows: DataFrame, count: int, csv: bool = False) -> Iterator["Arrivals"]:
+    """The rows dealt in turn into ``count`` folders of Parquet or CSV files that have yet to arrive."""
     with temporary_folder(rows.sparkSession, "arrivals") as folder:
-        copy, size = folder / "rows", _rows_per_file(rows, arrivals)
+        waiting, inbox = folder / "waiting", folder / "inbox"
+        dealt = rows.withColumn("arrival", F.monotonically_increasing_id() % count)
         if csv:
-            write_csv(rows, copy.path, maxRecordsPerFile=size)
+            write_csv(dealt, waiting.path, "arrival", maxRecordsPerFile=_rows_per_file(rows, count))
         else:
-            rows.write.option("maxRecordsPerFile", size).parquet(copy.path)
-        yield copy.path, [name for name in copy.names() if name.startswith("part-")]
+            write_parquet(dealt, waiting.path, "arrival")
+        inbox.create()
+        yield Arrivals(inbox, waiting.numbered_partitions("arrival"))
+
+
+class Arrivals:
+    """Folders of files that land in an ``inbox`` one after the other."""
+
+    def __init__(self, inbox: Folder, waiting: dict[int, Folder]):
+        self.inbox, self._waiting = inbox, waiting
+        self.files_each = max((len(folder.names()) for folder in waiting.values()), default=1)
+
+    def land(self, count: int | None = None) -> None:
+        """Let the next ``count`` folders arrive, or all that are left."""
+        for number in list(self._waiting)[:count]:
+            self._waiting.pop(number).move_to(self.inbox / str(number))

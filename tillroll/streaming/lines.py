@@ -3,23 +3,21 @@
 A batch may be spread over any number of increments, in any order, without changing a result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import mean_price
-from tillroll.functions.parsing import parse_invoice_date
 from tillroll.operators.aggregates import quantity_totals
-from tillroll.operators.validation import check_lines, line_entries, valid_lines, without_accepted_repeats
+from tillroll.operators.validation import check_lines, line_entries, valid_lines
 from tillroll.plans import ledger
 from tillroll.plans.line_tables import write_lines
-from tillroll.plans.running_tables import accumulate_into, read_touched, upsert_totals
-from tillroll.runtime import cached
-from tillroll.sources.store import Store, Transaction
+from tillroll.plans.running_tables import accumulate_into, upsert_totals
+from tillroll.sources.store import ConflictError, Store, Transaction
 from tillroll.streaming.runner import maintain, scheduled
 from tillroll.tables import AUDIT, CATALOGUE, CATALOGUE_PRICE, FIELDS, HISTORY, LINE, LINE_PRICE, TOTALS, Table
 
-DISTINCT_LINES = Table("distinct_lines", LINE, FIELDS, partition="trunc(cast(invoice_date as date), 'month')")
+DISTINCT_LINES = Table("distinct_lines", LINE, FIELDS)
 VERDICT_COUNTS = Table(
     "verdict_counts",
     {"batch_id": "bigint", "verdict": "string", "line_count": "bigint"},
@@ -52,40 +50,39 @@ ALERT_COLUMNS = {
 }
 
 
+def _first_occurrences(lines: DataFrame, *within: Column | str) -> DataFrame:
+    """Drop each line whose typed fields the stream has seen ``within`` these columns. The state holds only digests."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*within, *FIELDS)), 224))
+    return lines.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+
+
 def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Load lines into the history, the audit log and the running totals. A batch's repeats count once.
 
-    The batches are entered in the ledger, so they are not loaded again as extracts and can be withdrawn.
+    The batches are entered in the ledger as open, until ``close_batch`` adds them to the catalogue.
+    Lines of a batch that was closed or loaded whole are skipped, like any second delivery of it.
     """
+    start = store.snapshot()
+    entries = line_entries(check_lines(lines.where(~F.col("batch_id").isin(ledger.applied_batches(start)))))
+    # The lines of a batch that was taken out again are new once more.
+    accepted = _first_occurrences(entries.where("accepted"), "batch_id", ledger.emptied_in(start).alias("emptied_in"))
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
-        stored = read_touched(change, HISTORY, arrived)
-        written = write_lines(change, without_accepted_repeats(line_entries(check_lines(arrived)), stored))
+        written = write_lines(change, arrived)
         written.attach_to(change)
         upsert_totals(change, quantity_totals(written.read(HISTORY)).withColumnRenamed("line_count", "entries"))
-        for batch_id in {*written.folders[HISTORY], *written.folders[AUDIT]} - set(ledger.applied_batches(change)):
-            ledger.record(change, batch_id, ledger.APPLIED, tables=[TOTALS.name, HISTORY.name, AUDIT.name])
+        for batch_id in {*written.folders[HISTORY], *written.folders[AUDIT]} - set(ledger.open_batches(change)):
+            if ledger.entries(change).get(batch_id) != ledger.entries(start).get(batch_id):
+                raise ConflictError(f"Another job changed batch {batch_id} while the stream ran. Start it again.")
+            ledger.record(change, batch_id, ledger.OPEN, tables=[TOTALS.name, HISTORY.name, AUDIT.name])
 
-    return maintain(store, "totals", lines, apply, interval)
+    return maintain(store, "totals", accepted.unionByName(entries.where("not accepted")), apply, interval)
 
 
 def keep_distinct_lines(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append each valid line to ``DISTINCT_LINES`` the first time it comes, whatever its batch or age.
-
-    A copy has the time of its original. So only the months of the arriving lines are opened, and
-    only the stored lines of the same minutes are shuffled.
-    """
-
-    def apply(change: Transaction, arrived: DataFrame) -> None:
-        times = arrived.select(parse_invoice_date(F.col("invoice_date")).alias("invoice_date")).distinct()
-        with cached(times):
-            rows = valid_lines(check_lines(arrived)).withColumn("new", F.lit(True))
-            if change.partitions(DISTINCT_LINES):
-                stored = read_touched(change, DISTINCT_LINES, times).join(times, "invoice_date", "left_semi")
-                rows = rows.unionByName(stored.withColumn("new", F.lit(False)))
-            change.append(DISTINCT_LINES, rows.groupBy(*FIELDS).agg(F.bool_and("new").alias("new")).where("new"))
-
-    return maintain(store, DISTINCT_LINES.name, lines, apply, interval)
+    """Append each valid line to ``DISTINCT_LINES`` the first time it comes, whatever its batch or age."""
+    new = _first_occurrences(valid_lines(check_lines(lines)))
+    return maintain(store, DISTINCT_LINES.name, new, lambda change, rows: change.append(DISTINCT_LINES, rows), interval)
 
 
 def keep_exact_catalogue(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -1,10 +1,9 @@
 """The streaming jobs, run on an archive of tables.
 
-A table is read as a folder of files, a share of them per increment. The jobs that must remember
-lines are also stopped after their first increment, and restarted from saved progress.
+A table lands in a watched folder as subfolders of files, one per increment. The jobs that must
+remember lines are also stopped after their first increment, and restarted from saved progress.
 """
 
-import math
 from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
@@ -12,18 +11,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.plans import ledger
+from tillroll.plans.export import publish_export
+from tillroll.plans.load import close_batch
 from tillroll.plans.maintenance import new_store
 from tillroll.runtime import work_folder
 from tillroll.sources.archive import read_table
-from tillroll.sources.replay import as_files
+from tillroll.sources.replay import as_arrivals
 from tillroll.sources.store import Store
 from tillroll.streaming import lines, sales
-from tillroll.streaming.runner import watch_csv_folder, watch_folder
+from tillroll.streaming.runner import watch_csv_lines, watch_folder
 from tillroll.tables import AUDIT, CATALOGUE, HISTORY, INVOICE_LINES, TOTALS, Table, ddl
 
 INCREMENTS = 3
-# The files that are read before a stop are picked by a pattern, which must stay short.
-_MOST_FILES_BEFORE_STOP = 100
 
 
 def _replay(
@@ -35,19 +35,21 @@ def _replay(
     restart: bool = False,
 ) -> None:
     """Feed the whole tables, as one stream each, to the job that ``start`` starts."""
-    watch = partial(watch_csv_folder, multiline=True) if csv else watch_folder
     with ExitStack() as folders:
-        openings, streams = [], []
-        for table in tables:
-            path, files = folders.enter_context(as_files(read_table(spark, data_dir, table), INCREMENTS, csv))
-            share = math.ceil(len(files) / INCREMENTS)
-            streams.append(watch(spark, path, table, maxFilesPerTrigger=share))
-            if restart:
-                first_files = ",".join(files[: min(share, _MOST_FILES_BEFORE_STOP)])
-                openings.append(watch(spark, path, table, pathGlobFilter=f"{{{first_files}}}"))
-        if restart:
-            start(*openings).awaitTermination()
-        start(*streams).awaitTermination()
+        feeds = {
+            table: folders.enter_context(as_arrivals(read_table(spark, data_dir, table), INCREMENTS, csv))
+            for table in tables
+        }
+
+        def watch(table: Table, landing: int | None) -> DataFrame:
+            feeds[table].land(landing)
+            path, share = feeds[table].inbox.path, feeds[table].files_each
+            if csv:
+                return watch_csv_lines(spark, path, multiline=True, maxFilesPerTrigger=share)
+            return watch_folder(spark, path, table, maxFilesPerTrigger=share)
+
+        for landing in [1, None] if restart else [None]:
+            start(*(watch(table, landing) for table in tables)).awaitTermination()
 
 
 def _replay_into_new_store(
@@ -65,6 +67,17 @@ def stream_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(TOTALS)
 
 
+def stream_load_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export after following the lines as CSV files, then closing each batch and exporting again."""
+    store = new_store(spark, data_dir, TOTALS, CATALOGUE)
+    _replay(spark, data_dir, partial(lines.keep_totals, store), INVOICE_LINES, csv=True, restart=True)
+    path, exported = (store.root / "export").path, None
+    for batch_id in ledger.open_batches(store.snapshot()):
+        close_batch(store, batch_id)
+        exported = publish_export(store, path)
+    return publish_export(store, path) if exported is None else exported
+
+
 def stream_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalogue with exact mean prices, kept from the stream of lines."""
     store = _replay_into_new_store(spark, data_dir, lines.keep_exact_catalogue, INVOICE_LINES, restart=True)
@@ -104,4 +117,4 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cancellation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancellation, and whether a purchase in the 30 days before covers it."""
     store = _replay_into_new_store(spark, data_dir, sales.check_cancellations, AUDIT, HISTORY)
-    return store.read(sales.CANCELLATION_CHECKS)
+    return sales.read_cancellation_checks(store)

@@ -1,21 +1,26 @@
 """Reading a folder as a stream, and applying each increment to a store exactly once.
 
-No job here sets a watermark, because no line may be dropped for being late. What would grow without
-bound in a state store is kept in partitioned tables instead, of which an increment opens only the
-partitions that it touches.
+No job here sets a watermark, because no line may be dropped for being late. What a job must look up
+by key is Spark's state, kept on disk by RocksDB, so an increment shuffles only its own rows.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.sources.csv_files import read_options
+from tillroll.sources.csv_files import FIELD_TITLES, Header
 from tillroll.sources.store import Store, Transaction
-from tillroll.tables import Table, ddl
+from tillroll.tables import INVOICE_LINES, Table, ddl
 
 # By default Spark ignores a file that is a week older than the newest it has seen.
 _EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+USUAL_HEADER = ("Batch", *FIELD_TITLES)
+NO_BATCH = -1
 
 
 def watch_folder(spark: SparkSession, path: str, table: Table, **options: object) -> DataFrame:
@@ -23,12 +28,17 @@ def watch_folder(spark: SparkSession, path: str, table: Table, **options: object
     return spark.readStream.schema(ddl(table.columns)).options(**_EVERY_FILE | options).parquet(path)
 
 
-def watch_csv_folder(
-    spark: SparkSession, path: str, table: Table, multiline: bool = False, **options: object
-) -> DataFrame:
-    """Like ``watch_folder``, for headered CSV files."""
-    options = _EVERY_FILE | read_options(multiline) | options
-    return spark.readStream.schema(ddl(table.columns)).options(**options).csv(path)
+def watch_csv_lines(spark: SparkSession, path: str, multiline: bool = False, **options: object) -> DataFrame:
+    """Like ``watch_folder``, for CSV files of invoice lines that also have a ``batch_id``.
+
+    All files must have the header of those that are there at the start, or else ``USUAL_HEADER``.
+    A record without a readable batch id is malformed, and is filed under ``NO_BATCH``.
+    """
+    reader = spark.readStream.options(**_EVERY_FILE | options)
+    lines = Header.found_at(spark, path, USUAL_HEADER).read(reader, path, list(INVOICE_LINES.columns), multiline)
+    batch_id = F.col("batch_id").try_cast("bigint")
+    record = F.coalesce("record", F.when(batch_id.isNull(), F.to_csv(F.struct(*INVOICE_LINES.columns))))
+    return lines.withColumns({"batch_id": F.coalesce(batch_id, F.lit(NO_BATCH)), "record": record})
 
 
 def scheduled(writer: DataStreamWriter, progress_path: str, interval: str | None) -> DataStreamWriter:
@@ -66,6 +76,11 @@ def maintain(
     apply: Callable[[Transaction, DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start applying a stream's increments to a store, which also keeps the stream's progress."""
+    """Start applying a stream's increments to a store, which also keeps the stream's progress.
+
+    A session that has not chosen a state store is given RocksDB, since the default one holds all state in memory.
+    """
+    if store.spark.conf.get(_STATE_PROVIDER, None) is None:
+        store.spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once(store, name, apply))
     return scheduled(writer, (store.root / "streams" / name).path, interval).start()

@@ -10,8 +10,7 @@ from tillroll.functions.calendar import invoice_day, slot_start
 from tillroll.functions.lines import is_cancellation, is_sale
 from tillroll.functions.money import revenue_sum
 from tillroll.operators.merge import upsert
-from tillroll.plans.running_tables import accumulate_into, merge_partitions, partitions_of
-from tillroll.runtime import cached
+from tillroll.plans.running_tables import merge_partitions
 from tillroll.sources.store import Store, Transaction, partition_label
 from tillroll.streaming.runner import maintain
 from tillroll.tables import REVENUE, Table
@@ -42,20 +41,10 @@ SESSION_PIECES = Table(
     ("customer_id", "first_at"),
     partition="trunc(cast(first_at as date), 'month')",
 )
-# A customer's first and last purchase of an item in each period of COVER_DAYS days.
-PURCHASE_SPANS = Table(
-    "purchase_spans",
-    _BUYER | {"period": "int"} | _SPAN,
-    (*_BUYER, "period"),
-    partition="period",
-    combiners={"first_at": F.min, "last_at": F.max},
-)
-CANCELLATION_CHECKS = Table(
-    "cancellation_checks",
-    {"cancellation_id": "bigint", **_BUYER, "invoice_date": "timestamp_ntz", "covered": "boolean"},
-    ("cancellation_id",),
-    lineage={"period": "int"},
-    partition="period",
+_MOMENT = _BUYER | {"invoice_date": "timestamp_ntz"}
+# Each cancellation, and in a partition of their own the times of cancelling that a purchase is known to cover.
+CANCELLATION_LOG = Table(
+    "cancellation_log", {"cancellation_id": "bigint", **_MOMENT, "kind": "string"}, partition="kind"
 )
 
 
@@ -120,50 +109,45 @@ def read_sessions(store: Store) -> DataFrame:
     return _join_up(store.read(SESSION_PIECES))
 
 
-def _with_cover(cancellations: DataFrame, spans: DataFrame) -> DataFrame:
-    """Set ``covered`` from two lookups rather than from a range join.
-
-    The days before a cancellation are the end of the previous period and the start of its own. So
-    only the last purchase of the one and the first purchase of the other can decide.
-    """
-    current = spans.drop("last_at")
-    previous = spans.drop("first_at").withColumn("period", F.col("period") + 1)
-    earliest = F.col("invoice_date") - F.make_dt_interval(days=F.lit(COVER_DAYS))
-    covered = (F.col("first_at") <= F.col("invoice_date")) | (F.col("last_at") >= earliest)
-    return (
-        cancellations.join(current, list(PURCHASE_SPANS.key), "left")
-        .join(previous, list(PURCHASE_SPANS.key), "left")
-        .withColumn("covered", F.coalesce(covered, F.lit(False)))
-    )
-
-
 def check_cancellations(
     store: Store, audit: DataFrame, history: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``CANCELLATION_CHECKS``: did the customer buy the item in the ``COVER_DAYS`` before cancelling?
+    """Keep what ``read_cancellation_checks`` needs. A purchase that arrives after its cancellation still covers it.
 
-    A purchase that arrives after its cancellation corrects the verdict.
+    Time is cut into periods of ``COVER_DAYS``. The days before a cancellation are the end of the
+    previous period and the start of its own, so only the last purchase of the one and the first of
+    the other can decide. Spark's state holds those two per customer, item and period, with the
+    distinct times of cancelling, and emits the rows that an increment touches.
     """
-    cancelled = audit.where(is_cancellation()).dropna(subset=[*_BUYER, "invoice_date"])
-    period = F.floor(F.unix_date(invoice_day()) / COVER_DAYS).cast("int")
-    events = cancelled.unionByName(history.where(is_sale())).select(
-        F.when(~is_sale(), F.col("id")).alias("cancellation_id"), *_BUYER, "invoice_date", period.alias("period")
+    time, period = F.col("invoice_date"), F.floor(F.unix_date(invoice_day()) / COVER_DAYS)
+    cancelled = audit.where(is_cancellation()).dropna(subset=list(_MOMENT))
+    own, following = (F.when(F.col("periods_ahead") == ahead, time) for ahead in (0, 1))
+    sales = history.where(is_sale()).withColumn("periods_ahead", F.explode(F.lit([0, 1])))
+    earliest = time - F.make_dt_interval(days=F.lit(COVER_DAYS))
+    covered = (
+        sales.unionByName(cancelled, allowMissingColumns=True)
+        .groupBy(*_BUYER, (period + F.zeroifnull("periods_ahead")).alias("period"))
+        .agg(
+            F.min(own).alias("first_at"),
+            F.max(following).alias("last_before"),
+            F.collect_set(F.when(F.isnull("periods_ahead"), time)).alias("cancelled_at"),
+        )
+        .withColumn("invoice_date", F.explode("cancelled_at"))
+        .where((F.col("first_at") <= time) | (F.col("last_before") >= earliest))
     )
+    log = cancelled.selectExpr("id as cancellation_id", *_MOMENT, "'cancelled' as kind").unionByName(
+        covered.selectExpr(*_MOMENT, "'covered' as kind"), allowMissingColumns=True
+    )
+
+    def apply(change: Transaction, rows: DataFrame) -> None:
+        change.append(CANCELLATION_LOG, rows)
+
+    return maintain(store, CANCELLATION_LOG.name, log, apply, interval)
+
 
-    def apply(change: Transaction, arrived: DataFrame) -> None:
-        with cached(arrived):
-            sales = arrived.where("cancellation_id is null")
-            spans = sales.select(*PURCHASE_SPANS.key, *(F.col("invoice_date").alias(name) for name in _SPAN))
-            accumulate_into(change, PURCHASE_SPANS, spans)
-
-            touched = {int(label) for label in partitions_of(CANCELLATION_CHECKS, arrived)}
-            affected = touched | {number + 1 for number in touched}
-            to_check = (
-                change.read(CANCELLATION_CHECKS, affected, lineage=True)
-                .drop("covered")
-                .unionByName(arrived.where("cancellation_id is not null"))
-            )
-            known = change.read(PURCHASE_SPANS, affected | {number - 1 for number in affected})
-            change.replace(CANCELLATION_CHECKS, _with_cover(to_check, known), affected)
-
-    return maintain(store, CANCELLATION_CHECKS.name, events, apply, interval)
+def read_cancellation_checks(store: Store) -> DataFrame:
+    """Each cancellation so far, and whether the customer bought the item in the ``COVER_DAYS`` before it."""
+    snapshot = store.snapshot()
+    covered = snapshot.read(CANCELLATION_LOG, ["covered"]).selectExpr(*_MOMENT, "true as covered").distinct()
+    checks = snapshot.read(CANCELLATION_LOG, ["cancelled"]).join(covered, list(_MOMENT), "left")
+    return checks.select("cancellation_id", *_MOMENT, "covered").fillna({"covered": False})

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True, eq=False)
@@ -104,9 +103,10 @@ CATALOGUE_LOG = Table("catalogue_log", _ITEM, lineage={"merge_order": "bigint"})
 
 # Rows that were set aside.
 MALFORMED_RECORDS = Table("malformed_records", {"file_name": "string", "record": "string"}, lineage=_BATCH)
+REFUSED_FILES = Table("refused_files", dict.fromkeys(("file_name", "lacking", "repeated"), "string"), lineage=_BATCH)
 QUARANTINED_TOTALS = Table("quarantined_totals", STAGED_TOTALS.columns)
 QUARANTINED_ITEMS = Table("quarantined_items", STAGED_ITEMS.columns)
-QUARANTINE_TABLES = (MALFORMED_RECORDS, QUARANTINED_TOTALS, QUARANTINED_ITEMS)
+QUARANTINE_TABLES = (MALFORMED_RECORDS, REFUSED_FILES, QUARANTINED_TOTALS, QUARANTINED_ITEMS)
 
 EXPORT = Table(
     "export",
