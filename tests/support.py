@@ -134,11 +134,11 @@ def run_sql(data_dir, sql):
 
 def assert_same_rows(actual, expected):
     """Two Arrow tables hold the same rows in any order. Only doubles may differ, in their last digits."""
-    assert sorted(actual.column_names) == sorted(expected.column_names)
+    assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual.schema.field(name).type))
     order = [(name, "ascending") for name in names]
-    actual, expected = actual.sort_by(order), expected.select(actual.column_names).sort_by(order)
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     if all(found.equals(wanted) for found, wanted in zip(actual.columns, expected.columns)):
         return
     for found, wanted in zip(actual.to_pylist(), expected.to_pylist()):

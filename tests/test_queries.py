@@ -5,6 +5,7 @@ from functools import cache
 
 import pytest
 
+from tests.shapes import SHAPES
 from tests.support import assert_matches_statement, assert_same_rows, physical_plan, run_sql, session_settings
 from tillroll.queries import QUERIES
 from tillroll.statements import has_statement, statement
@@ -36,10 +37,15 @@ def outcome_of(side_by_side, request):
     return lambda name, data_dir: side_by_side(names, data_dir)[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_statement(outcome_of, archive, name):
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_shape_and_matches_its_statement(outcome_of, archive, name):
     rows, query = outcome_of(name, archive)
-    assert_same_rows(rows, run_sql(archive, statement(name)))
+    columns = [column.split() for column in SHAPES[name].split(", ")]
+    assert query.dtypes == [(column.lstrip("*"), kind) for column, kind in columns]
+    if key := [column[1:] for column, _ in columns if column.startswith("*")]:
+        assert len(rows.group_by(key).aggregate([])) == len(rows)
+    if has_statement(name):
+        assert_same_rows(rows, run_sql(archive, statement(name)))
     plan = physical_plan(query)
     assert not [step for step in ("CartesianProduct", "NestedLoop", "BatchEvalPython") if step in plan]
 
