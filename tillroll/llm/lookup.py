@@ -1,8 +1,10 @@
-"""Fetching the texts of some documents without shuffling those of all."""
+"""Semi-joins that shrink a large table before the costly steps."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.lineage import Cut
+
 _BITMAP_WORDS = 1 << 20
 
 
@@ -15,3 +17,11 @@ def possibly_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1L, int(doc_key.hash & 63))")
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     return texts.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
+
+
+def sharing(rows: DataFrame, key: str, cut: Cut) -> DataFrame:
+    """The rows whose ``key`` another row has too.
+
+    The shared keys are written out first. Only a join of two plain tables lets Spark split a hot key among tasks.
+    """
+    return rows.join(cut(rows.groupBy(key).count().where("count > 1").select(key)), key, "semi")

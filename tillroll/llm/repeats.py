@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import runs
 from tillroll.llm.columns import bind, document_key, text_or_empty, whole_row
 from tillroll.llm.lineage import Cut, scratch_tables, shuffle_partitions, written
-from tillroll.llm.lookup import possibly_among
+from tillroll.llm.lookup import possibly_among, sharing
 from tillroll.llm.prefix_free import TRIGGER_BYTES, Texts
 
 _PARSE_BYTES = 1 << 17
@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_entries_per_core:
     """
     if min_bytes < TRIGGER_BYTES or max_entries_per_core < 1:
         raise ValueError(f"min_bytes must be at least {TRIGGER_BYTES}, and max_entries_per_core at least 1.")
-    texts = docs.select(document_key(), F.lit(0).cast("long").alias("base"), text_or_empty().cast("binary").alias("text"))
+    texts = docs.select(document_key(), F.expr("0L as base"), text_or_empty().cast("binary").alias("text"))
     reach = min(2 * min_bytes // 3, min_bytes - TRIGGER_BYTES + 1)
     with scratch_tables(docs.sparkSession) as cut:
         repeated = _repeated_windows(texts, min_bytes, reach, max_entries_per_core, cut)
@@ -93,7 +93,7 @@ def _span(start: Column, end: Column) -> Column:
 def _repeated_windows(texts: DataFrame, length: int, reach: int, max_entries: int, cut: Cut) -> DataFrame:
     """Runs of the windows of ``length`` bytes that occur twice, from phrases of at most ``reach`` bytes."""
     pieces = cut(texts.mapInArrow(partial(_cut_pieces, length=length, reach=reach), _PIECES))
-    pieces = cut(pieces.join(pieces.groupBy("core").count().where("count > 1"), "core", "semi"))
+    pieces = cut(sharing(pieces, "core", cut))
     if reach == 1:
         return pieces.select("doc_key", "start", "count")
 
@@ -102,7 +102,7 @@ def _repeated_windows(texts: DataFrame, length: int, reach: int, max_entries: in
     found = pieces.join(entries.where("copies > 1"), ["core", "digest"], "semi").select("doc_key", "start", "count")
 
     cores = entries.groupBy("core").agg(F.count("*").alias("entries"), F.min("copies").alias("fewest"))
-    undecided = entries.join(cores.where("entries > 1 and fewest = 1"), "core")
+    undecided = entries.join(cut(cores.where("entries > 1 and fewest = 1")), "core")
     undecided = cut(_with_bytes(cut(undecided.select("core", "entries", "place.*")), texts, length))
     is_crowded = F.col("entries") > max_entries
     count, any_crowded = undecided.agg(F.count("*"), F.bool_or(is_crowded)).first()
@@ -164,19 +164,33 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int, reach: int) -> I
             owners = texts.owners(bounds[:-1])
             inside = bounds[:-1] < window_ends[owners]
             starts, counts, owners = bounds[:-1][inside], np.diff(bounds)[inside], owners[inside]
-            holders = np.array(rows)[owners]
+            cores = _digests(texts.data, anchors[starts], length - reach + 1)
+            firsts = _without_periodic_cuts(starts, cores, owners, reach)
+            starts, cores, owners = starts[firsts], cores[firsts], owners[firsts]
+            counts, holders = np.add.reduceat(counts, firsts), np.array(rows)[owners]
             yield pa.record_batch(
                 {
                     "doc_key": batch["doc_key"].take(holders),
                     "start": bases[holders] + np.array(offsets)[owners] + starts - texts.offsets[owners],
                     "count": counts,
                     "base": bases[holders],
-                    "core": _digests(texts.data, anchors[starts], length - reach + 1),
+                    "core": cores,
                     "digest": _digests(texts.data, starts, counts + length - 1),
                 }
             )
 
 
+def _without_periodic_cuts(starts: np.ndarray, cores: np.ndarray, owners: np.ndarray, reach: int) -> np.ndarray:
+    """The pieces that stay when neighbours with one core, as each period of "abababab" gives, join up to ``reach``.
+
+    The first of them stays apart. Their windows may equal each other, so the core must still occur twice.
+    """
+    fresh = np.ones(len(starts), bool)
+    fresh[1:] = (cores[1:] != cores[:-1]) | (owners[1:] != owners[:-1])
+    stretch = (starts - np.maximum.accumulate(starts * fresh) - 1) // reach
+    return np.flatnonzero(fresh | (np.diff(stretch, prepend=0) != 0))
+
+
 def _digests(data: bytes, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     spans = zip(starts.tolist(), (starts + sizes).tolist())
     return np.array([xxhash.xxh3_64_intdigest(data[start:end]) for start, end in spans], np.uint64).view(np.int64)
