@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.shapes import SHAPES
 from tests.support import assert_matches_statement, assert_same_rows, physical_plan, run_sql, session_settings
@@ -14,8 +15,27 @@ from tillroll.statements import has_statement, statement
 ROWS_WITHOUT_DATA = {"row_counts": 4, "database_load": 4, "reset_state": 6}
 
 
+def assert_sound(plan):
+    assert not [step for step in ("CartesianProduct", "NestedLoop", "BatchEvalPython") if step in plan]
+
+
 @pytest.fixture(scope="module")
-def side_by_side(spark):
+def written_plans():
+    """The plans of all tables that queries write on their way. An unsound one fails its query."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **options):
+        plans.append(plan := writer._df._jdf.queryExecution().sparkPlan().toString())
+        assert_sound(plan)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def side_by_side(spark, written_plans):
     """Run a set of queries once, several at a time. On small tables one alone leaves most cores idle."""
 
     def run(name, data_dir):
@@ -46,8 +66,7 @@ def test_query_has_its_shape_and_matches_its_statement(outcome_of, archive, name
         assert len(rows.group_by(key).aggregate([])) == len(rows)
     if has_statement(name):
         assert_same_rows(rows, run_sql(archive, statement(name)))
-    plan = physical_plan(query)
-    assert not [step for step in ("CartesianProduct", "NestedLoop", "BatchEvalPython") if step in plan]
+    assert_sound(physical_plan(query))
 
 
 @pytest.mark.parametrize("name", ["load_file_to_export", "upsert_stock", "audit_recovery", "cancellation_matching"])
@@ -97,3 +116,10 @@ def test_reports_read_only_the_columns_and_rows_they_need(spark, archive):
 def test_top_lists_are_cut_before_the_shuffle(spark, archive):
     assert "Partial" in physical_plan(QUERIES["audit_review_sample"](spark, archive))
     assert "TakeOrderedAndProject" in physical_plan(QUERIES["history_preview"](spark, archive))
+
+
+def test_matching_cancellations_scans_each_table_once(spark, archive, written_plans):
+    written_plans.clear()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = physical_plan(QUERIES["cancellation_matching"](spark, archive)) + "".join(written_plans)
+    assert [plans.count(f"{table}.parquet") for table in ("retail_atomic", "retail_audit")] == [1, 1]

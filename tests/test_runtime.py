@@ -47,3 +47,12 @@ def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.concurrently(spark, [lambda: 1 / 0, lambda: finished.append(time.sleep(0.2))])
     assert finished
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "shared_root", lambda session: str(tmp_path))
+    passes, state = runtime.Passes(), spark.range(3)
+    for _ in range(3):
+        state, measured = passes.advance(state.selectExpr("id * 2 as id"), total=F.sum("id"))
+    assert sorted(state.collect()) == [(0,), (8,), (16,)] and measured == {"total": 24}
+    assert len(list(tmp_path.iterdir())) == 1

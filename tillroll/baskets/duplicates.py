@@ -45,11 +45,18 @@ def similar_invoices(
         matches = matches.join(details.toDF(f"{side}_id", f"{side}_set", f"{side}_pieces"), f"{side}_id")
     matches = materialize(matches.drop("first_id", "second_id"))
 
-    members = baskets.select("digest", "id", "customer_id")
-    sides = [
-        matches.join(members.toDF(f"{side}_set", f"{side}_id", f"{side}_customer"), f"{side}_set")
-        for side in ("first", "second")
-    ]
+    pieces = piece_count("copies", piece_rows).alias("pieces")
+    large_sets = materialize(sets.select("digest", pieces).where("pieces > 1"))
+    salt = F.pmod(F.hash("id"), F.coalesce("pieces", F.lit(1)))
+    members = baskets.join(large_sets, "digest", "left").select("digest", "id", "customer_id", salt)
+
+    def with_members(side: str) -> DataFrame:
+        """A set of many baskets is salted: each match is offered to all its pieces, and a basket takes one."""
+        offered = matches.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col(f"{side}_pieces") - 1)))
+        named = members.toDF(f"{side}_set", f"{side}_id", f"{side}_customer", "salt")
+        return offered.join(named, [f"{side}_set", "salt"]).drop("salt")
+
+    sides = [with_members(side) for side in ("first", "second")]
     return (
         join_in_pieces(sides[0], sides[1].drop("shared_items", "similarity"), ["first_set", "second_set"])
         .where("first_set != second_set or first_id < second_id")

@@ -74,8 +74,9 @@ def score_invoices(history: DataFrame, threshold: float = 4.0) -> DataFrame:
         return F.round((value - mean) / F.sqrt(F.greatest(variance, F.lit(TRAITS[name] ** 2))), 3)
 
     unusual = [F.when(F.abs(f"{name}_score") > threshold, name) for name in TRAITS]
+    # Once written, the customers are broadcast if their size allows; otherwise Spark can split the largest.
     return (
-        invoices.join(customers, "customer_id")
+        invoices.join(materialize(customers), "customer_id")
         .select(*INVOICE_KEY, "line_count", "revenue", *(score(name).alias(f"{name}_score") for name in TRAITS))
         .withColumn("reasons", F.concat_ws(",", *unusual))
         .withColumn("flagged", F.col("reasons") != "")

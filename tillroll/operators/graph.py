@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def lowest_neighbours(links: DataFrame) -> DataFrame:
-        return links.groupBy("node").agg(F.min("other").alias("lowest"))
+        """The key is an aggregate's result, so a join shuffles it anew and can then split a hub among tasks."""
+        return links.groupBy("node").agg(F.min("node"), F.min("other")).drop("node").toDF("node", "lowest")
 
     def both_ways(links: DataFrame) -> DataFrame:
         return links.union(links.select("other", "node"))
