@@ -56,7 +56,8 @@ def test_the_stream_is_a_fair_queue_cut_at_the_budget(spark):
 
 
 def test_a_budget_beyond_the_supply_takes_all_that_has_a_weight(spark):
-    given = corpus({"a": 3, "b": 2, None: 2}) + [document(50, prose(0, 30_000), source="a"), document(51, "", source="c")]
+    given = corpus({"a": 3, "b": 2, None: 2})
+    given += [document(50, prose(0, 30_000), source="a"), document(51, "", source="c")]
     weight = F.create_map(F.lit("a"), F.lit(1), F.lit("b"), F.lit(0), F.lit("c"), F.lit(1))[F.col("source")]
     mixed = mix_sources(documents_frame(spark, given), weight, budget=9, max_epochs=3)
     assert tuples(mixed, "document.source", "epoch") == {("a", 0): 4, ("a", 1): 4, ("a", 2): 4}

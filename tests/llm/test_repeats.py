@@ -58,7 +58,8 @@ def test_dictionary_and_parse_combine_into_the_suffix_order(seed):
 def test_equals_counting_all_windows_with_odd_rows(spark):
     passage = prose("passage", 300)
     exact, short, split = passage[:400], passage[500:899], passage[1000:1500]
-    edges = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", split[:250], split[250:], split, "z" * 400, "y" * 401]
+    edges = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", split[:250], split[250:], split]
+    edges += ["z" * 400, "y" * 401]
     far_inside = prose("long", 30_000)[130_900:131_400]
     spans = assert_like_counting(spark, odd_documents() + numbered([*edges, far_inside, *patchwork(1, 400)]), 400)
     assert [spans[doc_id] for doc_id in range(9)] == [[(1, 401)]] * 2 + [[]] * 6 + [[(0, 401)]]

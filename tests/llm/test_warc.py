@@ -105,6 +105,7 @@ def test_records_of_other_writers_may_arrive_a_byte_at_a_time():
             return super().read(1)
 
     digest = hashlib.sha256(b"abc").hexdigest()
-    record = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: SHA-256:{digest}\r\ncontent-length:3\r\n\r\nabc\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: SHA-256:{digest}\r\ncontent-length:3"
+    record = f"{head}\r\n\r\nabc\r\n\r\n"
     records = list(read_records(Trickle(gzip.compress(record.encode()) * 2)))
     assert [(one.headers["warc-type"], one.payload, one.problem) for one in records] == [("resource", b"abc", None)] * 2

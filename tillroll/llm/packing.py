@@ -54,9 +54,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    return sequences.select(
-        "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths"), ids.alias("ids")
-    )
+    parts = {"doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length"), "ids": ids}
+    return sequences.withColumns(parts).drop("pieces")
 
 
 def best_two_fit(histogram: np.ndarray) -> Iterator[tuple[Counter, int]]:
