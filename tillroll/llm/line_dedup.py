@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.columns import bind, document_key, indices, whole_row
 from tillroll.llm.line_variants import deletion_variants, describe_lines, hash_line_words, verified_lines
 from tillroll.llm.lineage import Cut, scratch_tables, written
+from tillroll.llm.lookup import sharing, with_edits, with_requests
 
 _LINES = "doc_key struct<id:long,hash:long>, number int, digest binary, segments array<long>"
 
@@ -64,14 +65,13 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 3, min_ne
     left = F.when(F.isnull("exact_lines"), text).otherwise(bind(F.split(text, "\n"), remaining))
     lists = (F.coalesce(name, F.array().cast("array<int>")).alias(name) for name in ("exact_lines", "near_lines"))
     keyed = docs.select(document_key(), whole_row())
-    return keyed.join(removed, "doc_key", "left").select("document", left.alias("text"), *lists)
+    return with_edits(keyed, removed).select("document", left.alias("text"), *lists)
 
 
 def _possible_neighbours(distinct: DataFrame, cut: Cut) -> DataFrame:
     """The first places of the lines that share a segment with another, as ``line`` numbers in corpus order."""
     segments = distinct.select("first", F.explode("segments").alias("segment"))
-    shared = segments.groupBy("segment").count().where("count > 1")
-    places = segments.join(shared, "segment", "semi").select("first.*").distinct()
+    places = sharing(segments, "segment", cut).select("first.*").distinct()
     return cut(places.sort("doc_key", "number").withColumn("line", F.monotonically_increasing_id()))
 
 
@@ -79,19 +79,17 @@ def _near_repeats(texts: DataFrame, places: DataFrame, max_edits: int, cut: Cut)
     """The places whose line is within ``max_edits`` of that at an earlier one."""
 
     def pick(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda at: F.struct(at["line"].alias("line"), all_lines[at["number"]].alias("text")))
+        return F.transform("wanted", lambda place: place.withField("text", all_lines[place["number"]]))
 
-    wanted = places.groupBy("doc_key").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
-    holders = texts.join(wanted, "doc_key").dropDuplicates(["doc_key"])
-    picked = holders.select(F.inline(bind(F.split("text", "\n"), pick)))
+    picked = with_requests(texts, places).select(F.inline(bind(F.split("text", "\n"), pick)))
     lines = cut(picked.mapInArrow(hash_line_words, "line long, words binary"))
 
     emit = partial(deletion_variants, max_edits=max_edits)
     variants = cut(lines.hint("rebalance").mapInArrow(emit, "line long, variant long, gaps array<long>"))
-    variants = cut(variants.join(variants.groupBy("variant").count().where("count > 1"), "variant", "semi"))
+    variants = cut(sharing(variants, "variant", cut))
     earliest = variants.groupBy("variant", F.col("gaps").alias("earlier_gaps")).agg(F.min("line").alias("earlier"))
     candidates = (
-        variants.join(earliest, "variant")
+        variants.join(cut(earliest), "variant")
         .where((F.col("earlier") < F.col("line")) & (F.size(F.array_union("gaps", "earlier_gaps")) <= max_edits))
         .groupBy("line")
         .agg(F.min("earlier").alias("earlier"))

@@ -1,4 +1,4 @@
-"""Semi-joins that shrink a large table before the costly steps."""
+"""Joins that keep most rows of a large table out of the costly steps."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +9,38 @@ _BITMAP_WORDS = 1 << 20
 
 
 def possibly_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_key`` is one of ``wanted``, and a few others. Use it in front of a join on that key.
+    """The rows whose ``doc_key`` is one of ``wanted``, and a few others. Use it in front of a join on that key."""
+    return _against_bitmap(texts, wanted, "doc_key.hash", "semi")
+
+
+def with_requests(texts: DataFrame, requests: DataFrame, *key: str) -> DataFrame:
+    """Each text that requests name by ``doc_key`` and ``key``, once, with their other columns listed in ``wanted``."""
+    keys = ["doc_key", *key]
+    # Keys that differ even in nullability would be cast for the join, and the texts shuffled a second time.
+    holder = F.struct(*keys).cast(requests.select(*keys).schema.simpleString()).alias("holder")
+    wanted = requests.groupBy(holder).agg(F.collect_list(F.struct(*requests.drop(*keys).columns)).alias("wanted"))
+    holders = _against_bitmap(texts, requests, "doc_key.hash", "semi").select("*", holder).dropDuplicates(["holder"])
+    return holders.join(wanted, "holder").drop("holder")
 
-    The wanted keys are broadcast as a bitmap of at most 2²⁶ bits. The fuller it is, the more other rows pass.
-    """
-    word = F.pmod(F.shiftright("doc_key.hash", 6), F.lit(_BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, int(doc_key.hash & 63))")
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return texts.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
+
+def with_edits(texts: DataFrame, edits: DataFrame) -> DataFrame:
+    """A left join on ``doc_key`` that does not shuffle the texts that surely have no edit."""
+    edited = _against_bitmap(texts, edits, "doc_key.hash", "semi").join(edits, "doc_key", "left")
+    return edited.unionByName(_against_bitmap(texts, edits, "doc_key.hash", "anti"), allowMissingColumns=True)
 
 
 def sharing(rows: DataFrame, key: str, cut: Cut) -> DataFrame:
-    """The rows whose ``key`` another row has too.
+    """The rows whose ``key``, a 64-bit hash, another row has too.
 
     The shared keys are written out first. Only a join of two plain tables lets Spark split a hot key among tasks.
     """
-    return rows.join(cut(rows.groupBy(key).count().where("count > 1").select(key)), key, "semi")
+    shared = cut(rows.groupBy(key).count().where("count > 1").select(key))
+    return _against_bitmap(rows, shared, key, "semi").join(shared, key, "semi")
+
+
+def _against_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    """The wanted keys are broadcast as a bitmap of at most 2²⁶ bits. The fuller it is, the more other keys match."""
+    word = F.pmod(F.shiftright(key, 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), how)
