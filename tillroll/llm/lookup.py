@@ -8,11 +8,6 @@ from tillroll.llm.lineage import Cut
 _BITMAP_WORDS = 1 << 20
 
 
-def possibly_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_key`` is one of ``wanted``, and a few others. Use it in front of a join on that key."""
-    return _against_bitmap(texts, wanted, "doc_key.hash", "semi")
-
-
 def with_requests(texts: DataFrame, requests: DataFrame, *key: str) -> DataFrame:
     """Each text that requests name by ``doc_key`` and ``key``, once, with their other columns listed in ``wanted``."""
     keys = ["doc_key", *key]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import runs
 from tillroll.llm.columns import bind, document_key, text_or_empty, whole_row
 from tillroll.llm.lineage import Cut, scratch_tables, shuffle_partitions, written
-from tillroll.llm.lookup import possibly_among, sharing
+from tillroll.llm.lookup import sharing, with_edits, with_requests
 from tillroll.llm.prefix_free import TRIGGER_BYTES, Texts
 
 _PARSE_BYTES = 1 << 17
@@ -69,7 +69,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_entries_per_core:
 
     kept = bind(F.coalesce("document.text", F.lit("")).cast("binary"), outside_spans)
     spans = F.coalesce("spans", F.array().cast(removed.schema["spans"].dataType))
-    joined = docs.select(document_key(), whole_row()).join(removed, "doc_key", "left")
+    joined = with_edits(docs.select(document_key(), whole_row()), removed)
     return joined.select("document", spans.alias("spans")).withColumn("kept", kept)
 
 
@@ -129,10 +129,7 @@ def _with_bytes(entries: DataFrame, texts: DataFrame, length: int) -> DataFrame:
 
         return F.transform("wanted", piece)
 
-    keys = ["doc_key", "base"]
-    wanted = entries.groupBy(*keys).agg(F.collect_list(F.struct("core", "entries", "start", "count")).alias("wanted"))
-    holders = possibly_among(texts, entries).join(wanted, keys).dropDuplicates(keys)
-    pieces = holders.select("doc_key", F.inline(bind(F.col("text"), cut_out)))
+    pieces = with_requests(texts, entries, "base").select("doc_key", F.inline(bind(F.col("text"), cut_out)))
     return pieces.select("doc_key", F.col("start").alias("base"), "text", "core", "entries")
 
 
