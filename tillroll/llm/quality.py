@@ -13,10 +13,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import WORD, bind, constant, count_below, indices, text_or_empty, whole_row, words
+from tillroll.llm.columns import WORD, bind, constant, indices, text_or_empty, whole_row, words
 
 # Besides these classes there is one for white space and one for all other characters.
-_PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{M}]"
+_PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{M}"
 _RARER_CLASSES = (r"\p{Lu}", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，]""")
 _CLASS_COUNT = len(_RARER_CLASSES) + 3
 _SYMBOLS = "[#*$%&|<>]"
@@ -68,24 +68,32 @@ def fit_references(
         .where((F.size("words") >= min_words) & (5 * F.size(F.array_distinct("words")) >= F.size("words")))
         .where(F.col("classes")[0] >= 0.6 * _total(F.col("classes")))
     )
-    class_totals = F.array(*(F.sum(F.col("classes")[number]) for number in range(_CLASS_COUNT)))
-    languages = prose.groupBy("lang").agg(class_totals, F.sum(F.size("words"))).sort("lang").take(max_languages + 1)
-    if len(languages) > max_languages:
+    # A document's totals ride along with its words as numbered tallies, so one pass counts both.
+    tallied = F.col("place") < _CLASS_COUNT + 1
+    terms = F.concat(F.lit([str(number) for number in range(_CLASS_COUNT + 1)]), "words")
+    counts = (
+        prose.withColumn("totals", F.array_append("classes", F.size("words")))
+        .select("lang", "totals", F.posexplode(terms).alias("place", "term"))
+        .groupBy("lang", tallied.alias("tallied"), "term")
+        .agg(F.sum(F.when(tallied, F.col("totals")[F.col("place")]).otherwise(1)).alias("count"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "tallied").orderBy(F.desc("count"), "term")))
+        .where(F.col("rank") <= max(common_words, _CLASS_COUNT + 1))
+        .where(F.col("tallied") | (F.col("rank") <= common_words))
+    )
+    tallies, common = defaultdict(dict), defaultdict(dict)
+    most_rows = max_languages * (common_words + _CLASS_COUNT + 1)
+    for lang, is_tally, term, count, _ in counts.sort("lang", "rank").take(most_rows + 1):
+        (tallies if is_tally else common)[lang][term] = count
+    if len(tallies | common) > max_languages:
         raise ValueError(f"The column lang has more than {max_languages} values.")
 
-    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    counts = prose.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
-    ranked = counts.select(F.row_number().over(by_count).alias("rank"), "*").where(F.col("rank") <= common_words)
-    common = defaultdict(dict)
-    for _, lang, word, count in sorted(ranked.collect()):
-        common[lang][word] = count
-
-    def reference(lang: str, classes: list[int], word_total: int) -> LanguageReference:
+    def reference(lang: str) -> LanguageReference:
+        *classes, word_total = (tallies[lang][str(number)] for number in range(_CLASS_COUNT + 1))
         word_counts = [*common[lang].values(), word_total - sum(common[lang].values())]
         class_shares = [count / sum(classes) for count in classes]
         return LanguageReference(lang, class_shares, list(common[lang]), [count / word_total for count in word_counts])
 
-    return [reference(*language) for language in languages]
+    return [reference(lang) for lang in sorted(tallies)]
 
 
 def judge_quality(
@@ -146,22 +154,22 @@ def _words_and_classes(found: Column) -> Column:
 def _class_counts(found: Column) -> Column:
     """How many plain letters, white space, characters of each rarer class and others the text has."""
 
-    def counts(joined: Column, rest: Column) -> Column:
+    def counts(word_chars: Column, rest: Column) -> Column:
         rarer = [F.regexp_count(rest, F.lit(pattern)) for pattern in _RARER_CLASSES]
-        spaces = F.length(text_or_empty()) - F.length(joined)
-        return F.array(F.length(joined) - F.length(rest), spaces, *rarer, F.length(rest) - sum(rarer))
-
-    def without_letters(joined: Column) -> Column:
-        return bind(F.regexp_replace(joined, f"{_PLAIN_LETTERS}+", ""), lambda rest: counts(joined, rest))
+        named = F.array(word_chars - F.length(rest), F.length(text) - word_chars, *rarer)
+        return bind(named, lambda known: F.array_append(known, F.length(text) - _total(known).cast("int")))
 
-    return bind(F.concat_ws("", found), without_letters)
+    # Most characters fall to the first pattern, which needs no Unicode tables.
+    text = text_or_empty()
+    unusual = F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), rf"[{_PLAIN_LETTERS}\x09-\x0D]+", "")
+    return bind(F.length(F.concat_ws("", found)), lambda chars: bind(unusual, lambda rest: counts(chars, rest)))
 
 
 def _measures(found: Column, references: Sequence[LanguageReference]) -> Column:
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     vocabulary = sorted({word for reference in references for word in reference.words})
-    common = F.sort_array(F.filter(found, lambda word: word.isin(vocabulary)))
+    common = bind(F.sort_array(F.filter(found, lambda word: word.isin(vocabulary))), _run_lengths)
 
     def with_classes(classes: Column) -> Column:
         counts = {
@@ -172,12 +180,25 @@ def _measures(found: Column, references: Sequence[LanguageReference]) -> Column:
             "n_repeat_words": _repeated_words(found),
             "length": _total(classes),
         }
-        nearest = bind(common, lambda ascending: _nearest_reference(classes, ascending, F.size(found), references))
+        nearest = bind(common, lambda counted: _nearest_reference(classes, counted, F.size(found), references))
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), nearest.alias("nearest"))
 
     return bind(_class_counts(found), with_classes)
 
 
+def _run_lengths(ascending: Column) -> Column:
+    """A map from each element of a sorted array to how often it occurs."""
+
+    def from_ends(ends: Column) -> Column:
+        lengths = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
+        return F.map_from_arrays(F.transform(ends, lambda end: ascending[end]), lengths)
+
+    def ends_run(index: Column) -> Column:
+        return ~ascending[index].eqNullSafe(F.get(ascending, index + 1))
+
+    return bind(F.filter(indices(F.size(ascending)), ends_run), from_ends)
+
+
 def _repeated_words(found: Column) -> Column:
     """How many words lie in a window that occurs twice. Sorting by hash puts equal windows side by side."""
     steps = range(_REPEAT_WINDOW)
@@ -198,13 +219,10 @@ def _repeated_words(found: Column) -> Column:
 def _nearest_reference(
     classes: Column, common: Column, n_words: Column, references: Sequence[LanguageReference]
 ) -> Column:
-    """The distances to the reference for which their sum is least. ``common`` are the text's common words, sorted."""
-
-    def occurrences(word: Column) -> Column:
-        return bind(F.concat(word, F.lit("\0")), lambda above: count_below(common, above)) - count_below(common, word)
+    """The distances to the reference for which their sum is least. ``common`` maps common words to their counts."""
 
     def distances(reference: Column) -> Column:
-        listed = F.transform(reference["words"], occurrences)
+        listed = F.transform(reference["words"], lambda word: F.coalesce(common[word], F.lit(0)))
         histogram = bind(listed, lambda counts: F.concat(counts, F.array(n_words - _total(counts).cast("int"))))
         return F.struct(
             reference["lang"].alias("nearest_lang"),
