@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.batches import SLICE_BYTES, slices
+from tillroll.llm.lineage import written
 from tillroll.llm.warc_records import encode_record, gzip_member, labelled_digest, read_records
 from tillroll.sources.files import Folder
 
@@ -83,16 +84,15 @@ def write_warc(
             members = (_encode_page(row["page"], row["original"], row["text"], date) for row in batch.to_pylist())
             yield pa.record_batch([pa.array(map(_before_last_zero, members), pa.binary())], ["member"])
 
-    members = captures.join(originals, "digest", "left").select("page", "original", "text")
+    # Spark can split a digest that many pages share only if the other side of the join is a plain table.
+    members = captures.join(written(originals), "digest", "left").select("page", "original", "text")
     members = members.mapInArrow(encode_pages, "member binary").select(F.col("member").cast("string"))
     # The text writer passes bytes through and commits each task's files once, on any file system.
     members.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
     folder = Folder(pages.sparkSession, path)
     for name in folder.names():
         if name.endswith(".txt"):
-            archive = folder / (name.removesuffix(".txt") + _SUFFIX)
-            if not folder.file_system.rename((folder / name).hadoop_path, archive.hadoop_path):
-                raise OSError(f"Could not name {archive.path}.")
+            (folder / name).move_to(folder / (name.removesuffix(".txt") + _SUFFIX))
 
 
 def _before_last_zero(member: bytes) -> bytes:
