@@ -10,6 +10,8 @@ order is thus a filter that loses no link, and a pair must pass all of them befo
 Equal texts are joined as one set. To find groups, a text is first compared with a single leader per
 prefix shingle, which connects a crowd of near copies without forming its pairs. Only texts that
 are still in different groups after that are compared with each other.
+
+Counts are written out before they are joined back, because only then can Spark split a hot key.
 """
 
 import operator
@@ -41,10 +43,10 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with scratch_tables(docs.sparkSession) as cut:
         texts = _distinct_texts(docs, similarity, cut)
-        sets = cut(_ordered_sets(texts, similarity))
+        sets = _ordered_sets(texts, similarity, cut)
         members = texts.drop("shingles").join(_groups(sets, similarity, cut), "node", "left")
         members = members.withColumn("root", F.coalesce("root", "node"))
-        leads = members.groupBy("root").agg(F.min("first").alias("lead"))
+        leads = cut(members.groupBy("root").agg(F.min("first").alias("lead")))
         classes = written(members.join(leads, "root").select("digest", "size", "first", "lead"))
 
     def earliest(among: str) -> Column:
@@ -69,7 +71,7 @@ def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     with scratch_tables(docs.sparkSession) as cut:
         texts = _distinct_texts(docs, similarity, cut)
-        sets = cut(_ordered_sets(texts, similarity))
+        sets = _ordered_sets(texts, similarity, cut)
         candidates = _across_groups(_postings(sets).withColumn("root", F.col("node")), similarity, cut)
         firsts = texts.select("node", "first")
         links = _verified(candidates, sets, similarity).join(firsts, "node").join(_other(firsts), "other_node")
@@ -112,14 +114,14 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity, cut: Cut) -> DataFr
     return cut(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _ordered_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _ordered_sets(texts: DataFrame, similarity: Similarity, cut: Cut) -> DataFrame:
     """Each ``node`` with the ``shared`` shingles of its set, rarest first, and its prefixes in the further orders.
 
     Shingles of a single text come first in every order. They match nothing, so they are left out
     and only shorten the prefixes. A text whose prefixes hold nothing else is dropped.
     """
     entries = texts.select("node", "size", F.explode("shingles").alias("shingle"))
-    frequencies = entries.groupBy("shingle").count().where("count > 1")
+    frequencies = cut(entries.groupBy("shingle").count().where("count > 1"))
     sets = (
         entries.join(frequencies, "shingle")
         .repartition("node")
@@ -137,7 +139,7 @@ def _ordered_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return F.transform(first, lambda key: key[2]).alias(f"prefix_{order}")
 
     shared = F.transform(F.sort_array("entries"), lambda entry: entry[1]).alias("shared")
-    return sets.select("node", "size", "prefix_length", shared, *map(prefix, range(_FURTHER_ORDERS)))
+    return cut(sets.select("node", "size", "prefix_length", shared, *map(prefix, range(_FURTHER_ORDERS))))
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -187,7 +189,7 @@ def _groups(sets: DataFrame, similarity: Similarity, cut: Cut) -> DataFrame:
     postings = _postings(sets)
     leader = F.max(F.struct("rest", (-F.col("size")).alias("brevity"), "node", "size"))
     leaders = postings.groupBy("shingle").agg(leader.alias("leader")).select("shingle", "leader.*").drop("brevity")
-    followers = cut(postings.join(_other(leaders, "shingle"), "shingle").where("node != other_node"))
+    followers = cut(postings.join(_other(cut(leaders), "shingle"), "shingle").where("node != other_node"))
     roots = connected_components(links(_pairs(followers, similarity)))
 
     grouped = followers.select(*postings.columns).join(roots, "node", "left")
@@ -209,7 +211,7 @@ def _across_groups(postings: DataFrame, similarity: Similarity, cut: Cut) -> Dat
         .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), cells, F.count("*").alias("groups"))
         .where("groups > 1")
     )
-    postings = cut(postings.join(disputed, "shingle"))
+    postings = cut(postings.join(cut(disputed), "shingle"))
     visitors = postings.where("root != largest").withColumn("cell", F.explode(indices(F.col("cells"))))
     hosts = _other(postings.withColumn("cell", F.pmod(F.hash("node"), "cells")), "shingle", "cell")
     meetings = visitors.join(hosts, ["shingle", "cell"]).where("other_root = largest or root < other_root")
