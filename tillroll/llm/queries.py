@@ -106,8 +106,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 contiguous shards of nearly equal size in bytes."""
-    docs = read_documents(spark, data_dir).withColumn("text_crc32", F.crc32(text_or_empty()))
-    return assign_shards(docs, SHARDS).select(
+    carry = "doc_id", F.crc32(text_or_empty()).alias("text_crc32")
+    return assign_shards(read_documents(spark, data_dir), SHARDS, carry=carry).select(
         "document.doc_id",
         "size",
         "document.text_crc32",

@@ -1,21 +1,26 @@
 """Contiguous shards of nearly equal size in bytes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import constant, text_or_empty, whole_row
+from tillroll.llm.columns import constant, text_or_empty
 from tillroll.llm.lineage import scratch_tables
 from tillroll.llm.prefix_sums import PrefixSums
 
 _ORDER = ("doc_id", "text_hash")
 
 
-def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 8) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, row_overhead: int = 8, carry: Sequence[Column | str] = ("*",)
+) -> DataFrame:
     """Each ``document`` with its ``size``, its ``shard`` and its ``slot`` there, both counted from 0.
 
     Documents lie end to end by ``doc_id``, and that run of bytes is cut at equal distances. Each
     goes to the shard that holds its middle, so no shard misses the mean by more than the largest
-    document. A shard is never gathered in one task.
+    document. A shard is never gathered in one task. ``document`` holds the columns in ``carry``,
+    and the text is shuffled only if it is one of them.
 
     The size is the text's UTF-8 bytes plus ``row_overhead``; a null text has no bytes. Null ids
     come first, equal ids are ordered by a hash of the text, and repeated rows get a slot each. A
@@ -24,7 +29,8 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 8) -> DataFr
     if shards < 1 or row_overhead < 1:
         raise ValueError("shards and row_overhead must be at least 1.")
     size = F.octet_length(text_or_empty()).cast("long") + row_overhead
-    sized = docs.select(whole_row(), "doc_id", F.xxhash64("text").alias("text_hash"), size.alias("size"))
+    document = F.struct(*carry).alias("document")
+    sized = docs.select(document, "doc_id", F.xxhash64("text").alias("text_hash"), size.alias("size"))
 
     def in_shards(rows: DataFrame, sums: PrefixSums) -> DataFrame:
         shard = F.expr(f"cast(2 * bytes_before + size as decimal(20)) * {shards} div {max(2 * sums.total, 1)}")
