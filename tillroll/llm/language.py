@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import offsets_of, owners_of, runs, slices, unpack
 from tillroll.llm.byte_network import PADDING, ByteNetwork
+from tillroll.llm.lineage import scratch_tables
 
 UNDETERMINED = "und"
 
@@ -22,8 +23,8 @@ _WINDOWS_PER_PASS = 8192
 class Training:
     """The shape of the network and the bounds of its training.
 
-    It learns from at most ``examples_per_language`` distinct texts of a language and ``max_examples``
-    in all, and from one stretch of at most ``example_chars`` characters anywhere in each.
+    It learns from about ``examples_per_language`` distinct texts of a language but at most
+    ``max_examples`` in all, and from one stretch of at most ``example_chars`` characters anywhere in each.
     """
 
     examples_per_language: int = 1000
@@ -67,7 +68,7 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     Rows with a null language or without a letter teach nothing, and copies of a text count once.
     Without any example the model knows no language.
     """
-    examples = _sample(labelled, training).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    examples = _sample(labelled, training).sort_by([("lang", "ascending"), ("text", "ascending")])
     languages, firsts, sizes = np.unique(examples["lang"].to_numpy(), return_index=True, return_counts=True)
     rng = np.random.default_rng(training.seed)
     network = ByteNetwork(len(languages), training.widths, training.filters_per_width, training.dimensions, rng)
@@ -111,21 +112,25 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    """The examples, drawn by their hashes so that no other text is shuffled."""
+def _sample(labelled: DataFrame, training: Training) -> pa.Table:
+    """The examples, drawn by their hashes so that no other text is shuffled and no language is gathered.
+
+    A hash scaled to the number of its language's texts tells about which turn the text would have among them.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     drawn = usable.select("lang", "text", F.xxhash64(F.lit(training.seed), "text").alias("draw"))
-    chosen = (
-        drawn.select("lang", "draw")
-        .distinct()
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("turn") <= training.examples_per_language)
-        .sort("turn", "lang")
-        .limit(training.max_examples)
-    )
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - training.example_chars + 1, F.lit(1)))
     stretch = F.substring("text", start.cast("int"), training.example_chars).alias("text")
-    return drawn.join(F.broadcast(chosen), ["lang", "draw"], "semi").select("lang", stretch).distinct()
+    with scratch_tables(labelled.sparkSession) as cut:
+        draws = cut(drawn.select("lang", "draw").distinct())
+        chosen = (
+            draws.join(cut(draws.groupBy("lang").count()), "lang")
+            .withColumn("turn", (F.col("draw") / 2.0**64 + 0.5) * F.col("count"))
+            .where(F.col("turn") <= training.examples_per_language)
+            .sort("turn", "lang")
+            .limit(training.max_examples)
+        )
+        return drawn.join(F.broadcast(chosen), ["lang", "draw"], "semi").select("lang", stretch).distinct().toArrow()
 
 
 class _ByteTexts:
