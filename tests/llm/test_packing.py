@@ -4,13 +4,14 @@ from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents_frame, numbered, odd_documents
+from tests.llm.corpus import documents_frame, numbered, odd_documents, prose
 from tests.support import tuples
 from tillroll.llm import tokens
 from tillroll.llm.packing import assemble_sequences, best_two_fit, pack_pieces
@@ -85,14 +86,29 @@ def test_pieces_of_odd_rows_equal_the_tokenizer(spark, monkeypatch, name, by_wor
 @pytest.fixture(scope="module")
 def word_tokenizer():
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    return tokenizer, tokens._WordMemory(tokenizer)
+    return tokenizer, tokens._WordEncoder(tokenizer)
 
 
-@given(st.text(st.characters(max_codepoint=255) | st.sampled_from(" .,'s") | st.characters(codec="utf-8")))
-def test_remembered_words_give_the_ids_of_the_whole_text(word_tokenizer, text):
-    tokenizer, memory = word_tokenizer
-    ids = np.frombuffer(memory.encode(text.encode()), "<u4")
-    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+def assert_same_ids(tokenizer, encoder, texts):
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, pa.binary())).to_pylist()]
+    assert found == [tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
+
+
+@given(st.lists(st.text(st.characters(max_codepoint=255) | st.sampled_from(" .,'s") | st.characters(codec="utf-8"))))
+def test_remembered_words_give_the_ids_of_the_whole_text(word_tokenizer, texts):
+    assert_same_ids(*word_tokenizer, [text.encode() for text in texts])
+
+
+def test_broken_characters_count_as_replacement_characters(word_tokenizer):
+    # These bytes are corrupted on purpose.
+    assert_same_ids(*word_tokenizer, [b"caf\xc3 \xa9 caf\xc3\xa9. caf\xe9,", b"\xff", b" ", b""])
+
+
+def test_a_full_memory_stays_bounded_and_changes_no_id(word_tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 100)
+    for seed in range(20):
+        assert_same_ids(*word_tokenizer, [prose(seed, 60, "de").encode()])
+        assert len(word_tokenizer[1]._words) < 160
 
 
 def test_sequences_of_odd_rows_hold_every_piece_at_its_offset(spark):

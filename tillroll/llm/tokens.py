@@ -3,27 +3,30 @@
 import os
 import re
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import slices
+from tillroll.llm.batches import pack, slices
 from tillroll.llm.columns import text_or_empty
 
 _ID_BYTES = 4
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 64
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
+_PLAIN_WORD = re.compile(f"^[{_LATIN_LETTERS}]+[.,]?$")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,10 +60,10 @@ def token_pieces(
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _WordMemory(tokenizer).encode if by_word else partial(_encode, tokenizer)
-        for batch in slices(batches):
-            rows = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-            pieces = [piece for doc_id, text in rows for piece in pieces_of(doc_id, encode(text) + _packed([end_id]))]
+        encode = _WordEncoder(tokenizer).encode if by_word else partial(_encode, tokenizer)
+        for batch in slices(batches, _TEXT_BYTES_AT_ONCE):
+            rows = zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist())
+            pieces = [piece for doc_id, ids in rows for piece in pieces_of(doc_id, ids + _packed([end_id]))]
             yield pa.RecordBatch.from_pylist(pieces, _PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
@@ -71,42 +74,66 @@ def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """The packed ids of each of some binary texts."""
+    decoded = (text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False))
+    return pa.array([_packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in decoded], pa.binary())
 
 
-class _WordMemory(dict):
-    """The ids of a bounded number of recent words.
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    numbered = values.dictionary_encode()
+    return encode(numbered.dictionary).take(numbered.indices)
+
+
+class _WordEncoder:
+    """Encodes the distinct words of a batch of texts, and remembers the ids of a bounded number of them.
 
     Most of a new word's time goes into normalising and splitting it. A word of Latin letters skips
     both and goes to the tokenizer's model directly, provided that a trial gives the same ids.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._model, self._encode_fully = tokenizer.model, partial(_encode, tokenizer)
+        self._words = self._ids = pa.array([], pa.binary())
         self._spelling = _letter_spelling(tokenizer)
-        trial = f"{_LATIN_LETTERS}, {_LATIN_LETTERS[::-1]}.".encode()
-        if self.encode(trial) != _encode(tokenizer, trial):
+        trial = pa.array([f"{_LATIN_LETTERS},", f"{_LATIN_LETTERS[::-1]}."], pa.binary())
+        if self._encode_new(trial) != self._encode_fully(trial):
             self._spelling = None
-            self.clear()
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = self._spelling and _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            ids = _encode(self._tokenizer, word)
-        elif plain[2]:
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = _packed([token.id for token in self._model.tokenize(plain[1].translate(self._spelling))])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each of some binary texts."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        ids = _once_each(words.flatten().view(pa.binary()), self._recall)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        ids = self._ids.take(pc.index_in(words, self._words))
+        new = words.filter(ids.is_null())
+        new_ids = self._encode_new(new)
+        short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED_WORD)
+        # The words met first include the common ones, so a full memory gives up only its later half.
+        kept = _REMEMBERED_WORDS // 2 if len(self._words) >= _REMEMBERED_WORDS else len(self._words)
+        self._words = pa.concat_arrays([self._words[:kept], new.filter(short)])
+        self._ids = pa.concat_arrays([self._ids[:kept], new_ids.filter(short)])
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        if self._spelling is None:
+            return self._encode_fully(words)
+        is_plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD.pattern)
+        plain, is_other = words.view(pa.string()).filter(is_plain), pc.invert(is_plain)
+        letters = _once_each(pc.ascii_rtrim(plain, ".,"), self._encode_letters)
+        marks = _once_each(pc.utf8_ltrim(plain, _LATIN_LETTERS).view(pa.binary()), self._encode_fully)
+        ids = pc.replace_with_mask(words, is_plain, pc.binary_join_element_wise(letters, marks, b""))
+        return pc.replace_with_mask(ids, is_other, self._encode_fully(words.filter(is_other)))
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        spelt = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._spelling).split(" ")[: len(words)]
+        ids, counts = [], []
+        for tokens in map(self._model.tokenize, spelt):
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        return pack(np.array(ids, "<u4"), np.array(counts, np.int64))
 
 
 def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
