@@ -8,6 +8,7 @@ import pytest
 from tests.awkward_rows import HEADER, RECORD, TEXTS
 from tests.support import bag, frame, session_settings, tuples
 from tillroll.sources import csv_files
+from tillroll.streaming.runner import watch_csv_lines
 from tillroll.tables import FIELDS
 
 TWO_TEXTS = {"left": "string", "right": "string"}
@@ -76,6 +77,36 @@ def test_files_of_one_extract_must_agree_on_the_header_but_uploads_need_not(spar
     assert tuples(csv_files.read_uploads(spark, str(tmp_path)), *FIELDS) == {tuple(RECORD.split(",")): 2}
 
 
+def test_a_record_of_any_width_is_set_aside_from_an_extract(spark, tmp_path):
+    wide = "," * 21_000
+    malformed = [wide, f'"a"b{wide}', f'"{wide}', RECORD + ",", "too,few"]
+    texts = {f'"{wide}"': wide, '""': "", "": None, '" a,""b"" \\"': ' a,"b" \\', '7" \uffff\ufffe': '7" \uffff\ufffe'}
+    sound = [RECORD.replace("OAK TRAY", field) for field in texts]
+    header = ",".join(f'"{name}"' for name in HEADER.split(","))
+    (tmp_path / "extract.csv").write_bytes("\n".join([header, *malformed, "", *sound]).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        rows = tuples(csv_files.read_extract(spark, str(tmp_path)), "description", "file_name", "record")
+    assert bag(*(row[1:] for row in rows.elements() if row[2])) == bag(*(("extract.csv", line) for line in malformed))
+    assert bag(*(row for row in rows.elements() if not row[2])) == bag(*((text, None, None) for text in texts.values()))
+
+
+def test_a_wide_record_does_not_stop_a_stream(spark, tmp_path):
+    wide, arrived = "7" + "," * 21_000, []
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "till.csv").write_text(f"Batch,{HEADER}\n{wide}\n7,{RECORD}\n")
+    lines = watch_csv_lines(spark, str(tmp_path / "inbox")).select("batch_id", "description", "record")
+    writer = lines.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.foreachBatch(lambda rows, _: arrived.extend(map(tuple, rows.collect()))).start().awaitTermination()
+    assert arrived == [(7, None, wide), (7, "OAK TRAY", None)]
+
+
+@pytest.mark.parametrize("read", [csv_files.read_extract, csv_files.read_uploads, csv_files.read_uploads_by_header])
+def test_a_noncharacter_does_not_end_a_record(spark, tmp_path, read):
+    record = RECORD.replace("Norland", "Nor\uffffland")
+    (tmp_path / "till.csv").write_bytes(f"{HEADER}\n{record}\n".encode())
+    assert tuples(read(spark, str(tmp_path)), *FIELDS) == bag(tuple(record.split(",")))
+
+
 def test_no_line_of_an_upload_is_lost_or_fails_the_job_however_the_file_is_split(spark, tmp_path):
     malformed = ["," * 21_000, "\x1a", "\x00", RECORD.replace("Norland", "Korea, Republic of"), '1,"2,3,4,5,6,7,8']
     odd = ["\x00" + RECORD, "#" + RECORD, RECORD.replace("OAK ", "OAK\r"), RECORD.replace("OAK TRAY", '"' * 50_000)]

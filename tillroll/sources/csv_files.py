@@ -22,10 +22,14 @@ FIELD_TITLES = tuple("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitP
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Spark reads a quoted empty field as null too, unless null is given a spelling that never occurs.
 _UNUSED_NULL_SPELLING = "\uffff<null>\uffff"
+# With a separator and quotes that never occur, the CSV reader gives whole lines but still checks each header.
+_WHOLE_LINES = {"sep": "\uffff<separator>\uffff", "quote": "\r", "escape": "\r"}
 _FIELD = r'(?>"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _SHORT_NAMES = {"batch": "batchid"}
 _EDITION = re.compile(r"edition-(\d+)")
 
+_Reader = DataFrameReader | DataStreamReader
+
 
 def read_options(multiline: bool) -> dict[str, object]:
     """Reader options under which only an unquoted empty field is null.
@@ -48,37 +52,59 @@ def write_csv(rows: DataFrame, path: str, *partition_by: str, **options: object)
 
 @dataclass(frozen=True)
 class Header:
-    """The names that a set of files gives its fields. ``CustomerID`` and ``customer id`` both mean ``customer_id``."""
+    """The line that names the fields of a set of files. ``CustomerID`` and ``customer id`` mean ``customer_id``."""
 
-    names: Sequence[str]
+    line: str
 
     @classmethod
     def found_at(cls, spark: SparkSession, path: str, otherwise: Sequence[str]) -> "Header":
         """The header of one of the files at or below ``path``, if there is any."""
         first = spark.read.text(path, recursiveFileLookup=True).where("trim(value) != ''").first()
-        return cls(next(csv.reader([first.value])) if first else otherwise)
+        return cls(first.value if first else ",".join(otherwise))
+
+    @property
+    def names(self) -> list[str]:
+        return next(csv.reader([self.line]))
 
-    def read(
-        self, reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str], multiline: bool
-    ) -> DataFrame:
-        """These columns as text, wherever the header has them. A file with another header fails the job.
+    def read(self, reader: _Reader, path: str, columns: Sequence[str], multiline: bool) -> DataFrame:
+        """These columns as text, wherever the header has them. A file with another header line fails the job.
 
         A record with more or fewer fields than the header is malformed. Only then are its
-        ``file_name`` and its text, as ``record``, not null.
+        ``file_name`` and its text, as ``record``, not null. With ``multiline`` only Spark's parser
+        can tell where a record ends, and it fails the job on one of over 20,480 fields.
         """
-        schema = StructType([StructField(name, StringType()) for name in (*self.names, "_record")])
+        fields = [F.col(f"field_{self._place_of(column)}").alias(column) for column in columns]
         # A parser that skips unused columns can neither count a record's fields nor check the whole header.
-        checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": "_record"}
-        rows = reader.schema(schema).options(**read_options(multiline), **checks, recursiveFileLookup=True).csv(path)
-        fields = [F.col(f"`{self._name_of(column)}`").alias(column) for column in columns]
-        file_name = F.when(F.isnotnull("_record"), F.col("_metadata.file_name"))
-        return rows.select(*fields, file_name.alias("file_name"), F.col("_record").alias("record"))
+        checks = {"enforceSchema": False, "columnPruning": False}
+        reader = reader.options(**read_options(multiline), **checks, recursiveFileLookup=True)
+        records = self._parsed_records(reader, path) if multiline else self._split_lines(reader, path)
+        return records.select(*fields, F.when(F.isnotnull("record"), F.col("file_name")).alias("file_name"), "record")
+
+    @property
+    def _fields(self) -> list[str]:
+        return [f"field_{place}" for place in range(len(self.names))]
+
+    def _parsed_records(self, reader: _Reader, path: str) -> DataFrame:
+        rows = reader.schema(_as_text([*self.names, "_record"])).csv(path, columnNameOfCorruptRecord="_record")
+        return rows.select("*", "_metadata.file_name").toDF(*self._fields, "record", "file_name")
+
+    def _split_lines(self, reader: _Reader, path: str) -> DataFrame:
+        rows = reader.schema(_as_text([self.line])).options(**_WHOLE_LINES).csv(path)
+        line, parts = F.col("line"), F.col("parts")
+        fields = (_unquoted(F.get(parts, place)).alias(name) for place, name in enumerate(self._fields))
+        record = F.when(~F.array_size(parts).eqNullSafe(len(self.names)), line)
+        return (
+            rows.select("*", "_metadata.file_name")
+            .toDF("line", "file_name")
+            .withColumn("parts", F.explode(F.array(_parts(line))))
+            .select(*fields, record.alias("record"), "file_name")
+        )
 
-    def _name_of(self, column: str) -> str:
-        names = [name for name in self.names if _plain_name(name) == _plain_name(column)]
-        if len(names) != 1:
-            raise ValueError(f"The header {','.join(self.names)} must name {column} exactly once.")
-        return names[0]
+    def _place_of(self, column: str) -> int:
+        places = [place for place, name in enumerate(self.names) if _plain_name(name) == _plain_name(column)]
+        if len(places) != 1:
+            raise ValueError(f"The header {self.line} must name {column} exactly once.")
+        return places[0]
 
 
 def read_extract(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -95,7 +121,10 @@ def read_uploads(spark: SparkSession, *paths: str) -> DataFrame:
     Empty fields are null.
     """
     line, malformed = F.col("line"), F.col("malformed")
-    parsed = F.when(~malformed, F.from_csv(line, ddl(RAW_LINE), _DIALECT | {"lineSep": "\n"}))
+    # ``from_csv`` takes U+FFFF for the end of a record, whatever its options say.
+    split = F.struct(*(_split(line)[number].alias(name) for number, name in enumerate(RAW_LINE)))
+    declared = F.from_csv(line, ddl(RAW_LINE), _DIALECT)
+    parsed = F.when(~malformed, F.when(line.contains("\uffff"), split).otherwise(declared))
     is_named = ~F.col("header.refused") & (F.col("header.width") == len(FIELDS))
     places = F.when(is_named, F.col("header.places")).otherwise(F.lit(list(range(len(FIELDS)))))
     in_file_order = F.array(*(f"parsed.{name}" for name in FIELDS))
@@ -103,7 +132,7 @@ def read_uploads(spark: SparkSession, *paths: str) -> DataFrame:
     return (
         _headed_lines(spark, paths)
         .where("not is_header")
-        .withColumn("malformed", ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"))
+        .withColumn("malformed", ~F.array_size(_parts(line)).eqNullSafe(len(FIELDS)))
         # Behind a generator, the record is parsed once and not for each field that a filter names.
         .withColumn("parsed", F.explode(F.array(parsed)))
         .select("file_name", *fields, "malformed", F.when(malformed, line).alias("record"))
@@ -165,15 +194,25 @@ def _headed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _split(line: Column) -> Column:
     """A record's fields without their quotes, however many; null if its quoting is broken."""
+    return F.transform(_parts(line), _unquoted)
+
+
+def _parts(line: Column) -> Column:
+    """Like ``_split``, with each field as it is written."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted)
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, unquoted))
+def _unquoted(field: Column) -> Column:
+    """The value of a written field. Only an unquoted empty one is null."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
 def _plain_name(name: str) -> str:
