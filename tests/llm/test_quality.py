@@ -110,3 +110,12 @@ def test_the_sample_agrees_with_its_labels(spark, sample_dir):
     labelled = rows.where("not base_failed").join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
+
+
+def test_counts_stay_exact_where_half_hashes_collide_and_for_every_kind_of_space(spark):
+    # Among 400,000 different windows, some twenty pairs agree in 32 bits of their hashes.
+    different = " ".join(map(str, range(400_000)))
+    spaced = "x".join(map(chr, range(0x3100)))
+    judged = judge_quality(documents_frame(spark, numbered([f"{different} 7 8 9 10", spaced])), [])
+    counts = {row.document.doc_id: (row.n_words, row.n_repeat_words) for row in judged.collect()}
+    assert counts == {0: (400_004, 8), 1: (len(words_of(spaced)), 4)}

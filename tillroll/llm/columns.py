@@ -7,7 +7,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java patterns, white space is just the space and the controls from tab to carriage return.
+WORD = r"\S+"
 
 _LARGEST_ID = 2**63 - 1
 

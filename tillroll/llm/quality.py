@@ -7,7 +7,7 @@ within a Jensen-Shannon distance of a language's reference. All of it runs in Sp
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -200,20 +200,40 @@ def _run_lengths(ascending: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting by hash puts equal windows side by side."""
+    """How many words lie in a window that occurs twice. Sorting by hash puts equal windows side by side.
+
+    Plain numbers sort much faster than pairs. So a first pass packs half of each hash with the
+    window's start, and only the windows that have a twin there are compared by their whole hashes.
+    """
     steps = range(_REPEAT_WINDOW)
 
-    def window(start: Column) -> Column:
-        return F.array(F.xxhash64(*(found[start + step] for step in steps)), start.cast("long"))
+    def window_hash(start: Column) -> Column:
+        return F.xxhash64(*(found[start + step] for step in steps))
+
+    def packed(start: Column) -> Column:
+        return F.shiftleft(window_hash(start), 32).bitwiseOR(start)
+
+    def paired(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1)
+        return F.array(window_hash(start.cast("int")), start)
+
+    numbers = F.transform(indices(F.size(found) - _REPEAT_WINDOW + 1), packed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, paired), lambda pair: pair[0])
+    spans = F.transform(repeated, lambda pair: F.array(*(pair[1] + step for step in steps)))
+    return F.size(F.array_distinct(F.flatten(spans)))
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key, a leading part of them, another entry has too."""
 
-    def covered(windows: Column) -> Column:
+    def among(ascending: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            return (F.get(windows, index - 1)[0] == entry[0]) | (F.get(windows, index + 1)[0] == entry[0])
+            return key(entry).isin(key(F.get(ascending, index - 1)), key(F.get(ascending, index + 1)))
 
-        spans = F.transform(F.filter(windows, has_twin), lambda entry: F.array(*(entry[1] + step for step in steps)))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ascending, has_twin)
 
-    return bind(F.sort_array(F.transform(indices(F.size(found) - _REPEAT_WINDOW + 1), window)), covered)
+    return bind(F.sort_array(entries), among)
 
 
 def _nearest_reference(
