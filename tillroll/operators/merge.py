@@ -75,6 +75,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], rule: Mer
     )
 
 
+def upsert_sums(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An ``upsert`` that is ``adding`` all other columns, with ``action`` but without ``old``.
+
+    Unlike a null-safe join, it needs no shuffle if both sides are partitioned alike by the key.
+    """
+    # A union keeps its sides' partitioning only if the first side is no catalog table.
+    both = incoming.select(*stored.columns, F.lit(False).alias("known")).union(stored.withColumn("known", F.lit(True)))
+    sums = (F.sum(name).alias(name) for name in stored.columns if name not in key)
+    action = F.when(F.count("*") > 1, "updated").when(F.bool_or("known"), "kept").otherwise("inserted")
+    return both.groupBy(*key).agg(*sums, action.alias("action"))
+
+
 def merged_in_order(values: Sequence[str], order: str, rule: MergeRule) -> Column:
     """An aggregate: what upserting a key's rows by ascending ``order``, null first, would leave.
 

@@ -1,21 +1,29 @@
 """Changes to the keyed tables that loads, streams and repairs have in common.
 
 An upsert rewrites its table, or the partitions that it touches, so the files always hold one row
-per key. Splitting the totals by key would spare nothing, since even a small batch has keys everywhere.
+per key. Totals lie in buckets of their key, so an upsert shuffles only the rows that it brings.
 """
 
+import math
+import re
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.merge import adding, blend_items, upsert
+from tillroll.operators.merge import blend_items, upsert, upsert_sums
 from tillroll.runtime import cached, concurrently
-from tillroll.sources.store import DEFAULT_PARTITION, Snapshot, Transaction, partition_label
+from tillroll.sources.buckets import read_buckets, write_buckets
+from tillroll.sources.files import Folder
+from tillroll.sources.store import DEFAULT_PARTITION, Snapshot, Transaction, as_stored, partition_label
 from tillroll.tables import CATALOGUE, CATALOGUE_LOG, TOTALS, Table
 
-# The key of the totals. A join sorts by it, and rows tie less often on the item than on the customer.
-_TOTALS_ORDER = ("stock_code", "customer_id", "country")
+# Takes the stored and the incoming rows, and gives the rows to store.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+_BUCKET_BYTES = 16 << 20
+_BUCKETED_FOLDER = re.compile(r"-in-(\d+)-buckets-[0-9a-f]{32}$")
 
 
 def control_totals() -> dict[str, Column]:
@@ -28,11 +36,12 @@ def upsert_totals(change: Transaction, amounts: DataFrame) -> dict[str, int]:
 
     Keys left without entries go.
     """
-    stored = change.read(TOTALS, lineage=True).selectExpr(*TOTALS.columns, "coalesce(entries, 1) as entries")
-    merged = upsert(stored, amounts, _TOTALS_ORDER, adding("quantity_sum", "entries"))
-    figures = control_totals()
-    measured = change.replace(TOTALS, merged.where("entries > 0"), **figures)
-    return {name: measured[name] for name in figures}
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        counted = stored.selectExpr(*TOTALS.columns, "coalesce(entries, 1) as entries")
+        return upsert_sums(counted, incoming, TOTALS.key).where("entries > 0")
+
+    return merge_buckets(change, TOTALS, amounts, merge, **control_totals())
 
 
 def add_to_catalogue(change: Transaction, items: DataFrame, source: object = DEFAULT_PARTITION) -> None:
@@ -48,17 +57,42 @@ def accumulate_into(change: Transaction, table: Table, amounts: DataFrame) -> li
     """Upsert into a table of sums, minima and maxima. Returns the partitions concerned, if it has any."""
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return table.combined(stored.unionByName(incoming))
+        return table.combined(incoming.unionByName(stored))
 
     if table.partition:
         return merge_partitions(change, table, amounts, merge)
-    change.replace(table, merge(change.read(table), amounts))
+    merge_buckets(change, table, amounts, merge)
     return []
 
 
-def merge_partitions(
-    change: Transaction, table: Table, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> list[str]:
+def merge_buckets(
+    change: Transaction, table: Table, rows: DataFrame, merge: Merge, **metrics: Column
+) -> dict[str, Any]:
+    """Replace a keyed table by ``merge(stored, rows)``, and return the aggregates in ``metrics`` over the result.
+
+    Both sides come partitioned alike by the key. The stored one is shuffled for that only if it was
+    written otherwise or has outgrown its buckets, whose number then at least doubles.
+    """
+    spark, paths = change.spark, sorted(change.folders(table))
+    size = sum(Folder(spark, path).size() for path in paths)
+    needed = max(math.ceil(size / _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    buckets = int(named[1]) if len(paths) == 1 and (named := _BUCKETED_FOLDER.search(paths[0])) else 0
+    if buckets >= needed:
+        stored = read_buckets(spark, table, Folder(spark, paths[0]).qualified_path, buckets)
+    else:
+        buckets = max(needed, 2 * buckets)
+        stored = change.read(table, lineage=True).repartition(buckets, *table.key)
+
+    merged = as_stored(table, merge(stored, as_stored(table, rows).repartition(buckets, *table.key)))
+    folder = change.new_folder(f"{table.name}-in-{buckets}-buckets")
+    measured = write_buckets(merged, table, folder.qualified_path, buckets, row_count=F.count("*"), **metrics)
+    change.clear(table)
+    if measured.pop("row_count"):
+        change.attach(table, folder)
+    return measured
+
+
+def merge_partitions(change: Transaction, table: Table, rows: DataFrame, merge: Merge) -> list[str]:
     """Replace the partitions that the rows fall into by ``merge(stored, rows)``, and return their names.
 
     Other partitions are neither read nor written.

@@ -29,10 +29,19 @@ class Folder:
         """The full address, with scheme and authority."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
 
+    @property
+    def qualified_path(self) -> str:
+        """Like ``uri``, without escapes."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def resolved_path(self) -> str:
         """The absolute path with its scheme. The folder must exist."""
         return self.file_system.resolvePath(self.hadoop_path).toString()
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path, which must exist."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def create(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
