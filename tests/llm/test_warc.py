@@ -93,12 +93,25 @@ def test_a_damaged_record_is_reported_and_the_next_is_read(sound, damaged, probl
 
 
 @pytest.mark.parametrize("tail", [response(b"second")[:-5], b"no gzip at all"], ids=["cut off", "foreign"])
-def test_broken_compression_ends_the_archive_with_a_report(tail):
+def test_broken_compression_at_the_end_is_reported(tail):
     first, broken = read_records(io.BytesIO(response(b"first") + tail))
     assert first.problem is None
     assert broken.offset == len(response(b"first")) and broken.problem.startswith("unreadable")
 
 
+@pytest.mark.parametrize("read_bytes", [1, 7, 16 << 10])
+def test_the_records_after_a_member_that_is_cut_or_changed_anywhere_are_read(monkeypatch, read_bytes):
+    monkeypatch.setattr("tillroll.llm.warc_records._READ_BYTES", read_bytes)
+    first, middle, third, fourth = map(response, (b"first", b"second", b"third", b"fourth"))
+    for place in range(1, len(middle)):
+        for damaged in (middle[:place], middle[:place] + bytes([middle[place] ^ 0xFF]) + middle[place + 1 :]):
+            records = list(read_records(io.BytesIO(first + damaged + third + fourth)))
+            sound = {record.payload: record.offset for record in records if not record.problem}
+            # A change to the time stamp of a gzip header does no harm.
+            assert sound.pop(b"second", None) or records[1].problem
+            assert sound == {b"first": 0, b"third": len(first + damaged), b"fourth": len(first + damaged + third)}
+
+
 def test_records_of_other_writers_may_arrive_a_byte_at_a_time():
     class Trickle(io.BytesIO):
         def read(self, size):

@@ -3,14 +3,17 @@
 import base64
 import hashlib
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import BinaryIO
 
 _GZIP = 16 + zlib.MAX_WBITS
+_GZIP_START = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 16 << 10
 _INFLATE_BYTES = 1 << 20
+_REMEMBERED_READS = 256
 
 
 class DamagedArchive(ValueError):
@@ -47,7 +50,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an archive in turn, with only one of them in memory.
 
     A record with wrong framing or a wrong digest is returned with its ``problem``, and reading goes
-    on at the next member. Broken compression hides where that starts, so it ends the archive.
+    on at the next member. Broken compression hides where that starts, so it is then searched for.
     """
     members = _Members(stream)
     while members.advance():
@@ -59,9 +62,8 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
                 record.problem = str(damage)
                 members.skip_rest()
         except zlib.error as error:
-            record.problem = f"unreadable from here on: {error}"
-            yield record
-            return
+            record.problem = f"unreadable: {error}"
+            members.search_next()
         if record.headers or record.problem:
             yield record
 
@@ -111,12 +113,15 @@ class _Members:
     def __init__(self, stream: BinaryIO):
         self._stream, self._consumed, self._pending = stream, 0, b""
         self._inflater, self._inflated = zlib.decompressobj(_GZIP), bytearray()
+        self._latest_reads: deque[bytes] = deque(maxlen=_REMEMBERED_READS)
         self.offset = 0
 
     def advance(self) -> bool:
         """Start on the next member, if there is one. The last must have been read to its end."""
         self.offset = self._consumed - len(self._pending)
         self._inflater = zlib.decompressobj(_GZIP)
+        self._latest_reads.clear()
+        self._latest_reads.append(self._pending)
         return self._has_input()
 
     def read(self, size: int) -> bytes:
@@ -138,10 +143,21 @@ class _Members:
         while self.read(_INFLATE_BYTES):
             pass
 
+    def search_next(self) -> None:
+        """Give up this member for the next gzip header. The inflater may have run past it, so the search looks back."""
+        self._inflated.clear()
+        unsearched, self._pending = b"".join(self._latest_reads)[1:], b""
+        while (start := unsearched.find(_GZIP_START)) < 0:
+            if not self._has_input():
+                return
+            unsearched, self._pending = unsearched[1 - len(_GZIP_START) :] + self._pending, b""
+        self._pending = unsearched[start:]
+
     def _has_input(self) -> bool:
         if not self._pending:
             self._pending = self._stream.read(_READ_BYTES)
             self._consumed += len(self._pending)
+            self._latest_reads.append(self._pending)
         return bool(self._pending)
 
     def _inflate(self) -> bool:
