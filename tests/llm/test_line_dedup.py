@@ -20,14 +20,14 @@ def levenshtein(first, second):
     return row[-1]
 
 
-def compare_all_lines(texts, max_edits, min_words, min_near_words):
+def compare_all_lines(texts, max_edits, min_near_words):
     earlier = []
     for text in texts:
         kept, exact, near = [], [], []
         for number, line in enumerate(text.split("\n")):
             words = words_of(line)
             comparable = (other for other in earlier if min(len(other), len(words)) >= min_near_words)
-            if len(words) >= min_words and words in earlier:
+            if words and words in earlier:
                 exact.append(number)
             elif any(levenshtein(words, other) <= max_edits for other in comparable):
                 near.append(number)
@@ -55,7 +55,7 @@ def mutated_texts(seed):
 def test_equals_comparing_all_lines(spark, max_edits):
     texts = mutated_texts(max_edits)
     rows = dedupe_lines(documents_frame(spark, numbered(texts)), max_edits).sort("document.doc_id").collect()
-    assert [row[1:] for row in rows] == list(compare_all_lines(texts, max_edits, 3, 6))
+    assert [row[1:] for row in rows] == list(compare_all_lines(texts, max_edits, 6))
     assert sum(len(row.near_lines) for row in rows) > 30
 
 
@@ -76,13 +76,19 @@ def test_odd_rows_and_a_template_with_many_fillings(spark):
     rows = dedupe_lines(documents_frame(spark, given_rows)).collect()
     assert len(rows) == len(given_rows) and all(has_extras(row.document) for row in rows)
     changed = {row.document.doc_id: row[1:] for row in rows if row.text != row.document.text}
-    assert changed == dict.fromkeys(range(1, 2000), ("ok", [], [0])) | {
+    assert changed == dict.fromkeys(range(1, 2000), ("", [1], [0])) | {
         9100: ("stays", [], [0]),
         9101: (f"{shared}\n", [2], []),
         None: ("after every id", [0], []),
     }
 
 
+def test_short_lines_stay_only_once_and_blank_lines_always(spark, folder_of):
+    texts = ["Menu\n\nRead more\nMenu", " Menu\r\n\nRead\tmore\n \nContact"]
+    rows = deduplicated_lines(spark, folder_of(numbered(texts))).sort("doc_id").collect()
+    assert [row[1:] for row in rows] == [("Menu\n\nRead more", [3], []), ("\n \nContact", [0, 2], [])]
+
+
 def test_no_rows(spark, folder_of):
     rows = deduplicated_lines(spark, folder_of([]))
     assert rows.columns == ["doc_id", "text", "exact_lines", "near_lines"] and rows.isEmpty()

@@ -23,23 +23,23 @@ from tillroll.llm.lookup import sharing, with_edits, with_requests
 _LINES = "doc_key struct<id:long,hash:long>, number int, digest binary, segments array<long>"
 
 
-def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 3, min_near_words: int = 6) -> DataFrame:
+def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_near_words: int = 6) -> DataFrame:
     """Each ``document`` with the ``text`` that is left, and the numbers of its removed lines, from 0.
 
     Lines end at a line feed and are compared as sequences of words. ``exact_lines`` equal an earlier
     line. ``near_lines`` are within ``max_edits`` inserted, deleted or replaced words of one, whether
-    or not that stays itself. Earlier means a lower ``doc_id``, then a lower line number. Short lines
-    agree by chance, so those under ``min_words`` always stay, and near matches need
+    or not that stays itself. Earlier means a lower ``doc_id``, then a lower line number. Lines without
+    a word always stay. Exact repeats go however short they are, and near matches need
     ``min_near_words`` on both sides. A line of n words has about n to the power ``max_edits`` variants.
 
     A null text stays null, and a text that loses every line is empty. Lines of any length are
     compared whole. Null ids come last, and equal ids are ordered by a hash of the text. Rows of equal
     id and text are one document, and each gets its result. No rows give no rows.
     """
-    if min_words < 1 or not 0 <= max_edits < min_near_words:
-        raise ValueError("min_words must be at least 1, and max_edits from 0 to below min_near_words.")
+    if not 0 <= max_edits < min_near_words:
+        raise ValueError("max_edits must be from 0 to below min_near_words.")
     texts = docs.select(document_key(), "text")
-    describe = partial(describe_lines, min_words=min_words, min_near_words=min_near_words, max_edits=max_edits)
+    describe = partial(describe_lines, min_near_words=min_near_words, max_edits=max_edits)
     with scratch_tables(docs.sparkSession) as cut:
         lines = cut(texts.mapInArrow(describe, _LINES)).withColumn("place", F.struct("doc_key", "number"))
         summary = F.min("place").alias("first"), F.count("*").alias("copies"), F.first("segments").alias("segments")

@@ -13,15 +13,13 @@ from tillroll.llm.batches import hash_words, offsets_of, owners_of, pack, runs,
 _VARIANTS_PER_BATCH = 1 << 16
 
 
-def describe_lines(
-    batches: Iterator[pa.RecordBatch], min_words: int, min_near_words: int, max_edits: int
-) -> Iterator[pa.RecordBatch]:
-    """For each line of ``min_words``: its ``doc_key`` and ``number``, a ``digest`` of its words, and ``segments``."""
+def describe_lines(batches: Iterator[pa.RecordBatch], min_near_words: int, max_edits: int) -> Iterator[pa.RecordBatch]:
+    """For each line with a word: its ``doc_key`` and ``number``, a ``digest`` of its words, and ``segments``."""
     for batch in slices(batches):
         lines = pc.split_pattern(batch["text"].fill_null(""), "\n")
         line_counts = pc.list_value_length(lines).to_numpy()
         hashes, sizes = hash_words(lines.flatten())
-        judged = np.flatnonzero(sizes >= min_words)
+        judged = np.flatnonzero(sizes)
         starts, sizes = offsets_of(sizes)[judged], sizes[judged]
         spans = zip(starts.tolist(), (starts + sizes).tolist())
         yield pa.record_batch(
