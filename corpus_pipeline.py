@@ -26,8 +26,9 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the lines that repeat an earlier one, with ``n_chars`` counted anew where any went.
 
-    A document that loses all its words goes. One that loses no line stays as it is, even if its text
-    is null or empty. Rows of equal id and text fare alike, and null ids count as the latest.
+    A document that loses all its words goes, as a later copy of a text does. One that loses no line
+    stays as it is, even if its text is null or empty. Rows of equal id and text fare alike, and null
+    ids count as the latest.
     """
     untouched = F.size("exact_lines") + F.size("near_lines") == 0
     shortened = F.col("document").withField("text", F.col("text"))

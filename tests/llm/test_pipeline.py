@@ -35,6 +35,12 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     assert Counter(row.doc_id for row in results[4] if row.piece == 0) == mixed_ids
 
 
+def test_a_copy_with_short_lines_leaves_no_stub(spark):
+    text = f"{prose(1, 80)}\nSummary.\n\n{prose(2, 80)}\nThe end."
+    docs = documents_frame(spark, [document(0, text), document(1, text)])
+    assert tuples(corpus_pipeline.remove_repeated_lines(spark, docs, ""), "doc_id", "text") == {(0, text): 1}
+
+
 def test_texts_that_lose_no_line_stay_even_if_empty_and_tasks_are_lost(spark):
     docs = documents_frame(spark, odd_documents(100))
     kept = corpus_pipeline.remove_repeated_lines(spark, failing_once(docs.drop("has.dot")), "")
