@@ -1,13 +1,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import document, documents_frame, has_extras, numbered, odd_documents, prose, words_of
+from tillroll.llm.batches import SLICE_BYTES
 from tillroll.llm.line_dedup import dedupe_lines
-from tillroll.llm.line_variants import within_edits
+from tillroll.llm.line_variants import hash_line_words, within_edits
 from tillroll.llm.queries import deduplicated_lines
 
 
@@ -20,16 +22,38 @@ def levenshtein(first, second):
     return row[-1]
 
 
+def edited_words(first, second, edits):
+    """For each way to turn one list of words into the other, the words of both that are edited."""
+    if first == second:
+        yield [], []
+    if first and first[:1] == second[:1]:
+        yield from edited_words(first[1:], second[1:], edits)
+    for a, b in [(1, 1), (1, 0), (0, 1)] if edits else []:
+        for left, right in edited_words(first[a:], second[b:], edits - 1):
+            yield first[:a] + left, second[:b] + right
+
+
+def are_near(first, second, max_edits, min_near_words):
+    def slight(words, edited):
+        allowed = (len(words) - len(edited)) * len("".join(words)) // min_near_words
+        return len(words) >= min_near_words or len("".join(edited)) <= allowed
+
+    if levenshtein(first, second) > max_edits:
+        return False
+    if len(first) == len(second) > 1 and sum(map(levenshtein, first, second)) == 1:
+        return True
+    return any(slight(first, a) and slight(second, b) for a, b in edited_words(first, second, max_edits))
+
+
 def compare_all_lines(texts, max_edits, min_near_words):
     earlier = []
     for text in texts:
         kept, exact, near = [], [], []
         for number, line in enumerate(text.split("\n")):
             words = words_of(line)
-            comparable = (other for other in earlier if min(len(other), len(words)) >= min_near_words)
             if words and words in earlier:
                 exact.append(number)
-            elif any(levenshtein(words, other) <= max_edits for other in comparable):
+            elif words and any(are_near(words, other, max_edits, min_near_words) for other in earlier):
                 near.append(number)
             else:
                 kept.append(line)
@@ -59,6 +83,32 @@ def test_equals_comparing_all_lines(spark, max_edits):
     assert sum(len(row.near_lines) for row in rows) > 30
 
 
+@pytest.mark.parametrize("max_edits", [0, 1, 2])
+def test_equals_comparing_all_short_lines_with_words_of_unequal_length(spark, max_edits):
+    rng, vocabulary = random.Random(max_edits), ["a", "é", "ab", "aéb", "𝄞b", "abcde", "abcdefghi", "abcdéfghi"]
+    texts = ["\n".join(" ".join(rng.choices(vocabulary, k=rng.randint(0, 7))) for _ in range(12)) for _ in range(25)]
+    rows = dedupe_lines(documents_frame(spark, numbered(texts)), max_edits).sort("document.doc_id").collect()
+    assert [row[1:] for row in rows] == list(compare_all_lines(texts, max_edits, 6))
+
+
+def test_short_lines_are_near_unless_they_agree_by_chance(spark, folder_of):
+    near_lines = {
+        "\n".join(f"Page {number} of 240" for number in range(1, 241)): list(range(1, 240)),
+        "we do it all so wholeheartedly\nwe do it all so": [1],
+        "see documentation/part1\nsee documentation/part2": [1],
+        "Posted by administration\nPosted by Ann\nPosted by Eve": [2],
+        "Yes\nNo\nGo\nThe end\nThe beginning\nMy beginning": [],
+    }
+    rows = deduplicated_lines(spark, folder_of(numbered(near_lines))).sort("doc_id").collect()
+    assert [row.near_lines for row in rows] == list(near_lines.values())
+
+
+def test_short_texts_are_kept_in_every_slice_of_a_large_batch():
+    texts = ["word " * (SLICE_BYTES // 4), "Read more", "word " * 6] * 2
+    batches = hash_line_words([pa.record_batch({"line": range(len(texts)), "text": texts})], min_near_words=6)
+    assert pa.Table.from_batches(batches)["short_text"].to_pylist() == [None, b"Read more", None] * 2
+
+
 @given(st.lists(st.integers(0, 2), max_size=7), st.lists(st.integers(0, 2), max_size=7), st.integers(0, 3))
 def test_verification_is_levenshtein(first, second, edits):
     assert within_edits(np.array(first), np.array(second), edits) == (levenshtein(first, second) <= edits)

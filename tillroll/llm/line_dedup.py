@@ -8,6 +8,9 @@ Three reductions keep that join small and lose no match. Equal lines take part o
 shares none of its segments with another can have no neighbour, and needs no variants. And of the
 lines that reach a variant by deleting at the same places, only the earliest is a candidate, since
 it is as near to any third line as the rest. A template with a million fillings thus makes no pairs.
+
+Short lines are often a word apart by chance. The guard against that limits the variants of each line
+instead of rejecting pairs afterwards, so the earliest line of a variant still stands for all the rest.
 """
 
 from functools import partial
@@ -29,8 +32,12 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_near_words: int = 6) -
     Lines end at a line feed and are compared as sequences of words. ``exact_lines`` equal an earlier
     line. ``near_lines`` are within ``max_edits`` inserted, deleted or replaced words of one, whether
     or not that stays itself. Earlier means a lower ``doc_id``, then a lower line number. Lines without
-    a word always stay. Exact repeats go however short they are, and near matches need
-    ``min_near_words`` on both sides. A line of n words has about n to the power ``max_edits`` variants.
+    a word always stay. All others are compared, and one of n words has about n to the power
+    ``max_edits`` variants.
+
+    Short lines agree by chance, so if one under ``min_near_words`` keeps k words, the edited ones may
+    hold at most k / ``min_near_words`` of its characters. Lines of several words are also near if just one
+    character of one word is inserted, deleted or replaced. Lines without a word in common are never near.
 
     A null text stays null, and a text that loses every line is empty. Lines of any length are
     compared whole. Null ids come last, and equal ids are ordered by a hash of the text. Rows of equal
@@ -39,14 +46,14 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_near_words: int = 6) -
     if not 0 <= max_edits < min_near_words:
         raise ValueError("max_edits must be from 0 to below min_near_words.")
     texts = docs.select(document_key(), "text")
-    describe = partial(describe_lines, min_near_words=min_near_words, max_edits=max_edits)
+    describe = partial(describe_lines, max_edits=max_edits)
     with scratch_tables(docs.sparkSession) as cut:
         lines = cut(texts.mapInArrow(describe, _LINES)).withColumn("place", F.struct("doc_key", "number"))
         summary = F.min("place").alias("first"), F.count("*").alias("copies"), F.first("segments").alias("segments")
         distinct = cut(lines.groupBy("digest").agg(*summary))
         repeated = distinct.where("copies > 1").select("digest", "first")
         exact = lines.join(repeated, "digest").where("place != first").select("doc_key", "number")
-        near = _near_repeats(texts, _possible_neighbours(distinct, cut), max_edits, cut)
+        near = _near_repeats(texts, _possible_neighbours(distinct, cut), max_edits, min_near_words, cut)
         removed = written(
             exact.withColumn("exact", F.lit(True))
             .unionByName(near.withColumn("exact", F.lit(False)))
@@ -75,16 +82,17 @@ def _possible_neighbours(distinct: DataFrame, cut: Cut) -> DataFrame:
     return cut(places.sort("doc_key", "number").withColumn("line", F.monotonically_increasing_id()))
 
 
-def _near_repeats(texts: DataFrame, places: DataFrame, max_edits: int, cut: Cut) -> DataFrame:
+def _near_repeats(texts: DataFrame, places: DataFrame, max_edits: int, min_near_words: int, cut: Cut) -> DataFrame:
     """The places whose line is within ``max_edits`` of that at an earlier one."""
 
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda place: place.withField("text", all_lines[place["number"]]))
 
     picked = with_requests(texts, places).select(F.inline(bind(F.split("text", "\n"), pick)))
-    lines = cut(picked.mapInArrow(hash_line_words, "line long, words binary"))
+    hashed = partial(hash_line_words, min_near_words=min_near_words)
+    lines = cut(picked.mapInArrow(hashed, "line long, words binary, short_text binary"))
 
-    emit = partial(deletion_variants, max_edits=max_edits)
+    emit = partial(deletion_variants, max_edits=max_edits, min_near_words=min_near_words)
     variants = cut(lines.hint("rebalance").mapInArrow(emit, "line long, variant long, gaps array<long>"))
     variants = cut(sharing(variants, "variant", cut))
     earliest = variants.groupBy("variant", F.col("gaps").alias("earlier_gaps")).agg(F.min("line").alias("earlier"))
@@ -94,6 +102,7 @@ def _near_repeats(texts: DataFrame, places: DataFrame, max_edits: int, cut: Cut)
         .groupBy("line")
         .agg(F.min("earlier").alias("earlier"))
     )
-    pairs = candidates.join(lines, "line").join(lines.toDF("earlier", "earlier_words"), "earlier")
+    words = lines.select("line", "words")
+    pairs = candidates.join(words, "line").join(words.toDF("earlier", "earlier_words"), "earlier")
     near = pairs.mapInArrow(partial(verified_lines, max_edits=max_edits), "line long")
     return places.join(near, "line").select("doc_key", "number")

@@ -1,6 +1,7 @@
 """Hashes of lines, of their segments and of their deletion variants, computed on Arrow batches."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, combinations, islice
 
 import numpy as np
@@ -13,7 +14,7 @@ from tillroll.llm.batches import hash_words, offsets_of, owners_of, pack, runs,
 _VARIANTS_PER_BATCH = 1 << 16
 
 
-def describe_lines(batches: Iterator[pa.RecordBatch], min_near_words: int, max_edits: int) -> Iterator[pa.RecordBatch]:
+def describe_lines(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
     """For each line with a word: its ``doc_key`` and ``number``, a ``digest`` of its words, and ``segments``."""
     for batch in slices(batches):
         lines = pc.split_pattern(batch["text"].fill_null(""), "\n")
@@ -27,18 +28,17 @@ def describe_lines(batches: Iterator[pa.RecordBatch], min_near_words: int, max_e
                 "doc_key": batch["doc_key"].take(owners_of(line_counts)[judged]),
                 "number": runs(np.zeros_like(line_counts), line_counts)[judged].astype(np.int32),
                 "digest": pa.array([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in spans], pa.binary()),
-                "segments": _segment_hashes(hashes, starts, sizes, min_near_words, max_edits),
+                "segments": _segment_hashes(hashes, starts, sizes, max_edits),
             }
         )
 
 
-def _segment_hashes(
-    hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, min_words: int, max_edits: int
-) -> pa.ListArray:
+def _segment_hashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, max_edits: int) -> pa.ListArray:
     """For each line, distinct hashes of which it shares at least one with every line within ``max_edits``.
 
     The shorter of two such lines has ``max_edits + 1`` disjoint segments, and the edits must spare
     one. The other line has the first at its start, the last at its end, or another a little shifted.
+    A line with too few words for that has empty segments, which all such lines share.
     """
     sums, columns = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)]), []
     for shortfall in range(max_edits + 1):
@@ -47,7 +47,7 @@ def _segment_hashes(
         for segment in range(1, max_edits):
             places += [(segment, segment * length + shift) for shift in range(-max_edits, max_edits + 1)]
         for segment, place in places:
-            usable = (sizes - shortfall >= min_words) & (place >= 0) & (place + length <= sizes)
+            usable = (sizes > shortfall) & (place >= 0) & (place + length <= sizes)
             total = sums.take(starts + place + length, mode="clip") - sums.take(starts + place, mode="clip")
             columns.append(np.where(usable, scramble(total + np.uint64(segment)) | np.uint64(1), np.uint64(0)))
     found = np.sort(np.stack(columns, axis=1), axis=1)
@@ -55,24 +55,30 @@ def _segment_hashes(
     return pa.ListArray.from_arrays(offsets_of(fresh.sum(axis=1)).astype(np.int32), found[fresh].view(np.int64))
 
 
-def hash_line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``line`` with the hashes of the words of its ``text``, packed as ``words``."""
+def hash_line_words(batches: Iterator[pa.RecordBatch], min_near_words: int) -> Iterator[pa.RecordBatch]:
+    """Each ``line`` with the packed hashes of its ``words``, and its ``short_text`` if under ``min_near_words``."""
     for batch in slices(batches):
-        yield pa.record_batch({"line": batch["line"], "words": pack(*hash_words(batch["text"]))})
+        hashes, sizes = hash_words(batch["text"])
+        short_text = batch["text"].take(pa.array(np.arange(len(sizes)), mask=sizes >= min_near_words)).cast(pa.binary())
+        yield pa.record_batch({"line": batch["line"], "words": pack(hashes, sizes), "short_text": short_text})
 
 
-def deletion_variants(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
+def deletion_variants(
+    batches: Iterator[pa.RecordBatch], max_edits: int, min_near_words: int
+) -> Iterator[pa.RecordBatch]:
     """For each way to delete up to ``max_edits`` words of a ``line``: a hash of the rest (``variant``), and ``gaps``.
 
     The gaps tell where in the variant words went missing, each as a number of its own even if two
     fall together. Two lines with the same variant are at most as many edits apart as their gaps
     together have distinct numbers: a shared gap is a substitution, any other an insertion.
     """
+    guarded = partial(_guarded_variants, max_edits=max_edits, min_near_words=min_near_words)
     for batch in batches:
         for deleted in range(max_edits + 1):
             parts, size = [], 0
-            for line, words in zip(batch["line"].to_pylist(), batch["words"].to_pylist()):
-                for variants, gaps in _variants(np.frombuffer(words, np.uint64), deleted):
+            for line, packed, text in zip(*(batch[name].to_pylist() for name in ("line", "words", "short_text"))):
+                words = np.frombuffer(packed, np.uint64)
+                for variants, gaps in guarded(words, text, deleted) if text else _variants(words, deleted):
                     parts.append((np.full(len(variants), line), variants, gaps))
                     if (size := size + len(variants)) >= _VARIANTS_PER_BATCH:
                         yield _variant_batch(parts, max_edits)
@@ -81,6 +87,25 @@ def deletion_variants(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iter
                 yield _variant_batch(parts, max_edits)
 
 
+def _guarded_variants(
+    words: np.ndarray, text: bytes, deleted: int, max_edits: int, min_near_words: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The variants of a short line that keep enough of its characters, and those that lack one character of a word."""
+    spelt = [word.decode(errors="surrogateescape") for word in text.split()]
+    lengths = np.fromiter(map(len, spelt), np.int64)
+    for variants, gaps in _variants(words, deleted):
+        lost = lengths[gaps + np.arange(deleted)].sum(axis=1)
+        slight = lost * min_near_words <= (len(words) - deleted) * lengths.sum()
+        yield variants[slight], gaps[slight]
+    if deleted in (0, max_edits) and len(spelt) > 1:
+        codes = np.fromiter(map(ord, " ".join(spelt)), np.int64)
+        # Negative codes keep the hashes of characters apart from the factors of places.
+        for variants, gaps in _variants(scramble(~codes), min(deleted, 1)):
+            in_word = (codes[gaps] != ord(" ")).all(axis=1)
+            # The gap of a character uses up all edits, so that no second one can differ.
+            yield variants[in_word], gaps[in_word].repeat(max_edits, axis=1)
+
+
 def _variants(words: np.ndarray, deleted: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A variant's hash is the sum of its words, each times a factor for its place, and comes from prefix sums."""
     size = len(words)
