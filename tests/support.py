@@ -7,6 +7,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 
 from tillroll.statements import statement
-from tillroll.tables import AUDIT, CATALOGUE, HISTORY, INVOICE_LINES, TOTALS, ddl
+from tillroll.tables import AUDIT, CATALOGUE, DELIVERIES, HISTORY, INVOICE_LINES, TOTALS, ddl
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -131,6 +132,21 @@ def shuffled_bytes(spark):
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def lines_per_task(spark, folder, query, module, step):
+    """Run a query on six one-line files that weigh 4 MB each, and count the lines that each task brings to a step."""
+    for table in (TOTALS, CATALOGUE):
+        write_table(folder / f"{table.name}.parquet", table, [])
+    write_table(folder / f"{DELIVERIES.name}.parquet", DELIVERIES, [(1, 1, "a.csv", "2024-01-06 00:00")])
+    for number in range(6):
+        path = folder / f"{INVOICE_LINES.name}.parquet" / f"{number}.parquet"
+        write_table(path, INVOICE_LINES, [line(invoice_no=f"60000{number}")])
+    weights = {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, weights), mock.patch.object(module, step, wraps=getattr(module, step)) as watched:
+        query(spark, str(folder)).collect()
+        lines = watched.call_args_list[0].args[0]
+        return list(tuples(lines.selectExpr("spark_partition_id()")).values())
+
+
 def run_sql(data_dir, sql):
     """DuckDB's answer over the Parquet tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
