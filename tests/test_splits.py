@@ -14,6 +14,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
         ("stream_catalogue", streaming, "as_arrivals"),
         ("stream_dedupe_lines", streaming, "as_arrivals"),
         ("stream_price_alerts", streaming, "as_arrivals"),
+        ("stream_reject_monitor", streaming, "as_arrivals"),
     ],
 )
 def test_no_task_reads_more_than_a_small_split_of_lines(spark, tmp_path, name, module, step):
