@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support import lines_per_task, session_settings
+from tillroll.quality import queries as quality
 from tillroll.queries import QUERIES
 from tillroll.sources.splits import in_small_splits
 from tillroll.streaming import queries as streaming
@@ -15,6 +16,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
         ("stream_dedupe_lines", streaming, "as_arrivals"),
         ("stream_price_alerts", streaming, "as_arrivals"),
         ("stream_reject_monitor", streaming, "as_arrivals"),
+        ("clean_rows", quality, "check_lines"),
     ],
 )
 def test_no_task_reads_more_than_a_small_split_of_lines(spark, tmp_path, name, module, step):
