@@ -1,10 +1,15 @@
+import gzip
+from pathlib import Path
+
 import pytest
 
-from tests.support import lines_per_task, session_settings
+from tests.support import line, lines_frame, lines_per_task, session_settings, tuples
 from tillroll.quality import queries as quality
 from tillroll.queries import QUERIES
+from tillroll.sources import csv_files, replay
 from tillroll.sources.splits import in_small_splits
 from tillroll.streaming import queries as streaming
+from tillroll.tables import FIELDS
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -36,3 +41,14 @@ def test_small_splits_leave_the_session_as_it_was(spark, chosen, used):
     assert rows.sparkSession is spark
     assert rows.count() == 3
     assert not spark.sql("SHOW VIEWS IN global_temp LIKE 'tillroll_*'").collect()
+
+
+def test_an_extract_is_replayed_in_bounded_gzip_files_and_read_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(replay, "_LARGE_FILE_ROWS", 10)
+    lines = lines_frame(spark, *(line(description=f'TRAY,\n"{number}"') for number in range(60))).coalesce(1)
+    weights = {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, weights), replay.as_extract(lines) as path:
+        assert [gzip.decompress(file.read_bytes()).count(b"TRAY") for file in Path(path).glob("*.csv.gz")] == [10] * 6
+        extract = csv_files.read_extract(spark, path, multiline=True)
+        assert list(tuples(extract.selectExpr("spark_partition_id()")).values()) == [20] * 3
+        assert tuples(extract, *FIELDS) == tuples(lines, *FIELDS)

@@ -13,10 +13,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.parsing import parse_text
 from tillroll.sources.files import Folder
+from tillroll.sources.splits import in_small_splits
 from tillroll.tables import FIELDS, RAW_LINE, ddl
 
 # What the header of an extract calls the fields.
 FIELD_TITLES = tuple("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country".split(","))
+# Writer options for ``.csv.gz`` files. Readers tell them by their name.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 # Inner quotes are doubled, backslashes are ordinary and nothing is trimmed.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -109,7 +112,12 @@ class Header:
 
 def read_extract(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Invoice lines as text, by ``Header.read``. Types are left to the cleaning rules, so none are inferred."""
-    return Header.found_at(spark, path, FIELDS).read(spark.read, path, FIELDS, multiline)
+    header = Header.found_at(spark, path, FIELDS)
+
+    def read(session: SparkSession) -> DataFrame:
+        return header.read(session.read, path, FIELDS, multiline)
+
+    return in_small_splits(spark, read) if multiline else read(spark)
 
 
 def read_uploads(spark: SparkSession, *paths: str) -> DataFrame:

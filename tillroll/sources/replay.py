@@ -16,30 +16,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.runtime import temporary_folder
-from tillroll.sources.csv_files import write_csv
+from tillroll.sources.csv_files import GZIP, write_csv
 from tillroll.sources.files import Folder
 from tillroll.sources.parquet import write_parquet
 from tillroll.tables import FIELDS
 
-_SMALL_FILE_ROWS = 40_000
+_SMALL_FILE_ROWS, _LARGE_FILE_ROWS = 40_000, 400_000
 # Spark lists many folders in parallel, but the files of one folder in turn.
 _UPLOADS_PER_FOLDER = 2000
 
 
 def _rows_per_file(rows: DataFrame, parts: int = 4) -> int:
-    """A file size that cuts each of ``parts`` equal parts into a file per core, unless files would be small.
+    """A file size that cuts each of ``parts`` equal parts into a file per core, unless files would be small or large.
 
     One task reads a whole file, so the number of files limits how many cores can work.
     """
     part = math.ceil(rows.count() / parts)
-    return min(part, max(part // rows.sparkSession.sparkContext.defaultParallelism, _SMALL_FILE_ROWS))
+    per_core = part // rows.sparkSession.sparkContext.defaultParallelism
+    return min(part, max(per_core, _SMALL_FILE_ROWS), _LARGE_FILE_ROWS)
 
 
 @contextmanager
 def as_extract(lines: DataFrame) -> Iterator[str]:
-    """All lines as one CSV extract, to be read with ``multiline``."""
+    """All lines as one CSV extract in gzip files, to be read with ``multiline``."""
     with temporary_folder(lines.sparkSession, "extract") as folder:
-        write_csv(lines.select(*FIELDS), (folder / "lines").path, maxRecordsPerFile=_rows_per_file(lines))
+        write_csv(lines.select(*FIELDS), (folder / "lines").path, maxRecordsPerFile=_rows_per_file(lines), **GZIP)
         yield (folder / "lines").path
 
 
@@ -47,7 +48,7 @@ def as_extract(lines: DataFrame) -> Iterator[str]:
 def as_extracts(lines: DataFrame) -> Iterator[dict[int, str]]:
     """Like ``as_extract``, with one extract per batch, by ascending ``batch_id``."""
     with temporary_folder(lines.sparkSession, "extracts") as folder:
-        write_csv(lines, (folder / "lines").path, "batch_id", maxRecordsPerFile=_rows_per_file(lines))
+        write_csv(lines, (folder / "lines").path, "batch_id", maxRecordsPerFile=_rows_per_file(lines), **GZIP)
         yield {batch_id: part.path for batch_id, part in (folder / "lines").numbered_partitions("batch_id").items()}
 
 
@@ -83,7 +84,7 @@ def as_arrivals(rows: DataFrame, count: int, csv: bool = False) -> Iterator["Arr
         waiting, inbox = folder / "waiting", folder / "inbox"
         dealt = rows.withColumn("arrival", F.monotonically_increasing_id() % count)
         if csv:
-            write_csv(dealt, waiting.path, "arrival", maxRecordsPerFile=_rows_per_file(rows, count))
+            write_csv(dealt, waiting.path, "arrival", maxRecordsPerFile=_rows_per_file(rows, count), **GZIP)
         else:
             write_parquet(dealt, waiting.path, "arrival")
         inbox.create()
