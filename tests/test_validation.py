@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from tests.support import bag, line, lines_frame, physical_plan, tuples
@@ -42,6 +44,16 @@ def test_only_accepted_repeats_are_dropped(spark):
     }
 
 
+def test_packed_entries_hold_their_ids_as_one_number_and_come_back_unchanged(spark):
+    long_ids, short_ids = ["-99999", "-10000", "100000", "999999", "C1"], ["-9999", "+010000", "99999", "1", None]
+    ids = product([*long_ids, "2147483647"], short_ids, short_ids)
+    lines = lines_frame(spark, *(line(**dict(zip(validation.ID_WIDTHS, values))) for values in ids))
+    entries = validation.line_entries(check_lines(lines))
+    packed = validation.packed(entries)
+    assert tuples(packed.where("accepted"), *validation.ID_WIDTHS) == {(None, None, None): 36}
+    assert tuples(validation.unpacked(packed), *entries.columns) == tuples(entries)
+
+
 def test_a_filter_on_the_verdict_does_not_parse_twice(spark, archive):
     plan = physical_plan(valid_lines(check_lines(read_table(spark, archive, INVOICE_LINES))))
     assert plan.count("as timestamp_ntz") == 1

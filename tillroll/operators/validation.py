@@ -12,6 +12,8 @@ from tillroll.tables import FIELDS, MALFORMED_RECORDS, TYPED_FIELDS
 
 # The number of characters in a valid id.
 ID_WIDTHS = {"invoice_no": 6, "stock_code": 5, "customer_id": 5}
+# Valid ids are plain integers. These many bits hold one with its sign, so all three fit into a bigint.
+_ID_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -114,6 +116,32 @@ def line_entries(checked: DataFrame) -> DataFrame:
     )
 
 
+def packed(entries: DataFrame) -> DataFrame:
+    """``line_entries`` laid out to take less room in a shuffle. ``unpacked`` restores them.
+
+    An accepted line's ids become one number. The columns that are alike in most lines come first and
+    the description last, since shuffle compression finds runs of equal bytes.
+    """
+    accepted, ids = F.col("accepted"), F.lit(0).cast("bigint")
+    for name in ID_WIDTHS:
+        ids = F.shiftleft(ids, _ID_BITS) + (F.col(name).try_cast("int") + (1 << _ID_BITS - 1))
+    varying = ("invoice_date", "ids", "quantity", "unit_price", "country", "description")
+    return (
+        entries.withColumn("ids", F.when(accepted, ids))
+        .withColumns({name: F.when(~accepted, F.col(name)) for name in ID_WIDTHS})
+        .select(*(name for name in entries.columns if name not in varying), *varying)
+    )
+
+
+def unpacked(entries: DataFrame) -> DataFrame:
+    """``packed`` entries with their ids as text again."""
+    ids = {}
+    for place, name in enumerate(reversed(ID_WIDTHS)):
+        number = F.shiftright("ids", place * _ID_BITS) % (1 << _ID_BITS) - (1 << _ID_BITS - 1)
+        ids[name] = F.coalesce(number.cast("string"), name)
+    return entries.withColumns(ids).drop("ids")
+
+
 def without_accepted_repeats(entries: DataFrame) -> DataFrame:
     """Keep all rejected entries, and one of equal accepted ones. Shuffles once.
 
@@ -121,10 +149,10 @@ def without_accepted_repeats(entries: DataFrame) -> DataFrame:
     flood of them does not end up in one task.
     """
     accepted = F.col("accepted")
+    keys = packed(entries.withColumn("origin", F.when(~accepted, F.spark_partition_id())))
+    counted = keys.groupBy(*keys.columns).agg(F.when(accepted, 1).otherwise(F.count("*")).cast("int").alias("copies"))
     return (
-        entries.withColumn("origin", F.when(~accepted, F.spark_partition_id()))
-        .groupBy(*entries.columns, "origin")
-        .agg(F.when(accepted, 1).otherwise(F.count("*")).cast("int").alias("copies"))
+        unpacked(counted)
         .withColumn("accepted", F.explode(F.array_repeat(accepted, F.col("copies"))))
         .select(*entries.columns)
     )
