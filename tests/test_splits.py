@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import line, lines_frame, lines_per_task, session_settings, tuples
+from tillroll.operators import validation
 from tillroll.quality import queries as quality
 from tillroll.queries import QUERIES
 from tillroll.sources import csv_files, replay
@@ -22,6 +23,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
         ("stream_price_alerts", streaming, "as_arrivals"),
         ("stream_reject_monitor", streaming, "as_arrivals"),
         ("clean_rows", quality, "check_lines"),
+        ("batch_rollback", validation, "check_lines"),
     ],
 )
 def test_no_task_reads_more_than_a_small_split_of_lines(spark, tmp_path, name, module, step):
