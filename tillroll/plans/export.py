@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.merge import adding, blend_items, upsert
 from tillroll.plans.staging import mergeable_items, mergeable_totals
-from tillroll.sources.csv_files import publish_edition, read_latest_edition
+from tillroll.sources.archive import read_in_small_splits
+from tillroll.sources.csv_files import GZIP, publish_edition, read_latest_edition
 from tillroll.sources.store import Store
 from tillroll.tables import CATALOGUE, EXPORT, TOTALS
 
@@ -21,10 +22,19 @@ def export_rows(totals: DataFrame, catalogue: DataFrame) -> DataFrame:
     return totals.join(catalogue, "stock_code").select(*EXPORT.columns)
 
 
-def publish_export(store: Store, path: str) -> DataFrame:
-    """Replace the CSV export at ``path`` from one version of the store, and return it as written."""
+def publish_export(store: Store, path: str, compressed: bool = False) -> DataFrame:
+    """Replace the CSV export at ``path`` from one version of the store, and return it as written.
+
+    Earlier editions stay on disk, so a job that exports often should have them ``compressed`` as ``.csv.gz``.
+    """
     snapshot = store.snapshot()
-    publish_edition(export_rows(snapshot.read(TOTALS), snapshot.read(CATALOGUE)), path)
+    catalogue = snapshot.read(CATALOGUE)
+    if compressed:
+        rows = export_rows(read_in_small_splits(snapshot, TOTALS), catalogue)
+        # With an item's rows together, its description and price take next to no room.
+        publish_edition(rows.sortWithinPartitions("stock_code"), path, **GZIP)
+    else:
+        publish_edition(export_rows(snapshot.read(TOTALS), catalogue), path)
     return read_latest_edition(store.spark, path, EXPORT.columns)
 
 

@@ -228,14 +228,14 @@ def _plain_name(name: str) -> str:
     return _SHORT_NAMES.get(plain, plain)
 
 
-def publish_edition(rows: DataFrame, path: str) -> str:
+def publish_edition(rows: DataFrame, path: str, **options: object) -> str:
     """Replace the export at ``path`` by writing its next edition, and return that edition's folder.
 
     Readers take the latest complete edition, so they never meet a missing or half-written export.
     """
     folder = Folder(rows.sparkSession, path)
     edition = folder / f"edition-{max(_editions(folder), default=0) + 1:06d}"
-    write_csv(rows, edition.path)
+    write_csv(rows, edition.path, **options)
     edition.publish_text("_COMPLETE", "")
     return edition.path
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import mean_price
 from tillroll.operators.aggregates import quantity_totals
-from tillroll.operators.validation import check_lines, line_entries, valid_lines
+from tillroll.operators.validation import check_lines, line_entries, packed, unpacked, valid_lines
 from tillroll.plans import ledger
 from tillroll.plans.line_tables import write_lines
 from tillroll.plans.running_tables import accumulate_into, upsert_totals
@@ -50,10 +50,14 @@ ALERT_COLUMNS = {
 }
 
 
-def _first_occurrences(lines: DataFrame, *within: Column | str) -> DataFrame:
-    """Drop each line whose typed fields the stream has seen ``within`` these columns. The state holds only digests."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*within, *FIELDS)), 224))
-    return lines.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+def _with_digest(lines: DataFrame, *within: Column | str) -> DataFrame:
+    """Add a ``digest`` that lines share if their typed fields are equal ``within`` these columns."""
+    return lines.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*within, *FIELDS)), 224)))
+
+
+def _first_occurrences(lines: DataFrame) -> DataFrame:
+    """Drop each line whose ``digest`` the stream has seen. The state holds only digests."""
+    return lines.dropDuplicates(["digest"]).drop("digest")
 
 
 def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -65,7 +69,8 @@ def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) ->
     start = store.snapshot()
     entries = line_entries(check_lines(lines.where(~F.col("batch_id").isin(ledger.applied_batches(start)))))
     # The lines of a batch that was taken out again are new once more.
-    accepted = _first_occurrences(entries.where("accepted"), "batch_id", ledger.emptied_in(start).alias("emptied_in"))
+    digested = _with_digest(entries.where("accepted"), "batch_id", ledger.emptied_in(start).alias("emptied_in"))
+    accepted = unpacked(_first_occurrences(packed(digested)))
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
         written = write_lines(change, arrived)
@@ -81,7 +86,7 @@ def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) ->
 
 def keep_distinct_lines(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each valid line to ``DISTINCT_LINES`` the first time it comes, whatever its batch or age."""
-    new = _first_occurrences(valid_lines(check_lines(lines)))
+    new = _first_occurrences(_with_digest(valid_lines(check_lines(lines))))
     return maintain(store, DISTINCT_LINES.name, new, lambda change, rows: change.append(DISTINCT_LINES, rows), interval)
 
 

@@ -68,14 +68,14 @@ def stream_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export after following the lines as CSV files, then closing each batch and exporting again."""
+    """The export after following the lines as CSV files, then closing each batch and exporting again with gzip."""
     store = new_store(spark, data_dir, TOTALS, CATALOGUE)
     _replay(spark, data_dir, partial(lines.keep_totals, store), INVOICE_LINES, csv=True, restart=True)
     path, exported = (store.root / "export").path, None
     for batch_id in ledger.open_batches(store.snapshot()):
         close_batch(store, batch_id)
-        exported = publish_export(store, path)
-    return publish_export(store, path) if exported is None else exported
+        exported = publish_export(store, path, compressed=True)
+    return publish_export(store, path, compressed=True) if exported is None else exported
 
 
 def stream_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
