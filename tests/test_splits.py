@@ -25,6 +25,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
         ("clean_rows", quality, "check_lines"),
         ("batch_rollback", validation, "check_lines"),
         ("load_redelivered_batches", validation, "check_lines"),
+        ("totals_update", validation, "check_lines"),
     ],
 )
 def test_no_task_reads_more_than_a_small_split_of_lines(spark, tmp_path, name, module, step):

@@ -22,7 +22,8 @@ from tillroll.tables import CATALOGUE, CATALOGUE_LOG, TOTALS, Table
 # Takes the stored and the incoming rows, and gives the rows to store.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_BUCKET_BYTES = 16 << 20
+# A task merges one bucket in memory, where its keys take up to ninety times their size on disk.
+_BUCKET_BYTES = 4 << 20
 _BUCKETED_FOLDER = re.compile(r"-in-(\d+)-buckets-[0-9a-f]{32}$")
 
 
@@ -31,17 +32,17 @@ def control_totals() -> dict[str, Column]:
     return {"keys_after": F.count("*"), "quantity_after": F.zeroifnull(F.sum("quantity_sum"))}
 
 
-def upsert_totals(change: Transaction, amounts: DataFrame) -> dict[str, int]:
+def upsert_totals(change: Transaction, amounts: DataFrame, staging: Table | None = None) -> dict[str, int]:
     """Upsert one ``quantity_sum`` and number of ``entries`` per key, and return the new ``control_totals``.
 
-    Keys left without entries go.
+    Keys left without entries go. ``staging`` is the table that holds the amounts, if any does.
     """
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         counted = stored.selectExpr(*TOTALS.columns, "coalesce(entries, 1) as entries")
         return upsert_sums(counted, incoming, TOTALS.key).where("entries > 0")
 
-    return merge_buckets(change, TOTALS, amounts, merge, **control_totals())
+    return merge_buckets(change, TOTALS, amounts, merge, staging, **control_totals())
 
 
 def add_to_catalogue(change: Transaction, items: DataFrame, source: object = DEFAULT_PARTITION) -> None:
@@ -66,21 +67,23 @@ def accumulate_into(change: Transaction, table: Table, amounts: DataFrame) -> li
 
 
 def merge_buckets(
-    change: Transaction, table: Table, rows: DataFrame, merge: Merge, **metrics: Column
+    change: Transaction, table: Table, rows: DataFrame, merge: Merge, staging: Table | None = None, **metrics: Column
 ) -> dict[str, Any]:
     """Replace a keyed table by ``merge(stored, rows)``, and return the aggregates in ``metrics`` over the result.
 
     Both sides come partitioned alike by the key. The stored one is shuffled for that only if it was
-    written otherwise or has outgrown its buckets, whose number then at least doubles.
+    written otherwise or has outgrown its buckets, whose number then at least doubles. New buckets
+    start at most half full. If the rows lie in a ``staging`` table, the buckets are enough for that too.
     """
     spark, paths = change.spark, sorted(change.folders(table))
-    size = sum(Folder(spark, path).size() for path in paths)
+    sides = (paths, change.folders(staging) if staging else ())
+    size = max(sum(Folder(spark, path).size() for path in side) for side in sides)
     needed = max(math.ceil(size / _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
     buckets = int(named[1]) if len(paths) == 1 and (named := _BUCKETED_FOLDER.search(paths[0])) else 0
     if buckets >= needed:
         stored = read_buckets(spark, table, Folder(spark, paths[0]).qualified_path, buckets)
     else:
-        buckets = max(needed, 2 * buckets)
+        buckets = max(needed, 2 * buckets, math.ceil(2 * size / _BUCKET_BYTES))
         stored = change.read(table, lineage=True).repartition(buckets, *table.key)
 
     merged = as_stored(table, merge(stored, as_stored(table, rows).repartition(buckets, *table.key)))

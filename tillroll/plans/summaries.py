@@ -86,7 +86,7 @@ RUNNING_TOTALS = Summary(
     TOTALS,
     STAGED_TOTALS,
     summarise=lambda clean: quantity_totals(clean, "batch_id").withColumnRenamed("line_count", "entries"),
-    merge=lambda change, staged, batch_id: upsert_totals(change, staged),
+    merge=lambda change, staged, batch_id: upsert_totals(change, staged, STAGED_TOTALS),
 )
 RUNNING_CATALOGUE = Summary(
     CATALOGUE,
