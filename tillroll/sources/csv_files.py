@@ -5,6 +5,8 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.parsing import parse_text
+from tillroll.runtime import materialize
 from tillroll.sources.files import Folder
 from tillroll.sources.splits import in_small_splits
 from tillroll.tables import FIELDS, RAW_LINE, ddl
@@ -30,6 +33,8 @@ _WHOLE_LINES = {"sep": "\uffff<separator>\uffff", "quote": "\r", "escape": "\r"}
 _FIELD = r'(?>"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _SHORT_NAMES = {"batch": "batchid"}
 _EDITION = re.compile(r"edition-(\d+)")
+# Spark lists up to this many folders without a job that sends the details of every file to the Spark driver.
+_FOLDERS_PER_SCAN = 32
 
 _Reader = DataFrameReader | DataStreamReader
 
@@ -169,6 +174,24 @@ def read_uploads_by_header(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every ``line`` of the files in these folders, with its file and its place there.
+
+    A scan keeps the list of all its files in the Spark driver. So many folders are scanned a group at a
+    time, and each group's lines are gathered in a few Parquet files under the session's shared folder.
+    """
+    if len(paths) > _FOLDERS_PER_SCAN:
+        groups = (_numbered_lines(spark, group) for group in batched(paths, _FOLDERS_PER_SCAN))
+        tasks = 2 * spark.sparkContext.defaultParallelism
+        return reduce(DataFrame.union, (materialize(lines.coalesce(tasks)) for lines in groups))
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        *(f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start")),
+        F.monotonically_increasing_id().alias("position"),
+        # Only LF ends a line, so a CR before it arrives as part of the line.
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+
+
 def _headed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each file's first ``line``, which ``is_header``, and all others that are not empty, with the ``header``."""
     in_file = Window.partitionBy("file_path").orderBy("file_block_start", "position")
@@ -188,13 +211,7 @@ def _headed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.concat_ws(",", F.filter(titles, lambda title: mentions(title) > 1)).alias("repeated"),
     )
     return (
-        spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-        .select(
-            *(f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start")),
-            F.monotonically_increasing_id().alias("position"),
-            # Only LF ends a line, so a CR before it arrives as part of the line.
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
+        _numbered_lines(spark, paths)
         .withColumn("is_header", F.row_number().over(in_file) == 1)
         .withColumn("names", F.when(F.col("is_header"), F.coalesce(_split(folded(F.col("line"))), F.array())))
         .withColumn("header", F.first(F.when(F.col("is_header"), header)).over(in_file))

@@ -22,7 +22,7 @@ from tillroll.sources.parquet import write_parquet
 from tillroll.tables import FIELDS
 
 _SMALL_FILE_ROWS, _LARGE_FILE_ROWS = 40_000, 400_000
-# Spark lists many folders in parallel, but the files of one folder in turn.
+# Uploads are scanned a few folders at a time, so this bounds the files that one scan lists.
 _UPLOADS_PER_FOLDER = 2000
 
 
