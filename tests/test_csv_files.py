@@ -2,8 +2,10 @@
 
 import csv
 from itertools import product
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.awkward_rows import HEADER, RECORD, TEXTS
 from tests.support import bag, frame, session_settings, tuples
@@ -131,3 +133,16 @@ def test_uploads_mark_records_of_the_wrong_shape(spark, tmp_path, line_end):
         ("till.csv", "Description", "InvoiceDate", "Country", False, None),
         *(("till.csv", None, None, None, True, record) for record in ("too,few", RECORD + ",", "#x")),
     )
+
+
+def test_many_folders_are_scanned_in_groups_and_each_file_keeps_its_header(spark, tmp_path):
+    folders = [tmp_path / str(number) for number in range(70)]
+    for number, folder in enumerate(folders):
+        folder.mkdir()
+        records = [",".join(text.split(",")[:: (-1) ** number]) for text in (HEADER, RECORD, "cut,off")]
+        (folder / f"{number}.csv").write_text("\n".join(records))
+    with mock.patch.object(DataFrameReader, "text", autospec=True, side_effect=DataFrameReader.text) as scans:
+        rows = csv_files.read_uploads(spark, *map(str, folders))
+    assert [len(scan.args[1]) for scan in scans.call_args_list] == [32, 32, 6]
+    expected = product(range(70), [("600001", False), (None, True)])
+    assert tuples(rows, "file_name", "invoice_no", "malformed") == bag(*((f"{n}.csv", *row) for n, row in expected))
