@@ -67,10 +67,11 @@ def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) ->
     Lines of a batch that was closed or loaded whole are skipped, like any second delivery of it.
     """
     start = store.snapshot()
-    entries = line_entries(check_lines(lines.where(~F.col("batch_id").isin(ledger.applied_batches(start)))))
+    checked = check_lines(lines.where(~F.col("batch_id").isin(ledger.applied_batches(start))))
+    valid, rejected = valid_lines(checked, "batch_id", "accepted"), line_entries(checked.where("not accepted"))
     # The lines of a batch that was taken out again are new once more.
-    digested = _with_digest(entries.where("accepted"), "batch_id", ledger.emptied_in(start).alias("emptied_in"))
-    accepted = unpacked(_first_occurrences(packed(digested)))
+    digested = _with_digest(valid, "batch_id", ledger.emptied_in(start).alias("emptied_in"))
+    entries = unpacked(_first_occurrences(packed(digested))).unionByName(rejected, allowMissingColumns=True)
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
         written = write_lines(change, arrived)
@@ -81,7 +82,7 @@ def keep_totals(store: Store, lines: DataFrame, interval: str | None = None) ->
                 raise ConflictError(f"Another job changed batch {batch_id} while the stream ran. Start it again.")
             ledger.record(change, batch_id, ledger.OPEN, tables=[TOTALS.name, HISTORY.name, AUDIT.name])
 
-    return maintain(store, "totals", accepted.unionByName(entries.where("not accepted")), apply, interval)
+    return maintain(store, "totals", entries, apply, interval)
 
 
 def keep_distinct_lines(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
