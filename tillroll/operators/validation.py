@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import parsing
+from tillroll.sources.splits import in_small_shuffles
 from tillroll.tables import FIELDS, MALFORMED_RECORDS, TYPED_FIELDS
 
 # The number of characters in a valid id.
@@ -149,7 +150,7 @@ def without_accepted_repeats(entries: DataFrame) -> DataFrame:
     flood of them does not end up in one task.
     """
     accepted = F.col("accepted")
-    keys = packed(entries.withColumn("origin", F.when(~accepted, F.spark_partition_id())))
+    keys = packed(in_small_shuffles(entries).withColumn("origin", F.when(~accepted, F.spark_partition_id())))
     counted = keys.groupBy(*keys.columns).agg(F.when(accepted, 1).otherwise(F.count("*")).cast("int").alias("copies"))
     return (
         unpacked(counted)
