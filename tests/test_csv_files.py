@@ -146,3 +146,12 @@ def test_many_folders_are_scanned_in_groups_and_each_file_keeps_its_header(spark
     assert [len(scan.args[1]) for scan in scans.call_args_list] == [32, 32, 6]
     expected = product(range(70), [("600001", False), (None, True)])
     assert tuples(rows, "file_name", "invoice_no", "malformed") == bag(*((f"{n}.csv", *row) for n, row in expected))
+
+
+def test_one_task_reads_hundreds_of_tiny_uploads(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"{number}.csv").write_text(f"{HEADER}\n{RECORD}\n")
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "1"}):
+        lines = csv_files._numbered_lines(spark, [str(tmp_path)])
+        assert tuples(lines.selectExpr("spark_partition_id()")) == {(0,): 400}
+        assert tuples(csv_files.read_uploads(spark, str(tmp_path)), *FIELDS) == {tuple(RECORD.split(",")): 200}

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillroll.functions.parsing import parse_text
 from tillroll.runtime import materialize
 from tillroll.sources.files import Folder
-from tillroll.sources.splits import in_small_splits
+from tillroll.sources.splits import in_full_splits, in_small_splits
 from tillroll.tables import FIELDS, RAW_LINE, ddl
 
 # What the header of an extract calls the fields.
@@ -184,12 +184,16 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         groups = (_numbered_lines(spark, group) for group in batched(paths, _FOLDERS_PER_SCAN))
         tasks = 2 * spark.sparkContext.defaultParallelism
         return reduce(DataFrame.union, (materialize(lines.coalesce(tasks)) for lines in groups))
-    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
-        *(f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start")),
-        F.monotonically_increasing_id().alias("position"),
-        # Only LF ends a line, so a CR before it arrives as part of the line.
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+            *(f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start")),
+            F.monotonically_increasing_id().alias("position"),
+            # Only LF ends a line, so a CR before it arrives as part of the line.
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+
+    return in_full_splits(spark, read)
 
 
 def _headed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
