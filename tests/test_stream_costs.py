@@ -1,8 +1,14 @@
 """What a streaming job spends on each line and in each task."""
 
+from unittest import mock
+
+import pytest
+
 from tests.support import line, session_settings, tuples, write_table
+from tillroll.queries import QUERIES
+from tillroll.sources import replay
 from tillroll.streaming import lines, runner
-from tillroll.tables import HISTORY, INVOICE_LINES
+from tillroll.tables import CATALOGUE, HISTORY, INVOICE_LINES
 
 FILES_OF_4_MB = {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "1"}
 
@@ -29,3 +35,20 @@ def test_followed_multiline_files_are_read_a_few_at_a_time(spark, store, tmp_pat
         stream = runner.watch_csv_lines(spark, str(tmp_path / "inbox"), multiline=True)
         runner.maintain(store, "counts", stream, count).awaitTermination()
     assert per_task == [2, 2, 2]
+
+
+@pytest.mark.parametrize("name", ["stream_dedupe_lines"])
+def test_lines_are_dealt_into_arrivals_without_a_sort(spark, tmp_path, name):
+    write_table(tmp_path / f"{CATALOGUE.name}.parquet", CATALOGUE, [])
+    write_table(tmp_path / f"{INVOICE_LINES.name}.parquet", INVOICE_LINES, [line(quantity=str(n)) for n in range(7)])
+    with mock.patch.object(replay, "write_parquet", wraps=replay.write_parquet) as write:
+        assert QUERIES[name](spark, str(tmp_path)).count() == 7
+    dealt = write.call_args.args[0]
+    sql, layout = dealt.sparkSession.sql, f"USING parquet PARTITIONED BY (arrival) LOCATION '{tmp_path}/arrivals'"
+    sql(f"CREATE TABLE arrivals ({dealt.schema.toDDL().replace(' NOT NULL', '')}) {layout}")
+    try:
+        plan = sql("EXPLAIN INSERT INTO arrivals SELECT * FROM {dealt}", dealt=dealt).first().plan
+    finally:
+        sql("DROP TABLE arrivals")
+    assert "WriteFiles" in plan
+    assert "Sort " not in plan

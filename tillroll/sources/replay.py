@@ -19,6 +19,7 @@ from tillroll.runtime import temporary_folder
 from tillroll.sources.csv_files import GZIP, write_csv
 from tillroll.sources.files import Folder
 from tillroll.sources.parquet import write_parquet
+from tillroll.sources.splits import with_settings
 from tillroll.tables import FIELDS
 
 _SMALL_FILE_ROWS, _LARGE_FILE_ROWS = 40_000, 400_000
@@ -82,7 +83,9 @@ def as_arrivals(rows: DataFrame, count: int, csv: bool = False) -> Iterator["Arr
     """The rows dealt in turn into ``count`` folders of Parquet or CSV files that have yet to arrive."""
     with temporary_folder(rows.sparkSession, "arrivals") as folder:
         waiting, inbox = folder / "waiting", folder / "inbox"
-        dealt = rows.withColumn("arrival", F.monotonically_increasing_id() % count)
+        # A task sorts all its rows by folder unless it may keep more files open than there are folders.
+        unsorted = with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": count + 1})
+        dealt = unsorted.withColumn("arrival", F.monotonically_increasing_id() % count)
         if csv:
             write_csv(dealt, waiting.path, "arrival", maxRecordsPerFile=_rows_per_file(rows, count), **GZIP)
         else:
