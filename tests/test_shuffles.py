@@ -1,11 +1,13 @@
 """Shuffles get more partitions as their input grows, whatever the session's own number is."""
 
 import math
+from unittest import mock
 
 import pytest
 
-from tests.support import line, lines_frame, session_settings, tuples, write_table
+from tests.support import bag, line, lines_frame, session_settings, tuples, write_table
 from tillroll.plans import load
+from tillroll.queries import QUERIES
 from tillroll.sources import splits
 from tillroll.sources.archive import read_table
 from tillroll.tables import AUDIT, HISTORY, INVOICE_LINES
@@ -33,3 +35,9 @@ def test_a_load_removes_repeats_in_as_many_tasks_as_its_lines_need(spark, store,
 def test_rows_that_come_from_no_files_stay_in_their_session(spark):
     for rows in (lines_frame(spark, line()), spark.createDataFrame([(1,)]), spark.readStream.format("rate").load()):
         assert splits.in_small_shuffles(rows) is rows
+
+
+def test_batches_are_summed_in_more_tasks_than_the_session_has_and_can_be_withdrawn(spark, outgrown):
+    with mock.patch.object(load, "write_parquet", wraps=load.write_parquet) as write:
+        assert tuples(QUERIES["batch_rollback"](spark, outgrown), "instances", "total_quantity") == bag((1, 300))
+    assert [call.args[0].rdd.getNumPartitions() >= 4 for call in write.call_args_list] == [True, True]

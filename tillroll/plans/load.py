@@ -24,6 +24,7 @@ from tillroll.runtime import cached, concurrently
 from tillroll.sources.csv_files import read_extract, read_uploads, read_uploads_by_header
 from tillroll.sources.files import Folder
 from tillroll.sources.parquet import write_parquet
+from tillroll.sources.splits import in_small_shuffles
 from tillroll.sources.store import Store, as_stored
 from tillroll.tables import AUDIT, FIELDS, HISTORY, MALFORMED_RECORDS, REFUSED_FILES, Table
 
@@ -121,7 +122,7 @@ def stage_batches(store: Store, lines: DataFrame, plan: LoadPlan = FULL_LOAD) ->
         staged.folders.update(written.folders)
         jobs.append(lambda: staged.counts.update(written.counts()))
         if HISTORY in plan.line_tables:
-            clean = written.read(HISTORY)
+            clean = in_small_shuffles(written.read(HISTORY))
 
     def stage_summary(summary: Summary) -> None:
         staged.folders[summary.staging] = _write_by_batch(store, summary.staging, summary.summarise(clean))
