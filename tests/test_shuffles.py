@@ -41,3 +41,8 @@ def test_batches_are_summed_in_more_tasks_than_the_session_has_and_can_be_withdr
     with mock.patch.object(load, "write_parquet", wraps=load.write_parquet) as write:
         assert tuples(QUERIES["batch_rollback"](spark, outgrown), "instances", "total_quantity") == bag((1, 300))
     assert [call.args[0].rdd.getNumPartitions() >= 4 for call in write.call_args_list] == [True, True]
+
+
+def test_lines_are_cleaned_in_as_many_tasks_as_they_need(spark, outgrown):
+    per_task = tuples(QUERIES["clean_rows"](spark, outgrown).selectExpr("spark_partition_id()"))
+    assert (len(per_task), per_task.total()) == (4, 100)

@@ -88,7 +88,7 @@ def clean_lines(checked: DataFrame, *within: str, rules: Rules = STRICT) -> Data
     if not rules.drop_repeats:
         return valid
     # Valid ids are plain integers, and as such take less room in the shuffle.
-    distinct = valid.withColumns({name: F.col(name).cast("int") for name in ID_WIDTHS}).distinct()
+    distinct = in_small_shuffles(valid).withColumns({name: F.col(name).cast("int") for name in ID_WIDTHS}).distinct()
     return distinct.withColumns({name: F.col(name).cast("string") for name in ID_WIDTHS})
 
 
