@@ -8,7 +8,7 @@ from tests.support import line, session_settings, tuples, write_table
 from tillroll.queries import QUERIES
 from tillroll.sources import replay
 from tillroll.streaming import lines, runner
-from tillroll.tables import CATALOGUE, HISTORY, INVOICE_LINES
+from tillroll.tables import AUDIT, CATALOGUE, HISTORY, INVOICE_LINES
 
 FILES_OF_4_MB = {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "1"}
 
@@ -52,3 +52,12 @@ def test_lines_are_dealt_into_arrivals_without_a_sort(spark, tmp_path, name):
         sql("DROP TABLE arrivals")
     assert "WriteFiles" in plan
     assert "Sort " not in plan
+
+
+def test_no_task_sorts_more_than_a_small_split_of_rejected_lines(spark, store, tmp_path):
+    for number in range(6):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", INVOICE_LINES, [line(quantity="x")])
+    with session_settings(spark, FILES_OF_4_MB):
+        stream = runner.watch_folder(spark, str(tmp_path / "inbox"), INVOICE_LINES)
+        lines.monitor_rejects(store, stream).awaitTermination()
+    assert list(tuples(store.read(AUDIT), "_metadata.file_path").values()) == [2, 2, 2]
