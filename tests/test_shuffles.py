@@ -10,7 +10,7 @@ from tillroll.plans import load
 from tillroll.queries import QUERIES
 from tillroll.sources import splits
 from tillroll.sources.archive import read_table
-from tillroll.tables import AUDIT, HISTORY, INVOICE_LINES
+from tillroll.tables import AUDIT, DELIVERIES, HISTORY, INVOICE_LINES
 
 
 @pytest.fixture
@@ -43,6 +43,15 @@ def test_batches_are_summed_in_more_tasks_than_the_session_has_and_can_be_withdr
     assert [call.args[0].rdd.getNumPartitions() >= 4 for call in write.call_args_list] == [True, True]
 
 
+def test_delivered_batches_are_written_once_in_as_many_tasks_as_their_lines_need(spark, outgrown):
+    deliveries = [(number, batch_id, "a.csv", "2024-01-06 00:00") for number, batch_id in enumerate([1, 2, 1])]
+    write_table(f"{outgrown}/{DELIVERIES.name}.parquet", DELIVERIES, deliveries)
+    with mock.patch.object(load, "write_lines", wraps=load.write_lines) as write:
+        outcomes = tuples(QUERIES["load_redelivered_batches"](spark, outgrown), "status", "history_rows", "audit_rows")
+    assert outcomes == bag(("applied", 50, 2), ("applied", 50, 0), ("skipped", 0, 0))
+    assert [call.args[1].rdd.getNumPartitions() for call in write.call_args_list] == [4]
+
+
 def test_lines_are_cleaned_in_as_many_tasks_as_they_need(spark, outgrown):
     per_task = tuples(QUERIES["clean_rows"](spark, outgrown).selectExpr("spark_partition_id()"))
     assert (len(per_task), per_task.total()) == (4, 100)
