@@ -4,7 +4,7 @@ from unittest import mock
 
 import pytest
 
-from tests.support import line, session_settings, tuples, write_table
+from tests.support import bag, line, session_settings, shuffled_bytes, tuples, write_table
 from tillroll.queries import QUERIES
 from tillroll.sources import replay
 from tillroll.streaming import lines, runner
@@ -54,6 +54,20 @@ def test_lines_are_dealt_into_arrivals_without_a_sort(spark, tmp_path, name):
     assert "Sort " not in plan
 
 
+def test_prices_are_checked_without_a_shuffle_however_large_the_catalogue(spark, tmp_path):
+    codes = ["10000", "99999", "-1000", "-9999", "020002", " 20002", "20002.0", "20002A"]
+    write_table(tmp_path / f"{CATALOGUE.name}.parquet", CATALOGUE, [(code, "OAK TRAY", "2", 1) for code in codes])
+    prices = {"10000": "4", "+099999": "4.0001", "-1000": "1", "-9999.0": "0.9999", "020002": "2"}
+    arriving = [line(stock_code=code, unit_price=price) for code, price in prices.items()]
+    write_table(tmp_path / f"{INVOICE_LINES.name}.parquet", INVOICE_LINES, 2 * arriving)
+    before = shuffled_bytes(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        alerts = QUERIES["stream_price_alerts"](spark, str(tmp_path))
+    assert shuffled_bytes(spark) == before
+    expected = [("99999", "2.000", "high"), ("-9999", "2.000", "low"), ("20002", None, "unknown_item")]
+    assert tuples(alerts, "stock_code", "catalogue_price", "alert") == bag(*2 * expected)
+
+
 def test_no_task_sorts_more_than_a_small_split_of_rejected_lines(spark, store, tmp_path):
     for number in range(6):
         write_table(tmp_path / "inbox" / f"{number}.parquet", INVOICE_LINES, [line(quantity="x")])

@@ -46,6 +46,11 @@ def passes(rules: Rules = STRICT) -> Column:
     return F.expr(" and ".join(f"{name} is not null" for name in rules.required_fields))
 
 
+def is_valid_id(name: str) -> Column:
+    """Whether an id column is spelt as a valid line can have it."""
+    return parsing.parse_id(F.col(name), ID_WIDTHS[name]) == F.col(name)
+
+
 @lru_cache(maxsize=len(RULE_SETS))
 def _parsers(rules: Rules, owner: SparkContext) -> dict[str, Column]:
     """Each field's typed value. These take many calls into the JVM to build, so they are kept for their ``owner``."""

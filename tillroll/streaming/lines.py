@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import mean_price
 from tillroll.operators.aggregates import quantity_totals
-from tillroll.operators.validation import check_lines, line_entries, packed, unpacked, valid_lines
+from tillroll.operators.validation import check_lines, is_valid_id, line_entries, packed, unpacked, valid_lines
 from tillroll.plans import ledger
 from tillroll.plans.line_tables import write_lines
 from tillroll.plans.running_tables import accumulate_into, upsert_totals
@@ -140,13 +140,18 @@ def monitor_rejects(store: Store, lines: DataFrame, interval: str | None = None)
 
 
 def price_alerts(lines: DataFrame, catalogue: DataFrame, factor: int = 2) -> DataFrame:
-    """The valid lines whose item is unknown, or whose price is over ``factor`` times off the catalogue's."""
+    """The valid lines whose item is unknown, or whose price is over ``factor`` times off the catalogue's.
+
+    Valid lines can have only 99,000 different codes, so the prices of those are broadcast however
+    large the catalogue is. No line is shuffled or sorted, and a task's memory does not grow with them.
+    """
     price, usual = F.col("unit_price"), F.col("catalogue_price")
     too_far = F.when(price > usual * factor, "high").when(price * factor < usual, "low")
     alert = F.when(usual.isNull(), "unknown_item").otherwise(too_far)
+    prices = catalogue.where(is_valid_id("stock_code")).select("stock_code", price.alias("catalogue_price"))
     return (
         valid_lines(check_lines(lines), "batch_id")
-        .join(catalogue.select("stock_code", price.alias("catalogue_price")), "stock_code", "left")
+        .join(F.broadcast(prices), "stock_code", "left")
         .withColumn("alert", alert)
         .where("alert is not null")
         .select(*ALERT_COLUMNS)
